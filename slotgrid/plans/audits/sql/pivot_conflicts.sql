@@ -1,0 +1,15 @@
+-- The cells of either report that two source rows claim.
+SELECT 'enrollment' AS report, starts_at AS row_label, title AS col_label,
+       count(*) AS claims, list(id ORDER BY id) AS owner_ids
+FROM seminars
+JOIN (SELECT DISTINCT starts_at FROM seminar_numbers) ON starts_at IS NOT NULL
+WHERE title IS NOT NULL
+GROUP BY starts_at, title
+HAVING count(*) > 1
+UNION ALL
+SELECT 'occupancy', full_name, slot_time, count(*), list_sort(list(DISTINCT id))
+FROM counseling
+JOIN counselors ON id = counselor_id
+WHERE full_name IS NOT NULL AND slot_time IS NOT NULL
+GROUP BY full_name, slot_time
+HAVING count(*) > 1

@@ -1,0 +1,35 @@
+-- How far four tables break their keys and foreign keys.
+WITH audited (table_name) AS (
+    VALUES ('seminar_numbers'), ('seminar_enrollement'), ('counseling'), ('bot_users')
+),
+keyed (table_name, key_text, is_orphan) AS (
+    SELECT 'seminar_numbers', seminar_number::VARCHAR, false FROM seminar_numbers
+    UNION ALL
+    SELECT 'bot_users', user_id::VARCHAR, false FROM bot_users
+    UNION ALL
+    SELECT 'counseling', counselor_id || '/' || slot_time,
+           counselor_id IS NOT NULL AND counselor_id NOT IN (SELECT id FROM counselors)
+           OR user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM bot_users)
+    FROM counseling
+    UNION ALL
+    SELECT 'seminar_enrollement', user_id || '/' || seminar_id || '/' || seminar_number,
+           seminar_id IS NOT NULL AND seminar_id NOT IN (SELECT id FROM seminars)
+           OR user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM bot_users)
+           OR seminar_number IS NOT NULL
+              AND NOT EXISTS (FROM seminar_numbers n WHERE n.seminar_number = e.seminar_number)
+    FROM seminar_enrollement e
+),
+per_key AS (
+    SELECT table_name, key_text, count(*) AS copies, count(*) FILTER (is_orphan) AS orphans
+    FROM keyed
+    GROUP BY table_name, key_text
+)
+SELECT table_name,
+       coalesce(sum(copies), 0)::BIGINT AS n_rows,
+       coalesce(sum(copies) FILTER (key_text IS NULL), 0)::BIGINT AS null_key_rows,
+       count(key_text) FILTER (copies > 1) AS repeated_keys,
+       coalesce(sum(copies - 1) FILTER (key_text IS NOT NULL), 0)::BIGINT AS surplus_rows,
+       coalesce(sum(orphans), 0)::BIGINT AS orphan_rows
+FROM audited
+LEFT JOIN per_key USING (table_name)
+GROUP BY table_name

@@ -1,0 +1,12 @@
+-- Each user's stored seminar, judged by their sign-ups.
+WITH chosen AS (SELECT user_id, id, title FROM seminar_enrollement JOIN seminars ON id = seminar_id)
+SELECT user_id, seminar, count(DISTINCT id) AS n_seminars,
+       CASE
+           WHEN seminar IS NULL THEN if(n_seminars = 0, 'not_signed_up', 'prompted_but_signed_up')
+           WHEN n_seminars = 0 THEN 'reminded_but_not_signed_up'
+           WHEN bool_or(title = seminar) THEN 'match'
+           ELSE 'other_seminar'
+       END AS status
+FROM (SELECT DISTINCT * FROM bot_users)
+LEFT JOIN chosen USING (user_id)
+GROUP BY user_id, seminar

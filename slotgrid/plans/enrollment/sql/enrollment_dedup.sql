@@ -1,0 +1,5 @@
+-- One row per whole sign-up key.
+SELECT user_id, seminar_id, seminar_number, min(enrolled_at) AS enrolled_at, count(*) AS copies
+FROM seminar_enrollement
+WHERE user_id IS NOT NULL AND seminar_id IS NOT NULL AND seminar_number IS NOT NULL
+GROUP BY user_id, seminar_id, seminar_number

@@ -1,0 +1,20 @@
+-- Sign-ups and distinct attendees per seminar, per start time and overall.
+WITH matches AS (
+    SELECT user_id, seminar_id, starts_at
+    FROM seminar_enrollement
+    JOIN seminars ON id = seminar_id
+    JOIN seminar_numbers USING (seminar_number)
+    WHERE user_id IS NOT NULL AND starts_at IS NOT NULL
+)
+SELECT 'seminar' AS scope, id::VARCHAR AS label,
+       count(user_id) AS signups, count(DISTINCT user_id) AS attendees
+FROM seminars
+LEFT JOIN matches ON id = seminar_id
+GROUP BY id
+UNION ALL
+SELECT 'start', starts_at, count(user_id), count(DISTINCT user_id)
+FROM (SELECT DISTINCT starts_at FROM seminar_numbers WHERE starts_at IS NOT NULL)
+LEFT JOIN matches USING (starts_at)
+GROUP BY starts_at
+UNION ALL
+SELECT 'all', 'all', count(*), count(DISTINCT user_id) FROM matches

@@ -1,0 +1,27 @@
+-- The enrollment worksheet, cell by cell.
+WITH totals AS (
+    SELECT s.id AS seminar_id, s.title, n.starts_at, count(e.user_id) AS total
+    FROM seminars s
+    JOIN seminar_numbers n ON true
+    LEFT JOIN seminar_enrollement e ON e.seminar_id = s.id AND e.seminar_number = n.seminar_number
+    GROUP BY s.id, s.title, n.starts_at
+),
+shown AS (
+    SELECT starts_at, title, total
+    FROM totals
+    WHERE starts_at IS NOT NULL
+      AND title IN (SELECT title FROM seminars GROUP BY title HAVING count(*) = 1)
+),
+placed AS (
+    SELECT *,
+           1 + dense_rank() OVER (ORDER BY starts_at) AS row_no,
+           1 + dense_rank() OVER (ORDER BY title) AS col_no
+    FROM shown
+),
+grid AS (
+    SELECT row_no, col_no, total::VARCHAR AS cell_text FROM placed
+    UNION SELECT row_no, 1, starts_at FROM placed
+    UNION SELECT 1, col_no, title FROM placed
+    UNION SELECT 1, 1, '✝️'
+)
+SELECT * FROM grid

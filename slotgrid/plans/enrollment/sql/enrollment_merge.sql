@@ -1,0 +1,13 @@
+-- The sign-up table after each key's latest change.
+WITH latest AS (
+    SELECT *
+    FROM enrollment_changes
+    WHERE op IN ('upsert', 'delete')
+      AND user_id IS NOT NULL AND seminar_id IS NOT NULL AND seminar_number IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY user_id, seminar_id, seminar_number ORDER BY changed_at DESC, change_id DESC
+    )
+)
+SELECT * FROM seminar_enrollement ANTI JOIN latest USING (user_id, seminar_id, seminar_number)
+UNION ALL
+SELECT user_id, seminar_id, seminar_number, changed_at FROM latest WHERE op = 'upsert'

@@ -1,0 +1,14 @@
+-- The sign-ups that the counts ignore, with the first reason that applies.
+WITH judged AS (
+    SELECT *,
+           CASE
+               WHEN user_id IS NULL THEN 'null_user'
+               WHEN seminar_id IS NULL THEN 'null_seminar'
+               WHEN seminar_id NOT IN (SELECT id FROM seminars) THEN 'unknown_seminar'
+               WHEN seminar_number IS NULL THEN 'null_slot'
+               WHEN NOT EXISTS (FROM seminar_numbers n WHERE n.seminar_number = e.seminar_number)
+                   THEN 'unknown_slot'
+           END AS reason
+    FROM seminar_enrollement e
+)
+SELECT * FROM judged WHERE reason IS NOT NULL

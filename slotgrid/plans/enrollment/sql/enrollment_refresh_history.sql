@@ -1,0 +1,14 @@
+-- Each seminar's sign-ups as of every five-minute refresh that added some.
+WITH periods AS (
+    SELECT seminar_id,
+           time_bucket(INTERVAL 5 MINUTE, enrolled_at, INTERVAL 2 MINUTE) AS period_start,
+           count(*) AS added
+    FROM seminar_enrollement
+    WHERE user_id IS NOT NULL AND enrolled_at IS NOT NULL
+      AND seminar_id IN (SELECT id FROM seminars)
+      AND seminar_number IN (SELECT seminar_number FROM seminar_numbers)
+    GROUP BY seminar_id, period_start
+)
+SELECT seminar_id, period_start + INTERVAL 5 MINUTE AS refresh_at, added,
+       (sum(added) OVER (PARTITION BY seminar_id ORDER BY period_start))::BIGINT AS total
+FROM periods

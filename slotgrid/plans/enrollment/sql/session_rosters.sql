@@ -1,0 +1,5 @@
+-- The sign-ups of every seminar in every slot, keeping empty sessions.
+SELECT s.id AS seminar_id, n.seminar_number, e.user_id
+FROM seminars s
+JOIN (SELECT DISTINCT seminar_number FROM seminar_numbers) n ON n.seminar_number IS NOT NULL
+LEFT JOIN seminar_enrollement e ON e.seminar_id = s.id AND e.seminar_number = n.seminar_number

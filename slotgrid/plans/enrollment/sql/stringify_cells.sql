@@ -1,0 +1,8 @@
+-- Every sign-up as worksheet text.
+SELECT coalesce(user_id::VARCHAR, '') AS user_text,
+       coalesce(seminar_id::VARCHAR, '') AS seminar_text,
+       coalesce(seminar_number::VARCHAR, '') AS slot_text,
+       if(user_id IS NULL, 'False', 'True') AS has_user,
+       coalesce(enrolled_at::TIME::VARCHAR, '') AS time_text,
+       coalesce(enrolled_at::VARCHAR, '') AS moment_text
+FROM seminar_enrollement

@@ -1,0 +1,15 @@
+-- The three fullest seminars at each start time.
+WITH totals AS (
+    SELECT s.id AS seminar_id, s.title, n.starts_at, count(e.user_id) AS total
+    FROM seminars s
+    JOIN seminar_numbers n ON true
+    LEFT JOIN seminar_enrollement e ON e.seminar_id = s.id AND e.seminar_number = n.seminar_number
+    GROUP BY s.id, s.title, n.starts_at
+)
+SELECT starts_at,
+       (row_number() OVER (PARTITION BY starts_at ORDER BY total DESC, seminar_id))::INT AS place,
+       seminar_id, title, total,
+       total / sum(total) OVER (PARTITION BY starts_at) AS share
+FROM totals
+WHERE total > 0 AND starts_at IS NOT NULL
+QUALIFY place <= 3

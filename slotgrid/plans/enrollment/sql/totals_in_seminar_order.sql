@@ -1,0 +1,11 @@
+-- The zero-filled totals, sorted by seminar id.
+WITH totals AS (
+    SELECT s.id AS seminar_id, s.title, n.starts_at, count(e.user_id) AS total
+    FROM seminars s
+    JOIN seminar_numbers n ON true
+    LEFT JOIN seminar_enrollement e ON e.seminar_id = s.id AND e.seminar_number = n.seminar_number
+    GROUP BY s.id, s.title, n.starts_at
+)
+SELECT dense_rank() OVER (ORDER BY seminar_id) AS seminar_order, title, starts_at, total
+FROM totals
+ORDER BY seminar_id

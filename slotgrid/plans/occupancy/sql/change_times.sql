@@ -1,0 +1,3 @@
+-- The time of day of every slot change, as text.
+SELECT change_id, changed_at::TIME::VARCHAR AS time_text
+FROM counseling_changes

@@ -1,0 +1,12 @@
+-- The counseling table after each slot's latest change.
+WITH latest AS (
+    SELECT *
+    FROM counseling_changes
+    WHERE op IN ('upsert', 'delete') AND counselor_id IS NOT NULL AND slot_time IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY counselor_id, slot_time ORDER BY changed_at DESC, change_id DESC
+    )
+)
+SELECT counselor_id, slot_time, user_id, changed_at FROM latest WHERE op = 'upsert'
+UNION ALL
+SELECT *, NULL FROM counseling ANTI JOIN latest USING (counselor_id, slot_time)

@@ -1,0 +1,22 @@
+-- The periods in which each slot had one state and holder.
+WITH instants AS (
+    SELECT counselor_id, slot_time, changed_at,
+           if(op = 'delete', 'withdrawn', if(user_id IS NULL, 'free', 'booked')) AS state,
+           if(op = 'delete', NULL, user_id) AS holder
+    FROM counseling_changes
+    WHERE op IN ('upsert', 'delete') AND counselor_id IS NOT NULL AND slot_time IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY counselor_id, slot_time, changed_at ORDER BY change_id DESC
+    )
+),
+openers AS (
+    SELECT *
+    FROM instants
+    WINDOW slot AS (PARTITION BY counselor_id, slot_time ORDER BY changed_at)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER slot
+         OR holder IS DISTINCT FROM lag(holder) OVER slot
+)
+SELECT counselor_id, slot_time, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY counselor_id, slot_time ORDER BY changed_at) AS valid_to,
+       state, holder AS user_id
+FROM openers

@@ -1,0 +1,5 @@
+-- Every counselor at every time of day, and whether they offer a slot then.
+SELECT id AS counselor_id, t.slot_time,
+       EXISTS (FROM counseling c WHERE c.counselor_id = id AND c.slot_time = t.slot_time) AS offered
+FROM counselors
+JOIN (SELECT DISTINCT slot_time FROM counseling) t ON t.slot_time IS NOT NULL

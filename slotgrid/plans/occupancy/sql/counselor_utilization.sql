@@ -1,0 +1,15 @@
+-- Every counselor's offered, booked and free slots.
+WITH slots AS (
+    SELECT counselor_id, slot_time, count(DISTINCT user_id) AS holders
+    FROM counseling
+    WHERE slot_time IS NOT NULL
+    GROUP BY counselor_id, slot_time
+)
+SELECT id AS counselor_id, full_name,
+       count(slot_time) AS offered,
+       count(*) FILTER (holders > 0) AS booked,
+       booked / nullif(offered, 0) AS utilization,
+       coalesce(list(slot_time ORDER BY slot_time) FILTER (holders = 0), []) AS free_times
+FROM counselors
+LEFT JOIN slots ON id = slots.counselor_id
+GROUP BY id, full_name

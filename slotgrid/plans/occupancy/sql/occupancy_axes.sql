@@ -1,0 +1,18 @@
+-- The row and column labels of the occupancy matrix, in order.
+WITH shown AS (
+    SELECT full_name, slot_time, bool_or(user_id IS NOT NULL) AS occupied
+    FROM counseling
+    JOIN counselors ON id = counselor_id
+    WHERE full_name IS NOT NULL AND slot_time IS NOT NULL
+    GROUP BY full_name, slot_time
+    HAVING count(*) = 1
+),
+names AS (
+    SELECT full_name, row_number() OVER (ORDER BY full_name) AS name_no FROM shown GROUP BY full_name
+),
+times AS (
+    SELECT slot_time, row_number() OVER (ORDER BY slot_time) AS time_no FROM shown GROUP BY slot_time
+)
+SELECT 'row' AS axis, name_no AS position, full_name AS label FROM names
+UNION ALL
+SELECT 'column', time_no, slot_time FROM times

@@ -1,0 +1,15 @@
+-- Offered, booked and overbooked slots per time of day.
+WITH slots AS (
+    SELECT counselor_id, slot_time, count(DISTINCT user_id) AS holders
+    FROM counseling
+    WHERE slot_time IS NOT NULL
+    GROUP BY counselor_id, slot_time
+)
+SELECT slot_time,
+       count(*) AS offered,
+       count(*) FILTER (holders > 0) AS booked,
+       count(*) FILTER (holders > 1) AS overbooked,
+       booked / offered AS utilization
+FROM slots
+JOIN counselors ON id = counselor_id
+GROUP BY slot_time

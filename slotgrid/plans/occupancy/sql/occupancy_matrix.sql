@@ -1,0 +1,30 @@
+-- The old worksheet with the occupancy matrix written over it.
+WITH shown AS (
+    SELECT full_name, slot_time, bool_or(user_id IS NOT NULL) AS occupied
+    FROM counseling
+    JOIN counselors ON id = counselor_id
+    WHERE full_name IS NOT NULL AND slot_time IS NOT NULL
+    GROUP BY full_name, slot_time
+    HAVING count(*) = 1
+),
+names AS (
+    SELECT full_name, row_number() OVER (ORDER BY full_name) AS name_no FROM shown GROUP BY full_name
+),
+times AS (
+    SELECT slot_time, row_number() OVER (ORDER BY slot_time) AS time_no FROM shown GROUP BY slot_time
+),
+body AS (
+    SELECT *, CASE occupied WHEN true THEN 'True' WHEN false THEN 'False' ELSE '' END AS cell_text
+    FROM names
+    JOIN times ON true
+    LEFT JOIN shown USING (full_name, slot_time)
+),
+grid AS (
+    SELECT name_no + 1 AS row_no, time_no + 1 AS col_no, cell_text FROM body
+    UNION ALL SELECT name_no + 1, 1, full_name FROM names
+    UNION ALL SELECT 1, time_no + 1, slot_time FROM times
+    UNION ALL SELECT 1, 1, '✝️'
+)
+SELECT * FROM grid
+UNION ALL
+SELECT * FROM sheet_cells ANTI JOIN grid USING (row_no, col_no)

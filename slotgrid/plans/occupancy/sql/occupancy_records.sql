@@ -1,0 +1,24 @@
+-- Each row of the occupancy matrix as text, the name first.
+WITH shown AS (
+    SELECT full_name, slot_time, bool_or(user_id IS NOT NULL) AS occupied
+    FROM counseling
+    JOIN counselors ON id = counselor_id
+    WHERE full_name IS NOT NULL AND slot_time IS NOT NULL
+    GROUP BY full_name, slot_time
+    HAVING count(*) = 1
+),
+names AS (
+    SELECT full_name, row_number() OVER (ORDER BY full_name) AS name_no FROM shown GROUP BY full_name
+),
+times AS (
+    SELECT slot_time, row_number() OVER (ORDER BY slot_time) AS time_no FROM shown GROUP BY slot_time
+),
+body AS (
+    SELECT *, CASE occupied WHEN true THEN 'True' WHEN false THEN 'False' ELSE '' END AS cell_text
+    FROM names
+    JOIN times ON true
+    LEFT JOIN shown USING (full_name, slot_time)
+)
+SELECT name_no AS row_no, list_prepend(full_name, list(cell_text ORDER BY time_no)) AS cells
+FROM body
+GROUP BY name_no, full_name

@@ -1,0 +1,22 @@
+-- The names and times whose state on the worksheet differs from that in the table.
+WITH on_sheet AS (
+    SELECT names.cell_text AS full_name, times.cell_text AS slot_time,
+           if(bool_or(body.cell_text = 'True'), 'booked', 'free') AS state
+    FROM sheet_cells body
+    JOIN sheet_cells names ON names.row_no = body.row_no AND names.col_no = 1
+    JOIN sheet_cells times ON times.col_no = body.col_no AND times.row_no = 1
+    WHERE body.row_no > 1 AND body.col_no > 1 AND body.cell_text IN ('True', 'False')
+    GROUP BY names.cell_text, times.cell_text
+),
+in_table AS (
+    SELECT full_name, slot_time, if(count(user_id) > 0, 'booked', 'free') AS state
+    FROM counseling
+    JOIN counselors ON id = counselor_id
+    GROUP BY full_name, slot_time
+)
+SELECT full_name, slot_time,
+       coalesce(on_sheet.state, 'absent') AS sheet_state,
+       coalesce(in_table.state, 'absent') AS table_state
+FROM on_sheet
+FULL JOIN in_table USING (full_name, slot_time)
+WHERE full_name <> '' AND slot_time <> '' AND sheet_state <> table_state

@@ -1,0 +1,5 @@
+-- Every slot of a known counselor, ranked by counselor and time.
+SELECT rank() OVER (ORDER BY counselor_id, slot_time NULLS LAST) AS sort_no,
+       counselor_id, full_name, slot_time, user_id IS NOT NULL AS occupied
+FROM counseling
+JOIN counselors ON id = counselor_id

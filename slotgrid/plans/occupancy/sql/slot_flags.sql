@@ -1,0 +1,3 @@
+-- Whether each slot is booked.
+SELECT counselor_id, slot_time, user_id IS NOT NULL AS occupied
+FROM counseling

@@ -1,0 +1,6 @@
+-- The slots, sorted by counselor id and then time.
+SELECT rank() OVER (ORDER BY counselor_id, slot_time NULLS LAST) AS sort_no,
+       full_name, slot_time, user_id IS NOT NULL AS occupied
+FROM counseling
+JOIN counselors ON id = counselor_id
+ORDER BY sort_no

@@ -1,0 +1,4 @@
+-- The input of the occupancy matrix under the report's column names.
+SELECT full_name AS counselor, slot_time AS time, user_id IS NOT NULL AS occupied
+FROM counseling
+JOIN counselors ON id = counselor_id

@@ -1,0 +1,4 @@
+-- The slots of known counselors, with their names.
+SELECT counselor_id, full_name, slot_time, user_id
+FROM counseling
+JOIN counselors ON id = counselor_id

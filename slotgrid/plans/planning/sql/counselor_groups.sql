@@ -1,0 +1,17 @@
+-- The counselors that chains of shared users connect.
+WITH RECURSIVE visits AS (
+    SELECT DISTINCT user_id, counselor_id FROM counseling JOIN counselors ON id = counselor_id
+),
+links AS (
+    SELECT DISTINCT a.counselor_id AS one, b.counselor_id AS other
+    FROM visits a
+    JOIN visits b USING (user_id)
+),
+reachable (counselor_id, origin) AS (
+    SELECT id, id FROM counselors
+    UNION
+    SELECT other, origin FROM reachable JOIN links ON one = counselor_id WHERE origin < other
+)
+SELECT counselor_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reachable
+GROUP BY counselor_id

@@ -1,0 +1,18 @@
+-- The users and times with two or more distinct bookings.
+WITH bookings AS (
+    SELECT user_id, starts_at AS start_time, 'seminar' AS kind, id AS ref_id, title AS label
+    FROM seminar_enrollement
+    JOIN seminars ON id = seminar_id
+    JOIN seminar_numbers USING (seminar_number)
+    UNION
+    SELECT user_id, slot_time, 'counseling', id, full_name
+    FROM counseling
+    JOIN counselors ON id = counselor_id
+)
+SELECT user_id, start_time,
+       coalesce(list(ref_id ORDER BY ref_id) FILTER (kind = 'seminar'), []) AS seminar_ids,
+       coalesce(list(ref_id ORDER BY ref_id) FILTER (kind = 'counseling'), []) AS counselor_ids
+FROM bookings
+WHERE user_id IS NOT NULL AND start_time IS NOT NULL
+GROUP BY user_id, start_time
+HAVING count(*) > 1

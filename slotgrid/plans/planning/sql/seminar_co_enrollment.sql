@@ -1,0 +1,17 @@
+-- The users that every two seminars share.
+WITH choices AS (
+    SELECT user_id, seminar_id, count(*) OVER (PARTITION BY seminar_id) AS audience
+    FROM seminar_enrollement
+    WHERE user_id IS NOT NULL AND seminar_id IN (SELECT id FROM seminars)
+    GROUP BY user_id, seminar_id
+),
+pairs AS (
+    SELECT a.seminar_id AS seminar_a, b.seminar_id AS seminar_b, count(*) AS shared_users,
+           a.audience + b.audience - count(*) AS either_users
+    FROM choices a
+    JOIN choices b USING (user_id)
+    GROUP BY a.seminar_id, a.audience, b.seminar_id, b.audience
+)
+SELECT seminar_a, seminar_b, shared_users, shared_users / either_users AS overlap
+FROM pairs
+WHERE seminar_a < seminar_b

@@ -1,0 +1,31 @@
+-- The seminars that chains of well-shared audiences connect.
+WITH RECURSIVE choices AS (
+    SELECT user_id, seminar_id, count(*) OVER (PARTITION BY seminar_id) AS audience
+    FROM seminar_enrollement
+    WHERE user_id IS NOT NULL AND seminar_id IN (SELECT id FROM seminars)
+    GROUP BY user_id, seminar_id
+),
+pairs AS (
+    SELECT a.seminar_id AS seminar_a, b.seminar_id AS seminar_b, count(*) AS shared_users,
+           a.audience + b.audience - count(*) AS either_users
+    FROM choices a
+    JOIN choices b USING (user_id)
+    GROUP BY a.seminar_id, a.audience, b.seminar_id, b.audience
+),
+reachable (seminar_id, origin) AS (
+    SELECT id, id FROM seminars
+    UNION
+    SELECT seminar_b, origin
+    FROM reachable
+    JOIN pairs ON seminar_a = seminar_id
+    WHERE shared_users >= 3 AND 20 * shared_users >= either_users AND origin < seminar_b
+),
+members AS (SELECT seminar_id, min(origin) AS track_id FROM reachable GROUP BY seminar_id),
+tracks AS (
+    SELECT track_id, count(DISTINCT seminar_id) AS track_size,
+           count(DISTINCT user_id) AS track_users
+    FROM members
+    LEFT JOIN choices USING (seminar_id)
+    GROUP BY track_id
+)
+SELECT seminar_id, track_id, track_size, track_users FROM members JOIN tracks USING (track_id)

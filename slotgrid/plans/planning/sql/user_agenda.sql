@@ -1,0 +1,16 @@
+-- Each user's distinct bookings in order.
+WITH bookings AS (
+    SELECT user_id, starts_at AS start_time, 'seminar' AS kind, id AS ref_id, title AS label
+    FROM seminar_enrollement
+    JOIN seminars ON id = seminar_id
+    JOIN seminar_numbers USING (seminar_number)
+    UNION
+    SELECT user_id, slot_time, 'counseling', id, full_name
+    FROM counseling
+    JOIN counselors ON id = counselor_id
+)
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY start_time, kind, ref_id))::INT AS item_no,
+       start_time, kind, ref_id, label
+FROM bookings
+WHERE user_id IS NOT NULL AND start_time IS NOT NULL

@@ -1,0 +1,16 @@
+-- Per campaign, its attempts and whom they reached.
+WITH logged AS (
+    SELECT *, count(*) FILTER (outcome = 'sent') OVER (PARTITION BY campaign, user_id) AS successes
+    FROM (SELECT DISTINCT * FROM send_log)
+)
+SELECT campaign,
+       count(*) AS attempts,
+       count(*) FILTER (outcome IS DISTINCT FROM 'sent') AS failed_attempts,
+       count(DISTINCT user_id) AS recipients,
+       count(DISTINCT user_id) FILTER (successes > 0) AS reached,
+       count(DISTINCT user_id) FILTER (successes > 1) AS reached_twice,
+       reached / recipients AS reach_rate,
+       min(attempted_at) AS started_at,
+       max(attempted_at) AS ended_at
+FROM logged
+GROUP BY campaign

@@ -1,0 +1,2 @@
+-- Which message each bot user gets.
+SELECT user_id, seminar, if(seminar IS NULL, 'prompt', 'reminder') AS template FROM bot_users

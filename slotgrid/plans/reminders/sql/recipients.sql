@@ -1,0 +1,2 @@
+-- What a reminder needs of every bot user.
+SELECT user_id, seminar FROM bot_users

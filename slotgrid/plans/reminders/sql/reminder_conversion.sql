@@ -1,0 +1,19 @@
+-- Per campaign, the recipients who signed up within 15 minutes.
+WITH deliveries AS (
+    SELECT campaign, user_id, min(attempted_at) AS delivered_at
+    FROM send_log
+    WHERE outcome = 'sent'
+    GROUP BY campaign, user_id
+),
+delays AS (
+    SELECT campaign, min(epoch_us(enrolled_at) - epoch_us(delivered_at)) AS delay_us
+    FROM deliveries d
+    LEFT JOIN seminar_enrollement e
+        ON e.user_id = d.user_id
+       AND enrolled_at >= delivered_at AND enrolled_at < delivered_at + INTERVAL 15 MINUTE
+    GROUP BY campaign, d.user_id
+)
+SELECT campaign, count(*) AS delivered, count(delay_us) AS converted,
+       converted / delivered AS conversion_rate, avg(delay_us) / 1e6 AS mean_delay_s
+FROM delays
+GROUP BY campaign

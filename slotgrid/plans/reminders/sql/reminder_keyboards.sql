@@ -1,0 +1,7 @@
+-- Each bot user's buttons.
+SELECT user_id,
+       if(seminar IS NULL, ['menu'], ['seminar_registration', 'menu']) AS callbacks,
+       '{"inline_keyboard":['
+           || if(seminar IS NULL, '', '[{"text":"Семинары","callback_data":"seminar_registration"}],')
+           || '[{"text":"В меню","callback_data":"menu"}]]}' AS reply_markup
+FROM bot_users

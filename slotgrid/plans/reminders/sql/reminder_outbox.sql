@@ -1,0 +1,10 @@
+-- One message with buttons per row of the bot's users.
+SELECT user_id,
+       coalesce(
+           'Семинар "' || seminar || '" начнётся в аудитории None уже менее чем через 15 минут!',
+           'До семинаров осталось меньше 15 минут. Самое время записаться!'
+       ) AS message,
+       '{"inline_keyboard":['
+           || if(seminar IS NULL, '', '[{"text":"Семинары","callback_data":"seminar_registration"}],')
+           || '[{"text":"В меню","callback_data":"menu"}]]}' AS reply_markup
+FROM bot_users

@@ -1,0 +1,13 @@
+-- The users whom the latest campaign has not reached, with their messages.
+WITH stopped AS (SELECT campaign FROM send_log ORDER BY attempted_at DESC, attempt_id DESC LIMIT 1),
+recipients AS (SELECT user_id, min(seminar) AS seminar FROM bot_users GROUP BY user_id)
+SELECT user_id, campaign, count(DISTINCT attempt_id) AS attempts,
+       coalesce(
+           'Семинар "' || seminar || '" начнётся в аудитории None уже менее чем через 15 минут!',
+           'До семинаров осталось меньше 15 минут. Самое время записаться!'
+       ) AS message
+FROM recipients
+JOIN stopped ON true
+LEFT JOIN send_log USING (campaign, user_id)
+GROUP BY user_id, campaign, seminar
+HAVING count(*) FILTER (outcome = 'sent') = 0

@@ -1,0 +1,7 @@
+-- Each bot user's message text.
+SELECT user_id,
+       coalesce(
+           'Семинар "' || seminar || '" начнётся в аудитории None уже менее чем через 15 минут!',
+           'До семинаров осталось меньше 15 минут. Самое время записаться!'
+       ) AS message
+FROM bot_users

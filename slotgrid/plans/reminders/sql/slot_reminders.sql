@@ -1,0 +1,8 @@
+-- One reminder per bot user, seminar and start time that they signed up for.
+SELECT DISTINCT user_id, seminar_id, starts_at,
+       'Семинар "' || title || '" начнётся в аудитории ' || coalesce(room, 'None')
+           || ' уже менее чем через 15 минут!' AS message
+FROM seminar_enrollement
+JOIN seminars ON id = seminar_id
+JOIN seminar_numbers USING (seminar_number)
+WHERE title IS NOT NULL AND starts_at IS NOT NULL AND user_id IN (SELECT user_id FROM bot_users)

@@ -1,0 +1,11 @@
+-- The bot users with refusals that no later success has cleared.
+SELECT user_id, count(*) AS refusals, min(attempted_at) AS blocked_since,
+       last(campaign ORDER BY attempted_at, attempt_id) AS last_campaign
+FROM (SELECT DISTINCT * FROM send_log WHERE outcome = 'blocked') refusal
+WHERE user_id IN (SELECT user_id FROM bot_users)
+  AND NOT EXISTS (
+      FROM send_log later
+      WHERE later.user_id = refusal.user_id AND later.outcome = 'sent'
+        AND (later.attempted_at, later.attempt_id) > (refusal.attempted_at, refusal.attempt_id)
+  )
+GROUP BY user_id

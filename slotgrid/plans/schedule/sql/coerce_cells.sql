@@ -1,0 +1,19 @@
+-- Every data cell with the type that its text looks like.
+WITH texts AS (
+    SELECT sheet_id, row_no, generate_subscripts(cells, 1) AS col_no,
+           unnest([coalesce(c, '') FOR c IN cells]) AS cell_text
+    FROM schedule_sheets
+    WHERE row_no > 1
+),
+trimmed AS (SELECT *, trim(cell_text, ' ') AS bare FROM texts)
+SELECT sheet_id, row_no, col_no, cell_text,
+       CASE
+           WHEN bare = '' THEN 'blank'
+           WHEN bare SIMILAR TO '[+-]?[0-9]+' AND try_cast(bare AS BIGINT) IS NOT NULL THEN 'int'
+           WHEN bare SIMILAR TO '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+                AND isfinite(try_cast(bare AS DOUBLE)) THEN 'float'
+           ELSE 'text'
+       END AS kind,
+       CASE kind WHEN 'int' THEN try_cast(bare AS BIGINT) END AS int_value,
+       CASE kind WHEN 'float' THEN try_cast(bare AS DOUBLE) END AS float_value
+FROM trimmed

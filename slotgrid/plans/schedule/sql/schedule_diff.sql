@@ -1,0 +1,28 @@
+-- The schedule rows whose number of copies a refresh would change.
+WITH headers AS (
+    SELECT sheet_id, cells AS header
+    FROM schedule_sheets
+    WHERE row_no = 1
+      AND len([text FOR text IN cells IF text = 'День']) = 1
+      AND len([text FOR text IN cells IF text = 'Время']) = 1
+      AND len([text FOR text IN cells IF text = 'Ивент']) = 1
+),
+loaded AS (
+    SELECT sheet_id, row_no,
+           coalesce(cells[list_position(header, 'День')], '') AS event_day,
+           coalesce(cells[list_position(header, 'Время')], '') AS event_time,
+           coalesce(cells[list_position(header, 'Ивент')], '') AS event_name
+    FROM schedule_sheets
+    JOIN headers USING (sheet_id)
+    WHERE row_no > 1
+),
+sides AS (
+    SELECT *, false AS is_new FROM schedule_live
+    UNION ALL
+    SELECT * EXCLUDE (row_no), true FROM loaded
+)
+SELECT sheet_id, event_day, event_time, event_name,
+       count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
+FROM sides
+GROUP BY sheet_id, event_day, event_time, event_name
+HAVING old_rows <> new_rows

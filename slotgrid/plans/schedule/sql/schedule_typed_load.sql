@@ -1,0 +1,34 @@
+-- The schedule rows with a numeric day, a canonical time and a status.
+WITH headers AS (
+    SELECT sheet_id, cells AS header
+    FROM schedule_sheets
+    WHERE row_no = 1
+      AND len([text FOR text IN cells IF text = 'День']) = 1
+      AND len([text FOR text IN cells IF text = 'Время']) = 1
+      AND len([text FOR text IN cells IF text = 'Ивент']) = 1
+),
+loaded AS (
+    SELECT sheet_id, row_no,
+           coalesce(cells[list_position(header, 'День')], '') AS event_day,
+           coalesce(cells[list_position(header, 'Время')], '') AS event_time,
+           coalesce(cells[list_position(header, 'Ивент')], '') AS event_name
+    FROM schedule_sheets
+    JOIN headers USING (sheet_id)
+    WHERE row_no > 1
+),
+typed AS (
+    SELECT *,
+           trim(event_day, ' ') AS day_text,
+           trim(event_time, ' ') AS time_text,
+           CASE WHEN day_text SIMILAR TO '[0-9]{1,9}' THEN day_text::INT END AS day_no,
+           CASE WHEN time_text SIMILAR TO '([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2}'
+                THEN time_text::TIME::VARCHAR END AS start_time
+    FROM loaded
+)
+SELECT sheet_id, row_no, day_no, start_time, event_name,
+       CASE
+           WHEN day_no IS NULL AND day_text <> '' THEN 'bad_day'
+           WHEN start_time IS NULL AND time_text <> '' THEN 'bad_time'
+           ELSE 'ok'
+       END AS status
+FROM typed

@@ -1,0 +1,21 @@
+-- What is wrong with each worksheet's header.
+WITH worksheets AS (
+    SELECT sheet_id,
+           ['День', 'Время', 'Ивент'] AS required,
+           coalesce(any_value([coalesce(c, '') FOR c IN cells]) FILTER (row_no = 1), []) AS header
+    FROM schedule_sheets
+    GROUP BY sheet_id
+),
+judged AS (
+    SELECT sheet_id, header,
+           [text FOR text IN required IF NOT list_contains(header, text)] AS missing,
+           [text FOR text IN required IF len([h FOR h IN header IF h = text]) > 1] AS doubled,
+           [text FOR text IN header IF NOT list_contains(required, text)] AS extra
+    FROM worksheets
+)
+SELECT sheet_id, len(missing) + len(doubled) = 0 AS valid, missing, doubled, extra,
+       count(*) FILTER (row_no > 1) AS data_rows,
+       count(*) FILTER (len([c FOR c IN cells[len(header) + 1:] IF c <> '']) > 0) AS overflow_rows
+FROM judged
+JOIN schedule_sheets USING (sheet_id)
+GROUP BY sheet_id, missing, doubled, extra

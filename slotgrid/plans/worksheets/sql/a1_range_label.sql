@@ -1,0 +1,34 @@
+-- The non-empty quarters of each programme worksheet.
+WITH alphabet AS (SELECT chr(64 + n::INT) AS letter FROM range(1, 27) t(n)),
+letters AS (
+    -- The columns from A to ZZZ, which is as wide as spreadsheets get.
+    SELECT label, row_number() OVER (ORDER BY len(label), label) AS col_no
+    FROM (
+        SELECT letter AS label FROM alphabet
+        UNION ALL SELECT a.letter || b.letter FROM alphabet a, alphabet b
+        UNION ALL SELECT a.letter || b.letter || c.letter FROM alphabet a, alphabet b, alphabet c
+    )
+),
+extents AS (
+    SELECT sheet_id, max(row_no) AS height, max(len(cells)) AS width
+    FROM schedule_sheets
+    GROUP BY sheet_id
+),
+corners AS (
+    SELECT *,
+           if(tile < 2, 1, height // 2 + 1) AS first_row,
+           if(tile < 2, height // 2, height) AS last_row,
+           if(tile IN (0, 2), 1, width // 2 + 1) AS first_col,
+           if(tile IN (0, 2), width // 2, width) AS last_col
+    FROM (SELECT *, unnest([0, 1, 2, 3]) AS tile FROM extents)
+),
+tiles AS (
+    SELECT corners.*, a.label || first_row || ':' || z.label || last_row AS tile_range
+    FROM corners
+    JOIN letters a ON a.col_no = first_col
+    JOIN letters z ON z.col_no = last_col
+    WHERE first_row <= last_row AND first_col <= last_col
+)
+SELECT sheet_id, tile, tile_range,
+       (last_row - first_row + 1) * (last_col - first_col + 1) AS n_cells
+FROM tiles

@@ -1,0 +1,21 @@
+-- The cells of four ranges, with their places in them.
+WITH alphabet AS (SELECT chr(64 + n::INT) AS letter FROM range(1, 27) t(n)),
+letters AS (
+    -- The columns from A to ZZZ, which is as wide as spreadsheets get.
+    SELECT label, row_number() OVER (ORDER BY len(label), label) AS col_no
+    FROM (
+        SELECT letter AS label FROM alphabet
+        UNION ALL SELECT a.letter || b.letter FROM alphabet a, alphabet b
+        UNION ALL SELECT a.letter || b.letter || c.letter FROM alphabet a, alphabet b, alphabet c
+    )
+),
+blocks (range_label, first_row, first_col, last_row, last_col) AS (
+    VALUES ('A1:BF1', 1, 1, 1, 58), ('C2:D3', 2, 3, 3, 4),
+           ('A2:A', 2, 1, NULL, 1), ('B2:BC', 2, 2, NULL, 55)
+)
+SELECT range_label, label || row_no AS address,
+       row_no - first_row + 1 AS block_row, col_no - first_col + 1 AS block_col, cell_text
+FROM sheet_cells
+JOIN letters USING (col_no)
+JOIN blocks ON row_no BETWEEN first_row AND coalesce(last_row, row_no)
+           AND col_no BETWEEN first_col AND last_col

@@ -1,0 +1,10 @@
+-- The worksheet as numbered rows of equal width.
+WITH positions AS (
+    SELECT row_no, unnest(generate_series(1, (SELECT max(col_no) FROM sheet_cells))) AS col_no
+    FROM (SELECT DISTINCT row_no FROM sheet_cells)
+)
+SELECT row_number() OVER (ORDER BY row_no) AS line_no, row_no,
+       list(coalesce(cell_text, '') ORDER BY col_no) AS cells
+FROM positions
+LEFT JOIN sheet_cells USING (row_no, col_no)
+GROUP BY row_no

@@ -1,0 +1,10 @@
+-- The labelled body cells of the worksheet, with typed flags.
+SELECT body.row_no, body.col_no, names.cell_text AS row_label, times.cell_text AS col_label,
+       body.cell_text,
+       CASE lower(trim(body.cell_text, ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END
+           AS occupied
+FROM sheet_cells body
+JOIN sheet_cells names ON names.row_no = body.row_no AND names.col_no = 1
+JOIN sheet_cells times ON times.col_no = body.col_no AND times.row_no = 1
+WHERE body.row_no > 1 AND body.col_no > 1
+  AND '' NOT IN (body.cell_text, names.cell_text, times.cell_text)
