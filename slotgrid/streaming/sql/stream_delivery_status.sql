@@ -1,0 +1,8 @@
+-- Each recipient's attempts, first success and latest outcome.
+SELECT campaign, user_id,
+       count(DISTINCT attempt_id) AS attempts,
+       min(attempted_at) FILTER (outcome = 'sent') AS delivered_at,
+       last(outcome ORDER BY attempted_at, attempt_id) AS last_outcome,
+       max(attempted_at) AS last_attempt_at
+FROM send_log
+GROUP BY campaign, user_id

@@ -1,0 +1,20 @@
+-- The sign-ups of every seminar and slot after all changes.
+WITH latest AS (
+    SELECT *
+    FROM enrollment_changes
+    WHERE op IN ('upsert', 'delete')
+      AND user_id IS NOT NULL AND seminar_id IS NOT NULL AND seminar_number IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY user_id, seminar_id, seminar_number ORDER BY changed_at DESC, change_id DESC
+    )
+),
+merged AS (
+    SELECT * FROM seminar_enrollement ANTI JOIN latest USING (user_id, seminar_id, seminar_number)
+    UNION ALL
+    SELECT user_id, seminar_id, seminar_number, changed_at FROM latest WHERE op = 'upsert'
+)
+SELECT s.id AS seminar_id, n.seminar_number, count(m.user_id) AS total
+FROM seminars s
+JOIN (SELECT DISTINCT seminar_number FROM seminar_numbers) n ON n.seminar_number IS NOT NULL
+LEFT JOIN merged m ON m.seminar_id = s.id AND m.seminar_number = n.seminar_number
+GROUP BY s.id, n.seminar_number

@@ -1,0 +1,15 @@
+-- The enrollment matrix in long form, once all sign-ups have arrived.
+WITH totals AS (
+    SELECT s.id AS seminar_id, s.title, n.starts_at, count(e.user_id) AS total
+    FROM seminars s
+    JOIN seminar_numbers n ON true
+    LEFT JOIN seminar_enrollement e ON e.seminar_id = s.id AND e.seminar_number = n.seminar_number
+    GROUP BY s.id, s.title, n.starts_at
+),
+shown AS (
+    SELECT starts_at, title, total
+    FROM totals
+    WHERE starts_at IS NOT NULL
+      AND title IN (SELECT title FROM seminars GROUP BY title HAVING count(*) = 1)
+)
+SELECT * FROM shown

@@ -1,0 +1,19 @@
+-- The existing slots of known counselors after all changes.
+WITH latest AS (
+    SELECT *
+    FROM counseling_changes
+    WHERE op IN ('upsert', 'delete') AND counselor_id IS NOT NULL AND slot_time IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY counselor_id, slot_time ORDER BY changed_at DESC, change_id DESC
+    )
+),
+merged AS (
+    SELECT * FROM counseling ANTI JOIN latest USING (counselor_id, slot_time)
+    UNION ALL
+    SELECT counselor_id, slot_time, user_id FROM latest WHERE op = 'upsert'
+)
+SELECT counselor_id, slot_time, full_name, count(user_id) > 0 AS occupied
+FROM merged
+JOIN counselors ON id = counselor_id
+WHERE slot_time IS NOT NULL
+GROUP BY counselor_id, slot_time, full_name

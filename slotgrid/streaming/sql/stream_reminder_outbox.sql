@@ -1,0 +1,8 @@
+-- One message per distinct user and seminar.
+SELECT user_id,
+       coalesce(
+           'Семинар "' || seminar || '" начнётся в аудитории None уже менее чем через 15 минут!',
+           'До семинаров осталось меньше 15 минут. Самое время записаться!'
+       ) AS message,
+       if(seminar IS NULL, ['menu'], ['seminar_registration', 'menu']) AS callbacks
+FROM (SELECT DISTINCT user_id, seminar FROM bot_users)

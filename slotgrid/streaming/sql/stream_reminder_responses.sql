@@ -1,0 +1,7 @@
+-- Each delivered message with each sign-up of its user in the next 15 minutes.
+SELECT attempt_id, seminar_id, enrolled_at, campaign, user_id,
+       epoch_us(enrolled_at) - epoch_us(attempted_at) AS delay_us
+FROM (SELECT DISTINCT * FROM send_log WHERE outcome = 'sent')
+JOIN (SELECT DISTINCT user_id, seminar_id, enrolled_at FROM seminar_enrollement) USING (user_id)
+WHERE seminar_id IS NOT NULL
+  AND enrolled_at >= attempted_at AND enrolled_at < attempted_at + INTERVAL 15 MINUTE

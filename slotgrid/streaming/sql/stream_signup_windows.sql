@@ -1,0 +1,9 @@
+-- Sign-ups per slot and five-minute period between refreshes.
+SELECT time_bucket(INTERVAL 5 MINUTE, enrolled_at, INTERVAL 2 MINUTE) AS window_start,
+       seminar_number,
+       window_start + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS signups
+FROM seminar_enrollement
+WHERE user_id IS NOT NULL AND enrolled_at IS NOT NULL
+  AND seminar_number IN (SELECT seminar_number FROM seminar_numbers)
+GROUP BY window_start, seminar_number

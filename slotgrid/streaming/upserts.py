@@ -1,0 +1,50 @@
+"""Upserting micro-batches into a stored table at the cost of the batch, not of the table."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from slotgrid.storage.table import Table
+from slotgrid.streaming.runner import Batch, Schedule, no_rows_like
+
+# Every so many folders of one generation are rewritten as one.
+FOLDERS_PER_MERGE = 8
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that reads as one row per key.
+
+    ``fold`` merges the rows of each key into one row with the same columns, and must give the same
+    result in any order and grouping. A batch is only appended, and keys are merged on reading.
+    """
+
+    table: Table
+    fold: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        return self.fold(self.table.read())
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Merge ``rows`` into the table, unless this batch has been merged already."""
+        if batch.is_in(self.table):
+            return
+        generations = [*self.table.latest().notes.get("generations", []), 0]
+        self.table.append(self.fold(rows), generations=generations, **batch.notes)
+        # Merging like with like keeps folders few and rewrites a row only logarithmically often.
+        while (alike := generations.count(generations[-1])) >= FOLDERS_PER_MERGE:
+            generations = [*generations[:-alike], generations[-1] + 1]
+            self.table.compact(alike, self.fold, generations=generations, **batch.notes)
+
+    def follow(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start upserting every batch of ``stream``, each exactly once."""
+        if not self.table.exists():
+            self.table.replace(no_rows_like(stream))
+        return schedule.each_batch(stream, lambda batch: self.upsert(batch.rows, batch))
+
+
+def append_stream(stream: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Start appending every batch of ``stream`` to ``table``, each exactly once."""
+    return KeyedTable(table, lambda rows: rows).follow(stream, schedule)
