@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructField, StructType
 
 from slotgrid.errors import ContestedCellError
 from slotgrid.functions.arrays import fill_holes, sorted_entries
@@ -26,6 +28,9 @@ CORNER_MARKER = "✝️"
 
 POSITION = "position"
 
+# An axis of up to this many labels becomes a constant of the plan. A longer one stays distributed.
+SHORT_AXIS = 2048
+
 # Rows are filled in strips of at most this many columns, which bounds the size of every group.
 STRIP_WIDTH = 1024
 
@@ -44,14 +49,17 @@ class Axis:
 
         With ``listed``, the axis has exactly those labels in that order and no job has to run.
         """
-        labels = rows.select(name)
+        distinct, order = rows.select(name).distinct(), F.asc_nulls_last(name)
         if listed is None:
-            return cls(name, *number_rows(labels.distinct(), [F.asc_nulls_last(name)], POSITION))
+            listed = [row[name] for row in distinct.orderBy(order).take(SHORT_AXIS + 1)]
+            if len(listed) > SHORT_AXIS:
+                return cls(name, *number_rows(distinct, [order], POSITION))
         if len(set(listed)) != len(listed):
             raise ValueError(f"the listed values of {name} must differ from each other")
-        numbered = [(label, position) for position, label in enumerate(listed, start=1)]
-        schema = f"{name} {labels.dtypes[0][1]}, {POSITION} bigint"
-        return cls(name, rows.sparkSession.createDataFrame(numbered, schema), len(listed))
+        schema = StructType([StructField(name, distinct.schema[name].dataType)]).add(POSITION, "long")
+        columns = {name: listed, POSITION: range(1, len(listed) + 1)}
+        labels = rows.sparkSession.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema)
+        return cls(name, labels, len(listed))
 
     def repeat_for_each_label(self, rows: DataFrame) -> DataFrame:
         """One copy of every row per label, for reports that list empty combinations too.
@@ -67,7 +75,7 @@ class Axis:
 class Crosstab:
     """A matrix. ``entries`` has both axes' columns and ``value``, at most once per cell.
 
-    Entries off the axes are ignored, and cells without an entry read as ``fill``.
+    Entries off the axes or with a null label are ignored. Cells without an entry read as ``fill``.
     """
 
     rows: Axis
@@ -119,12 +127,13 @@ class Crosstab:
         numbered = self.columns.labels.select(POSITION, self.columns.name).collect()
         labels = [label for _, label in sorted(numbered)]
         names = distinct_column_names(labels, reserved=[self.rows.name])
-        values = F.col(self.value)
-        columns = [
-            values[index].alias(name, metadata={"label": label})
-            for index, (name, label) in enumerate(zip(names, labels))
+        picks = [f"`{self.value}`[{index}] AS `{name}`" for index, name in enumerate(names)]
+        fields = [
+            StructField(name, self._value_type, metadata={"label": label})
+            for name, label in zip(names, labels)
         ]
-        return self.to_arrays().select(self.rows.name, *columns)
+        wide = self.to_arrays().selectExpr(f"`{self.rows.name}`", *picks)
+        return wide.to(StructType([self.rows.labels.schema[self.rows.name], *fields]))
 
     def to_records(self) -> DataFrame:
         """The body as worksheet rows: ``row_no`` from 1 and text ``cells``, the label first."""
@@ -166,7 +175,7 @@ class Crosstab:
         """Each row cut into arrays of ``width`` values, starting at column position ``_first``."""
         offset = (F.col(POSITION) - 1) % width
         present = (
-            lookup(self.entries, self.columns.labels, self.columns.name, match_nulls=True)
+            lookup(self.entries, self.columns.labels, self.columns.name)
             .groupBy(self.rows.name, (F.col(POSITION) - offset).alias("_first"))
             .agg(sorted_entries(offset, F.col(self.value)).alias("_entries"))
         )
@@ -176,7 +185,7 @@ class Crosstab:
         )
         length = F.least(F.lit(width), self.columns.size + 1 - F.col("_first")).cast("int")
         values = fill_holes(F.col("_entries"), length, F.lit(self.fill).cast(self._value_type))
-        strips = lookup(strips, present, [self.rows.name, "_first"], "left", match_nulls=True)
+        strips = strips.join(present, [self.rows.name, "_first"], "left")
         return strips.select(self.rows.name, "_row", "_first", values.alias(self.value))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import interval, time_bucket
+from slotgrid.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
@@ -84,5 +85,9 @@ def join_following(
     reached = F.sequence(time_bucket(start, within), time_bucket(end, within))
     causes = causes.withColumn("_bucket", F.explode(reached))
     effects = effects.withColumn("_bucket", time_bucket(moment, within))
+    if not causes.isStreaming:
+        # Causes come in bursts, so most effects can be dropped by their time, before the shuffle.
+        active = materialize(causes.select("_bucket").distinct())
+        effects = lookup(effects, active, "_bucket", "semi")
     pairs = causes.join(effects, [on, "_bucket"])
     return pairs.where((moment >= start) & (moment < end)).drop("_bucket")

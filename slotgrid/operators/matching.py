@@ -1,9 +1,9 @@
-"""A maximal assignment of free places to requests, by repeated proposals.
+"""A maximal assignment of free places to requests.
 
 A place is a ``(pool, time)``. A request belongs to a ``person`` and accepts any place of its own
 pool at a time when that person is not busy. No place is given twice, and no person gets one time
-twice. In each pass every open request proposes one place at random, and each place and each
-``(person, time)`` accepts one proposal. At least one is accepted, and usually most are.
+twice. In each pass, every task matches the options that it holds, lots settle the few conflicts
+between tasks, and the losers try again.
 
 Large pools are cut into stripes of a few places, and a request looks at one stripe only, so a pass
 never pairs all requests of a pool with all its places. A request that finds nothing doubles the
@@ -11,17 +11,25 @@ number of stripes that it looks at. It is given up only after it has seen every
 makes the assignment maximal.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.batches import in_chunks
+from slotgrid.operators.joins import broadcast_if_small, lookup
 from slotgrid.storage.scratch import materialize
 
 STRIPE_SIZE = 32
 
 _REQUEST = ["request", "person", "pool"]
+_PLACE, _ENGAGEMENT = ["pool", "time"], ["person", "time"]
+
+# No two grants may agree in any of these.
+_EXCLUSIVE = (_REQUEST, _ENGAGEMENT, _PLACE)
 
 
 def assign_places(
@@ -32,32 +40,37 @@ def assign_places(
     ``places`` has distinct ``(pool, time)`` and ``busy`` has ``(person, time)``, all without nulls.
     """
     requests = materialize(requests.select(*_REQUEST))
-    places = materialize(lookup(places, requests.select("pool").distinct(), "pool", "semi"))
-    busy = lookup(busy, requests.select("person").distinct(), "person", "semi")
-    busy = materialize(busy.select("person", "time").distinct())
+
+    def wanted(rows: DataFrame, owner: str) -> DataFrame:
+        return lookup(rows, broadcast_if_small(requests.select(owner).distinct()), owner, "semi")
+
+    places = materialize(wanted(places, "pool").select(*_PLACE))
+    busy = materialize(wanted(busy, "person").select(*_ENGAGEMENT).distinct())
     granted = requests.withColumn("time", F.lit(None).cast(places.schema["time"].dataType)).limit(0)
     waiting = requests.withColumn("reach", F.lit(1).cast("long"))
     for seed in count():
-        free = lookup(places, granted.select("pool", "time"), ["pool", "time"], "anti")
-        engaged = busy.union(granted.select("person", "time"))
-        proposals = materialize(_propose(waiting, free, engaged, stripe_size, seed))
-        if proposals.isEmpty():
-            break
-        accepted = materialize(_accept(proposals))
-        granted = granted.union(accepted)
-        widened = F.when(F.isnull("time"), F.col("reach") * 2).otherwise(F.col("reach"))
-        waiting = proposals.join(accepted, _REQUEST, "anti").select(*_REQUEST, widened.alias("reach"))
-    return requests.join(granted, _REQUEST, "left")
-
-
-def _propose(
+        free = places.join(granted, _PLACE, "anti")
+        engaged = busy.union(granted.select(*_ENGAGEMENT))
+        options = materialize(_options(waiting, free, engaged, stripe_size, seed))
+        if options.isEmpty():
+            return requests.join(granted, _REQUEST, "left")
+        winners = materialize(_draw_lots(options.where("time IS NOT NULL"), seed))
+        granted = granted.union(winners)
+        reach = F.max("reach") * F.when(F.count("time") == 0, 2).otherwise(1)
+        losers = options.join(winners, _REQUEST, "anti")
+        waiting = losers.groupBy(*_REQUEST).agg(reach.alias("reach"))
+
+
+def _options(
     waiting: DataFrame, free: DataFrame, engaged: DataFrame, stripe_size: int, seed: int
 ) -> DataFrame:
-    """Each request that still has a chance, with the ``time`` it proposes and a random ``lot``."""
+    """The suitable times within each request's reach, kept together by stripe.
+
+    A request with stripes still unseen also keeps its unsuitable times, as nulls, to stay waiting.
+    """
     pools = free.groupBy("pool").agg(F.ceil(F.count("*") / stripe_size).alias("stripes"))
-    places = lookup(free, pools, "pool").select(
-        "pool", "time", F.pmod(F.xxhash64("time", F.lit(seed)), "stripes").alias("stripe")
-    )
+    stripe = F.pmod(F.xxhash64("time", F.lit(seed)), "stripes").alias("stripe")
+    places = lookup(free, pools, "pool").select(*_PLACE, stripe)
     first = F.pmod(F.xxhash64(*_REQUEST, F.lit(seed)), "stripes")
     looks = (
         lookup(waiting, pools, "pool")
@@ -65,20 +78,36 @@ def _propose(
         .withColumn("stripe", F.pmod("stripe", "stripes"))
     )
     seen = lookup(looks, places, ["pool", "stripe"], "left")
-    seen = lookup(seen, engaged.withColumn("taken", F.lit(True)), ["person", "time"], "left")
-    option = F.struct(F.xxhash64(*_REQUEST, "time", F.lit(seed)).alias("lot"), "time")
     return (
-        seen.groupBy(*_REQUEST, "reach", "stripes")
-        .agg(F.min(F.when(F.isnotnull("time") & F.isnull("taken"), option)).alias("choice"))
-        .where("choice IS NOT NULL OR reach < stripes")
-        .select(*_REQUEST, "reach", "choice.*")
+        lookup(seen, engaged.withColumn("taken", F.lit(True)), _ENGAGEMENT, "left")
+        .withColumn("time", F.when(F.isnull("taken"), F.col("time")))
+        .where("time IS NOT NULL OR reach < stripes")
+        .hint("rebalance", "pool", "stripe")
+        .select(*_REQUEST, "reach", "time")
     )
 
 
-def _accept(proposals: DataFrame) -> DataFrame:
-    """The proposals that draw the lowest lot for their person and time, then for their place."""
-    entry = F.struct("lot", *_REQUEST, "time")
-    remaining = proposals.where("time IS NOT NULL")
-    for owner in ("person", "pool"):
-        remaining = remaining.groupBy(owner, "time").agg(F.min(entry).alias("won")).select("won.*")
-    return remaining.drop("lot")
+def _draw_lots(options: DataFrame, seed: int) -> DataFrame:
+    """Options that do not conflict with each other; at least one, if there is any."""
+    grant = [*_REQUEST, "time"]
+    entries = options.select(F.xxhash64(*grant, F.lit(seed)).alias("lot"), *grant)
+    entries = entries.mapInArrow(_match_locally, entries.schema)
+    for exclusive in _EXCLUSIVE:
+        lowest = F.min(F.struct(*entries.columns)).alias("lowest")
+        entries = entries.groupBy(*exclusive).agg(lowest).select("lowest.*")
+    return entries.drop("lot")
+
+
+def _match_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A maximal set of options without conflicts in each chunk, preferring low lots."""
+    for chunk in in_chunks(batches):
+        frame = chunk.to_pandas()
+        claims = [frame.groupby(key, sort=False).ngroup().to_numpy() for key in _EXCLUSIVE]
+        remaining = np.argsort(frame["lot"].to_numpy(), kind="stable")
+        while len(remaining):
+            winners = remaining
+            for claim in claims:
+                winners = winners[np.sort(np.unique(claim[winners], return_index=True)[1])]
+            for claim in claims:
+                remaining = remaining[~np.isin(claim[remaining], claim[winners])]
+            yield from chunk.take(winners).to_batches()

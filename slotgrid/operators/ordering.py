@@ -1,8 +1,8 @@
-"""Row numbers, running sums and neighbours over orderings too large for one task.
+"""Row numbers, ranks and neighbours over orderings too large for one task.
 
-A Spark window puts a whole group, or without groups the whole table, into one task. Here the rows
-are first sorted into balanced ranges, which cut through large groups. Each range is worked on
-alone, and only a summary of each range is carried over to the next.
+A Spark window puts a whole group, or without groups the whole table, into one task. Here such rows
+are first sorted into balanced ranges. Each range is worked on alone, and only a summary of it is
+carried over to the others.
 """
 
 import json
@@ -14,10 +14,20 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import broadcast_if_small, lookup
 from slotgrid.storage.scratch import materialize
 
+# A group with about this many rows or more is spread over several tasks.
+LARGE_GROUP_ROWS = 20_000
+
+# At most so many groups are spread. Any other holds less than one in so many of all rows.
+MAX_LARGE_GROUPS = 10_000
+
+# How many rows of a just large enough group a sample should hit.
+_SAMPLE_HITS = 50
+
 _RANGE, _INDEX, _CARRY = "_range", "_index_in_range", "_carry"
+_UNCUT = -1
 
 # The low bits of ``monotonically_increasing_id`` count the rows of a partition from zero.
 _INDEX_MASK = (1 << 33) - 1
@@ -34,17 +44,6 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns({_RANGE: F.spark_partition_id(), _INDEX: index}))
 
 
-def _amount_before_range(ranges: DataFrame, amount: Column) -> tuple[Column, int]:
-    """The sum of ``amount`` over all earlier ranges, and over all ranges.
-
-    One number per range leaves the cluster, however many rows there are.
-    """
-    sums = dict(ranges.groupBy(_RANGE).agg(F.sum(amount)).collect())
-    by_range = [sums.get(number) or 0 for number in range(max(sums, default=0) + 1)]
-    *before, total = accumulate(by_range, initial=0)
-    return F.get(F.from_json(F.lit(json.dumps(before)), "array<bigint>"), _RANGE), total
-
-
 class Numbered(NamedTuple):
     """Rows with their numbers, and how many there are."""
 
@@ -53,50 +52,71 @@ class Numbered(NamedTuple):
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
-    """Number all rows from 1 without gaps. ``order`` should tell any two rows apart."""
+    """Number all rows from 1 without gaps; ties in any order. Only range sizes are collected."""
     ranges = _sorted_ranges(rows, order)
-    before, size = _amount_before_range(ranges, F.lit(1))
-    return Numbered(ranges.withColumn(name, before + F.col(_INDEX) + 1).drop(_RANGE, _INDEX), size)
-
-
-def sum_before(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
-    """Give each row the sum of a whole-number column over all rows before it."""
-    ranges = _sorted_ranges(rows, order)
-    before, _ = _amount_before_range(ranges, F.col(amount))
-    earlier = Window.partitionBy(_RANGE).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, -1)
-    in_range = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-    return ranges.withColumn(name, before + in_range).drop(_RANGE, _INDEX)
+    sizes = dict(ranges.groupBy(_RANGE).count().collect())
+    in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+    *starts, size = accumulate(in_order, initial=0)
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), _RANGE)
+    return Numbered(ranges.withColumn(name, start + F.col(_INDEX) + 1).drop(_RANGE, _INDEX), size)
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Give each row 1 plus the number of rows with smaller ``keys``, nulls last.
 
-    Only the distinct keys are sorted, so any number of ties may share a rank.
+    Ties are salted by the partition that they come from, so a hot key spans many ranges. They are
+    numbered apart and then set to the first of their numbers.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    order = [*[F.asc_nulls_last(key) for key in keys], "_salt"]
+    numbered = number_rows(salted, order, "_number").rows
+    ties = numbered.groupBy(*keys).agg(F.min("_number").alias("_first"), F.count("*").alias("_n"))
+    ties = broadcast_if_small(materialize(ties.where("_n > 1").drop("_n")))
+    ranked = lookup(numbered, ties, keys, "left", match_nulls=True)
+    return ranked.select(*rows.columns, F.coalesce("_first", "_number").alias(name))
+
+
+def large_groups(
+    rows: DataFrame, group: Sequence[str], min_rows: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """The at most ``MAX_LARGE_GROUPS`` largest groups with about ``min_rows`` rows or more.
+
+    A sample finds them. It decides only where rows are processed, never what they yield.
     """
-    ties = rows.groupBy(*keys).agg(F.count("*").alias("_ties"))
-    placed = sum_before(ties, [F.asc_nulls_last(key) for key in keys], "_ties", "_before")
-    ranks = placed.select(*keys, (F.col("_before") + 1).alias(name))
-    return lookup(rows, ranks, keys, match_nulls=True)
+    fraction = min(1.0, _SAMPLE_HITS / min_rows)
+    hits = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
+    largest = hits.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
+    keys = largest.limit(MAX_LARGE_GROUPS).select(*group)
+    return F.broadcast(rows.sparkSession.createDataFrame(keys.toArrow(), keys.schema))
 
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Window functions over groups of any size, in ascending order within each group.
+    """Window functions over groups of any size. ``order`` must tell a group's rows apart.
 
-    Begin with ``SortedGroups.of``, chain the steps, and end with ``rows``.
+    Begin with ``SortedGroups.of``, chain the steps, and end with ``rows``. Ordinary groups cost
+    what a plain window costs; only large ones are cut into ranges.
     """
 
     _rows: DataFrame
     _group: Sequence[str]
-    _range_openers: DataFrame
+    _order: Sequence[str]
+    _has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
-        ranges = _sorted_ranges(rows, [*group, *order])
-        return cls(ranges, group, ranges.where(F.col(_INDEX) == 0).select(*group))
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], large: DataFrame
+    ) -> Self:
+        """``large`` are the ``large_groups`` of these rows, or of a cheaper superset of them."""
+        if large.isEmpty():
+            return cls(rows.withColumn(_RANGE, F.lit(_UNCUT)), group, order, False)
+        whole = lookup(rows, large, group, "anti", match_nulls=True)
+        cut = _sorted_ranges(lookup(rows, large, group, "semi", match_nulls=True), [*group, *order])
+        pieces = whole.withColumn(_RANGE, F.lit(_UNCUT)).unionByName(cut.drop(_INDEX))
+        return cls(pieces, group, order, True)
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(_RANGE, _INDEX)
+        return self._rows.drop(_RANGE)
 
     def where(self, condition: Column) -> Self:
         """Drop rows. Later steps see only those that remain."""
@@ -105,7 +125,7 @@ class SortedGroups:
     def with_row_number(self, name: str) -> Self:
         """Number the rows of each group from 1."""
         rows = self._carry(F.count("*"), lambda size, ranges: F.sum(size).over(ranges) - size)
-        number = F.row_number().over(self._in_range()) + F.coalesce(_CARRY, F.lit(0))
+        number = F.row_number().over(self._piece()).cast("long") + F.coalesce(_CARRY, F.lit(0))
         return replace(self, _rows=rows.withColumn(name, number).drop(_CARRY))
 
     def with_previous(self, name: str, value: Column) -> Self:
@@ -119,22 +139,23 @@ class SortedGroups:
     def _with_neighbour(self, name: str, value: Column, shift: Callable, edge: Callable) -> Self:
         # The struct tells a neighbour whose value is null from a missing neighbour.
         boxed = F.struct(value.alias("value"))
-        rows = self._carry(edge(boxed, _INDEX), lambda own, ranges: shift(own).over(ranges))
-        neighbour = F.coalesce(shift(boxed).over(self._in_range()), _CARRY)
+        at_edge = edge(boxed, F.struct(*self._order))
+        rows = self._carry(at_edge, lambda own, ranges: shift(own).over(ranges))
+        neighbour = F.coalesce(shift(boxed).over(self._piece()), _CARRY)
         return replace(self, _rows=rows.withColumn(name, neighbour["value"]).drop(_CARRY))
 
-    def _in_range(self) -> WindowSpec:
-        return Window.partitionBy(_RANGE, *self._group).orderBy(_INDEX)
+    def _piece(self) -> WindowSpec:
+        return Window.partitionBy(*self._group, _RANGE).orderBy(*self._order)
 
     def _carry(self, summary: Column, combine: Callable[[Column, WindowSpec], Column]) -> DataFrame:
         """Attach to each piece of a cut group what ``combine`` makes of all pieces' summaries.
 
-        A group is cut only if it opens a range. Both broadcasts therefore hold at most two rows
-        per range, whatever the size of the data.
+        The broadcast has at most one row per range plus one per large group.
         """
-        piece = [_RANGE, *self._group]
-        openers = F.broadcast(self._range_openers)
-        cut = lookup(self._rows, openers, self._group, "semi", match_nulls=True)
+        if not self._has_cuts:
+            return self._rows.withColumn(_CARRY, F.lit(None))
+        piece = [*self._group, _RANGE]
+        cut = self._rows.where(F.col(_RANGE) != _UNCUT)
         pieces = cut.groupBy(*piece).agg(summary.alias(_CARRY))
         across = Window.partitionBy(*self._group).orderBy(_RANGE)
         carried = pieces.withColumn(_CARRY, combine(F.col(_CARRY), across))

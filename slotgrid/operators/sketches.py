@@ -1,14 +1,17 @@
-"""One-pass estimates from mergeable sketches. Only the sketches are shuffled, never the rows."""
+"""One-pass estimates from sketches. Only the sketches are shuffled, never the rows."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A frequent-items sketch with m counters overcounts by at most this many times N / m.
-_ERROR_FACTOR = 3.5
+from slotgrid.storage.scratch import materialize
 
-# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+# A frequent-items sketch of N rows with m counters overcounts by at most 3.5 N / m, and leaves out
+# only values with at most twice that many rows.
+_ERROR_FACTOR = 7
+
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
 
@@ -19,17 +22,18 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     a quarter of it. The bounds are certain, not probabilistic.
     """
     counters = math.ceil(_ERROR_FACTOR * 4 / share)
-    sketches = (
+    frequent = F.expr(f"approx_top_k(item, {counters}, {counters})")
+    sketches = materialize(
         rows.select(F.col(column).alias("item"))
         .dropna()
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(frequent.alias("frequent"), F.count("*").alias("n_rows"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) n")
+    n_rows = sketches.agg(F.sum("n_rows")).first()[0] or 0
     return (
-        merged.where("n > 0")
-        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
-        .where(F.col("count") >= 0.75 * share * F.col("n"))
-        .select(F.col("item").alias(column), F.col("count").alias("estimate"))
+        sketches.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias(column))
+        .agg(F.sum("count").alias("estimate"))
+        .where(F.col("estimate") >= 0.75 * share * n_rows)
     )

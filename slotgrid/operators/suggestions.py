@@ -26,7 +26,9 @@ SHRINKAGE = 20
 
 # Scores are summed as whole numbers of this many parts, so the order of summing cannot matter.
 _SCORE_PARTS = 1_000_000
-_MEMBERS_PER_STEP = 256
+
+# So many rows of the matrix are gathered at a time, which keeps them in the processor's cache.
+_MATRIX_ROWS_PER_STEP = 256
 
 
 def popularity(items: DataFrame, counts: DataFrame) -> Numbered:
@@ -105,18 +107,19 @@ def _best_items(
 ) -> Iterator[pa.RecordBatch]:
     items, prior, matrix = model.value
     for batch in batches:
+        own = _indices(batch["items"].flatten(), items)
+        sizes = batch["items"].value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
         best, points = np.empty((2, places, batch.num_rows), np.int32)
-        for start in range(0, batch.num_rows, _MEMBERS_PER_STEP):
-            step = slice(start, start + _MEMBERS_PER_STEP)
-            baskets = batch["items"][step]
-            own, sizes = _indices(baskets.flatten(), items), baskets.value_lengths().to_numpy()
-            members = np.arange(len(baskets))
-            scores = np.add.reduceat(matrix[own], np.cumsum(sizes) - sizes, dtype=np.int32) + prior
-            scores[np.repeat(members, sizes), own] = -1
+        for members in _of_equal_size(sizes):
+            chosen = own[starts[members] + np.arange(sizes[members[0]])[:, None]]
+            scores = matrix[chosen].sum(axis=0, dtype=np.int32) + prior
+            rows = np.arange(len(members))
+            scores[rows, chosen] = -1
             for place in range(places):
-                best[place, step] = scores.argmax(axis=1)
-                points[place, step] = scores[members, best[place, step]]
-                scores[members, best[place, step]] = -1
+                top = best[place, members] = scores.argmax(axis=1)
+                points[place, members] = scores[rows, top]
+                scores[rows, top] = -1
         for place in range(places):
             columns = {
                 "member": batch["member"],
@@ -125,3 +128,11 @@ def _best_items(
                 "points": points[place],
             }
             yield pa.record_batch(columns).filter(points[place] >= 0)
+
+
+def _of_equal_size(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The members' indices in small groups with equally large baskets, which stack into arrays."""
+    for size in np.unique(sizes):
+        members = np.flatnonzero(sizes == size)
+        step = max(1, _MATRIX_ROWS_PER_STEP // max(size, 1))
+        yield from np.split(members, range(step, len(members), step))

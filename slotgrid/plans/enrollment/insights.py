@@ -26,11 +26,13 @@ def margins(seminars: DataFrame, slots: DataFrame, signups: DataFrame) -> DataFr
     ids, times = catalogue(seminars), slot_times(slots).where("starts_at IS NOT NULL")
     known = lookup(signups.where("user_id IS NOT NULL"), ids, "seminar_id", "semi")
     seminar, start, overall = F.col("seminar_id"), F.col("starts_at"), F.lit("all")
+    scope = F.when(seminar.isNotNull(), "seminar").when(start.isNotNull(), "start").otherwise("all")
+    label = F.coalesce(seminar.cast("string"), start, overall)
     counted = (
         lookup(known, times, "seminar_number")
-        .select("user_id", "listings", _in_scopes(seminar=seminar, start=start, all=overall))
-        .groupBy("scope", "label")
+        .groupingSets([[seminar], [start], []], seminar, start)
         .agg(F.sum("listings").alias("signups"), F.count_distinct("user_id").alias("attendees"))
+        .select(scope.alias("scope"), label.alias("label"), "signups", "attendees")
     )
     every_label = (
         ids.select(_in_scopes(seminar=seminar))

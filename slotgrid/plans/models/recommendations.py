@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import interval
-from slotgrid.operators.cooccurrence import baskets, shared_counts
+from slotgrid.operators.cooccurrence import shared_counts
 from slotgrid.operators.joins import lookup
 from slotgrid.operators.suggestions import popularity, suggest
 from slotgrid.plans.enrollment.report import catalogue
@@ -30,29 +30,40 @@ def backtest_recommendations(
     ``hold_out`` the model learns from everything, as it should for a real mailing.
     """
     latest = signups.agg(F.max("enrolled_at").cast("string")).first()[0]
-    is_late = F.col("enrolled_at") > F.lit(latest).cast("timestamp_ntz") - interval(hold_out)
-    split = materialize(
+    cut = F.lit(latest).cast("timestamp_ntz") - interval(hold_out)
+    is_late, seminar = (F.col("enrolled_at") > cut).eqNullSafe(True), F.col("seminar_id")
+    # Both sets are bounded by the catalogue, however many rows a shared account has.
+    users = materialize(
         choices(signups, seminars, "enrolled_at")
-        .groupBy("user_id", "seminar_id")
-        .agg(F.bool_and(is_late.eqNullSafe(True)).alias("held_out"))
+        .groupBy("user_id")
+        .agg(
+            F.sort_array(F.collect_set(F.when(~is_late, seminar))).alias("items"),
+            F.collect_set(F.when(is_late, seminar)).alias("later"),
+        )
+        .where(F.size("items") > 0)
     )
-    training = materialize(baskets(split.where("NOT held_out"), "user_id", "seminar_id"))
-    counts = shared_counts(training)
+    counts = shared_counts(users)
     ranking = popularity(catalogue(seminars), counts)
-    suggested = suggest(training, counts, ranking, places)
+    suggested = suggest(users.select("user_id", "items"), counts, ranking, places)
     suggested = materialize(suggested.toDF("user_id", "place", "seminar_id", "score"))
-    hits = suggested.join(split.where("held_out"), ["user_id", "seminar_id"]).count()
-    return Evaluated(suggested, "held-out hits", hits, _popular_hits(split, ranking.rows, places))
 
+    held_out = users.withColumn("seminar_id", F.explode(F.array_except("later", "items")))
+    hits = suggested.join(held_out, ["user_id", "seminar_id"]).count()
+    return Evaluated(suggested, "held-out hits", hits, _popular_hits(held_out, ranking.rows, places))
 
-def _popular_hits(split: DataFrame, ranking: DataFrame, places: int) -> int:
-    """How many held-out choices are among their user's most popular unchosen seminars."""
-    ranked = lookup(split, ranking.selectExpr("item AS seminar_id", "rank"), "seminar_id")
-    per_user = ranked.groupBy("user_id").agg(
-        F.collect_set(F.when(~F.col("held_out"), F.col("rank"))).alias("known"),
-        F.collect_set(F.when(F.col("held_out"), F.col("rank"))).alias("later"),
+
+def _popular_hits(held_out: DataFrame, ranking: DataFrame, places: int) -> int:
+    """How many held-out choices are among their user's most popular unchosen seminars.
+
+    A choice's place is its rank less the number of the user's own seminars that rank higher.
+    """
+    ranked = lookup(held_out, ranking.selectExpr("item AS seminar_id", "rank"), "seminar_id")
+    near_top = ranked.where(F.col("rank") <= F.size("items") + places)
+    own = near_top.select("user_id", "rank", F.explode("items").alias("item"))
+    return (
+        lookup(own, ranking.selectExpr("item", "rank AS own_rank"), "item")
+        .groupBy("user_id", "rank")
+        .agg(F.expr("count_if(own_rank < rank) AS passed_over"))
+        .where(F.col("rank") - F.col("passed_over") <= places)
+        .count()
     )
-    leading = F.sequence(F.lit(1).cast("long"), F.size("known") + places)
-    suggested = F.slice(F.array_except(leading, "known"), 1, places)
-    hits = F.sum(F.size(F.array_intersect(suggested, "later")))
-    return per_user.where(F.size("known") > 0).agg(hits).first()[0] or 0

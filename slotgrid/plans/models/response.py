@@ -28,7 +28,7 @@ def backtest_response_model(send_log: DataFrame, signups: DataFrame) -> Evaluate
 
     The baseline scores each user by their number of earlier conversions.
     """
-    deliveries = first_deliveries(send_log)
+    deliveries = materialize(first_deliveries(send_log))
     campaign, cut = _latest_campaign(deliveries)
     outcomes = materialize(delivery_outcomes(deliveries, signups, cut))
     recipients = outcomes.where(F.col("campaign") == campaign)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.operators.joins import lookup
 from slotgrid.operators.matching import assign_places
-from slotgrid.operators.ordering import SortedGroups
+from slotgrid.operators.ordering import SortedGroups, large_groups
 from slotgrid.sources.tables import Sources
 
 SEMINAR, COUNSELING = "seminar", "counseling"
@@ -41,13 +41,15 @@ def clashes(sources: Sources) -> DataFrame:
     """Each user and start time with two or more different bookings, and what these are."""
 
     def ids(kind: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("ref_id"))))
+        return F.sort_array(F.filter("booked", lambda booking: booking["kind"] == kind)["ref_id"])
 
     return (
         bookings(sources)
         .groupBy("user_id", "start_time")
-        .agg(ids(SEMINAR).alias("seminar_ids"), ids(COUNSELING).alias("counselor_ids"))
-        .where(F.size("seminar_ids") + F.size("counselor_ids") > 1)
+        .agg(F.collect_set(F.struct("kind", "ref_id")).alias("booked"))
+        .where(F.size("booked") > 1)
+        .withColumns({"seminar_ids": ids(SEMINAR), "counselor_ids": ids(COUNSELING)})
+        .drop("booked")
     )
 
 
@@ -58,7 +60,9 @@ def agendas(sources: Sources) -> DataFrame:
     Labels are joined on after the sort.
     """
     order = ["start_time", "kind", "ref_id"]
-    by_user = SortedGroups.of(bookings(sources).distinct(), ["user_id"], order)
+    booked = bookings(sources)
+    shared_accounts = large_groups(booked, ["user_id"])
+    by_user = SortedGroups.of(booked.distinct(), ["user_id"], order, shared_accounts)
     titles = sources.seminars.select(F.lit(SEMINAR), "id", "title")
     names = sources.counselors.select(F.lit(COUNSELING), "id", "full_name")
     labels = titles.union(names).toDF("kind", "ref_id", "label")

@@ -37,13 +37,16 @@ def plan_timetable(signups: DataFrame, seminars: DataFrame, slots: DataFrame) ->
     timetable = materialize(lookup(colours, times.rows, "colour", "left").drop("colour"))
 
     sittings = materialize(_sittings(wishes, timetable))
-    attendance = (
-        sittings.select(F.explode("items").alias("seminar_id"), F.size("items").alias("at_once"))
-        .groupBy("seminar_id")
-        .agg(F.count("*").alias("audience"), F.expr("count_if(at_once > 1) AS clashing_users"))
+    audiences = wishes.select(F.explode("items").alias("seminar_id")).groupBy("seminar_id").count()
+    undisturbed = sittings.where("at_once = 1").groupBy("seminar_id").count()
+    rows = (
+        catalogue(seminars, "title")
+        .join(timetable, "seminar_id")
+        .join(audiences.toDF("seminar_id", "audience"), "seminar_id", "left")
+        .join(undisturbed, "seminar_id", "left")
+        .fillna(0, ["audience", "count"])
+        .selectExpr("* EXCEPT (count)", "audience - count AS clashing_users")
     )
-    rows = catalogue(seminars, "title").join(timetable, "seminar_id")
-    rows = rows.join(attendance, "seminar_id", "left").fillna(0, ["audience", "clashing_users"])
     current = _sittings(wishes, materialize(_most_chosen_times(signups, usable)))
     return Evaluated(rows, "users with a clash", _clashing(sittings), _clashing(current))
 
@@ -54,11 +57,11 @@ def _most_chosen_times(signups: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _sittings(wishes: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Each user and start time, with the chosen seminars that then run as ``items``."""
+    """Per user and start time, how many of their seminars run ``at_once``, and one of these."""
     chosen = wishes.select("user_id", F.explode("items").alias("seminar_id"))
-    timed = lookup(chosen, timetable, "seminar_id")
-    return timed.groupBy("user_id", "starts_at").agg(F.collect_list("seminar_id").alias("items"))
+    per_time = lookup(chosen, timetable, "seminar_id").groupBy("user_id", "starts_at")
+    return per_time.agg(F.count("*").alias("at_once"), F.min("seminar_id").alias("seminar_id"))
 
 
 def _clashing(sittings: DataFrame) -> int:
-    return sittings.where(F.size("items") > 1).select("user_id").distinct().count()
+    return sittings.where("at_once > 1").select("user_id").distinct().count()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slotgrid.functions.clock import microseconds_between
 from slotgrid.operators.joins import join_following, lookup
 from slotgrid.sinks.delivery import BLOCKED, SENT
+from slotgrid.storage.scratch import materialize
 
 # Reminders announce that seminars start within this time.
 RESPONSE_WINDOW = timedelta(minutes=15)
@@ -106,7 +107,7 @@ def conversion_by_campaign(
     send_log: DataFrame, signups: DataFrame, within: timedelta = RESPONSE_WINDOW
 ) -> DataFrame:
     """Per campaign, how many recipients signed up in time, and how many seconds they took."""
-    deliveries = first_deliveries(send_log)
+    deliveries = materialize(first_deliveries(send_log))
     delay = microseconds_between(F.col("delivered_at"), F.col("responded_at"))
     converted = (
         first_responses(deliveries, signups, within)
@@ -115,7 +116,7 @@ def conversion_by_campaign(
     )
     return (
         deliveries.groupBy("campaign")
-        .agg(F.count("delivered_at").alias("delivered"))
+        .agg(F.count("*").alias("delivered"))
         .join(converted, "campaign", "left")
         .fillna(0, ["converted"])
         .withColumn("conversion_rate", F.col("converted") / F.col("delivered"))

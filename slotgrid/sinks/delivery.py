@@ -115,11 +115,20 @@ def _send_all(
 ) -> Iterator[pa.RecordBatch]:
     send = partial(_Lane(quota).send, sender) if quota else sender
     for batch in batches:
-        attempts = [_attempt(send, row) for row in batch.to_pylist()]
+        names, columns = batch.schema.names, [_python_values(column) for column in batch.columns]
+        attempts = [_attempt(send, dict(zip(names, values))) for values in zip(*columns)]
         results = pa.array(attempts, pa.struct(list(_RESULT))).flatten()
         yield pa.record_batch([*batch.select(keep).columns, *results], [*keep, *_RESULT.names])
 
 
+def _python_values(column: pa.Array) -> list:
+    """The same as ``to_pylist``, several times faster for texts and complete whole numbers."""
+    is_plain = pa.types.is_integer(column.type) and not column.null_count
+    if is_plain or pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _attempt(send: Sender, row: dict[str, Any], retries: int = MAX_RETRIES) -> tuple:
     started = time.time_ns()
     outcome, problem = SENT, None

@@ -19,18 +19,16 @@ from slotgrid.operators.grid import to_cells
 ADDRESS_HEADERS = ("#sheet_id", "#row_no")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_NEXT_FIELD_TEXT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 _ADDRESS = r"-?[0-9]{1,19},[0-9]{1,19}"
 _RECORD = r'((?:"[^"]*+"|[^"\r\n]++)*+)\r?\n'
 _ID_IN_FILE_NAME = r"([0-9]+)\.csv\z"
 
 
 def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(fields, unquoted)
+    """The cells of a well-formed record."""
+    inner = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD_TEXT), 1)
+    return F.transform(inner, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
 
 
 class ExportFolder:
@@ -81,7 +79,8 @@ class ExportFolder:
 
         return (
             lines.where("line > 0 OR NOT is_bundle")
-            .withColumn("fields", _fields(F.col("record")))
+            # Exploding one element keeps Spark from parsing the record again for each filter.
+            .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
             .select(
                 F.when(is_bundle, fields[0].cast("long")).otherwise(F.col("named_id")),
                 F.when(is_bundle, fields[1].cast("long")).otherwise(F.col("line") + 1),
