@@ -17,6 +17,16 @@ def refresh_period(moment: Column | str) -> Column:
     return F.window(moment, REFRESH_INTERVAL, startTime=REFRESH_OFFSET)
 
 
+def moment_text(moment: Column) -> Column:
+    """A timestamp as text, the one form in which it passes through Python without a time zone."""
+    return moment.cast("string")
+
+
+def moment_literal(text: str | None) -> Column:
+    """The constant for a collected ``moment_text``."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length // _MICROSECOND}' MICROSECOND")
 
@@ -31,4 +41,4 @@ def microseconds_between(earlier: Column, later: Column) -> Column:
 
 def time_bucket(moment: Column, width: timedelta) -> Column:
     """The number of the stretch of this width that holds ``moment``; later means no smaller."""
-    return _whole_steps(F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment, width)
+    return _whole_steps(moment_literal("1970-01-01"), moment, width)

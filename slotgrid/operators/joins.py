@@ -3,28 +3,24 @@
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import interval, time_bucket
-from slotgrid.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def has_null(columns: Iterable[str]) -> Column:
-    return any_of(F.isnull(name) for name in columns)
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def lookup(
@@ -46,25 +42,30 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
-        complete = ~has_null(keys)
+        complete = all_present(keys)
         dimension = dimension.where(complete)
         if how in ("inner", "semi"):
             facts = facts.where(complete)
     aliases = {key: f"_looked_up_{key}" for key in keys}
-    same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return facts.join(dimension.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether ``rows``, whose columns must not be nested, take at most ``limit_bytes``."""
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    sizes = [f"zeroifnull(octet_length(`{name}`))" for name in texts]
+    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *sizes])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit_bytes
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit the limit.
+    """Mark ``rows`` for broadcast if they measure small; otherwise a join shuffles them.
 
     Use this for a small extract of a large table. Spark estimates such an extract at the size of
     the table, and would shuffle the other side of a join before it learns better.
     """
-    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
-    row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows
 
 
 def join_following(
@@ -78,16 +79,15 @@ def join_following(
     """Pair each cause with the effects of its key at or after it and less than ``within`` later.
 
     Time is cut into buckets of that length and made part of the join key. A row therefore meets
-    only its neighbours in time, and a hot key spreads over all its buckets. Works on streams too.
+    only its neighbours in time, and a hot key spreads over all its buckets. ``causes`` is read
+    several times, so it should be a stored table.
     """
     start, moment = F.col(cause_time), F.col(effect_time)
     end = start + interval(within)
     reached = F.sequence(time_bucket(start, within), time_bucket(end, within))
     causes = causes.withColumn("_bucket", F.explode(reached))
     effects = effects.withColumn("_bucket", time_bucket(moment, within))
-    if not causes.isStreaming:
-        # Causes come in bursts, so most effects can be dropped by their time, before the shuffle.
-        active = materialize(causes.select("_bucket").distinct())
-        effects = lookup(effects, active, "_bucket", "semi")
-    pairs = causes.join(effects, [on, "_bucket"])
+    # Causes come in bursts, so most effects can be dropped by their time, before the shuffle.
+    active = broadcast_if_small(causes.select("_bucket").distinct())
+    pairs = causes.join(lookup(effects, active, "_bucket", "semi"), [on, "_bucket"])
     return pairs.where((moment >= start) & (moment < end)).drop("_bucket")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.operators.joins import any_of, has_null, lookup
+from slotgrid.operators.joins import all_present, any_of, lookup
 
 
 def flag_unknown(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,12 +36,12 @@ def audit_key(
         .groupBy(*key)
         .agg(F.count("*").alias("copies"), F.count_if(is_orphan).alias("orphans"))
     )
-    copies, broken = F.col("copies"), has_null(key)
+    copies, whole = F.col("copies"), all_present(key)
     amounts = {
         "n_rows": copies,
-        "null_key_rows": F.when(broken, copies),
-        "repeated_keys": F.when(~broken & (copies > 1), 1),
-        "surplus_rows": F.when(~broken, copies - 1),
+        "null_key_rows": F.when(~whole, copies),
+        "repeated_keys": F.when(whole & (copies > 1), 1),
+        "surplus_rows": F.when(whole, copies - 1),
         "orphan_rows": F.col("orphans"),
     }
     return per_key.agg(*[F.zeroifnull(F.sum(each)).alias(name) for name, each in amounts.items()])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.changes import apply_changes, rejected_changes
-from slotgrid.operators.joins import has_null
+from slotgrid.operators.joins import all_present
 from slotgrid.operators.keys import flag_unknown
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.table import Table
@@ -35,7 +35,7 @@ def quarantine_signups(sources: Sources, clean: Table, quarantine: Table) -> Dat
 
 def collapse_copies(signups: DataFrame) -> DataFrame:
     """One row per whole sign-up key, with its earliest time and its number of ``copies``."""
-    per_key = signups.where(~has_null(SIGNUP_KEY)).groupBy(*SIGNUP_KEY)
+    per_key = signups.where(all_present(SIGNUP_KEY)).groupBy(*SIGNUP_KEY)
     return per_key.agg(F.min("enrolled_at").alias("enrolled_at"), F.count("*").alias("copies"))
 
 

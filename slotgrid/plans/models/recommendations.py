@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.functions.clock import interval
+from slotgrid.functions.clock import interval, moment_literal, moment_text
 from slotgrid.operators.cooccurrence import shared_counts
 from slotgrid.operators.joins import lookup
 from slotgrid.operators.suggestions import popularity, suggest
@@ -29,8 +29,8 @@ def backtest_recommendations(
     The baseline suggests the most popular seminars that the user has not chosen. With a zero
     ``hold_out`` the model learns from everything, as it should for a real mailing.
     """
-    latest = signups.agg(F.max("enrolled_at").cast("string")).first()[0]
-    cut = F.lit(latest).cast("timestamp_ntz") - interval(hold_out)
+    latest = signups.agg(moment_text(F.max("enrolled_at"))).first()[0]
+    cut = moment_literal(latest) - interval(hold_out)
     is_late, seminar = (F.col("enrolled_at") > cut).eqNullSafe(True), F.col("seminar_id")
     # Both sets are bounded by the catalogue, however many rows a shared account has.
     users = materialize(

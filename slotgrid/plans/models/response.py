@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotgrid.functions.clock import moment_literal, moment_text
 from slotgrid.operators.joins import join_following, lookup
 from slotgrid.plans.evaluation import Evaluated
 from slotgrid.plans.reminders.insights import RESPONSE_WINDOW, first_deliveries
@@ -94,11 +95,11 @@ def _fit(examples: DataFrame) -> Column:
 def _latest_campaign(deliveries: DataFrame) -> tuple[Column, Column]:
     """The campaign of the latest delivery and the time of its first; nulls without deliveries."""
     spans = deliveries.groupBy("campaign").agg(
-        F.min("delivered_at").cast("string").alias("began"), F.max("delivered_at").alias("ended")
+        moment_text(F.min("delivered_at")).alias("began"), F.max("delivered_at").alias("ended")
     )
     latest = spans.orderBy(F.desc("ended"), F.desc("campaign")).select("campaign", "began").first()
     campaign, began = latest or (None, None)
-    return F.lit(campaign), F.lit(began).cast("timestamp_ntz")
+    return F.lit(campaign), moment_literal(began)
 
 
 def _area_under_roc(tally: DataFrame, score: str) -> float | None:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from slotgrid.functions.cells import FALSE_TEXT, TRUE_TEXT
 from slotgrid.operators.crosstab import Axis
 from slotgrid.operators.grid import unpivot
-from slotgrid.operators.joins import has_null, lookup
+from slotgrid.operators.joins import all_present, lookup
 from slotgrid.plans.occupancy.report import CELL_LABELS, SLOT_KEY, named_slots, roster
 
 
 def distinct_slots(counseling: DataFrame) -> DataFrame:
     """One row per slot: whether it ``is_booked``, and whether it ``is_overbooked`` by two users."""
     return (
-        counseling.where(~has_null(SLOT_KEY))
+        counseling.where(all_present(SLOT_KEY))
         .groupBy(*SLOT_KEY)
         .agg(
             F.isnotnull(F.min("user_id")).alias("is_booked"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.crosstab import Axis, Crosstab, count_claims, require_uncontested
-from slotgrid.operators.joins import has_null, lookup
+from slotgrid.operators.joins import all_present, lookup
 from slotgrid.sinks.worksheet import overlay_worksheet
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.scratch import materialize
@@ -35,7 +35,7 @@ def named_slots(counseling: DataFrame, counselors: DataFrame) -> DataFrame:
 
 def cell_claims(slots: DataFrame) -> DataFrame:
     """Each name and time of these ``named_slots`` with the number of rows that claim it."""
-    return count_claims(slots.where(~has_null(CELL_LABELS)), CELL_LABELS, "occupied")
+    return count_claims(slots.where(all_present(CELL_LABELS)), CELL_LABELS, "occupied")
 
 
 @dataclass(frozen=True)

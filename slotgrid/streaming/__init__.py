@@ -1,5 +1,8 @@
 """Structured Streaming versions of the reports, which follow new rows instead of polling.
 
-No stream here uses a watermark, because rows count however late they come. Results do not depend on
-batch boundaries, on the order of arrival or on restarts.
+Rows count however late they come, so no stream uses a watermark, and results do not depend on batch
+boundaries, the order of arrival or restarts. Without a watermark Spark never evicts state. Its state
+store therefore holds only counts of the size of a report. State that grows with the rows, such as
+everything seen so far, is kept in Parquet tables, where it costs no executor memory and where hot
+keys are pre-aggregated and split as in any batch job.
 """

@@ -14,8 +14,8 @@ from slotgrid.plans.enrollment.report import SESSION_KEY, EnrollmentLayout, coun
 from slotgrid.plans.enrollment.upkeep import SIGNUP_KEY
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.table import Table
-from slotgrid.streaming.runner import Batch, Schedule, no_rows_like
-from slotgrid.streaming.upserts import KeyedTable
+from slotgrid.streaming.runner import Batch, Runner, no_rows_like
+from slotgrid.streaming.state import KeyedTable
 
 
 def as_worksheet(matrix: Crosstab) -> DataFrame:
@@ -26,7 +26,7 @@ def follow_enrollment_matrix(
     signups: DataFrame,
     layout: EnrollmentLayout,
     published: Table,
-    schedule: Schedule,
+    runner: Runner,
     form: Callable[[Crosstab], DataFrame] = Crosstab.to_long,
 ) -> StreamingQuery:
     """Replace ``published`` with the whole matrix after each batch of new sign-ups.
@@ -40,7 +40,7 @@ def follow_enrollment_matrix(
     def publish(batch: Batch) -> None:
         published.replace(form(layout.fill(batch.rows)))
 
-    return schedule.each_batch(counts, publish, "complete")
+    return runner.start_counts(counts, publish, "complete")
 
 
 def signup_rates(table: Table) -> KeyedTable:
@@ -50,7 +50,7 @@ def signup_rates(table: Table) -> KeyedTable:
 
 
 def follow_signup_rates(
-    signups: DataFrame, slots: DataFrame, rates: Table, schedule: Schedule
+    signups: DataFrame, slots: DataFrame, rates: Table, runner: Runner
 ) -> StreamingQuery:
     """Count sign-ups per slot and period between refreshes, correcting a period for late rows."""
     timed = signups.where("user_id IS NOT NULL AND enrolled_at IS NOT NULL")
@@ -65,21 +65,22 @@ def follow_signup_rates(
     def upsert(batch: Batch) -> None:
         signup_rates(rates).upsert(lookup(batch.rows, slots, "seminar_number", "semi"), batch)
 
-    return schedule.each_batch(counts, upsert, "update")
+    return runner.start_counts(counts, upsert, "update")
 
 
 def follow_signup_changes(
-    changes: DataFrame, sources: Sources, totals: Table, decided: Table, schedule: Schedule
+    changes: DataFrame, sources: Sources, totals: Table, runner: Runner
 ) -> StreamingQuery:
     """Keep the ``total`` of every seminar and slot right under sign-ups and cancellations.
 
     ``sources`` is the snapshot at which the changes begin, and must not change afterwards.
-    ``decided`` remembers each changed key's latest change, so that an older one cannot undo it.
+    Each changed key's latest change is remembered, so that an older one cannot undo it.
     Only the keys that a batch touches are shuffled, and the totals move by their net change.
     """
     weight = (F.col("op") == UPSERT).cast("long").alias("weight")
     decisions = accepted_changes(changes, SIGNUP_KEY)
     decisions = decisions.select(*SIGNUP_KEY, weight, "changed_at", "change_id")
+    decided = runner.state_table(totals.spark, "decided")
     if not totals.exists():
         decided.replace(no_rows_like(decisions))
         zeros = sessions(sources.seminars, sources.slots).withColumn("total", F.lit(0))
@@ -92,7 +93,7 @@ def follow_signup_changes(
             totals.update(lambda current: _add(current, change), **batch.notes)
         KeyedTable(decided, lambda rows: latest_changes(rows, SIGNUP_KEY)).upsert(batch.rows, batch)
 
-    return schedule.each_batch(decisions, apply)
+    return runner.start(decisions, apply)
 
 
 def _net_change(arrived: DataFrame, decided: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from slotgrid.plans.occupancy.insights import distinct_slots
 from slotgrid.plans.occupancy.report import SLOT_KEY, roster, with_occupied
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.table import Table
-from slotgrid.streaming.runner import Batch, Schedule, no_rows_like
-from slotgrid.streaming.upserts import KeyedTable
+from slotgrid.streaming.runner import Batch, Runner, no_rows_like
+from slotgrid.streaming.state import KeyedTable
 
 
 def _latest_per_slot(state: Table) -> KeyedTable:
@@ -19,7 +19,7 @@ def _latest_per_slot(state: Table) -> KeyedTable:
 
 
 def follow_occupancy(
-    changes: DataFrame, sources: Sources, state: Table, schedule: Schedule
+    changes: DataFrame, sources: Sources, state: Table, runner: Runner
 ) -> StreamingQuery:
     """Upsert bookings, releases and withdrawals into ``state``; read it with ``read_occupancy``.
 
@@ -40,7 +40,7 @@ def follow_occupancy(
     def upsert(batch: Batch) -> None:
         _latest_per_slot(state).upsert(named(batch.rows), batch)
 
-    return schedule.each_batch(updates, upsert)
+    return runner.start(updates, upsert)
 
 
 def read_occupancy(state: Table) -> DataFrame:

@@ -40,9 +40,8 @@ def stream_signup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrollment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sign-up counts right under a stream that also cancels sign-ups."""
-    sources = ParquetSources(spark, data_dir)
-    totals, decided = Table.scratch(spark, "totals"), Table.scratch(spark, "decided")
-    job = partial(enrollment.follow_signup_changes, sources=sources, totals=totals, decided=decided)
+    sources, totals = ParquetSources(spark, data_dir), Table.scratch(spark, "totals")
+    job = partial(enrollment.follow_signup_changes, sources=sources, totals=totals)
     replay(sources, ["enrollment_changes"], job)
     return totals.read()
 

@@ -1,6 +1,7 @@
 """Reminders on streams: queuing them, tracking their delivery and catching the responses."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +13,41 @@ from slotgrid.plans.reminders.insights import RESPONSE_WINDOW
 from slotgrid.plans.reminders.outbox import DEFAULT_TEMPLATES, ReminderTemplates, with_reminders
 from slotgrid.sinks.delivery import SENT
 from slotgrid.storage.table import Table
-from slotgrid.streaming.runner import Schedule, distinct_arrivals
-from slotgrid.streaming.upserts import KeyedTable, append_stream
+from slotgrid.streaming.runner import Batch, Runner, no_rows_like
+from slotgrid.streaming.state import KeyedTable, append_once, append_unseen, time_span
+
+_MESSAGE = ["attempt_id", "campaign", "user_id", "attempted_at"]
+_SIGNUP = ["user_id", "seminar_id", "enrolled_at"]
 
 
 def queue_reminders(
     users: DataFrame,
     outbox: Table,
-    schedule: Schedule,
+    runner: Runner,
     templates: ReminderTemplates = DEFAULT_TEMPLATES,
 ) -> StreamingQuery:
-    """Append a message to ``outbox`` for each user and seminar that has not been seen before."""
-    newcomers = distinct_arrivals(users.select("user_id", "seminar"))
-    return append_stream(with_reminders(newcomers, templates).drop("seminar"), outbox, schedule)
+    """Append a message to ``outbox`` for each user and seminar that it does not have yet."""
+    recipients = users.select("user_id", "seminar")
+    render = partial(with_reminders, templates=templates)
+    if not outbox.exists():
+        outbox.replace(render(no_rows_like(recipients).selectExpr("*", "0L AS batch_no")))
+
+    def queue(batch: Batch) -> None:
+        append_unseen(outbox, batch.rows, batch, extend=render)
+
+    return runner.start(recipients, queue)
 
 
 def delivery_status(table: Table) -> KeyedTable:
     """The table of ``follow_delivery_status``, with one row per campaign and user."""
 
     def fold(rows: DataFrame) -> DataFrame:
-        last = F.max(F.struct("last_attempt_at", "last_attempt_id", "last_outcome"))
         return (
             rows.groupBy("campaign", "user_id")
             .agg(
                 F.sum("attempts").alias("attempts"),
                 F.min("delivered_at").alias("delivered_at"),
-                last.alias("last"),
+                F.max(F.struct("last_attempt_at", "last_attempt_id", "last_outcome")).alias("last"),
             )
             .select("campaign", "user_id", "attempts", "delivered_at", "last.*")
         )
@@ -45,10 +55,23 @@ def delivery_status(table: Table) -> KeyedTable:
     return KeyedTable(table, fold)
 
 
-def follow_delivery_status(send_log: DataFrame, status: Table, schedule: Schedule) -> StreamingQuery:
+def follow_delivery_status(send_log: DataFrame, status: Table, runner: Runner) -> StreamingQuery:
     """Upsert each recipient's number of attempts, first success and latest outcome."""
-    attempts = send_log.select("attempt_id", "campaign", "user_id", "attempted_at", "outcome")
-    updates = distinct_arrivals(attempts).selectExpr(
+    attempts = send_log.select(*_MESSAGE, "outcome")
+    seen = runner.state_table(status.spark, "attempts")
+    if not status.exists():
+        status.replace(_status_of_each(no_rows_like(attempts)))
+
+    def upsert(batch: Batch) -> None:
+        new = append_unseen(seen, batch.rows, batch, time="attempted_at")
+        delivery_status(status).upsert(_status_of_each(new), batch)
+
+    return runner.start(attempts, upsert)
+
+
+def _status_of_each(attempts: DataFrame) -> DataFrame:
+    """The status that each attempt would give its recipient if it were the only one."""
+    return attempts.selectExpr(
         "campaign",
         "user_id",
         "1L AS attempts",
@@ -57,25 +80,45 @@ def follow_delivery_status(send_log: DataFrame, status: Table, schedule: Schedul
         "attempt_id AS last_attempt_id",
         "outcome AS last_outcome",
     )
-    return delivery_status(status).follow(updates, schedule)
 
 
 def match_responses(
     send_log: DataFrame,
     signups: DataFrame,
     matches: Table,
-    schedule: Schedule,
+    runner: Runner,
     within: timedelta = RESPONSE_WINDOW,
 ) -> StreamingQuery:
     """Append each delivered message and sign-up of one user that followed it in time.
 
-    Either side may arrive first. The join's state is keyed by user and stretch of time, so a new
-    row is compared with its neighbours only, not with its user's whole past.
+    Either side may arrive first, however late the other is. A pair is found in the batch that
+    brings its second half: each side's new rows meet the other side's stored rows of those times.
     """
-    sent = send_log.where(F.col("outcome") == SENT)
-    messages = distinct_arrivals(sent.select("attempt_id", "campaign", "user_id", "attempted_at"))
-    moments = distinct_arrivals(signups.select("user_id", "seminar_id", "enrolled_at").dropna())
-    pairs = join_following(messages, moments, "user_id", "attempted_at", "enrolled_at", within)
+    sent = send_log.where(F.col("outcome") == SENT).select(*_MESSAGE)
+    signed = signups.select(*_SIGNUP).dropna()
+    all_sent = runner.state_table(matches.spark, "messages")
+    all_signed = runner.state_table(matches.spark, "signups")
+    if not matches.exists():
+        matches.replace(_responses(no_rows_like(sent), no_rows_like(signed), within))
+
+    def match(batch: Batch) -> None:
+        is_message = F.isnotnull("attempt_id")
+        arrived_sent = batch.rows.where(is_message).select(*_MESSAGE)
+        arrived_signed = batch.rows.where(~is_message).select(*_SIGNUP)
+        new_sent = append_unseen(all_sent, arrived_sent, batch, time="attempted_at")
+        new_signed = append_unseen(all_signed, arrived_signed, batch, time="enrolled_at")
+
+        after_new_sent = F.col("enrolled_at").between(*time_span(new_sent, "attempted_at", within))
+        near_new_signed = F.col("attempted_at").between(*time_span(new_signed, "enrolled_at", within))
+        old_sent = all_sent.read().where(near_new_signed & (F.col("batch_no") < batch.number))
+        to_new_sent = _responses(new_sent, all_signed.read().where(after_new_sent), within)
+        append_once(matches, to_new_sent.union(_responses(old_sent, new_signed, within)), batch)
+
+    return runner.start(sent.unionByName(signed, allowMissingColumns=True), match)
+
+
+def _responses(sent: DataFrame, signed: DataFrame, within: timedelta) -> DataFrame:
+    sent, signed = sent.select(*_MESSAGE), signed.select(*_SIGNUP)
+    pairs = join_following(sent, signed, "user_id", "attempted_at", "enrolled_at", within)
     delay = microseconds_between(F.col("attempted_at"), F.col("enrolled_at")).alias("delay_us")
-    responses = pairs.select("attempt_id", "seminar_id", "enrolled_at", "campaign", "user_id", delay)
-    return append_stream(responses, matches, schedule)
+    return pairs.select("attempt_id", "seminar_id", "enrolled_at", "campaign", "user_id", delay)

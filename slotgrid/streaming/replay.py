@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotgrid.sources.tables import ParquetSources
 from slotgrid.storage.files import Folder
 from slotgrid.storage.scratch import scratch_path
-from slotgrid.streaming.runner import Schedule, read_inbox
+from slotgrid.streaming.runner import Runner, read_inbox
 
 DELIVERIES = 3
 
@@ -21,7 +21,7 @@ def replay(
 ) -> None:
     """Deliver every row of ``tables`` once, unchanged and in no order, in several deliveries.
 
-    ``start`` takes one stream per table and a ``schedule``. After each delivery the job is started
+    ``start`` takes one stream per table and a ``runner``. After each delivery the job is started
     anew from its saved progress, and stops once it has caught up.
     """
     spark = sources.spark
@@ -37,4 +37,4 @@ def replay(
             files = f"{table}/delivery={delivery}"
             if work.contains(f"held/{files}"):
                 work.move(f"held/{files}", f"inbox/{files}")
-        start(*streams, schedule=Schedule(work.resolve("progress"), None)).awaitTermination()
+        start(*streams, runner=Runner(work.resolve("checkpoint"), None)).awaitTermination()

@@ -1,15 +1,13 @@
-"""Reading, starting and de-duplicating streams."""
+"""Reading and starting streams."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slotgrid.errors import ConfigurationError
 from slotgrid.functions.clock import REFRESH_INTERVAL
-from slotgrid.operators.batches import in_chunks
 from slotgrid.sources.schemas import SCHEMAS
 from slotgrid.storage.table import Table
 
@@ -28,20 +26,6 @@ def no_rows_like(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).where("false")
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
-
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. Dropping the copies
-    within each task first keeps a flood of one row from becoming a hot key.
-    """
-    return stream.mapInArrow(_drop_local_copies, stream.schema).dropDuplicates()
-
-
-def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches):
-        yield from chunk.group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 @dataclass(frozen=True)
 class Batch:
     """The rows of one micro-batch. After a failure, Spark may hand over the last one again."""
@@ -63,7 +47,7 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class Schedule:
+class Runner:
     """Where a stream saves its progress, and how often it looks for new rows.
 
     With an ``interval`` of None, it handles what has arrived and then stops.
@@ -72,20 +56,34 @@ class Schedule:
     checkpoint: str
     interval: str | None = REFRESH_INTERVAL
 
-    def each_batch(
-        self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
+    def state_table(self, spark: SparkSession, name: str) -> Table:
+        """A table for the stream's own use, kept with its progress."""
+        return Table(spark, f"{self.checkpoint}/tables/{name}")
+
+    def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
+        """Start calling ``handle`` with the new rows of every micro-batch."""
+        return self._start(stream, handle, "append")
+
+    def start_counts(
+        self, counts: DataFrame, handle: Callable[[Batch], None], output_mode: str
     ) -> StreamingQuery:
-        """Start calling ``handle`` with every micro-batch."""
+        """Like ``start`` for an aggregate: all its rows (``complete``) or changed ones (``update``)."""
 
-        def run(rows: DataFrame, number: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        def computed_once(batch: Batch) -> None:
+            # Spark saves state only where rows are read, so all are, whatever ``handle`` needs.
             try:
-                # State is saved only where rows are read, so all are read, whatever ``handle`` does.
-                rows.persist().count()
-                handle(Batch(rows, stream_id, number))
+                batch.rows.persist().count()
+                handle(batch)
             finally:
-                rows.unpersist()
+                batch.rows.unpersist()
+
+        return self._start(counts, computed_once, output_mode)
+
+    def _start(self, stream: DataFrame, handle: Callable[[Batch], None], mode: str) -> StreamingQuery:
+        def run(rows: DataFrame, number: int) -> None:
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(Batch(rows, stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
-        return writer.option("checkpointLocation", str(self.checkpoint)).start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
