@@ -5,13 +5,3 @@ tables and write only to scratch space. The other modules take DataFrames and de
 what a deployment calls. ``sql`` restates the queries in plain DuckDB SQL, as a readable definition
 that the tests compare them with.
 """
-
-import inspect
-from collections.abc import Callable
-from pathlib import Path
-
-
-def equivalent_sql(query: Callable) -> str | None:
-    """The SQL that states what ``query`` returns, if SQL can state it."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None

@@ -30,6 +30,12 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of this folder's entries, in order."""
+        if not self._file_system.exists(self._root):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._root))
+
     def create(self) -> None:
         self._file_system.mkdirs(self._root)
 

@@ -69,6 +69,11 @@ class Table:
         """The plain Parquet folders that make up the table now, oldest first."""
         return [self._root.resolve(folder) for folder in self.latest().folders]
 
+    def unused_folders(self) -> list[str]:
+        """The data of earlier states and of failed or running writes, for a retention job."""
+        stored = Folder(self.spark, self._root.resolve("data"))
+        return sorted({stored.resolve(name) for name in stored.names()} - set(self.folders()))
+
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the returned frame."""
         return self._read(self.latest())
