@@ -1,7 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slotgrid.sources.schemas import SCHEMAS
 
@@ -97,3 +98,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of at least one row, which unlike one made from a list needs no Python tasks."""
+    columns = dict(zip(StructType.fromDDL(schema).names, zip(*rows)))
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
+def assert_lawful_and_maximal(assigned: Sequence[tuple], places: set, busy: set) -> None:
+    """Check rows of ``(person, pool, time or None)`` against the free places and busy times."""
+    given = [(pool, time) for _, pool, time in assigned if time is not None]
+    engaged = [(person, time) for person, _, time in assigned if time is not None]
+    assert len(set(given)) == len(given) and set(given) <= places
+    assert len(set(engaged)) == len(engaged) and not set(engaged) & busy
+    left_over, taken = places - set(given), busy | set(engaged)
+    for person, pool, time in assigned:
+        if time is None:
+            assert all((person, free) in taken for owner, free in left_over if owner == pool)
