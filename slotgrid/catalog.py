@@ -2,7 +2,8 @@
 
 import inspect
 from collections.abc import Callable
-from pathlib import Path
+from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +19,19 @@ from slotgrid.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (enrollment, occupancy, schedule, reminders, worksheets, audits, planning, models, streams)
+_BATCH_MODULES = (enrollment, occupancy, schedule, reminders, worksheets, audits, planning, models)
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in _MODULES
+    for module in (*_BATCH_MODULES, streams)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """The DuckDB SQL, kept beside ``query``, that states what it returns; None if SQL cannot."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    """The constant ``<QUERY>_SQL`` of the ``sql`` module beside ``query``, if there is one."""
+    module = f"{inspect.getmodule(query).__package__}.sql"
+    if not find_spec(module):
+        return None
+    return getattr(import_module(module), f"{query.__name__.upper()}_SQL", None)

@@ -1,4 +1,25 @@
--- How far four tables break their keys and foreign keys.
+"""DuckDB SQL that states what the audit queries return. Tests compare them with it."""
+
+# The cells of either report that two source rows claim.
+PIVOT_CONFLICTS_SQL = """
+SELECT 'enrollment' AS report, starts_at AS row_label, title AS col_label,
+       count(*) AS claims, list(id ORDER BY id) AS owner_ids
+FROM seminars
+JOIN (SELECT DISTINCT starts_at FROM seminar_numbers) ON starts_at IS NOT NULL
+WHERE title IS NOT NULL
+GROUP BY starts_at, title
+HAVING count(*) > 1
+UNION ALL
+SELECT 'occupancy', full_name, slot_time, count(*), list_sort(list(DISTINCT id))
+FROM counseling
+JOIN counselors ON id = counselor_id
+WHERE full_name IS NOT NULL AND slot_time IS NOT NULL
+GROUP BY full_name, slot_time
+HAVING count(*) > 1
+"""
+
+# How far four tables break their keys and foreign keys.
+SOURCE_KEY_AUDIT_SQL = """
 WITH audited (table_name) AS (
     VALUES ('seminar_numbers'), ('seminar_enrollement'), ('counseling'), ('bot_users')
 ),
@@ -33,3 +54,19 @@ SELECT table_name,
 FROM audited
 LEFT JOIN per_key USING (table_name)
 GROUP BY table_name
+"""
+
+# Each user's stored seminar, judged by their sign-ups.
+USER_SEMINAR_RECONCILE_SQL = """
+WITH chosen AS (SELECT user_id, id, title FROM seminar_enrollement JOIN seminars ON id = seminar_id)
+SELECT user_id, seminar, count(DISTINCT id) AS n_seminars,
+       CASE
+           WHEN seminar IS NULL THEN if(n_seminars = 0, 'not_signed_up', 'prompted_but_signed_up')
+           WHEN n_seminars = 0 THEN 'reminded_but_not_signed_up'
+           WHEN bool_or(title = seminar) THEN 'match'
+           ELSE 'other_seminar'
+       END AS status
+FROM (SELECT DISTINCT * FROM bot_users)
+LEFT JOIN chosen USING (user_id)
+GROUP BY user_id, seminar
+"""
