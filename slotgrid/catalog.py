@@ -2,8 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +25,3 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
-
-
-def equivalent_sql(query: Query) -> str | None:
-    """The constant ``<QUERY>_SQL`` of the ``sql`` module beside ``query``, if there is one."""
-    module = f"{inspect.getmodule(query).__package__}.sql"
-    if not find_spec(module):
-        return None
-    return getattr(import_module(module), f"{query.__name__.upper()}_SQL", None)

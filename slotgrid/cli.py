@@ -18,6 +18,7 @@ from slotgrid.plans.occupancy.report import publish_occupancy
 from slotgrid.plans.reminders.campaigns import run_campaign, send_reminders
 from slotgrid.plans.reminders.outbox import one_row_per_user, render_outbox
 from slotgrid.plans.schedule.load import SCHEDULE_HEADERS, refresh_schedule
+from slotgrid.plans.worksheets.remote import Service, mirror_worksheet
 from slotgrid.session import build_session
 from slotgrid.sinks.database import BATCH_SIZE, DatabaseTable
 from slotgrid.sinks.delivery import Quota, contact_nobody
@@ -31,6 +32,10 @@ from slotgrid.streaming.runner import Runner, read_inbox
 
 STREAMS = ("enrollment", "rates", "changes", "occupancy", "outbox", "status", "responses")
 
+_TABLES_HELP = "folder that holds <table name>.parquet"
+_PROPERTIES_HELP = "JSON file with the connection's user, password and other properties"
+_SENDER = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -49,14 +54,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _enrollment(spark: SparkSession, options: Namespace) -> None:
     """Replace OUTPUT/worksheet with sign-ups per start time and seminar."""
-    tables = _outputs(spark, options, "worksheet", "set_aside")
-    publish_enrollment(_sources(spark, options), *tables, strict=options.strict)
+    _report(publish_enrollment, spark, options)
 
 
 def _occupancy(spark: SparkSession, options: Namespace) -> None:
     """Write booked and free counseling slots over OUTPUT/worksheet."""
-    tables = _outputs(spark, options, "worksheet", "set_aside")
-    publish_occupancy(_sources(spark, options), *tables, strict=options.strict)
+    _report(publish_occupancy, spark, options)
+
+
+def _report(publish: Callable[..., DataFrame], spark: SparkSession, options: Namespace) -> None:
+    worksheet, set_aside, mirrored = _outputs(spark, options, "worksheet", "set_aside", "mirrored")
+    cells = publish(_sources(spark, options), worksheet, set_aside, strict=options.strict)
+    if options.sender:
+        mirror_worksheet(cells, Service(options.sender, Quota(options.per_minute, 60)), mirrored)
 
 
 def _schedule(spark: SparkSession, options: Namespace) -> None:
@@ -110,12 +120,14 @@ def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
     def inbox(table: str) -> DataFrame:
         return read_inbox(spark, f"{options.inbox}/{table}", table)
 
-    sources, (table,) = ParquetSources(spark, options.tables), _outputs(spark, options, options.stream)
+    sources = ParquetSources(spark, options.tables)
+    (table,) = _outputs(spark, options, options.stream)
     interval = None if options.until_drained else options.interval
     runner = Runner(f"{options.output}/{options.stream}_checkpoint", interval)
     match options.stream:
         case "enrollment":
-            layout, form = EnrollmentLayout.of(sources.seminars, sources.slots), enrollment.as_worksheet
+            layout = EnrollmentLayout.of(sources.seminars, sources.slots)
+            form = enrollment.as_worksheet
             return enrollment.follow_enrollment_matrix(inbox(SIGNUPS), layout, table, runner, form)
         case "rates":
             return enrollment.follow_signup_rates(inbox(SIGNUPS), sources.slots, table, runner)
@@ -158,9 +170,8 @@ def _parser() -> ArgumentParser:
         job.set_defaults(run=run)
         return job
 
-    for report in (command(_enrollment), command(_occupancy)):
-        _add_source_options(report)
-        report.add_argument("--strict", action="store_true", help="fail if two rows claim a cell")
+    _add_report_options(command(_enrollment))
+    _add_report_options(command(_occupancy))
     _add_schedule_options(command(_schedule))
     _add_remind_options(command(_remind))
     _add_extract_options(command(_extract))
@@ -171,10 +182,6 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-_TABLES_HELP = "folder that holds <table name>.parquet"
-_PROPERTIES_HELP = "JSON file with the connection's user, password and other properties"
-
-
 def _add_source_options(job: ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help=_TABLES_HELP)
@@ -183,6 +190,13 @@ def _add_source_options(job: ArgumentParser) -> None:
     job.add_argument("--db-schema", default="public", help="schema of the bot's tables")
 
 
+def _add_report_options(job: ArgumentParser) -> None:
+    _add_source_options(job)
+    job.add_argument("--strict", action="store_true", help="fail if two rows claim a cell")
+    job.add_argument("--sender", **_SENDER, help="also send changed cells to a remote worksheet")
+    job.add_argument("--per-minute", type=int, default=60, help="the spreadsheet service's quota")
+
+
 def _add_schedule_options(job: ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help=_TABLES_HELP)
@@ -197,7 +211,7 @@ def _add_schedule_options(job: ArgumentParser) -> None:
 
 def _add_remind_options(job: ArgumentParser) -> None:
     _add_source_options(job)
-    job.add_argument("--sender", type=pkgutil.resolve_name, default=contact_nobody, metavar="MODULE:NAME")
+    job.add_argument("--sender", **_SENDER, default=contact_nobody, help="sends one message")
     job.add_argument("--campaign", help="write to each user once, however often this is rerun")
     job.add_argument("--per-second", type=int, help="the chat service's quota")
     job.add_argument("--lanes", type=int, default=1, help="tasks that share the quota")
@@ -207,7 +221,7 @@ def _add_extract_options(job: ArgumentParser) -> None:
     job.add_argument("--jdbc-url", required=True)
     job.add_argument("--jdbc-properties", type=Path, help=_PROPERTIES_HELP)
     job.add_argument("--sql", required=True)
-    job.add_argument("--split-by", nargs="*", default=(), help="columns that divide the read")
+    job.add_argument("--split-by", nargs="*", help="columns that divide the read")
 
 
 def _add_follow_options(job: ArgumentParser) -> None:

@@ -1,4 +1,4 @@
-"""Errors that jobs raise on purpose. None of them leaves a destination half written."""
+"""Errors that jobs raise on purpose. After any of them, the job can simply be run again."""
 
 
 class SlotgridError(Exception):
@@ -29,5 +29,9 @@ class IncompleteLoadError(SlotgridError):
     """The rows staged in a database are not the rows that were sent."""
 
 
+class DeliveryError(SlotgridError):
+    """A remote service did not accept part of a worksheet."""
+
+
 class ConfigurationError(SlotgridError):
     """The session or the job's folders are set up in a way that would lose data."""

@@ -30,7 +30,8 @@ def colour_nodes(
     whole-number ``weight``, once per pair.
     """
     blocks = math.ceil(nodes.size / block_size)
-    both_ways = edges.selectExpr("a node", "b other", "weight").union(edges.select("b", "a", "weight"))
+    one_way = edges.selectExpr("a AS node", "b AS other", "weight")
+    both_ways = one_way.union(one_way.select("other", "node", "weight"))
     state = nodes.rows.selectExpr(
         "node", "turn", f"(turn - 1) div {block_size} AS block", "CAST(NULL AS bigint) AS colour"
     )

@@ -36,7 +36,7 @@ def edges_through(memberships: DataFrame, node: str, shared: str) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, its ``component``, named by its smallest node, and the ``size`` of that.
 
-    ``nodes`` has one column of distinct whole numbers; ``edges`` joins two of them, ``a`` and ``b``.
+    ``nodes`` has one column of distinct whole numbers, and ``edges`` two of them: ``a`` and ``b``.
     """
     labelled = nodes.toDF("node").withColumn("leader", F.col("node"))
     leaders = None
@@ -76,7 +76,8 @@ def _collapse_to_stars(batches: Iterator[pa.RecordBatch], step: int) -> Iterator
         )
         nodes = ends[first]
         centre = _smallest_connected(*np.split(index, 2), len(nodes))
-        yield pa.record_batch({"node": nodes, "centre": nodes[centre], "priority": priority[centre]})
+        stars = {"node": nodes, "centre": nodes[centre], "priority": priority[centre]}
+        yield pa.record_batch(stars)
 
 
 def _priority(nodes: np.ndarray, step: int) -> np.ndarray:

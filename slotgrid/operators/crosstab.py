@@ -49,17 +49,22 @@ class Axis:
 
         With ``listed``, the axis has exactly those labels in that order and no job has to run.
         """
-        distinct, order = rows.select(name).distinct(), F.asc_nulls_last(name)
         if listed is None:
-            listed = [row[name] for row in distinct.orderBy(order).take(SHORT_AXIS + 1)]
+            ordered = rows.select(name).distinct().orderBy(F.asc_nulls_last(name))
+            listed = [label for (label,) in ordered.take(SHORT_AXIS + 1)]
             if len(listed) > SHORT_AXIS:
-                return cls(name, *number_rows(distinct, [order], POSITION))
+                return cls.distributed(rows, name)
         if len(set(listed)) != len(listed):
             raise ValueError(f"the listed values of {name} must differ from each other")
-        schema = StructType([StructField(name, distinct.schema[name].dataType)]).add(POSITION, "long")
-        columns = {name: listed, POSITION: range(1, len(listed) + 1)}
-        labels = rows.sparkSession.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema)
-        return cls(name, labels, len(listed))
+        schema = StructType().add(name, rows.schema[name].dataType).add(POSITION, "long")
+        numbered = pa.table([listed, range(1, len(listed) + 1)], schema=to_arrow_schema(schema))
+        return cls(name, rows.sparkSession.createDataFrame(numbered, schema), len(listed))
+
+    @classmethod
+    def distributed(cls, rows: DataFrame, name: str) -> Self:
+        """Like ``of``, for labels that grow with the data: they never leave the cluster."""
+        numbered = number_rows(rows.select(name).distinct(), [F.asc_nulls_last(name)], POSITION)
+        return cls(name, numbered.rows, numbered.size)
 
     def repeat_for_each_label(self, rows: DataFrame) -> DataFrame:
         """One copy of every row per label, for reports that list empty combinations too.
@@ -127,13 +132,14 @@ class Crosstab:
         numbered = self.columns.labels.select(POSITION, self.columns.name).collect()
         labels = [label for _, label in sorted(numbered)]
         names = distinct_column_names(labels, reserved=[self.rows.name])
-        picks = [f"`{self.value}`[{index}] AS `{name}`" for index, name in enumerate(names)]
+        picks = [f"`{self.value}`[{index}]" for index in range(len(names))]
         fields = [
             StructField(name, self._value_type, metadata={"label": label})
             for name, label in zip(names, labels)
         ]
+        schema = StructType([self.rows.labels.schema[self.rows.name], *fields])
         wide = self.to_arrays().selectExpr(f"`{self.rows.name}`", *picks)
-        return wide.to(StructType([self.rows.labels.schema[self.rows.name], *fields]))
+        return wide.toDF(*schema.names).to(schema)
 
     def to_records(self) -> DataFrame:
         """The body as worksheet rows: ``row_no`` from 1 and text ``cells``, the label first."""

@@ -147,7 +147,7 @@ def quarters(extents: DataFrame) -> DataFrame:
     """Replace each ``height`` and ``width`` by the non-empty quarters of that rectangle.
 
     ``tile`` runs from 0, top left, to 3, bottom right. An odd row or column goes to the second
-    half. Each tile has its ``top``, ``left``, ``bottom``, ``right``, ``tile_range`` and ``n_cells``.
+    half. A tile has ``top``, ``left``, ``bottom``, ``right``, ``tile_range`` and ``n_cells``.
     """
 
     def half(size: str, is_second: Column) -> tuple[Column, Column]:

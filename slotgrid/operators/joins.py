@@ -1,15 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.functions.clock import interval, time_bucket
-
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
@@ -66,28 +63,3 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     the table, and would shuffle the other side of a join before it learns better.
     """
     return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows
-
-
-def join_following(
-    causes: DataFrame,
-    effects: DataFrame,
-    on: str,
-    cause_time: str,
-    effect_time: str,
-    within: timedelta,
-) -> DataFrame:
-    """Pair each cause with the effects of its key at or after it and less than ``within`` later.
-
-    Time is cut into buckets of that length and made part of the join key. A row therefore meets
-    only its neighbours in time, and a hot key spreads over all its buckets. ``causes`` is read
-    several times, so it should be a stored table.
-    """
-    start, moment = F.col(cause_time), F.col(effect_time)
-    end = start + interval(within)
-    reached = F.sequence(time_bucket(start, within), time_bucket(end, within))
-    causes = causes.withColumn("_bucket", F.explode(reached))
-    effects = effects.withColumn("_bucket", time_bucket(moment, within))
-    # Causes come in bursts, so most effects can be dropped by their time, before the shuffle.
-    active = broadcast_if_small(causes.select("_bucket").distinct())
-    pairs = causes.join(lookup(effects, active, "_bucket", "semi"), [on, "_bucket"])
-    return pairs.where((moment >= start) & (moment < end)).drop("_bucket")

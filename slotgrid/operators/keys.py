@@ -31,12 +31,13 @@ def audit_key(
     """
     foreign_keys = foreign_keys or {}
     is_orphan = any_of(F.col(f"unknown_{column}") for column in foreign_keys)
-    per_key = (
-        flag_unknown(rows, foreign_keys)
-        .groupBy(*key)
-        .agg(F.count("*").alias("copies"), F.count_if(is_orphan).alias("orphans"))
-    )
     copies, whole = F.col("copies"), all_present(key)
+    # Copies are merged before the lookups, so a hot value enters them once per key at most.
+    columns = list(dict.fromkeys([*key, *foreign_keys]))
+    merged = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    per_key = flag_unknown(merged, foreign_keys).withColumn("orphans", F.when(is_orphan, copies))
+    if len(columns) > len(key):
+        per_key = per_key.groupBy(*key).sum("copies", "orphans").toDF(*key, "copies", "orphans")
     amounts = {
         "n_rows": copies,
         "null_key_rows": F.when(~whole, copies),

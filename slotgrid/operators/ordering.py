@@ -92,7 +92,7 @@ def large_groups(
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Window functions over groups of any size. ``order`` must tell a group's rows apart.
+    """Window functions over groups of any size, each sorted by the columns of ``order``.
 
     Begin with ``SortedGroups.of``, chain the steps, and end with ``rows``. Ordinary groups cost
     what a plain window costs; only large ones are cut into ranges.
@@ -136,6 +136,19 @@ class SortedGroups:
         """Add ``value`` as of the group's next row; null in its last row."""
         return self._with_neighbour(name, value, F.lead, F.min_by)
 
+    def with_least_from_here(self, name: str, value: Column) -> Self:
+        """Add the least ``value`` of this row, those tied with it and the group's later ones."""
+
+        def in_later_ranges(least: Column, ranges: WindowSpec) -> Column:
+            later = ranges.orderBy(F.desc(_RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+            return F.min(least).over(later)
+
+        # Spark recomputes a frame that runs to the end for every row, but not one from the start.
+        backwards = self._piece().orderBy(*[F.desc(column) for column in self._order])
+        rows = self._carry(F.min(value), in_later_ranges)
+        least = F.least(F.min(value).over(backwards), _CARRY)
+        return replace(self, _rows=rows.withColumn(name, least).drop(_CARRY))
+
     def _with_neighbour(self, name: str, value: Column, shift: Callable, edge: Callable) -> Self:
         # The struct tells a neighbour whose value is null from a missing neighbour.
         boxed = F.struct(value.alias("value"))

@@ -36,7 +36,9 @@ def nearest_matches(texts: DataFrame, targets: DataFrame, max_distance: int) ->
     )
 
 
-def _segment(text: Column, target_length: Column, part: Column, parts: int, shift: Column) -> Column:
+def _segment(
+    text: Column, target_length: Column, part: Column, parts: int, shift: Column
+) -> Column:
     """A hash of what ``text`` holds ``shift`` places after segment ``part`` of such a target."""
     start = F.floor(target_length * part / parts)
     length = F.floor(target_length * (part + 1) / parts) - start

@@ -43,7 +43,7 @@ def reconcile_user_seminars(users: DataFrame, signups: DataFrame, seminars: Data
         users.selectExpr("user_id", "seminar", "true AS is_stored")
         .union(chosen_titles.selectExpr("user_id", "title", "false"))
         .groupBy("user_id", "seminar")
-        .agg(F.bool_or("is_stored").alias("is_stored"), F.bool_or(~F.col("is_stored")).alias("agrees"))
+        .agg(F.expr("any(is_stored) AS is_stored"), F.expr("any(NOT is_stored) AS agrees"))
         .where("is_stored")
     )
     prompted, signed_up = F.isnull("seminar"), F.isnotnull("n_seminars")

@@ -34,7 +34,8 @@ def contested_cells(sources: Sources) -> DataFrame:
         .agg(F.sort_array(F.collect_set("counselor_id")).alias("owner_ids"))
         .select(F.lit("occupancy"), "*")
     )
-    return enrollment.union(occupancy).toDF("report", "row_label", "col_label", "claims", "owner_ids")
+    contested = enrollment.union(occupancy)
+    return contested.toDF("report", "row_label", "col_label", "claims", "owner_ids")
 
 
 def require_no_contested_cells(sources: Sources) -> None:

@@ -56,7 +56,7 @@ LEFT JOIN per_key USING (table_name)
 GROUP BY table_name
 """
 
-# Each user's stored seminar, judged by their sign-ups.
+# Each user's stored seminar, compared with their sign-ups.
 USER_SEMINAR_RECONCILE_SQL = """
 WITH chosen AS (SELECT user_id, id, title FROM seminar_enrollement JOIN seminars ON id = seminar_id)
 SELECT user_id, seminar, count(DISTINCT id) AS n_seminars,

@@ -110,7 +110,7 @@ def enrollment_crosstab(
 
 
 def left_off_report(seminars: DataFrame, slots: DataFrame) -> DataFrame:
-    """The seminars and slots that have no usable label: ``source``, ``id``, ``label``, ``reason``."""
+    """The seminars and slots that have no usable label, each with its ``reason``."""
     unlabelled = (
         lookup(seminars, title_claims(seminars).where("claims = 1"), "title", "anti")
         .withColumn("reason", F.when(F.isnull("title"), "null_title").otherwise("shared_title"))

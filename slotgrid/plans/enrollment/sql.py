@@ -102,7 +102,7 @@ FROM seminar_enrollement
 
 # The sign-ups that the counts ignore, with the first reason that applies.
 ENROLLMENT_QUARANTINE_SQL = """
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE
                WHEN user_id IS NULL THEN 'null_user'
@@ -114,7 +114,7 @@ WITH judged AS (
            END AS reason
     FROM seminar_enrollement e
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL
 """
 
 # One row per whole sign-up key.

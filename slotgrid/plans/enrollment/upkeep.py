@@ -27,9 +27,9 @@ def with_ignore_reason(signups: DataFrame, seminars: DataFrame, slots: DataFrame
 
 def quarantine_signups(sources: Sources, clean: Table, quarantine: Table) -> DataFrame:
     """Split the sign-ups between two tables, losing none, and return the quarantined ones."""
-    judged = with_ignore_reason(sources.signups, sources.seminars, sources.slots)
-    quarantine.replace(judged.where("reason IS NOT NULL"))
-    clean.replace(judged.where("reason IS NULL").drop("reason"))
+    checked = with_ignore_reason(sources.signups, sources.seminars, sources.slots)
+    quarantine.replace(checked.where("reason IS NOT NULL"))
+    clean.replace(checked.where("reason IS NULL").drop("reason"))
     return quarantine.read()
 
 

@@ -1 +1 @@
-"""Predictions, each judged on held-out data against a simple baseline."""
+"""Predictions, each scored on held-out data against a simple baseline."""

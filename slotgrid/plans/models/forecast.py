@@ -36,7 +36,7 @@ def daily_signups(signups: DataFrame, seminars: DataFrame) -> DataFrame:
 
 
 def forecast_week(daily: DataFrame, seminars: DataFrame, first_day: date) -> DataFrame:
-    """Every seminar's ``predicted`` sign-ups on seven days, learnt only from before ``first_day``."""
+    """Every seminar's ``predicted`` sign-ups for a week, learnt only from before ``first_day``."""
     age = F.datediff(F.lit(first_day), "signup_date")
     history = daily.where(age > 0).withColumns(
         {"age": age, "weight": F.col("actual") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)}
@@ -86,6 +86,6 @@ def backtest_forecast(signups: DataFrame, seminars: DataFrame) -> Evaluated:
         .join(week_before.toDF(*key, "repeated"), key, "left")
         .fillna(0, ["actual", "repeated"])
     )
-    errors = [F.sum(F.pow(F.col(guess) - F.col("actual"), 2)) for guess in ("predicted", "repeated")]
+    errors = [F.expr(f"sum(pow({guess} - actual, 2))") for guess in ("predicted", "repeated")]
     rows = compared.select(*key, "actual", "predicted")
     return Evaluated(rows, "sum of squared errors", *compared.agg(*errors).first())

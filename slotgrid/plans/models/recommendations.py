@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import interval, moment_literal, moment_text
-from slotgrid.operators.cooccurrence import shared_counts
+from slotgrid.operators.cooccurrence import popularity, shared_counts
 from slotgrid.operators.joins import lookup
-from slotgrid.operators.suggestions import popularity, suggest
+from slotgrid.operators.suggestions import suggest
 from slotgrid.plans.enrollment.report import catalogue
 from slotgrid.plans.evaluation import Evaluated
 from slotgrid.plans.planning.audiences import choices
@@ -49,7 +49,8 @@ def backtest_recommendations(
 
     held_out = users.withColumn("seminar_id", F.explode(F.array_except("later", "items")))
     hits = suggested.join(held_out, ["user_id", "seminar_id"]).count()
-    return Evaluated(suggested, "held-out hits", hits, _popular_hits(held_out, ranking.rows, places))
+    baseline = _popular_hits(held_out, ranking.rows, places)
+    return Evaluated(suggested, "held-out hits", hits, baseline)
 
 
 def _popular_hits(held_out: DataFrame, ranking: DataFrame, places: int) -> int:

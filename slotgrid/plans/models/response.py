@@ -11,83 +11,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import moment_literal, moment_text
-from slotgrid.operators.joins import join_following, lookup
 from slotgrid.plans.evaluation import Evaluated
-from slotgrid.plans.reminders.insights import RESPONSE_WINDOW, first_deliveries
+from slotgrid.plans.reminders.insights import deliveries_with_responses
 from slotgrid.storage.scratch import materialize
 
 _HISTORY = ["answered", "ignored", "unprompted"]
 
 
-def _features() -> list[Column]:
-    never_signed_up = F.col("answered") + F.col("unprompted") == 0
-    return [*[F.log1p(name) for name in _HISTORY], never_signed_up.cast("double")]
-
-
 def backtest_response_model(send_log: DataFrame, signups: DataFrame) -> Evaluated:
     """Predict the latest campaign's conversions from what was known before its first delivery.
 
     The baseline scores each user by their number of earlier conversions.
     """
-    deliveries = materialize(first_deliveries(send_log))
+    deliveries = materialize(deliveries_with_responses(send_log, signups))
     campaign, cut = _latest_campaign(deliveries)
-    outcomes = materialize(delivery_outcomes(deliveries, signups, cut))
-    recipients = outcomes.where(F.col("campaign") == campaign)
-    scored = predict_responses(recipients.select("user_id", "campaign", "converted"), outcomes, signups, cut)
-    scored = materialize(scored)
+    recipients = deliveries.where(F.col("campaign") == campaign).select(
+        "user_id", "campaign", F.isnotnull("responded_at").alias("converted")
+    )
+    scored = materialize(predict_responses(recipients, user_histories(deliveries, signups, cut)))
     tally = materialize(scored.groupBy("converted", "probability", "answered").count())
-    areas = [_area_under_roc(tally, score) for score in ("probability", "answered")]
+    has_both = tally.select("converted").distinct().count() == 2
+    areas = [_area_under_roc(tally, by) if has_both else None for by in ("probability", "answered")]
     return Evaluated(scored.drop(*_HISTORY), "area under the ROC curve", *areas)
 
 
-def delivery_outcomes(deliveries: DataFrame, signups: DataFrame, cut: Column) -> DataFrame:
-    """Each delivery with whether it ``converted``, and the sign-ups it ``prompted`` before ``cut``."""
-    moments = signups.select("user_id", "enrolled_at")
-    responses = (
-        join_following(deliveries, moments, "user_id", "delivered_at", "enrolled_at", RESPONSE_WINDOW)
-        .groupBy("campaign", "user_id")
-        .agg(F.count_if(F.col("enrolled_at") < cut).alias("prompted"))
-    )
-    return deliveries.join(responses, ["campaign", "user_id"], "left").withColumns(
-        {"converted": F.isnotnull("prompted"), "prompted": F.zeroifnull("prompted")}
-    )
-
-
-def predict_responses(
-    recipients: DataFrame, outcomes: DataFrame, signups: DataFrame, cut: Column
-) -> DataFrame:
-    """Add to each recipient their history before ``cut`` and the ``probability`` of a response."""
-    past = outcomes.where(F.col("delivered_at") < cut).select(
-        "user_id", "prompted", (F.col("prompted") > 0).cast("long").alias("label")
-    )
-    # What each delivery and each sign-up adds to its user's history.
-    effects = {
-        "answered": F.col("label"),
-        "ignored": 1 - F.col("label"),
-        "unprompted": -F.col("prompted"),
-    }
-    earlier_signups = signups.where(F.col("enrolled_at") < cut).selectExpr("user_id", "0", "0", "1")
-    histories = materialize(
-        past.withColumns(effects)
-        .select("user_id", *_HISTORY)
-        .union(earlier_signups)
+def user_histories(deliveries: DataFrame, signups: DataFrame, cut: Column) -> DataFrame:
+    """Each user's ``answered`` and ``ignored`` messages and ``unprompted`` sign-ups by ``cut``."""
+    answered = (F.col("responded_at") < cut).eqNullSafe(True).cast("int")
+    messages = deliveries.where(F.col("delivered_at") < cut)
+    earlier_signups = signups.where(F.isnotnull("user_id") & (F.col("enrolled_at") < cut))
+    return materialize(
+        messages.select("user_id", answered, 1 - answered, -answered)
+        .union(earlier_signups.selectExpr("user_id", "0", "0", "1"))
+        .toDF("user_id", *_HISTORY)
         .groupBy("user_id")
         .agg(*[F.greatest(F.sum(name), F.lit(0)).alias(name) for name in _HISTORY])
     )
-    without_own = {name: F.col(name) - effects[name] for name in ("answered", "ignored")}
-    examples = lookup(past, histories, "user_id").withColumns(without_own)
-    described = lookup(recipients, histories, "user_id", "left").fillna(0, _HISTORY)
-    return described.withColumn("probability", _fit(examples))
+
+
+def predict_responses(recipients: DataFrame, histories: DataFrame) -> DataFrame:
+    """Add to each recipient their history and the ``probability`` that they respond."""
+    described = recipients.join(histories, "user_id", "left").fillna(0, _HISTORY)
+    return described.withColumn("probability", _fit(_examples(histories)))
+
+
+def _examples(histories: DataFrame) -> DataFrame:
+    """Each past delivery's ``label`` and its user's other history; equal ones as a ``weight``."""
+    alike = materialize(histories.groupBy(*_HISTORY).count())
+
+    def leaving_out(kind: str, label: int) -> DataFrame:
+        deliveries = F.col(kind)
+        return alike.where(deliveries > 0).withColumns(
+            {"label": F.lit(label), "weight": F.col("count") * deliveries, kind: deliveries - 1}
+        )
+
+    return leaving_out("answered", 1).union(leaving_out("ignored", 0))
+
+
+def _features() -> list[Column]:
+    never_signed_up = F.col("answered") + F.col("unprompted") == 0
+    return [*[F.log1p(name) for name in _HISTORY], never_signed_up.cast("double")]
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The fitted probability as an expression. Equal examples are first merged into weights."""
-    weighted = materialize(examples.groupBy("label", *_HISTORY).count())
-    per_label = dict(weighted.groupBy("label").agg(F.sum("count")).collect())
+    """The fitted probability as an expression; a smoothed rate unless both labels occur."""
+    per_label = dict(examples.groupBy("label").agg(F.sum("weight")).collect())
     if len(per_label) < 2:
         return F.lit((per_label.get(1, 0) + 1) / (sum(per_label.values()) + 2))
-    training = weighted.withColumn("features", array_to_vector(F.array(*_features())))
-    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(training)
+    training = examples.withColumn("features", array_to_vector(F.array(*_features())))
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(training)
     terms = [float(weight) * feature for weight, feature in zip(model.coefficients, _features())]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -102,9 +94,7 @@ def _latest_campaign(deliveries: DataFrame) -> tuple[Column, Column]:
     return F.lit(campaign), moment_literal(began)
 
 
-def _area_under_roc(tally: DataFrame, score: str) -> float | None:
-    if tally.select("converted").distinct().count() < 2:
-        return None
+def _area_under_roc(tally: DataFrame, score: str) -> float:
     scores = tally.select(F.col(score).cast("double"), F.col("converted").cast("double"), "count")
     exact = BinaryClassificationEvaluator(
         rawPredictionCol=score, labelCol="converted", weightCol="count", numBins=0

@@ -47,7 +47,7 @@ class OccupancyReport:
 
     @classmethod
     def of(cls, counseling: DataFrame, counselors: DataFrame, *, strict: bool = False) -> Self:
-        """Sort out the slots. With ``strict``, two rows for one cell raise ``ContestedCellError``."""
+        """With ``strict``, two rows for one cell raise ``ContestedCellError``."""
         slots = named_slots(counseling, counselors)
         claims = materialize(cell_claims(slots))
         if strict:
@@ -57,8 +57,8 @@ class OccupancyReport:
     def matrix(self, times: Sequence[str] | None = None) -> Crosstab:
         """Names by all times, or by the listed ``times``. A slot that is not offered is null."""
         entries = self.claims.where("claims = 1").drop("claims")
-        names, columns = Axis.of(entries, "full_name"), Axis.of(entries, "slot_time", times)
-        return Crosstab(names, columns, entries, "occupied")
+        names = Axis.distributed(entries, "full_name")
+        return Crosstab(names, Axis.of(entries, "slot_time", times), entries, "occupied")
 
     def left_off(self) -> DataFrame:
         """The slots that the matrix cannot show, each with its ``reason``."""

@@ -79,7 +79,9 @@ def rebook_clashing_appointments(
     is given twice, and an appointment stays without one only if none is left that would suit.
     """
     booked = appointments(counseling).toDF("person", "pool", "time")
-    in_seminar = seminar_bookings(signups, slots).selectExpr("user_id person", "starts_at time")
+    in_seminar = seminar_bookings(signups, slots).selectExpr(
+        "user_id AS person", "starts_at AS time"
+    )
     clashing = lookup(booked, in_seminar.distinct(), ["person", "time"]).distinct()
     free = (
         counseling.groupBy(F.col("counselor_id").alias("pool"), F.col("slot_time").alias("time"))
@@ -89,4 +91,6 @@ def rebook_clashing_appointments(
     )
     busy = in_seminar.union(booked.select("person", "time"))
     moved = assign_places(clashing.withColumnRenamed("time", "request"), free, busy)
-    return moved.selectExpr("person user_id", "pool counselor_id", "request slot_time", "time new_time")
+    return moved.selectExpr(
+        "person AS user_id", "pool AS counselor_id", "request AS slot_time", "time AS new_time"
+    )

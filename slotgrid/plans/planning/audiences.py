@@ -11,13 +11,13 @@ from slotgrid.plans.occupancy.report import roster
 
 
 def choices(signups: DataFrame, seminars: DataFrame, *columns: str) -> DataFrame:
-    """``user_id`` and ``seminar_id`` of the sign-ups with a user and a known seminar, with repeats."""
+    """``user_id`` and ``seminar_id`` of every sign-up with a user and a known seminar."""
     with_user = signups.where("user_id IS NOT NULL").select("user_id", "seminar_id", *columns)
     return lookup(with_user, catalogue(seminars), "seminar_id", "semi")
 
 
 def audience_overlaps(signups: DataFrame, seminars: DataFrame) -> DataFrame:
-    """For seminars ``a`` < ``b`` with a common user, the users ``shared`` and those of ``either``."""
+    """For overlapping seminars ``a`` < ``b``, the users ``shared`` and those of ``either``."""
     return overlaps(shared_counts(baskets(choices(signups, seminars), "user_id", "seminar_id")))
 
 

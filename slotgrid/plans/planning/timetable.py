@@ -1,16 +1,16 @@
 """A timetable that gives each seminar one start time and spares as many users as it can a clash.
 
 Seminars are the nodes of a graph, shared users its weights, and start times its colours. Finding
-the best colouring is NP-hard; this one cannot be improved by moving any single seminar of a block.
+the best colouring is NP-hard, so this is a local optimum, reached from the fullest seminars down.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.colouring import colour_nodes
-from slotgrid.operators.cooccurrence import baskets, item_sizes, shared_counts
+from slotgrid.operators.cooccurrence import baskets, popularity, shared_counts
 from slotgrid.operators.joins import lookup
-from slotgrid.operators.ordering import number_rows
+from slotgrid.operators.ordering import Numbered, number_rows
 from slotgrid.plans.enrollment.report import catalogue, count_signups, totals_by_start
 from slotgrid.plans.evaluation import Evaluated
 from slotgrid.plans.planning.audiences import choices
@@ -30,8 +30,8 @@ def plan_timetable(signups: DataFrame, seminars: DataFrame, slots: DataFrame) ->
 
     # Whoever chose more seminars than there are times clashes under every timetable.
     counts = shared_counts(wishes.where(F.size("items") <= times.size))
-    sizes = seminars.selectExpr("id AS node").join(item_sizes(counts).toDF("node", "size"), "node", "left")
-    nodes = number_rows(sizes, [F.desc("size"), "node"], "turn")
+    ranking, size = popularity(catalogue(seminars), counts)
+    nodes = Numbered(ranking.selectExpr("item AS node", "rank AS turn"), size)
     edges = counts.where("a < b").withColumnRenamed("shared", "weight")
     colours = colour_nodes(nodes, edges, max(times.size, 1)).toDF("seminar_id", "colour")
     timetable = materialize(lookup(colours, times.rows, "colour", "left").drop("colour"))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import microseconds_between
-from slotgrid.operators.joins import join_following, lookup
+from slotgrid.operators.joins import lookup
+from slotgrid.operators.time_joins import Following
 from slotgrid.sinks.delivery import BLOCKED, SENT
 from slotgrid.storage.scratch import materialize
 
@@ -85,40 +86,31 @@ def open_refusals(send_log: DataFrame, users: DataFrame) -> DataFrame:
     return unreachable.join(users.select("user_id").distinct(), "user_id")
 
 
-def first_deliveries(send_log: DataFrame) -> DataFrame:
-    """Each campaign and user that was reached, with the first time: ``delivered_at``."""
-    sent = send_log.where(_was_sent())
-    return sent.groupBy("campaign", "user_id").agg(F.min("attempted_at").alias("delivered_at"))
-
-
-def first_responses(
-    deliveries: DataFrame, signups: DataFrame, within: timedelta = RESPONSE_WINDOW
+def deliveries_with_responses(
+    send_log: DataFrame, signups: DataFrame, within: timedelta = RESPONSE_WINDOW
 ) -> DataFrame:
-    """The deliveries that a sign-up followed in time, with the first one: ``responded_at``."""
-    moments = signups.select("user_id", "enrolled_at")
-    return (
-        join_following(deliveries, moments, "user_id", "delivered_at", "enrolled_at", within)
-        .groupBy("campaign", "user_id", "delivered_at")
-        .agg(F.min("enrolled_at").alias("responded_at"))
-    )
+    """Each campaign and user that was reached, with two times.
+
+    ``delivered_at`` is the first success. ``responded_at`` is the user's first sign-up from then
+    on, or null if that did not come in time.
+    """
+    reached = send_log.where(_was_sent()).groupBy("campaign", "user_id")
+    deliveries = materialize(reached.agg(F.min("attempted_at").alias("delivered_at")))
+    moments = signups.selectExpr("user_id", "enrolled_at AS responded_at")
+    response = Following("user_id", "delivered_at", "responded_at", within)
+    return response.first_effect(deliveries, moments)
 
 
 def conversion_by_campaign(
     send_log: DataFrame, signups: DataFrame, within: timedelta = RESPONSE_WINDOW
 ) -> DataFrame:
     """Per campaign, how many recipients signed up in time, and how many seconds they took."""
-    deliveries = materialize(first_deliveries(send_log))
+    delivered, converted = F.count("*"), F.count("responded_at")
     delay = microseconds_between(F.col("delivered_at"), F.col("responded_at"))
-    converted = (
-        first_responses(deliveries, signups, within)
-        .groupBy("campaign")
-        .agg(F.count("*").alias("converted"), (F.avg(delay) / 1e6).alias("mean_delay_s"))
-    )
-    return (
-        deliveries.groupBy("campaign")
-        .agg(F.count("*").alias("delivered"))
-        .join(converted, "campaign", "left")
-        .fillna(0, ["converted"])
-        .withColumn("conversion_rate", F.col("converted") / F.col("delivered"))
-        .select("campaign", "delivered", "converted", "conversion_rate", "mean_delay_s")
+    per_campaign = deliveries_with_responses(send_log, signups, within).groupBy("campaign")
+    return per_campaign.agg(
+        delivered.alias("delivered"),
+        converted.alias("converted"),
+        (converted / delivered).alias("conversion_rate"),
+        (F.avg(delay) / 1e6).alias("mean_delay_s"),
     )

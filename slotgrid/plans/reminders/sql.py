@@ -11,7 +11,7 @@ _MARKUP_COLUMN = """'{"inline_keyboard":['
                  '[{"text":"Семинары","callback_data":"seminar_registration"}],')
            || '[{"text":"В меню","callback_data":"menu"}]]}' AS reply_markup"""
 
-CALLBACKS_COLUMN = """if(seminar IS NULL, ['menu'], ['seminar_registration', 'menu']) AS callbacks"""
+CALLBACKS_COLUMN = "if(seminar IS NULL, ['menu'], ['seminar_registration', 'menu']) AS callbacks"
 
 # One message with buttons per row of the bot's users.
 REMINDER_OUTBOX_SQL = f"""

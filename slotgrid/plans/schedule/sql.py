@@ -84,7 +84,7 @@ WITH worksheets AS (
     FROM schedule_sheets
     GROUP BY sheet_id
 ),
-judged AS (
+checked AS (
     SELECT sheet_id, header,
            [text FOR text IN required IF NOT list_contains(header, text)] AS missing,
            [text FOR text IN required IF len([h FOR h IN header IF h = text]) > 1] AS doubled,
@@ -94,7 +94,7 @@ judged AS (
 SELECT sheet_id, len(missing) + len(doubled) = 0 AS valid, missing, doubled, extra,
        count(*) FILTER (row_no > 1) AS data_rows,
        count(*) FILTER (len([c FOR c IN cells[len(header) + 1:] IF c <> '']) > 0) AS overflow_rows
-FROM judged
+FROM checked
 JOIN schedule_sheets USING (sheet_id)
 GROUP BY sheet_id, missing, doubled, extra
 """

@@ -14,7 +14,7 @@ _TYPED_COLUMNS = ["sheet_id", "row_no", "day_no", "start_time", "event_name"]
 
 
 def guess_types(rows: DataFrame) -> DataFrame:
-    """Add the ``kind`` that each ``cell_text`` looks like, and its ``int_value`` or ``float_value``."""
+    """Add each ``cell_text``'s apparent ``kind``, and its ``int_value`` or ``float_value``."""
     text, whole, fraction = F.col("cell_text"), F.col("int_value"), F.col("float_value")
     kind = (
         F.when(cells.is_blank(text), "blank")

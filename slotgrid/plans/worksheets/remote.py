@@ -1,12 +1,19 @@
-"""Pushing report cells and chat messages to remote services, within their request quotas."""
+"""Pushing report cells and chat messages to remote services, within their request quotas.
+
+A spreadsheet sender gets an ``address`` such as ``A1:BF100`` and its ``values``, row by row. A null
+value means "leave this cell as it is", and the empty text clears it.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.operators.grid import to_blocks
-from slotgrid.sinks.delivery import Quota, Sender, deliver
+from slotgrid.errors import DeliveryError
+from slotgrid.functions.cells import or_blank
+from slotgrid.operators.grid import CELL_KEY, to_blocks
+from slotgrid.sinks.delivery import SENT, Quota, Sender, deliver
+from slotgrid.storage.scratch import materialize
 from slotgrid.storage.table import Table
 
 # One spreadsheet request carries a rectangle of at most this many rows and columns.
@@ -20,23 +27,45 @@ class Service:
     sender: Sender
     quota: Quota
 
+    def send(self, requests: DataFrame) -> DataFrame:
+        """The outcomes of requests that each have an ``address`` and a number of ``items``."""
+        return deliver(requests, self.sender, ["address", "items"], self.quota)
+
+
+def _sheet_requests(cells: DataFrame) -> DataFrame:
+    """Cells packed into rectangles, so that a quota of requests moves as many as it can."""
+    return to_blocks(cells, BLOCK_HEIGHT, BLOCK_WIDTH).toDF("address", "items", "values")
+
 
 def push_to_services(
     messages: DataFrame, cells: DataFrame, chat: Service, sheets: Service, receipts: Table
 ) -> DataFrame:
     """Send an outbox to ``chat`` and a worksheet to ``sheets``, and return the stored receipts.
 
-    A message is one request. Cells are packed into rectangles, so that a quota of requests moves
-    as many of them as it can. Both services are served at once, each by its own lanes.
+    Both services are served at once, each by its own lanes.
     """
-    chat_requests = messages.selectExpr("*", "CAST(user_id AS string) AS address", "1L AS items")
-    sheet_requests = to_blocks(cells, BLOCK_HEIGHT, BLOCK_WIDTH).toDF("address", "items", "values")
+    to_chat = chat.send(messages.selectExpr("*", "string(user_id) AS address", "1L AS items"))
+    to_sheets = sheets.send(_sheet_requests(cells))
+    both = to_sheets.selectExpr("'sheets' AS service", "*").union(to_chat.selectExpr("'chat'", "*"))
+    receipts.append_as_computed(both)
+    return receipts.read()
+
 
-    def sent(name: str, service: Service, requests: DataFrame) -> DataFrame:
-        outcomes = deliver(requests, service.sender, ["address", "items"], service.quota)
-        return outcomes.select(F.lit(name).alias("service"), "*")
+def mirror_worksheet(cells: DataFrame, sheets: Service, mirrored: Table) -> None:
+    """Make a remote worksheet show ``cells``, sending only what changed since the last call.
 
-    receipts.append_as_computed(
-        sent("sheets", sheets, sheet_requests).union(sent("chat", chat, chat_requests))
+    ``mirrored`` records what the remote worksheet shows. Changed cells are marked there as unknown
+    until all are confirmed, so after a crash or a ``DeliveryError`` the next call sends them again.
+    """
+    recorded = mirrored.read() if mirrored.exists() else cells.limit(0)
+    wanted, shown = or_blank(F.col("cell_text")), F.col("shown")
+    compared = materialize(
+        cells.join(recorded.withColumnRenamed("cell_text", "shown"), CELL_KEY, "full").select(
+            *CELL_KEY, wanted.alias("cell_text"), wanted.eqNullSafe(shown).alias("is_shown")
+        )
     )
-    return receipts.read()
+    mirrored.replace(compared.selectExpr(*CELL_KEY, "if(is_shown, cell_text, NULL) AS cell_text"))
+    outcomes = materialize(sheets.send(_sheet_requests(compared.where("NOT is_shown"))))
+    if failed := outcomes.where(F.col("outcome") != SENT).first():
+        raise DeliveryError(f"could not write {failed.address}: {failed.error}")
+    mirrored.replace(cells)

@@ -23,7 +23,11 @@ from pyspark.sql.types import StructType
 Sender = Callable[[dict[str, Any]], None]
 
 # The outcomes that the send log records.
-SENT, BLOCKED, RATE_LIMITED, TIMEOUT, FAILED = "sent", "blocked", "rate_limited", "timeout", "failed"
+SENT = "sent"
+BLOCKED = "blocked"
+RATE_LIMITED = "rate_limited"
+TIMEOUT = "timeout"
+FAILED = "failed"
 
 # How often one row is sent again after the service has named a time to wait.
 MAX_RETRIES = 3
@@ -99,15 +103,16 @@ class _Lane:
 def deliver(
     rows: DataFrame, sender: Sender, keep: Sequence[str], quota: Quota | None = None
 ) -> DataFrame:
-    """Send each row and give its ``keep`` columns, ``attempted_at``, ``outcome``, ``latency_ms``
-    and ``error``. A sender's error affects only its own row.
+    """Send each row and record the outcome. A sender's error affects only its own row.
 
+    It gives the ``keep`` columns, ``attempted_at``, ``outcome``, ``latency_ms`` and ``error``.
     The rows are sent whenever the result is computed, so write it exactly once.
     """
     schema = StructType([*rows.select(*keep).schema, *from_arrow_schema(_RESULT)])
     lanes = rows.repartition(quota.lanes) if quota else rows
     results = lanes.mapInArrow(partial(_send_all, sender=sender, keep=keep, quota=quota), schema)
-    return results.withColumn("attempted_at", F.timestamp_micros("attempted_at").cast("timestamp_ntz"))
+    wall_clock = F.timestamp_micros("attempted_at").cast("timestamp_ntz")
+    return results.withColumn("attempted_at", wall_clock)
 
 
 def _send_all(

@@ -1,6 +1,6 @@
 """Ways to publish a grid to a stored worksheet. The caller picks one; none alters any text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.a1 import CellRange
@@ -8,6 +8,9 @@ from slotgrid.operators.grid import Grid, extent, overlay, quarters, to_rows
 from slotgrid.operators.ordering import number_rows
 from slotgrid.storage.table import Table
 
+# Spark numbers its files with five digits, so no more than this many sort by name.
+_MAX_ORDERED_FILES = 100_000
+
 
 def replace_worksheet(grid: Grid, destination: Table) -> DataFrame:
     """Make ``grid`` the whole worksheet, and return the worksheet."""
@@ -30,8 +33,12 @@ def export_rows(cells: DataFrame, destination: Table) -> DataFrame:
     """
     _, width = extent(cells)
     line_numbers = number_rows(cells.select("row_no").distinct(), ["row_no"], "line_no").rows
-    lines = to_rows(cells, width).join(line_numbers, "row_no")
-    destination.replace(lines.select("line_no", "row_no", "cells").orderBy("line_no"))
+    lines = to_rows(cells, width).join(line_numbers, "row_no").select("line_no", "row_no", "cells")
+    if int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
+        ranges = lines.repartitionByRange(_MAX_ORDERED_FILES, "line_no")
+    else:
+        ranges = lines.repartitionByRange("line_no")
+    destination.replace(ranges.sortWithinPartitions("line_no"))
     return destination.read()
 
 
@@ -44,38 +51,37 @@ def write_tiles(
     ``edition`` continues where the last one stopped, and a new edition starts afresh.
     ``max_writes`` stops this run early, to spread the writes over time.
     """
-    notes = destination.latest().notes
-    written = notes["tiles"] if notes.get("edition") == edition else []
-    ranges = _filled_tiles(cells)
-    pending = [tile for tile in ranges if tile not in written]
-    if not ranges:
-        destination.replace(_as_tile(cells, 0, ""), edition=edition, tiles=[])
-    for tile in pending[:max_writes]:
-        inside = ranges[tile].contains(F.col("row_no"), F.col("col_no"))
-        commit = destination.append if written else destination.replace
-        written = [*written, tile]
-        commit(_as_tile(cells.where(inside), tile, ranges[tile].label), edition=edition, tiles=written)
-    return [tile for tile in pending if tile not in written]
+    progress = destination.latest().notes
+    if progress.get("edition") != edition:
+        progress = {"edition": edition, "written": [], "pending": _filled_tiles(cells)}
+        if not progress["pending"]:
+            destination.replace(_as_tile(cells, 0, "A1:A1"), **progress)
+    for tile, label in progress["pending"][:max_writes]:
+        commit = destination.append if progress["written"] else destination.replace
+        progress |= {"written": [*progress["written"], tile], "pending": progress["pending"][1:]}
+        commit(_as_tile(cells, tile, label), **progress)
+    return [tile for tile, _ in progress["pending"]]
 
 
 def tile_folders(destination: Table) -> dict[int, str]:
     """The folder of each tile that ``write_tiles`` has written so far."""
-    return dict(zip(destination.latest().notes.get("tiles", []), destination.folders()))
+    return dict(zip(destination.latest().notes.get("written", []), destination.folders()))
+
+
+def _filled_tiles(cells: DataFrame) -> list[tuple[int, str]]:
+    """The number and range of each quarter that holds a cell."""
+    size = cells.agg(F.max("row_no").alias("height"), F.max("col_no").alias("width"))
+    tiles = sorted(quarters(size).select("tile", "tile_range").collect())
+    if not tiles:
+        return []
+    filled = cells.agg(*[F.bool_or(_inside(label)) for _, label in tiles]).first()
+    return [tuple(tile) for tile, has_cells in zip(tiles, filled) if has_cells]
 
 
-def _filled_tiles(cells: DataFrame) -> dict[int, CellRange]:
-    """The range of each quarter that holds a cell."""
-    height, width = extent(cells)
-    size = cells.sparkSession.sql("VALUES (:height, :width)", {"height": height, "width": width})
-    tiles = quarters(size.toDF("height", "width")).select("tile", "tile_range").collect()
-    ranges = {tile: CellRange.parse(label) for tile, label in sorted(tiles)}
-    if not ranges:
-        return {}
-    row_no, col_no = F.col("row_no"), F.col("col_no")
-    filled = cells.agg(*[F.bool_or(block.contains(row_no, col_no)) for block in ranges.values()])
-    return {tile: ranges[tile] for tile, has_cells in zip(ranges, filled.first()) if has_cells}
+def _inside(label: str) -> Column:
+    return CellRange.parse(label).contains(F.col("row_no"), F.col("col_no"))
 
 
 def _as_tile(cells: DataFrame, tile: int, label: str) -> DataFrame:
     marks = [F.lit(tile).alias("tile"), F.lit(label).alias("tile_range")]
-    return cells.select("row_no", "col_no", *marks, "cell_text")
+    return cells.where(_inside(label)).select("row_no", "col_no", *marks, "cell_text")

@@ -67,7 +67,8 @@ class ExportFolder:
         return cells.select("sheet_id", "row_no", "col_no", header, "cell_text")
 
     def _rows(self) -> DataFrame:
-        records = F.when(_problem().isNull(), F.regexp_extract_all("text", F.lit(rf"\G{_RECORD}"), 1))
+        readable = F.when(_problem().isNull(), F.col("text"))
+        records = F.regexp_extract_all(readable, F.lit(rf"\G{_RECORD}"), 1)
         lines = self._files.select(
             "named_id", "is_bundle", "header", F.posexplode(records).alias("line", "record")
         )

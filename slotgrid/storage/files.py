@@ -34,7 +34,11 @@ class Folder:
         """The names of this folder's entries, in order."""
         if not self._file_system.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._root))
+        entries = self._file_system.listStatus(self._root)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._root).getLength()
 
     def create(self) -> None:
         self._file_system.mkdirs(self._root)

@@ -69,6 +69,9 @@ class Table:
         """The plain Parquet folders that make up the table now, oldest first."""
         return [self._root.resolve(folder) for folder in self.latest().folders]
 
+    def size_bytes(self) -> int:
+        return sum(Folder(self.spark, folder).size_bytes() for folder in self.folders())
+
     def unused_folders(self) -> list[str]:
         """The data of earlier states and of failed or running writes, for a retention job."""
         stored = Folder(self.spark, self._root.resolve("data"))

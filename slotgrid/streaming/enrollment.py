@@ -44,7 +44,7 @@ def follow_enrollment_matrix(
 
 
 def signup_rates(table: Table) -> KeyedTable:
-    """The table of ``follow_signup_rates``. Counts only grow, so the greatest is the current one."""
+    """The table of ``follow_signup_rates``. Counts only grow, so the greatest is current."""
     key = ["window_start", "seminar_number", "window_end"]
     return KeyedTable(table, lambda rows: rows.groupBy(*key).agg(F.max("signups").alias("signups")))
 
@@ -57,7 +57,8 @@ def follow_signup_rates(
     counts = (
         timed.groupBy(refresh_period("enrolled_at").alias("period"), "seminar_number")
         .agg(F.count("*").alias("signups"))
-        .selectExpr("period.start window_start", "seminar_number", "period.end window_end", "signups")
+        .select("period.start", "seminar_number", "period.end", "signups")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
     if not rates.exists():
         rates.replace(no_rows_like(counts))

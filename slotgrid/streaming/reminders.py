@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotgrid.functions.clock import microseconds_between
-from slotgrid.operators.joins import join_following
+from slotgrid.operators.time_joins import Following
 from slotgrid.plans.reminders.insights import RESPONSE_WINDOW
 from slotgrid.plans.reminders.outbox import DEFAULT_TEMPLATES, ReminderTemplates, with_reminders
 from slotgrid.sinks.delivery import SENT
 from slotgrid.storage.table import Table
 from slotgrid.streaming.runner import Batch, Runner, no_rows_like
-from slotgrid.streaming.state import KeyedTable, append_once, append_unseen, time_span
-
-_MESSAGE = ["attempt_id", "campaign", "user_id", "attempted_at"]
-_SIGNUP = ["user_id", "seminar_id", "enrolled_at"]
+from slotgrid.streaming.state import KeyedTable, append_once, append_unseen, stored_near
 
 
 def queue_reminders(
@@ -57,7 +54,7 @@ def delivery_status(table: Table) -> KeyedTable:
 
 def follow_delivery_status(send_log: DataFrame, status: Table, runner: Runner) -> StreamingQuery:
     """Upsert each recipient's number of attempts, first success and latest outcome."""
-    attempts = send_log.select(*_MESSAGE, "outcome")
+    attempts = send_log.select("attempt_id", "campaign", "user_id", "attempted_at", "outcome")
     seen = runner.state_table(status.spark, "attempts")
     if not status.exists():
         status.replace(_status_of_each(no_rows_like(attempts)))
@@ -91,34 +88,38 @@ def match_responses(
 ) -> StreamingQuery:
     """Append each delivered message and sign-up of one user that followed it in time.
 
-    Either side may arrive first, however late the other is. A pair is found in the batch that
-    brings its second half: each side's new rows meet the other side's stored rows of those times.
+    Either side may arrive first, however late the other is. Both are kept in one table of events.
+    A pair is found in the batch that brings its second half, among the stored events of the users
+    and times in that batch.
     """
-    sent = send_log.where(F.col("outcome") == SENT).select(*_MESSAGE)
-    signed = signups.select(*_SIGNUP).dropna()
-    all_sent = runner.state_table(matches.spark, "messages")
-    all_signed = runner.state_table(matches.spark, "signups")
+    sent = send_log.where(F.col("outcome") == SENT)
+    sent = sent.selectExpr("user_id", "attempted_at AS moment", "attempt_id", "campaign")
+    signed = signups.selectExpr("user_id", "enrolled_at AS moment", "seminar_id").dropna()
+    arrivals = sent.unionByName(signed, allowMissingColumns=True)
+    events = runner.state_table(matches.spark, "events")
     if not matches.exists():
-        matches.replace(_responses(no_rows_like(sent), no_rows_like(signed), within))
+        matches.replace(_responses(no_rows_like(arrivals).selectExpr("*", "0L batch_no"), within))
 
     def match(batch: Batch) -> None:
-        is_message = F.isnotnull("attempt_id")
-        arrived_sent = batch.rows.where(is_message).select(*_MESSAGE)
-        arrived_signed = batch.rows.where(~is_message).select(*_SIGNUP)
-        new_sent = append_unseen(all_sent, arrived_sent, batch, time="attempted_at")
-        new_signed = append_unseen(all_signed, arrived_signed, batch, time="enrolled_at")
-
-        after_new_sent = F.col("enrolled_at").between(*time_span(new_sent, "attempted_at", within))
-        near_new_signed = F.col("attempted_at").between(*time_span(new_signed, "enrolled_at", within))
-        old_sent = all_sent.read().where(near_new_signed & (F.col("batch_no") < batch.number))
-        to_new_sent = _responses(new_sent, all_signed.read().where(after_new_sent), within)
-        append_once(matches, to_new_sent.union(_responses(old_sent, new_signed, within)), batch)
+        new = append_unseen(events, batch.rows, batch, time="moment")
+        near = stored_near(events, new, ["user_id"], "moment", margin=within)
+        append_once(matches, _responses(near, within, since=batch.number), batch)
 
-    return runner.start(sent.unionByName(signed, allowMissingColumns=True), match)
+    return runner.start(arrivals, match)
 
 
-def _responses(sent: DataFrame, signed: DataFrame, within: timedelta) -> DataFrame:
-    sent, signed = sent.select(*_MESSAGE), signed.select(*_SIGNUP)
-    pairs = join_following(sent, signed, "user_id", "attempted_at", "enrolled_at", within)
+def _responses(events: DataFrame, within: timedelta, since: int = 0) -> DataFrame:
+    """The pairs among ``events`` that were completed in batch ``since`` or later."""
+    sent = events.where("attempt_id IS NOT NULL").selectExpr(
+        "user_id", "moment AS attempted_at", "attempt_id", "campaign", "batch_no AS sent_in"
+    )
+    signed = events.where("seminar_id IS NOT NULL").selectExpr(
+        "user_id", "moment AS enrolled_at", "seminar_id", "batch_no AS signed_in"
+    )
     delay = microseconds_between(F.col("attempted_at"), F.col("enrolled_at")).alias("delay_us")
-    return pairs.select("attempt_id", "seminar_id", "enrolled_at", "campaign", "user_id", delay)
+    return (
+        Following("user_id", "attempted_at", "enrolled_at", within)
+        .all_effects(sent, signed)
+        .where(F.greatest("sent_in", "signed_in") >= since)
+        .select("attempt_id", "seminar_id", "enrolled_at", "campaign", "user_id", delay)
+    )

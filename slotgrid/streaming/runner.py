@@ -1,6 +1,7 @@
 """Reading and starting streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from slotgrid.functions.clock import REFRESH_INTERVAL
 from slotgrid.sources.schemas import SCHEMAS
 from slotgrid.storage.table import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with that table's declared schema.
@@ -60,14 +63,23 @@ class Runner:
         """A table for the stream's own use, kept with its progress."""
         return Table(spark, f"{self.checkpoint}/tables/{name}")
 
-    def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
-        """Start calling ``handle`` with the new rows of every micro-batch."""
-        return self._start(stream, handle, "append")
+    def start(
+        self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Start calling ``handle`` with the rows of every micro-batch."""
+
+        def run(rows: DataFrame, number: int) -> None:
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(Batch(rows, stream_id, number))
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
     def start_counts(
         self, counts: DataFrame, handle: Callable[[Batch], None], output_mode: str
     ) -> StreamingQuery:
-        """Like ``start`` for an aggregate: all its rows (``complete``) or changed ones (``update``)."""
+        """Like ``start`` for an aggregate, whose ``output_mode`` is ``complete`` or ``update``."""
 
         def computed_once(batch: Batch) -> None:
             # Spark saves state only where rows are read, so all are, whatever ``handle`` needs.
@@ -77,13 +89,20 @@ class Runner:
             finally:
                 batch.rows.unpersist()
 
-        return self._start(counts, computed_once, output_mode)
+        with _no_more_partitions_than_cores(counts.sparkSession):
+            return self.start(counts, computed_once, output_mode)
 
-    def _start(self, stream: DataFrame, handle: Callable[[Batch], None], mode: str) -> StreamingQuery:
-        def run(rows: DataFrame, number: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, stream_id, number))
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
+@contextmanager
+def _no_more_partitions_than_cores(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a stream that starts inside this block.
+
+    A stream commits one state file per shuffle partition in every batch, and keeps for good the
+    number that it first started with. A setting meant for large tables would swamp small counts.
+    """
+    configured = int(spark.conf.get(_PARTITIONS))
+    spark.conf.set(_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

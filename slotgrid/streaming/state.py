@@ -1,10 +1,10 @@
 """Tables that take each micro-batch exactly once, writing only that batch's rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import interval, moment_literal, moment_text
@@ -15,6 +15,9 @@ from slotgrid.streaming.runner import Batch
 # Every so many folders of one generation are rewritten as one.
 FOLDERS_PER_MERGE = 8
 
+# A smaller table is read whole, which costs less than working out what to skip.
+PRUNE_FROM_BYTES = 32 * 1024 * 1024
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -62,25 +65,37 @@ def append_unseen(
 ) -> DataFrame:
     """Append the distinct ``rows`` that the table does not have yet, and return just those.
 
-    Each is stored with the ``batch_no`` that brought it and any columns that ``extend`` adds. If
-    the rows have a ``time`` column, only that stretch of the table is read. If they are few, the
-    table is filtered where it lies and is not shuffled.
+    Each is stored with the ``batch_no`` that brought it and any columns that ``extend`` adds.
+    ``time`` names a timestamp column, if the rows have one, by which to prune the search.
     """
     if not batch.is_in(table):
         both = rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
         if table.exists():
-            seen = table.read().select(*both.columns)
-            if time:
-                seen = seen.where(F.col(time).between(*time_span(rows, time)))
-            if fits_broadcast(rows):
-                seen = lookup(seen, F.broadcast(rows), rows.columns, "semi", match_nulls=True)
-            both = both.union(seen)
+            both = both.union(stored_near(table, rows, rows.columns, time).select(*both.columns))
         first_seen = both.groupBy(*rows.columns).agg(F.min("batch_no").alias("batch_no"))
         append_once(table, extend(first_seen.where(F.col("batch_no") == batch.number)), batch)
     return table.read().where(F.col("batch_no") == batch.number).drop("batch_no")
 
 
-def time_span(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> tuple[Column, Column]:
-    """The least and greatest ``time``, widened by ``margin``, as constants that prune a scan."""
-    first, last = rows.agg(moment_text(F.min(time)), moment_text(F.max(time))).first()
-    return moment_literal(first) - interval(margin), moment_literal(last) + interval(margin)
+def stored_near(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str | None = None,
+    margin: timedelta = timedelta(),
+) -> DataFrame:
+    """At least the stored rows that share ``keys`` with ``rows`` and lie within ``margin`` in time.
+
+    Of a large table, only that stretch of time is scanned. If ``rows`` are few, the table is also
+    filtered by their keys where it lies, so that hardly any of it is shuffled.
+    """
+    stored = table.read()
+    if table.size_bytes() < PRUNE_FROM_BYTES:
+        return stored
+    if time:
+        first, last = rows.agg(moment_text(F.min(time)), moment_text(F.max(time))).first()
+        span = moment_literal(first) - interval(margin), moment_literal(last) + interval(margin)
+        stored = stored.where(F.col(time).between(*span))
+    if fits_broadcast(wanted := rows.select(*keys)):
+        stored = lookup(stored, F.broadcast(wanted), keys, "semi", match_nulls=True)
+    return stored

@@ -8,15 +8,21 @@ from random import Random
 
 LABELS = [
     *[None, "", " ", "null", "starts_at", "Art", "art", "Art ", "Shared", "Shared", "a.b`c"],
-    *["café", "café", "Ａrt", "two\r\nlines", '100% "{room}" %s $1 \\', "\U0001f600"],
+    *["café", "cafe\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}rt"],
+    *["two\r\nlines", '100% "{room}" %s $1 \\', "\N{GRINNING FACE}"],
+]
+# The last two times sort one way by code point and the other way in UTF-16.
+TIMES = [
+    *[None, "", "09:30:00", "9:30", "10:00:00", "13:00:00.5", "14:00:00"],
+    *["\N{HALFWIDTH WHITE CIRCLE}", "\N{CLOCK FACE THREE OCLOCK}"],
 ]
-TIMES = [None, "", "09:30:00", "9:30", "10:00:00", "13:00:00.5", "14:00:00", "￮", "\U0001f552"]
 USERS = [None, -5, 0, 1, 2, 3, 4, 5, 6, 7_000_000_000_001, 2**63 - 1]
 CELLS = [
     *[None, "", " ", "1", "01", " 2 ", "1d", "-0", "+15", "1234567890", "9223372036854775808"],
     *["-9223372036854775808", ".5", "2.", ".", "1e3", "1e999", "NaN", "3,5", "1_000", "３", "4\n"],
-    *["\t4", "9:05", "09:05:07", " 23:59 ", "24:00", "9.30", "7:5", "10:00\n", 'say "hi", go', '""'],
-    *["a\\b\\", "one\r\ntwo", "cr\ronly", "﻿mark", "'); DROP TABLE schedule; --", "x" * 40_000],
+    *["\t4", "9:05", "09:05:07", " 23:59 ", "24:00", "9.30", "7:5", "10:00\n", 'say "hi", go'],
+    *['""', "a\\b\\", "one\r\ntwo", "cr\ronly", "\N{BYTE ORDER MARK}mark"],
+    *["'); DROP TABLE schedule; --", "x" * 40_000],
 ]
 HEADERS = [
     ["День", "Время", "Ивент"],
@@ -62,18 +68,25 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         for row_no in random.sample(range(2, 60), 30 if sheet_id in (0, 1, 2) else 3)
     ]
     headers = [(sheet_id, 1, header) for sheet_id, header in enumerate([*HEADERS, HEADERS[0]])]
+    rooms, latencies = [None, "", "{seminar}"], [None, 0, 5, 80, 9000]
     return {
-        "seminars": [(key, title, random.choice([None, "", "{seminar}"])) for key, title in zip(ids, LABELS)],
+        "seminars": [(key, title, random.choice(rooms)) for key, title in zip(ids, LABELS)],
         "seminar_numbers": with_copies([(1, None), *draw(12, slot_pool[:-1], TIMES)]),
-        "seminar_enrollement": with_copies(draw(220, USERS, id_pool[:-1], slot_pool, [None, *MOMENTS])),
-        "enrollment_changes": logged(draw(200, operations, USERS[:5], id_pool[:6], slot_pool, MOMENTS[:4])),
-        "bot_users": with_copies(draw(30, [*USERS[2:], 40, 41, 42], [None, "Arts", "Shard", *LABELS])),
-        "send_log": logged(
-            draw(90, ["a", "A", ""], USERS[1:], MOMENTS, outcomes, [None, 0, 5, 80, 9000])
+        "seminar_enrollement": with_copies(
+            draw(220, USERS, id_pool[:-1], slot_pool, [None, *MOMENTS])
+        ),
+        "enrollment_changes": logged(
+            draw(200, operations, USERS[:5], id_pool[:6], slot_pool, MOMENTS[:4])
         ),
+        "bot_users": with_copies(
+            draw(30, [*USERS[2:], 40, 41, 42], [None, "Arts", "Shard", *LABELS])
+        ),
+        "send_log": logged(draw(90, ["a", "A", ""], USERS[1:], MOMENTS, outcomes, latencies)),
         "counselors": list(zip(ids, reversed(LABELS))),
         "counseling": with_copies(draw(120, id_pool[:-1], TIMES, [None] * 8 + USERS)),
-        "counseling_changes": logged(draw(250, operations, id_pool[:6], TIMES[:5], USERS[:3], MOMENTS[:9])),
+        "counseling_changes": logged(
+            draw(250, operations, id_pool[:6], TIMES[:5], USERS[:3], MOMENTS[:9])
+        ),
         "sheet_cells": _worksheet(random),
         "schedule_sheets": [*sheet_rows, *headers],
         "schedule_live": with_copies(draw(40, [-1, 0, 1, 3, 8, 50], CELLS[:5], CELLS[:3], CELLS)),

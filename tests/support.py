@@ -18,9 +18,11 @@ from slotgrid.sources.schemas import SCHEMAS
 
 
 def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
+    """Write rows of a source table as a Parquet file. Columns that a row lacks are null."""
     schema = to_arrow_schema(SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
@@ -77,7 +79,7 @@ def assert_equals_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
     with connect(data_dir) as connection:
         actual, expected = connection.from_arrow(frame.toArrow()), connection.sql(sql)
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
         assert Counter(comparable(actual.fetchall())) == Counter(comparable(expected.fetchall()))
 
 

@@ -9,7 +9,7 @@ from slotgrid.operators import crosstab
 from slotgrid.operators.crosstab import Axis, Crosstab, distinct_column_names
 from tests.support import grid_of, rows_of, session_settings
 
-LABELS = st.text("aA .`*é\U0001f600￮", max_size=2)
+LABELS = st.text("aA .`*é\U0001f600\uffee", max_size=2)
 
 
 def matrix_of(spark, entries, columns=None):
@@ -40,7 +40,7 @@ def test_long_axes_and_rows_of_several_strips_give_the_same(spark, spread_out, m
     monkeypatch.setattr(crosstab, "SHORT_AXIS", 2)
     monkeypatch.setattr(crosstab, "STRIP_WIDTH", 3)
     entries = {(f"r{n % 7}", f"c{n % 11}"): n for n in range(1, 20)}
-    entries |= {("\U0001f600", "￮"): 1, ("￮", "\U0001f600"): 2}
+    entries |= {("\U0001f600", "\uffee"): 1, ("\uffee", "\U0001f600"): 2}
     assert_all_forms_show(matrix_of(spark, entries), entries)
 
 
@@ -60,7 +60,8 @@ def test_any_label_keeps_a_usable_column(spark):
 
 
 def test_column_names_stay_as_they_are_where_they_can():
-    assert distinct_column_names(["Art", "art", "a.b", "id"], ["ID"]) == ["Art", "art_2", "a_b", "id_2"]
+    names = distinct_column_names(["Art", "art", "a.b", "id"], reserved=["ID"])
+    assert names == ["Art", "art_2", "a_b", "id_2"]
 
 
 def test_too_many_columns_are_refused_by_the_wide_form_only(spark):

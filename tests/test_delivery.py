@@ -13,6 +13,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from slotgrid.errors import DeliveryError
 from slotgrid.functions.messages import MessageTemplate
 from slotgrid.plans.reminders.campaigns import resume_last_campaign, run_campaign, send_reminders
 from slotgrid.plans.reminders.outbox import (
@@ -23,7 +24,7 @@ from slotgrid.plans.reminders.outbox import (
     render_slot_reminders,
     store_by_start_time,
 )
-from slotgrid.plans.worksheets.remote import Service, push_to_services
+from slotgrid.plans.worksheets.remote import Service, mirror_worksheet, push_to_services
 from slotgrid.sinks.delivery import MAX_RETRIES, Blocked, Quota, RateLimited, deliver
 from tests.support import plan_of, rows_of
 
@@ -93,7 +94,8 @@ def test_many_workers_together_keep_each_services_quota(make_sources, new_table,
     )
     chat = Service(new_recorder(), Quota(requests=8, seconds=0.2, lanes=4))
     sheets = Service(new_recorder(), Quota(requests=2, seconds=0.3, lanes=2))
-    receipts = push_to_services(render_outbox(sources.users), sources.sheet_cells, chat, sheets, new_table())
+    messages = render_outbox(sources.users)
+    receipts = push_to_services(messages, sources.sheet_cells, chat, sheets, new_table())
     totals = receipts.groupBy("service", "outcome").agg(F.count("*"), F.sum("items"))
     assert rows_of(totals) == [("chat", "sent", 40, 40), ("sheets", "sent", 6, 600)]
     assert chat.sender.calls("user_id") == [(user,) for user in range(40)]
@@ -102,6 +104,28 @@ def test_many_workers_together_keep_each_services_quota(make_sources, new_table,
     assert_within(sheets.quota, sheets.sender)
 
 
+def test_a_mirror_sends_only_changes_and_whatever_a_failure_left_in_doubt(
+    make_sources, new_table, new_recorder
+):
+    mirrored = new_table()
+
+    def mirror(cells, sender):
+        sheets = Service(sender, Quota(requests=100, seconds=1))
+        mirror_worksheet(make_sources(sheet_cells=cells).sheet_cells, sheets, mirrored)
+        return sender
+
+    def no_answer(request):
+        raise TimeoutError
+
+    first, second = [(1, 1, "a"), (1, 2, "b"), (1, 3, "c")], [(1, 1, "a"), (1, 2, "B")]
+    assert mirror(first, new_recorder()).calls("values") == [([["a", "b", "c"]],)]
+    assert mirror(second, new_recorder()).calls("values") == [([[None, "B", ""]],)]
+    with pytest.raises(DeliveryError, match="A1:A1"):
+        mirror([(1, 1, "maybe"), (1, 2, "B")], no_answer)
+    assert mirror(second, new_recorder()).calls("values") == [([["a"]],)]
+    assert mirror(second, new_recorder()).calls() == []
+
+
 def test_every_outbox_row_reaches_the_sender_once(make_sources, new_table, new_recorder):
     users = make_sources(bot_users=[(1, None), (2, "Art"), (2, "Art"), (5_000_000_000, "")]).users
     templates = ReminderTemplates(MessageTemplate("Join!"), MessageTemplate("Go to <{seminar}>"))
@@ -154,9 +178,10 @@ def test_outcomes_of_finished_tasks_outlive_a_crashed_job(spark, new_table):
 
 def test_a_resumed_campaign_skips_whom_it_has_reached(make_sources, new_table, new_recorder):
     early, late = datetime(2025, 3, 1), datetime(2025, 3, 2)
+    unknown = (2, "new", 2, late, None)
     sources = make_sources(
         bot_users=[(1, "Art"), (2, None), (3, None), (3, None)],
-        send_log=[(9, "old", 3, early, "sent"), (1, "new", 1, late, "sent"), *[(2, "new", 2, late)] * 2],
+        send_log=[(9, "old", 3, early, "sent"), (1, "new", 1, late, "sent"), unknown, unknown],
     )
     outbox, log, recorder = new_table(), sources.working_copy("send_log"), new_recorder()
     for left in ([(2, 1, PROMPT_TEXT), (3, 0, PROMPT_TEXT)], []):

@@ -58,7 +58,7 @@ def test_latency_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
         if outcome is not None and latency is not None:
             latencies[campaign, outcome].append(latency)
     found = rows_of(approx_send_latency(spark, data_dir))
-    assert [row[:3] for row in found] == sorted((*key, len(each)) for key, each in latencies.items())
+    assert [row[:3] for row in found] == sorted((*key, len(ms)) for key, ms in latencies.items())
     for campaign, outcome, size, *estimates in found:
         ordered = sorted(latencies[campaign, outcome])
         assert estimates == sorted(estimates)

@@ -12,7 +12,7 @@ from slotgrid.sources.exports import ExportFolder
 from tests.awkward import awkward_tables
 from tests.support import rows_of
 
-ROWS = st.lists(st.none() | st.text('a"\\, \r\n\0﻿ я#', max_size=4), max_size=4)
+ROWS = st.lists(st.none() | st.text('a"\\, \r\n\0\ufeff я#', max_size=4), max_size=4)
 
 
 def fitted(sheets):
@@ -37,7 +37,8 @@ def test_long_worksheets_are_spread_over_files_that_any_csv_reader_accepts(
     spark, spread_out, make_sources, tmp_path
 ):
     sheets, folder = awkward_tables()["schedule_sheets"], tmp_path / "csv"
-    export_worksheets(make_sources(schedule_sheets=sheets).schedule_sheets, folder, file_bytes=20_000)
+    sources = make_sources(schedule_sheets=sheets)
+    export_worksheets(sources.schedule_sheets, folder, file_bytes=20_000)
     read, files_of_sheet_one = [], 0
     for file in folder.rglob("part-*"):
         with file.open(encoding="utf-8", newline="") as text:
@@ -49,7 +50,7 @@ def test_long_worksheets_are_spread_over_files_that_any_csv_reader_accepts(
 
 
 def test_plain_exports_are_read_each_by_its_own_header(spark, tmp_path):
-    (tmp_path / "programme-7.csv").write_bytes('﻿A,B\r\n 1 ,"x\r\n""y"""\r\n,\r\n'.encode())
+    (tmp_path / "programme-7.csv").write_bytes('\ufeffA,B\r\n 1 ,"x\r\n""y"""\r\n,\r\n'.encode())
     (tmp_path / "8.csv").write_text("B\n\n007")
     (tmp_path / "9.csv").write_text("Only,Header\n")
     exports = ExportFolder(spark, tmp_path)

@@ -77,16 +77,14 @@ def test_times_keep_an_hour_that_the_session_zone_skips(spark):
 
 
 def test_durations_ignore_daylight_saving(spark):
-    start, end = "2025-03-09 01:59:59.999999", datetime(2025, 3, 9, 3)
-    found = apply(
-        spark, lambda moment: microseconds_between(moment_literal(start), moment), [end], "timestamp_ntz"
-    )
-    assert found == {end: 3_600_000_001}
+    start, end = moment_literal("2025-03-09 01:59:59.999999"), moment_literal("2025-03-09 03:00:00")
+    assert spark.range(1).select(microseconds_between(start, end)).first()[0] == 3_600_000_001
 
 
 def test_a_moment_on_a_refresh_opens_the_next_period(spark):
     refresh = datetime(2025, 3, 9, 2, 2)
-    expected = {refresh - timedelta(microseconds=1): refresh, refresh: refresh + timedelta(minutes=5)}
+    just_before = refresh - timedelta(microseconds=1)
+    expected = {just_before: refresh, refresh: refresh + timedelta(minutes=5)}
     assert apply(spark, lambda at: refresh_period(at)["end"], expected, "timestamp_ntz") == expected
 
 

@@ -31,7 +31,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     scattered = [(random.randrange(700, 900), random.randrange(700, 900)) for _ in range(110)]
     edges = [*chain, *hub, *scattered, (450, 450), *hub[:5]]
     nodes = [-(2**63), *range(900), 2**63 - 1]
-    found = connected_components(frame_of(spark, "id long", zip(nodes)), frame_of(spark, "a long, b long", edges))
+    found = connected_components(
+        frame_of(spark, "id long", zip(nodes)), frame_of(spark, "a long, b long", edges)
+    )
     assert rows_of(found) == brute_force_components(nodes, edges)
 
 
@@ -50,7 +52,8 @@ def test_shared_counts_equal_counting_all_pairs(spark):
     expected = Counter(
         pair for items in held.values() for pair in combinations_with_replacement(sorted(items), 2)
     )
-    counts = shared_counts(baskets(frame_of(spark, "member long, item long", pairs), "member", "item"))
+    memberships = frame_of(spark, "member long, item long", pairs)
+    counts = shared_counts(baskets(memberships, "member", "item"))
     assert rows_of(counts) == sorted((*pair, shared) for pair, shared in expected.items())
 
 

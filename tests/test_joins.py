@@ -27,7 +27,8 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_equals_a_join(facts, dimension, how):
-    assert rows_of(lookup(facts, dimension, "key", how)) == rows_of(facts.join(dimension, "key", how))
+    joined = facts.join(dimension, "key", how)
+    assert rows_of(lookup(facts, dimension, "key", how)) == rows_of(joined)
 
 
 def test_null_keys_match_only_on_request(facts, dimension):

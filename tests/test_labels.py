@@ -36,7 +36,7 @@ def test_the_segment_join_misses_no_near_match(spark, limit):
     random = Random(limit)
 
     def word():
-        return "".join(random.choices("ab Яя\U0001f600\U0001f601́", k=random.randrange(10)))
+        return "".join(random.choices("ab Яя\U0001f600\U0001f601\u0301", k=random.randrange(10)))
 
     def misspelt(text):
         for _ in range(random.randrange(5)):
@@ -51,7 +51,8 @@ def test_the_segment_join_misses_no_near_match(spark, limit):
         frame_of(spark, "target_id long, target string", targets),
         limit,
     )
-    assert rows_of(found) == [(text, *best) for text in texts if (best := nearest(text, targets, limit))]
+    expected = [(text, *best) for text in texts if (best := nearest(text, targets, limit))]
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from slotgrid.operators.cooccurrence import baskets, shared_counts
-from slotgrid.operators.suggestions import popularity, suggest
+from slotgrid.operators.cooccurrence import baskets, popularity, shared_counts
+from slotgrid.operators.suggestions import suggest
 from slotgrid.plans.enrollment.report import catalogue
 from slotgrid.plans.models import queries
 from slotgrid.plans.planning.audiences import choices
@@ -28,7 +28,8 @@ def reported(rows, column):
 def usable_signups(data_dir):
     known = {row[0] for row in read_rows(data_dir, "seminars")}
     rows = read_rows(data_dir, SIGNUPS)
-    return known, [(user, key, at) for user, key, _, at in rows if user is not None and key in known]
+    usable = [(user, key, at) for user, key, _, at in rows if user is not None and key in known]
+    return known, usable
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
@@ -37,7 +38,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
     days = [max(day for _, day in daily) - timedelta(days=back) for back in range(7)]
     result = queries.enrollment_forecast(spark, medium_dir)
     rows = rows_of(result)
-    assert [row[:3] for row in rows] == sorted((s, day, daily[s, day]) for s in known for day in days)
+    expected = sorted((seminar, day, daily[seminar, day]) for seminar in known for day in days)
+    assert [row[:3] for row in rows] == expected
     model = sum((predicted - actual) ** 2 for _, _, actual, predicted in rows)
     baseline = sum((daily[seminar, day - WEEK] - actual) ** 2 for seminar, day, actual, _ in rows)
     assert reported(result, "predicted") == pytest.approx((model, baseline))
@@ -46,7 +48,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
 
 def test_the_forecast_continues_a_trend_whatever_the_test_week_holds(spark, make_sources):
     start = datetime(2025, 3, 3)
-    history = [(1, 1, 1, start + timedelta(days=day)) for day in range(14) for _ in range(4 + day // 7 * 2)]
+    days = [*range(7)] * 4 + [*range(7, 14)] * 6
+    history = [(1, 1, 1, start + timedelta(days=day)) for day in days]
     surprise = [(1, 2, 1, start + timedelta(days=20))] * 500
     sources = make_sources(seminars=[(1,), (2,)], seminar_enrollement=history + surprise)
     predicted = [row[3] for row in rows_of(queries.enrollment_forecast(spark, sources.folder))]
@@ -104,8 +107,8 @@ def test_held_out_choices_do_not_shape_recommendations(spark, make_sources):
 def test_a_catalogue_too_large_to_broadcast_gets_the_same_suggestions(spark, awkward_dir):
     sources = ParquetSources(spark, awkward_dir)
     chosen = choices(sources.signups, sources.seminars, "seminar_number")
-    members = baskets(chosen.withColumn("user_id", F.xxhash64("user_id", "seminar_number")), "user_id", "seminar_id")
-    members = members.union(baskets(chosen, "user_id", "seminar_id"))
+    with_small_baskets = chosen.withColumn("user_id", F.xxhash64("user_id", "seminar_number"))
+    members = baskets(chosen.union(with_small_baskets), "user_id", "seminar_id")
     counts = shared_counts(members)
     ranking = popularity(catalogue(sources.seminars), counts)
     in_tasks, by_joins = (suggest(members, counts, ranking, 8, limit) for limit in (100, 0))
@@ -138,8 +141,8 @@ def test_the_response_model_beats_counting_conversions_without_looking_ahead(
 
     result = queries.reminder_response_model(spark, medium_dir)
     users, campaigns, labels, probabilities = zip(*rows_of(result))
-    expected = sorted((user, name, did) for (name, user), did in converted.items() if name == latest)
-    assert list(zip(users, campaigns, labels)) == expected
+    expected = [(user, name, did) for (name, user), did in converted.items() if name == latest]
+    assert list(zip(users, campaigns, labels)) == sorted(expected)
     model = area_under_roc(labels, probabilities)
     baseline = area_under_roc(labels, [earlier[user] for user in users])
     assert reported(result, "probability") == pytest.approx((model, baseline))

@@ -66,6 +66,14 @@ def test_neighbours_are_found_past_ranges_that_a_filter_empties(skewed):
     assert rows_of(found) == rows_of(expected)
 
 
+def test_the_least_later_value_is_carried_back_over_ranges_that_have_none(skewed):
+    rare = F.when(F.col("step") % 400 == 0, F.col("step"))
+    groups = SortedGroups.of(skewed, ["owner"], ["step"], large_groups(skewed, ["owner"], 300))
+    from_here = in_group().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    expected = skewed.select("*", F.min(rare).over(from_here))
+    assert rows_of(groups.with_least_from_here("next", rare).rows()) == rows_of(expected)
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(skewed):
     groups = SortedGroups.of(skewed, ["owner"], ["step"], large_groups(skewed, ["owner"], 300))
     numbered = groups.with_row_number("number").rows().withColumn("task", F.spark_partition_id())

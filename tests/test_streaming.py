@@ -7,18 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from slotgrid.catalog import equivalent_sql
 from slotgrid.errors import ConfigurationError
 from slotgrid.plans.enrollment.report import EnrollmentLayout
 from slotgrid.sources.schemas import SIGNUPS
 from slotgrid.storage.table import Table
-from slotgrid.streaming import enrollment, occupancy, queries, state
+from slotgrid.streaming import enrollment, occupancy, queries, sql, state
 from slotgrid.streaming.replay import replay
 from slotgrid.streaming.runner import Batch, Runner, read_inbox
 from slotgrid.streaming.state import KeyedTable, append_unseen
 from tests.support import assert_equals_sql, frame_of, rows_of, write_rows
 
 
+@pytest.fixture(autouse=True)
+def prune_small_tables_too(monkeypatch):
+    monkeypatch.setattr(state, "PRUNE_FROM_BYTES", 0)
+
+
 def test_a_running_stream_republishes_the_matrix_after_each_batch(
     spark, make_sources, new_table, tmp_path
 ):
@@ -26,7 +30,8 @@ def test_a_running_stream_republishes_the_matrix_after_each_batch(
     layout, published = EnrollmentLayout.of(sources.seminars, sources.slots), new_table()
     (inbox := tmp_path / "inbox").mkdir()
     runner = Runner(str(tmp_path / "checkpoint"), "100 milliseconds")
-    stream = enrollment.follow_enrollment_matrix(read_inbox(spark, inbox, SIGNUPS), layout, published, runner)
+    signups = read_inbox(spark, inbox, SIGNUPS)
+    stream = enrollment.follow_enrollment_matrix(signups, layout, published, runner)
     try:
         for total in (0, 1, 2):
             assert rows_of(published.read()) == [("09:30", "Art", total), ("09:30", "Drama", 0)]
@@ -52,7 +57,7 @@ def test_a_late_signup_corrects_its_stored_period(spark, make_sources, new_table
         assert first_period == (opening, 1, opening.replace(minute=7), name + 1)
 
 
-def test_a_late_booking_does_not_bring_back_a_withdrawn_slot(spark, make_sources, new_table, tmp_path):
+def test_a_late_booking_does_not_undo_a_withdrawal(spark, make_sources, new_table, tmp_path):
     sources = make_sources(counselors=[(1, "Vera")], counseling=[(1, "a", 5), (1, "b", None)])
     table, runner = new_table(), Runner(str(tmp_path / "checkpoint"), None)
     for number, (op, day) in enumerate([("delete", 2), ("upsert", 1)]):
@@ -64,16 +69,18 @@ def test_a_late_booking_does_not_bring_back_a_withdrawn_slot(spark, make_sources
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "expected"),
     [
-        queries.stream_enrollment_changes,
-        queries.stream_signup_windows,
-        queries.stream_reminder_outbox,
-        queries.stream_delivery_status,
-        queries.stream_reminder_responses,
+        (queries.stream_enrollment_changes, sql.STREAM_ENROLLMENT_CHANGES_SQL),
+        (queries.stream_signup_windows, sql.STREAM_SIGNUP_WINDOWS_SQL),
+        (queries.stream_reminder_outbox, sql.STREAM_REMINDER_OUTBOX_SQL),
+        (queries.stream_delivery_status, sql.STREAM_DELIVERY_STATUS_SQL),
+        (queries.stream_reminder_responses, sql.STREAM_REMINDER_RESPONSES_SQL),
     ],
 )
-def test_a_crash_after_any_commit_loses_and_doubles_nothing(spark, awkward_dir, monkeypatch, query):
+def test_a_crash_after_any_commit_loses_and_doubles_nothing(
+    spark, awkward_dir, monkeypatch, query, expected
+):
     commit, crashes = Table._commit, []
 
     def commit_and_crash(table, base, schema, folders, notes):
@@ -90,11 +97,12 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(spark, awkward_dir,
                 crashes.append(error)
                 assert "power cut" in str(error) and len(crashes) <= 3
 
+    def replay_with_restarts(sources, tables, start):
+        replay(sources, tables, partial(restarting, start))
+
     monkeypatch.setattr(Table, "_commit", commit_and_crash)
-    monkeypatch.setattr(
-        queries, "replay", lambda sources, tables, job: replay(sources, tables, partial(restarting, job))
-    )
-    assert_equals_sql(query(spark, awkward_dir), equivalent_sql(query), awkward_dir)
+    monkeypatch.setattr(queries, "replay", replay_with_restarts)
+    assert_equals_sql(query(spark, awkward_dir), expected, awkward_dir)
     assert crashes
 
 
@@ -116,7 +124,7 @@ def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, new_table)
 
 
 @pytest.mark.parametrize("is_small", [True, False])
-def test_only_unseen_rows_are_appended_whatever_the_batch_size(spark, new_table, monkeypatch, is_small):
+def test_only_unseen_rows_are_appended(spark, new_table, monkeypatch, is_small):
     monkeypatch.setattr(state, "fits_broadcast", lambda rows: is_small)
     seen = new_table()
     for number, arrived, new in [(0, [1, 1, None], [None, 1]), (1, [None, 2, 1, 2], [2])]:

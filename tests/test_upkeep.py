@@ -32,10 +32,11 @@ def test_only_the_latest_usable_change_of_a_slot_counts(make_sources, new_table)
             (6, "remove", 1, "c", None, LATE),
         ],
     )
-    quarantine = new_table()
-    merged = merge_slot_changes(sources.working_copy("counseling"), sources.counseling_changes, quarantine)
+    counseling, quarantine = sources.working_copy("counseling"), new_table()
+    merged = merge_slot_changes(counseling, sources.counseling_changes, quarantine)
     assert rows_of(merged) == [(1, None, 9, None), (1, "a", None, LATE), *[(1, "c", 8, None)] * 2]
-    assert rows_of(quarantine.read().select("change_id", "reason")) == [(5, "null_key"), (6, "unknown_op")]
+    rejected = quarantine.read().select("change_id", "reason")
+    assert rows_of(rejected) == [(5, "null_key"), (6, "unknown_op")]
 
 
 @pytest.mark.parametrize(

@@ -46,7 +46,8 @@ def test_exported_files_give_the_rows_in_order(spread_out, make_sources, new_tab
     destination = new_table()
     export_rows(make_sources(sheet_cells=full_sheet(2, 5, "old")).sheet_cells, destination)
     cells = [(3 * line, 1 + line % 2, str(line)) for line in range(300, 0, -1)]
-    files = sorted(export_rows(make_sources(sheet_cells=cells).sheet_cells, destination).inputFiles())
+    exported = export_rows(make_sources(sheet_cells=cells).sheet_cells, destination)
+    files = sorted(exported.inputFiles())
     stored = [row for file in files for row in pq.read_table(urlparse(file).path).to_pylist()]
     assert len(files) > 1
     assert stored == [
@@ -56,8 +57,8 @@ def test_exported_files_give_the_rows_in_order(spread_out, make_sources, new_tab
 
 
 def test_blocks_hold_every_cell_once_and_mark_absent_ones(make_sources):
-    cells = make_sources(sheet_cells=[(1, 1, "a"), (2, 3, ""), (2, 4, "b"), (5, 2, "c")]).sheet_cells
-    assert rows_of(to_blocks(cells, height=2, width=3)) == [
+    sources = make_sources(sheet_cells=[(1, 1, "a"), (2, 3, ""), (2, 4, "b"), (5, 2, "c")])
+    assert rows_of(to_blocks(sources.sheet_cells, height=2, width=3)) == [
         ("A1:C2", 2, [["a", None, None], [None, None, ""]]),
         ("A5:B5", 1, [[None, "c"]]),
         ("D1:D2", 1, [[None], ["b"]]),
