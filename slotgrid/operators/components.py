@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.batches import in_chunks
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import lookup, split_lookup
 from slotgrid.storage.scratch import materialize
 
 _STARS = "node bigint, centre bigint, priority bigint"
@@ -30,7 +30,7 @@ def edges_through(memberships: DataFrame, node: str, shared: str) -> DataFrame:
     """
     hubs = memberships.groupBy(shared).agg(F.min(node).alias("a"), F.max(node).alias("_largest"))
     hubs = hubs.where("a < _largest")
-    return lookup(memberships, hubs, shared).select("a", F.col(node).alias("b"))
+    return split_lookup(memberships, hubs, shared).select("a", F.col(node).alias("b"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(leaders, components, "leader").select("node", "component", "size")
+    return split_lookup(leaders, components, "leader").select("node", "component", "size")
 
 
 def _contraction_steps(edges: DataFrame) -> Iterator[DataFrame]:

@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+# A key is hot from about this many rows on.
+HOT_KEY_ROWS = 20_000
+
+# At most so many keys are treated as hot. Any other holds less than one in so many of all rows.
+MAX_HOT_KEYS = 10_000
+
+# How many rows of a barely hot key a sample should hit.
+_SAMPLE_HITS = 50
+
 _BYTES_PER_FIELD = 16
 
 
@@ -37,7 +47,7 @@ def lookup(
     split stays possible. For the same reason, combine two dimensions with one key before looking
     them up instead of chaining two lookups.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     if not match_nulls:
         complete = all_present(keys)
         dimension = dimension.where(complete)
@@ -48,18 +58,73 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure whether ``rows``, whose columns must not be nested, take at most ``limit_bytes``."""
-    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
-    sizes = [f"zeroifnull(octet_length(`{name}`))" for name in texts]
-    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *sizes])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit_bytes
+def split_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` for facts that cannot be aggregated first; it never shuffles a hot key's rows.
+
+    ``dimension`` must have one row per key. If it is small, it is broadcast. Otherwise only its
+    rows for the ``hot_keys`` are, and just the other facts go through a shuffled join. The hot keys
+    are sampled from ``facts``, or from a cheaper frame with the same keys.
+    """
+    if fits_broadcast(dimension):
+        return lookup(facts, F.broadcast(dimension), on, how)
+    hot = hot_keys(facts if sample_from is None else sample_from, on)
+    if hot.isEmpty():
+        return lookup(facts, dimension, on, how)
+    hot_facts, other_facts = split_by(facts, hot)
+    hot_dimension, _ = split_by(dimension, hot)
+    in_place = lookup(hot_facts, F.broadcast(hot_dimension), on, how)
+    return lookup(other_facts, dimension, on, how).union(in_place)
+
+
+def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The at most ``MAX_HOT_KEYS`` most frequent keys with about ``HOT_KEY_ROWS`` rows or more.
+
+    A sample finds them. It decides only where rows are processed, never what they yield.
+    """
+    keys, fraction = _as_list(on), min(1.0, _SAMPLE_HITS / HOT_KEY_ROWS)
+    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    frequent = hits.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"))
+    hot = frequent.limit(MAX_HOT_KEYS).select(*keys)
+    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+
 
+def split_by(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of these ``hot_keys``, and all other rows, without a shuffle."""
+    inside, outside = (
+        lookup(rows, F.broadcast(hot), hot.columns, how, match_nulls=True)
+        for how in ("semi", "anti")
+    )
+    return inside, outside
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if they measure small; otherwise a join shuffles them.
 
-    Use this for a small extract of a large table. Spark estimates such an extract at the size of
-    the table, and would shuffle the other side of a join before it learns better.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to broadcast; never if the session forbids broadcasts.
+
+    Spark estimates a small extract of a large table at the size of the table. So unless its
+    estimate is small already, the rows are measured against ``BROADCAST_LIMIT_BYTES``.
     """
-    return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows
+    threshold = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
+        return False
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
+        return True
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+    sizes = [f"zeroifnull(octet_length(string(`{name}`)))" for name in varying]
+    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *sizes])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if they fit; otherwise a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -14,18 +14,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotgrid.operators.joins import broadcast_if_small, lookup
+from slotgrid.operators.joins import broadcast_if_small, lookup, split_by
 from slotgrid.storage.scratch import materialize
 
-# A group with about this many rows or more is spread over several tasks.
-LARGE_GROUP_ROWS = 20_000
-
-# At most so many groups are spread. Any other holds less than one in so many of all rows.
-MAX_LARGE_GROUPS = 10_000
-
-# How many rows of a just large enough group a sample should hit.
-_SAMPLE_HITS = 50
-
 _RANGE, _INDEX, _CARRY = "_range", "_index_in_range", "_carry"
 _UNCUT = -1
 
@@ -76,26 +67,12 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return ranked.select(*rows.columns, F.coalesce("_first", "_number").alias(name))
 
 
-def large_groups(
-    rows: DataFrame, group: Sequence[str], min_rows: int = LARGE_GROUP_ROWS
-) -> DataFrame:
-    """The at most ``MAX_LARGE_GROUPS`` largest groups with about ``min_rows`` rows or more.
-
-    A sample finds them. It decides only where rows are processed, never what they yield.
-    """
-    fraction = min(1.0, _SAMPLE_HITS / min_rows)
-    hits = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    largest = hits.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
-    keys = largest.limit(MAX_LARGE_GROUPS).select(*group)
-    return F.broadcast(rows.sparkSession.createDataFrame(keys.toArrow(), keys.schema))
-
-
 @dataclass(frozen=True)
 class SortedGroups:
     """Window functions over groups of any size, each sorted by the columns of ``order``.
 
     Begin with ``SortedGroups.of``, chain the steps, and end with ``rows``. Ordinary groups cost
-    what a plain window costs; only large ones are cut into ranges.
+    what a plain window costs; only hot ones are cut into ranges.
     """
 
     _rows: DataFrame
@@ -104,14 +81,13 @@ class SortedGroups:
     _has_cuts: bool
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], large: DataFrame
-    ) -> Self:
-        """``large`` are the ``large_groups`` of these rows, or of a cheaper superset of them."""
-        if large.isEmpty():
+    def of(cls, rows: DataFrame, order: Sequence[str], hot: DataFrame) -> Self:
+        """Group by the columns of ``hot``: the ``hot_keys`` of the rows or a cheaper superset."""
+        group = hot.columns
+        if hot.isEmpty():
             return cls(rows.withColumn(_RANGE, F.lit(_UNCUT)), group, order, False)
-        whole = lookup(rows, large, group, "anti", match_nulls=True)
-        cut = _sorted_ranges(lookup(rows, large, group, "semi", match_nulls=True), [*group, *order])
+        large, whole = split_by(rows, hot)
+        cut = _sorted_ranges(large, [*group, *order])
         pieces = whole.withColumn(_RANGE, F.lit(_UNCUT)).unionByName(cut.drop(_INDEX))
         return cls(pieces, group, order, True)
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import interval, time_bucket
-from slotgrid.operators.joins import broadcast_if_small, lookup
-from slotgrid.operators.ordering import SortedGroups, large_groups
+from slotgrid.operators.joins import broadcast_if_small, hot_keys, lookup
+from slotgrid.operators.ordering import SortedGroups
 
 _BUCKET = "_time_bucket"
 
@@ -48,9 +48,9 @@ class Following:
             .unionByName(moments.distinct(), allowMissingColumns=True)
             .withColumn("_moment", F.coalesce(self.cause_time, effect))
         )
-        large = large_groups(causes.select(self.on).union(moments.select(self.on)), [self.on])
+        hot = hot_keys(causes.select(self.on).union(moments.select(self.on)), self.on)
         return (
-            SortedGroups.of(timeline, [self.on], ["_moment"], large)
+            SortedGroups.of(timeline, ["_moment"], hot)
             .with_least_from_here(self.effect_time, effect)
             .rows()
             .where("_is_cause")

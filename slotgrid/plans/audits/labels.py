@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.functions.labels import fold_label
 from slotgrid.operators.crosstab import Axis, require_uncontested
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import split_lookup
 from slotgrid.operators.similarity import nearest_matches
 from slotgrid.plans.occupancy.report import CELL_LABELS, cell_claims, named_slots
 from slotgrid.sources.tables import Sources
@@ -28,8 +28,9 @@ def contested_cells(sources: Sources) -> DataFrame:
     )
     # Owners are gathered only for the few cells that a plain count shows to be contested.
     slots = named_slots(sources.counseling, sources.counselors)
+    repeated = materialize(cell_claims(slots).where("claims > 1").drop("occupied"))
     occupancy = (
-        lookup(slots.drop("occupied"), cell_claims(slots).where("claims > 1"), CELL_LABELS)
+        split_lookup(slots, repeated, CELL_LABELS)
         .groupBy(*CELL_LABELS, "claims")
         .agg(F.sort_array(F.collect_set("counselor_id")).alias("owner_ids"))
         .select(F.lit("occupancy"), "*")
@@ -50,14 +51,14 @@ def lookalike_labels(seminars: DataFrame, counselors: DataFrame) -> DataFrame:
     labels = titles.union(names).where("label IS NOT NULL")
     folded = materialize(labels.withColumn("folded", fold_label(F.col("label"))))
     groups = folded.groupBy("source", "folded").agg(F.count_distinct("label").alias("spellings"))
-    return lookup(folded, groups.where("spellings > 1"), ["source", "folded"])
+    return split_lookup(folded, groups.where("spellings > 1"), ["source", "folded"])
 
 
 def suggest_titles(users: DataFrame, seminars: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
     """For each seminar text of the users that is no title, the closest title if any is close."""
     titles = seminars.where("title IS NOT NULL").selectExpr("id AS target_id", "title AS target")
     stored = users.where("seminar IS NOT NULL").selectExpr("user_id", "seminar AS text")
-    unknown = lookup(stored, titles.selectExpr("target AS text").distinct(), "text", "anti")
+    unknown = split_lookup(stored, titles.selectExpr("target AS text").distinct(), "text", "anti")
     texts = unknown.groupBy("text").agg(F.count_distinct("user_id").alias("n_users"))
     return texts.join(nearest_matches(texts, titles, max_typos), "text", "left").selectExpr(
         "text AS seminar", "n_users", "target_id AS seminar_id", "target AS title", "distance"

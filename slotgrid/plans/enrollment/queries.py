@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotgrid.functions.cells import flag_text, plain_text, time_of_day_text
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import lookup, split_lookup
 from slotgrid.operators.sketches import heavy_hitters
 from slotgrid.plans.enrollment import insights, report, upkeep
 from slotgrid.sinks.worksheet import overlay_worksheet
@@ -56,7 +56,7 @@ def session_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     signups = sources.signups.select(*key, "user_id")
     # Spark cannot split a hot key on the right of a left join, so the join is done in two parts.
     empty = lookup(sessions, signups.select(*key).distinct(), key, "anti")
-    return lookup(signups, sessions, key).unionByName(empty, allowMissingColumns=True)
+    return split_lookup(signups, sessions, key).unionByName(empty, allowMissingColumns=True)
 
 
 def stringify_cells(spark: SparkSession, data_dir: str) -> DataFrame:

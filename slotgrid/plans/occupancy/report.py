@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.crosstab import Axis, Crosstab, count_claims, require_uncontested
-from slotgrid.operators.joins import all_present, lookup
+from slotgrid.operators.joins import all_present, split_lookup
 from slotgrid.sinks.worksheet import overlay_worksheet
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.scratch import materialize
@@ -30,7 +30,7 @@ def with_occupied(counseling: DataFrame) -> DataFrame:
 
 def named_slots(counseling: DataFrame, counselors: DataFrame) -> DataFrame:
     """The slots of known counselors, each with its ``full_name`` and ``occupied`` flag."""
-    return lookup(with_occupied(counseling), roster(counselors, "full_name"), "counselor_id")
+    return split_lookup(with_occupied(counseling), roster(counselors, "full_name"), "counselor_id")
 
 
 def cell_claims(slots: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ class OccupancyReport:
             .when(F.isnotnull("claims"), "repeated_name_and_time")
         )
         return (
-            lookup(self.slots, contested, CELL_LABELS, "left")
+            split_lookup(self.slots, contested, CELL_LABELS, "left")
             .select("counselor_id", *CELL_LABELS, "user_id", reason.alias("reason"))
             .where("reason IS NOT NULL")
         )

@@ -6,9 +6,9 @@ Times compare as exact text. Durations are unknown, so only equal start times cl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import hot_keys, lookup, split_lookup
 from slotgrid.operators.matching import assign_places
-from slotgrid.operators.ordering import SortedGroups, large_groups
+from slotgrid.operators.ordering import SortedGroups
 from slotgrid.sources.tables import Sources
 
 SEMINAR, COUNSELING = "seminar", "counseling"
@@ -31,7 +31,7 @@ def bookings(sources: Sources) -> DataFrame:
 
     def of_kind(kind: str, booked: DataFrame, known: DataFrame) -> DataFrame:
         booked = booked.toDF("user_id", "ref_id", "start_time").withColumn("kind", F.lit(kind))
-        return lookup(booked, known.selectExpr("id AS ref_id"), "ref_id", "semi")
+        return split_lookup(booked, known.selectExpr("id AS ref_id"), "ref_id", "semi")
 
     seminars = of_kind(SEMINAR, seminar_bookings(sources.signups, sources.slots), sources.seminars)
     return seminars.union(of_kind(COUNSELING, appointments(sources.counseling), sources.counselors))
@@ -61,12 +61,12 @@ def agendas(sources: Sources) -> DataFrame:
     """
     order = ["start_time", "kind", "ref_id"]
     booked = bookings(sources)
-    shared_accounts = large_groups(booked, ["user_id"])
-    by_user = SortedGroups.of(booked.distinct(), ["user_id"], order, shared_accounts)
+    by_user = SortedGroups.of(booked.distinct(), order, hot_keys(booked, "user_id"))
+    numbered = by_user.with_row_number("item_no").rows()
     titles = sources.seminars.select(F.lit(SEMINAR), "id", "title")
     names = sources.counselors.select(F.lit(COUNSELING), "id", "full_name")
     labels = titles.union(names).toDF("kind", "ref_id", "label")
-    labelled = lookup(by_user.with_row_number("item_no").rows(), labels, ["kind", "ref_id"])
+    labelled = split_lookup(numbered, labels, ["kind", "ref_id"], sample_from=booked)
     return labelled.select("user_id", F.col("item_no").cast("int"), *order, "label")
 
 
@@ -82,7 +82,7 @@ def rebook_clashing_appointments(
     in_seminar = seminar_bookings(signups, slots).selectExpr(
         "user_id AS person", "starts_at AS time"
     )
-    clashing = lookup(booked, in_seminar.distinct(), ["person", "time"]).distinct()
+    clashing = lookup(booked.distinct(), in_seminar.distinct(), ["person", "time"])
     free = (
         counseling.groupBy(F.col("counselor_id").alias("pool"), F.col("slot_time").alias("time"))
         .agg(F.count("user_id").alias("holders"))

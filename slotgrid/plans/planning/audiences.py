@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.operators.components import connected_components, edges_through
 from slotgrid.operators.cooccurrence import baskets, overlaps, shared_counts
-from slotgrid.operators.joins import broadcast_if_small, lookup
+from slotgrid.operators.joins import lookup, split_lookup
 from slotgrid.plans.enrollment.report import catalogue
 from slotgrid.plans.occupancy.report import roster
 
@@ -13,7 +13,7 @@ from slotgrid.plans.occupancy.report import roster
 def choices(signups: DataFrame, seminars: DataFrame, *columns: str) -> DataFrame:
     """``user_id`` and ``seminar_id`` of every sign-up with a user and a known seminar."""
     with_user = signups.where("user_id IS NOT NULL").select("user_id", "seminar_id", *columns)
-    return lookup(with_user, catalogue(seminars), "seminar_id", "semi")
+    return split_lookup(with_user, catalogue(seminars), "seminar_id", "semi")
 
 
 def audience_overlaps(signups: DataFrame, seminars: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def tracks(
     members = connected_components(catalogue(seminars), links)
     members = members.toDF("seminar_id", "track_id", "track_size")
     attendance = (
-        lookup(choices(signups, seminars), broadcast_if_small(members), "seminar_id")
+        split_lookup(choices(signups, seminars), members, "seminar_id")
         .groupBy("track_id")
         .agg(F.count_distinct("user_id").alias("track_users"))
     )
@@ -45,7 +45,8 @@ def tracks(
 
 def independent_counselor_groups(counseling: DataFrame, counselors: DataFrame) -> DataFrame:
     """The finest split of the counselors in which no two groups share a user."""
-    known = lookup(counseling, roster(counselors), "counselor_id", "semi")
-    links = edges_through(known.select("counselor_id", "user_id"), "counselor_id", "user_id")
+    visits = counseling.select("counselor_id", "user_id").dropna()
+    known = split_lookup(visits, roster(counselors), "counselor_id", "semi")
+    links = edges_through(known, "counselor_id", "user_id")
     groups = connected_components(roster(counselors), links)
     return groups.toDF("counselor_id", "group_id", "group_size")

@@ -81,10 +81,10 @@ def render_slot_reminders(
         "starts_at": F.col("starts_at"),
     }
     message = template.render(**{**standard, **(fields or {})}).alias("message")
-    titled = sources.seminars.where("title IS NOT NULL")
+    titled = catalogue(sources.seminars, "title", "room").where("title IS NOT NULL")
     bookings = seminar_bookings(sources.signups, sources.slots).distinct()
     reachable = lookup(bookings, sources.users.select("user_id").distinct(), "user_id")
-    described = lookup(reachable, catalogue(titled, "title", "room"), "seminar_id")
+    described = lookup(reachable, broadcast_if_small(titled), "seminar_id")
     return described.select("user_id", "seminar_id", "starts_at", message)
 
 

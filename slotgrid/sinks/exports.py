@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.cells import or_blank
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import lookup, split_lookup
 from slotgrid.sources.exports import ADDRESS_HEADERS
 from slotgrid.storage.scratch import materialize
 
 FILE_BYTES = 8 * 1024 * 1024
 
+# A small export is cut finer, down to this size, so that all cores can read it.
+_MIN_FILE_BYTES = 128 * 1024
+
 
 def _csv_line(cells: Column, width: Column) -> Column:
     """The cells quoted and joined, after padding with blanks or cutting to ``width``."""
@@ -24,8 +27,8 @@ def _csv_line(cells: Column, width: Column) -> Column:
 def export_worksheets(sheets: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write every worksheet that has a header to a new folder, its rows fitted to that header.
 
-    Worksheets with the same header share files of about ``file_bytes``. Many short worksheets
-    therefore make few files, and a very long one is written by many tasks.
+    Worksheets with the same header share files of at most about ``file_bytes``. Many short
+    worksheets therefore make few files, and a very long one is written by many tasks.
     """
     cells = F.col("cells")
     headers = sheets.where((F.col("row_no") == 1) & (F.size(cells) > 0)).select(
@@ -33,12 +36,14 @@ def export_worksheets(sheets: DataFrame, path: str, file_bytes: int = FILE_BYTES
     )
     headers = headers.withColumn("layout", F.sha2("header", 256))
     line = F.concat_ws(",", "sheet_id", "row_no", _csv_line(cells, F.col("width")))
-    lines = lookup(sheets, headers.drop("header"), "sheet_id")
+    lines = split_lookup(sheets, headers.drop("header"), "sheet_id")
     lines = materialize(lines.select("layout", line.alias("line")))
 
-    files = F.ceil(F.sum(F.octet_length("line")) / file_bytes).alias("files")
+    size, cores = F.sum(F.octet_length("line")), sheets.sparkSession.sparkContext.defaultParallelism
+    one_per_core = F.least(F.lit(cores), F.ceil(size / _MIN_FILE_BYTES))
+    files = F.greatest(F.ceil(size / file_bytes), one_per_core).alias("files")
     sizes = lines.groupBy("layout").agg(files)
-    body = lookup(lines, sizes, "layout").select(
+    body = split_lookup(lines, sizes, "layout").select(
         "layout", F.pmod(F.xxhash64("line"), "files").alias("file"), F.lit(1).alias("order"), "line"
     )
     first_lines = lookup(headers.select("layout", "header").distinct(), sizes, "layout").select(

@@ -38,7 +38,7 @@ def follow_occupancy(
         state.replace(named(no_rows_like(updates).unionByName(initial, allowMissingColumns=True)))
 
     def upsert(batch: Batch) -> None:
-        _latest_per_slot(state).upsert(named(batch.rows), batch)
+        _latest_per_slot(state).upsert(named(latest_changes(batch.rows, SLOT_KEY)), batch)
 
     return runner.start(updates, upsert)
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from slotgrid.operators.joins import broadcast_if_small, lookup
+from slotgrid.operators import joins
+from slotgrid.operators.joins import fits_broadcast, hot_keys, lookup, split_lookup
 from tests.support import plan_of, rows_of, session_settings
 
 SPLIT_SMALL_SKEW = {
@@ -47,8 +48,33 @@ def test_a_hot_key_is_split_although_the_dimension_is_grouped_by_it(spark, how):
     assert "skew=true" not in plan_of(plain)
 
 
-@pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(10_000, True), (1_000, False)])
-def test_only_what_measures_small_is_broadcast(spark, spread_out, limit_bytes, is_broadcast):
-    texts = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 500))
-    joined = lookup(spark.range(10), broadcast_if_small(texts, limit_bytes), "id")
-    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+@pytest.fixture
+def skewed(spark, monkeypatch):
+    """Six partitions, in each of which a third of the keys are 7 and a third are null."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+    rows = spark.range(0, 3_000, numPartitions=6)
+    return rows.selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 200 END AS key", "id")
+
+
+def test_hot_keys_are_found_from_a_sample(skewed):
+    assert rows_of(hot_keys(skewed, "key")) == [(None,), (7,)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_split_lookup_equals_a_join_but_leaves_hot_rows_spread(spark, spread_out, skewed, how):
+    labels = spark.range(100).selectExpr("id AS key", "string(id) AS label")
+    found = split_lookup(skewed, labels, "key", how)
+    assert rows_of(found) == rows_of(skewed.join(labels, "key", how))
+    assert max(size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())) < 400
+
+
+@pytest.mark.parametrize(
+    ("threshold", "limit_bytes", "fits"),
+    [("10m", 0, True), ("1", 10_000, True), ("1", 1_000, False), ("-1", 10_000, False)],
+    ids=["estimated small", "measured small", "measured large", "forbidden"],
+)
+def test_only_small_rows_fit_a_broadcast(spark, monkeypatch, threshold, limit_bytes, fits):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit_bytes)
+    texts = spark.range(3).withColumn("texts", F.array(F.repeat(F.lit("x"), 500)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert fits_broadcast(texts) == fits

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slotgrid.operators.ordering import SortedGroups, large_groups, number_rows, rank_rows
+from slotgrid.operators import joins
+from slotgrid.operators.ordering import SortedGroups, number_rows, rank_rows
 from tests.support import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -24,6 +25,12 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def groups(skewed, request, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", getattr(request, "param", 300))
+    return SortedGroups.of(skewed, ["step"], joins.hot_keys(skewed, "owner"))
+
+
 def test_rows_are_numbered_in_order_without_gaps(skewed):
     numbered, size = number_rows(skewed, [F.desc("step")], "number")
     steps = [step for _, step in rows_of(numbered.select("number", "step"))]
@@ -42,39 +49,29 @@ def test_ties_share_a_rank_even_across_ranges(skewed):
     assert rows_of(rank_rows(skewed, ["owner"], "rank")) == rows_of(skewed.select("*", rank))
 
 
-def test_large_groups_are_found_from_a_sample(skewed):
-    assert rows_of(large_groups(skewed, ["owner"], min_rows=300)) == [(None,), (5,)]
-
-
-@pytest.mark.parametrize("min_rows", [1, 300, 1_000_000], ids=["all cut", "hot cut", "none cut"])
-def test_sorted_groups_equal_windows(skewed, min_rows):
-    found = (
-        SortedGroups.of(skewed, ["owner"], ["step"], large_groups(skewed, ["owner"], min_rows))
-        .with_row_number("number")
-        .with_previous("before", F.col("state"))
-        .rows()
-    )
+@pytest.mark.parametrize(
+    "groups", [1, 300, 1_000_000], ids=["all cut", "hot cut", "none cut"], indirect=True
+)
+def test_sorted_groups_equal_windows(skewed, groups):
+    found = groups.with_row_number("number").with_previous("before", F.col("state")).rows()
     expected = skewed.select("*", F.row_number().over(in_group()), F.lag("state").over(in_group()))
     assert rows_of(found) == rows_of(expected)
 
 
-def test_neighbours_are_found_past_ranges_that_a_filter_empties(skewed):
+def test_neighbours_are_found_past_ranges_that_a_filter_empties(skewed, groups):
     at_either_end = F.abs(F.col("step") / 2.0**63) > 0.9
-    groups = SortedGroups.of(skewed, ["owner"], ["step"], large_groups(skewed, ["owner"], 300))
     found = groups.where(at_either_end).with_next("after", F.col("step")).rows()
     expected = skewed.where(at_either_end).select("*", F.lead("step").over(in_group()))
     assert rows_of(found) == rows_of(expected)
 
 
-def test_the_least_later_value_is_carried_back_over_ranges_that_have_none(skewed):
+def test_the_least_later_value_is_carried_back_over_ranges_that_have_none(skewed, groups):
     rare = F.when(F.col("step") % 400 == 0, F.col("step"))
-    groups = SortedGroups.of(skewed, ["owner"], ["step"], large_groups(skewed, ["owner"], 300))
     from_here = in_group().rowsBetween(Window.currentRow, Window.unboundedFollowing)
     expected = skewed.select("*", F.min(rare).over(from_here))
     assert rows_of(groups.with_least_from_here("next", rare).rows()) == rows_of(expected)
 
 
-def test_a_hot_group_is_numbered_by_several_tasks(skewed):
-    groups = SortedGroups.of(skewed, ["owner"], ["step"], large_groups(skewed, ["owner"], 300))
+def test_a_hot_group_is_numbered_by_several_tasks(groups):
     numbered = groups.with_row_number("number").rows().withColumn("task", F.spark_partition_id())
     assert len({row.task for row in numbered.collect() if row.owner == 5}) > 1

@@ -1,4 +1,4 @@
-"""Every ready-made query against the SQL that restates it, on ordinary, dirty and empty tables."""
+"""Every ready-made query against the SQL that restates it, on dirty and on empty tables."""
 
 import pytest
 
@@ -87,7 +87,7 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
 def test_query_returns_what_its_sql_states(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
@@ -97,6 +97,22 @@ def test_query_returns_what_its_sql_states(spark, request, name, tables):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["enrollment_matrix", "occupancy_matrix", "schedule_refresh", "reminder_outbox"]
+)
+def test_job_gives_the_same_on_sample_tables_planned_as_large(spark, spread_out, medium_dir, name):
+    assert_equals_sql(QUERIES[name](spark, medium_dir), SQL[name], medium_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["counseling_merge", "counseling_slot_history", "reminder_conversion", "user_agenda"],
+)
+def test_query_gives_the_same_when_keys_are_hot(spark, spread_out, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("slotgrid.operators.joins.HOT_KEY_ROWS", 5)
+    assert_equals_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
 def test_query_without_sql_gives_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
