@@ -59,6 +59,17 @@ def fullest_seminars(
     )
 
 
+def shared_rooms(seminars: DataFrame, slots: DataFrame, signups: DataFrame) -> DataFrame:
+    """Each seminar that has sign-ups at a time when another with sign-ups uses the same room."""
+    totals = totals_by_start(count_signups(signups), slots.where("starts_at IS NOT NULL"))
+    housed = catalogue(seminars, "title", "room").where("room != ''")
+    held = materialize(lookup(totals, housed, "seminar_id"))
+    crowded = held.groupBy("room", "starts_at").agg(F.count("*").alias("seminars_in_room"))
+    return lookup(held, crowded.where("seminars_in_room > 1"), ["room", "starts_at"]).select(
+        "room", "starts_at", "seminar_id", "title", "total", "seminars_in_room"
+    )
+
+
 def growth_by_refresh(seminars: DataFrame, slots: DataFrame, signups: DataFrame) -> DataFrame:
     """Per seminar and report refresh, the sign-ups ``added`` since the last one and the ``total``.
 

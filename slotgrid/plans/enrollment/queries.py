@@ -104,6 +104,12 @@ def top_seminars_per_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.fullest_seminars(sources.seminars, sources.slots, sources.signups)
 
 
+def room_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the seminars whose reminders would send two audiences to one room at one time."""
+    sources = ParquetSources(spark, data_dir)
+    return insights.shared_rooms(sources.seminars, sources.slots, sources.signups)
+
+
 def enrollment_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild how each seminar's count grew from one report refresh to the next."""
     sources = ParquetSources(spark, data_dir)

@@ -184,3 +184,14 @@ SELECT seminar_id, period_start + INTERVAL 5 MINUTE AS refresh_at, added,
        (sum(added) OVER (PARTITION BY seminar_id ORDER BY period_start))::BIGINT AS total
 FROM periods
 """
+
+# The attended seminars that share their room and start time with another.
+ROOM_CLASHES_SQL = f"""
+WITH {_TOTALS}
+SELECT room, starts_at, seminar_id, totals.title, total,
+       count(*) OVER (PARTITION BY room, starts_at) AS seminars_in_room
+FROM totals
+JOIN seminars ON id = seminar_id
+WHERE total > 0 AND starts_at IS NOT NULL AND room <> ''
+QUALIFY seminars_in_room > 1
+"""

@@ -1,7 +1,8 @@
 """Forecasting each seminar's daily sign-ups a week ahead.
 
 Single seminars are too noisy to model alone, so the forecast is made top down: all sign-ups follow
-a weekday pattern with weekly growth, and each seminar keeps its recent share of them.
+a weekday pattern with weekly growth, and each seminar keeps its recent share of them. Pattern and
+growth are medians, so that the spike after one reminder campaign is not forecast to return.
 """
 
 from collections.abc import Mapping
@@ -27,6 +28,9 @@ SHARE_HALF_LIFE_DAYS = 4
 # A weekly factor outside these bounds is taken for a launch or an outage, not a trend.
 GROWTH_BOUNDS = (0.5, 2.0)
 
+# More than this many times a seminar's median day is taken for a flood of copies, not for demand.
+FLOOD_FACTOR = 5
+
 
 def daily_signups(signups: DataFrame, seminars: DataFrame) -> DataFrame:
     """The ``actual`` sign-ups per known seminar and ``signup_date``, where there are any."""
@@ -38,7 +42,7 @@ def daily_signups(signups: DataFrame, seminars: DataFrame) -> DataFrame:
 def forecast_week(daily: DataFrame, seminars: DataFrame, first_day: date) -> DataFrame:
     """Every seminar's ``predicted`` sign-ups for a week, learnt only from before ``first_day``."""
     age = F.datediff(F.lit(first_day), "signup_date")
-    history = daily.where(age > 0).withColumns(
+    history = _without_floods(daily.where(age > 0)).withColumns(
         {"age": age, "weight": F.col("actual") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)}
     )
     recent_age = F.least("age", F.lit(PATTERN_WEEKS * WEEK + 1))
@@ -59,6 +63,12 @@ def forecast_week(daily: DataFrame, seminars: DataFrame, first_day: date) -> Dat
     )
 
 
+def _without_floods(daily: DataFrame) -> DataFrame:
+    usual = daily.groupBy("seminar_id").agg(F.percentile_approx("actual", 0.5).alias("usual"))
+    believable = F.least("actual", F.col("usual") * FLOOD_FACTOR)
+    return daily.join(usual, "seminar_id").withColumn("actual", believable)
+
+
 def _next_week(totals: Mapping[int, int]) -> list[float]:
     """Seven days' expected sign-ups in all seminars, from past totals by their age in days."""
     known_days = min(max(totals, default=0), PATTERN_WEEKS * WEEK)
@@ -68,8 +78,8 @@ def _next_week(totals: Mapping[int, int]) -> list[float]:
     expected = []
     for ahead in range(WEEK):
         alike = [age for age in past if (age + ahead) % WEEK == 0] or list(past)
-        exposure = sum(growth ** (-(age + ahead) / WEEK) for age in alike)
-        expected.append(sum(past[age] for age in alike) / exposure if alike else 0.0)
+        grown = [past[age] * growth ** ((age + ahead) / WEEK) for age in alike]
+        expected.append(median(grown or [0.0]))
     return expected
 
 

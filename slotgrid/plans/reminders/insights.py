@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import microseconds_between
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import hot_keys, lookup
+from slotgrid.operators.ordering import SortedGroups
 from slotgrid.operators.time_joins import Following
-from slotgrid.sinks.delivery import BLOCKED, SENT
+from slotgrid.sinks.delivery import BLOCKED, RATE_LIMITED, SENT
 from slotgrid.storage.scratch import materialize
 
 # Reminders announce that seminars start within this time.
@@ -67,6 +68,48 @@ def latency_quantiles(send_log: DataFrame) -> DataFrame:
     )
 
 
+def sending_pace(send_log: DataFrame) -> DataFrame:
+    """Per campaign and minute: its attempts, those in its busiest second, and those throttled."""
+    attempts = distinct_attempts(send_log, "campaign", "attempted_at", "outcome")
+    per_second = attempts.groupBy("campaign", F.window("attempted_at", "1 second")).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("outcome") == RATE_LIMITED).alias("rate_limited"),
+    )
+    minute = F.window("second", "1 minute")["start"].alias("minute_start")
+    return (
+        per_second.selectExpr("* EXCEPT (window)", "window.start AS second")
+        .groupBy("campaign", minute)
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.max("attempts").alias("peak_per_second"),
+            F.sum("rate_limited").alias("rate_limited"),
+        )
+    )
+
+
+def retry_results(send_log: DataFrame) -> DataFrame:
+    """How often the next attempt succeeds, by the ``failure`` before it and the pause between.
+
+    Pauses are grouped by ``waited_s``: 0 for under a second, then from 1, 2, 4 and so on.
+    """
+    recipient, order = ["campaign", "user_id"], ["attempted_at", "attempt_id"]
+    attempts = distinct_attempts(send_log, *recipient, "attempted_at", "outcome")
+    retried = (
+        SortedGroups.of(attempts, order, hot_keys(send_log, recipient))
+        .with_next("retry", F.struct("attempted_at", "outcome"))
+        .rows()
+        .where(F.isnotnull("retry") & ~_was_sent())
+    )
+    pause = microseconds_between(F.col("attempted_at"), F.col("retry.attempted_at"))
+    seconds, succeeded = F.floor(pause / 1e6), F.col("retry.outcome") == SENT
+    waited = F.least(seconds, F.pow(2, F.length(F.bin(seconds)) - 1).cast("long"))
+    return (
+        retried.groupBy(F.col("outcome").alias("failure"), waited.alias("waited_s"))
+        .agg(F.count("*").alias("retries"), F.count_if(succeeded).alias("sent"))
+        .withColumn("success_rate", F.col("sent") / F.col("retries"))
+    )
+
+
 def open_refusals(send_log: DataFrame, users: DataFrame) -> DataFrame:
     """The bot users who have blocked the bot and have not been reached since."""
     order = F.struct("attempted_at", "attempt_id")

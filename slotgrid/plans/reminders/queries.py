@@ -60,6 +60,16 @@ def approx_send_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.latency_quantiles(ParquetSources(spark, data_dir).send_log)
 
 
+def campaign_send_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how fast each campaign sent and when it was throttled, to choose the next quota."""
+    return insights.sending_pace(ParquetSources(spark, data_dir).send_log)
+
+
+def retry_success_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which failures are worth retrying, and after how long a pause."""
+    return insights.retry_results(ParquetSources(spark, data_dir).send_log)
+
+
 def unreachable_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users who have blocked the bot, so that the next campaign can skip them."""
     sources = ParquetSources(spark, data_dir)

@@ -124,3 +124,32 @@ SELECT campaign, count(*) AS delivered, count(delay_us) AS converted,
 FROM delays
 GROUP BY campaign
 """
+
+# Each campaign's attempts per minute, with the busiest second and the throttled attempts.
+CAMPAIGN_SEND_PACE_SQL = """
+WITH attempts AS (
+    SELECT *, count(*) OVER (PARTITION BY campaign, date_trunc('second', attempted_at)) AS at_once
+    FROM (SELECT DISTINCT * FROM send_log)
+)
+SELECT campaign, date_trunc('minute', attempted_at) AS minute_start,
+       count(*) AS attempts, max(at_once) AS peak_per_second,
+       count(*) FILTER (outcome = 'rate_limited') AS rate_limited
+FROM attempts
+GROUP BY campaign, minute_start
+"""
+
+# The success of retries, by the failure before them and the pause in between.
+RETRY_SUCCESS_BY_WAIT_SQL = """
+WITH attempts AS (
+    SELECT outcome, lead(outcome) OVER recipient AS next_outcome,
+           (epoch_us(lead(attempted_at) OVER recipient) - epoch_us(attempted_at)) // 1000000 AS wait
+    FROM (SELECT DISTINCT * FROM send_log)
+    WINDOW recipient AS (PARTITION BY campaign, user_id ORDER BY attempted_at, attempt_id)
+)
+SELECT outcome AS failure, if(wait = 0, 0, 2 ** floor(log2(wait)))::BIGINT AS waited_s,
+       count(*) AS retries, count(*) FILTER (next_outcome = 'sent') AS sent,
+       sent / retries AS success_rate
+FROM attempts
+WHERE outcome <> 'sent' AND wait IS NOT NULL
+GROUP BY failure, waited_s
+"""

@@ -36,6 +36,11 @@ def schedule_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.load_typed_schedule(sheets, target, quarantine)
 
 
+def programme_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each programme slot lasts, and where two events were given the same time."""
+    return typed.programme_slots(typed.typed_rows(ParquetSources(spark, data_dir).schedule_sheets))
+
+
 def programme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick day, time and event by header from each worksheet row, and say where it stands."""
     return select_by_header(ParquetSources(spark, data_dir).schedule_sheets, load.SCHEDULE_HEADERS)

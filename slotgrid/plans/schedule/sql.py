@@ -120,3 +120,13 @@ SELECT sheet_id, row_no, col_no, cell_text,
        CASE kind WHEN 'float' THEN try_cast(bare AS DOUBLE) END AS float_value
 FROM trimmed
 """
+
+# Each worksheet's start times per day, with their number of events and the time until the next.
+PROGRAMME_TIMELINE_SQL = f"""
+SELECT sheet_id, day_no, start_time, count(DISTINCT event_name) AS n_events,
+       lead(start_time) OVER (PARTITION BY sheet_id, day_no ORDER BY start_time) AS next_start,
+       date_diff('second', start_time::TIME, next_start::TIME) AS seconds_to_next
+FROM ({SCHEDULE_TYPED_LOAD_SQL})
+WHERE day_no IS NOT NULL AND start_time IS NOT NULL
+GROUP BY sheet_id, day_no, start_time
+"""

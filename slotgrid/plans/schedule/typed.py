@@ -1,6 +1,6 @@
 """Giving types to hand-typed worksheet cells."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotgrid.errors import InvalidWorksheetError
@@ -69,3 +69,20 @@ def load_typed_schedule(
         )
     target.replace(rows.where("status = 'ok'").select(*_TYPED_COLUMNS))
     return rows.select(*_TYPED_COLUMNS, "status")
+
+
+def programme_slots(rows: DataFrame) -> DataFrame:
+    """Each worksheet's start times per day, from ``typed_rows``, with the time until the next.
+
+    ``n_events`` above one means that different events were given the same time. Rows are merged per
+    start time first, so a window holds at most the seconds of one day.
+    """
+    timed = rows.where("day_no IS NOT NULL AND start_time IS NOT NULL")
+    starts = timed.groupBy("sheet_id", "day_no", "start_time").agg(
+        F.count_distinct("event_name").alias("n_events")
+    )
+    same_day = Window.partitionBy("sheet_id", "day_no").orderBy("start_time")
+    as_duration = "INTERVAL HOUR TO SECOND"
+    gap = F.col("next_start").cast(as_duration) - F.col("start_time").cast(as_duration)
+    followed = starts.withColumn("next_start", F.lead("start_time").over(same_day))
+    return followed.withColumn("seconds_to_next", gap.cast("long"))

@@ -56,6 +56,14 @@ def test_the_forecast_continues_a_trend_whatever_the_test_week_holds(spark, make
     assert predicted == pytest.approx([9] * 7 + [0] * 7)
 
 
+def test_a_past_flood_of_copies_does_not_mislead_the_forecast(spark, medium_dir, make_sources):
+    seminars, signups = read_rows(medium_dir, "seminars"), read_rows(medium_dir, SIGNUPS)
+    flood = [(1, seminars[0][0], 1, datetime(2025, 3, 14))] * (len(signups) // 2)
+    sources = make_sources(seminars=seminars, seminar_enrollement=signups + flood)
+    model, baseline = reported(queries.enrollment_forecast(spark, sources.folder), "predicted")
+    assert model < 0.7 * baseline
+
+
 @pytest.mark.parametrize("earlier", [[], [datetime(1970, 1, 1)], [datetime(2025, 2, 22)]])
 def test_the_forecast_is_finite_with_hardly_any_history(spark, make_sources, earlier):
     signups = [(1, 1, None, moment) for moment in [*earlier, datetime(2025, 3, 1), None]]

@@ -26,6 +26,7 @@ SQL = {
     "enrollment_merge": enrollment_sql.ENROLLMENT_MERGE_SQL,
     "enrollment_margins": enrollment_sql.ENROLLMENT_MARGINS_SQL,
     "top_seminars_per_start": enrollment_sql.TOP_SEMINARS_PER_START_SQL,
+    "room_clashes": enrollment_sql.ROOM_CLASHES_SQL,
     "enrollment_refresh_history": enrollment_sql.ENROLLMENT_REFRESH_HISTORY_SQL,
     "occupancy_matrix": occupancy_sql.OCCUPANCY_MATRIX_SQL,
     "occupancy_replacement": occupancy_sql.OCCUPANCY_REPLACEMENT_SQL,
@@ -50,6 +51,7 @@ SQL = {
     "schedule_refresh_by_sheet": schedule_sql.SCHEDULE_REFRESH_BY_SHEET_SQL,
     "schedule_diff": schedule_sql.SCHEDULE_DIFF_SQL,
     "schedule_typed_load": schedule_sql.SCHEDULE_TYPED_LOAD_SQL,
+    "programme_timeline": schedule_sql.PROGRAMME_TIMELINE_SQL,
     "programme_rows": schedule_sql.PROGRAMME_ROWS_SQL,
     "sheet_header_audit": schedule_sql.SHEET_HEADER_AUDIT_SQL,
     "coerce_cells": schedule_sql.COERCE_CELLS_SQL,
@@ -61,6 +63,8 @@ SQL = {
     "reminder_resume": reminders_sql.REMINDER_RESUME_SQL,
     "slot_reminders": reminders_sql.SLOT_REMINDERS_SQL,
     "campaign_delivery_summary": reminders_sql.CAMPAIGN_DELIVERY_SUMMARY_SQL,
+    "campaign_send_pace": reminders_sql.CAMPAIGN_SEND_PACE_SQL,
+    "retry_success_by_wait": reminders_sql.RETRY_SUCCESS_BY_WAIT_SQL,
     "unreachable_recipients": reminders_sql.UNREACHABLE_RECIPIENTS_SQL,
     "reminder_conversion": reminders_sql.REMINDER_CONVERSION_SQL,
     "grid_slice": worksheets_sql.GRID_SLICE_SQL,

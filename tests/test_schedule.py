@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.errors import InvalidWorksheetError
 from slotgrid.plans.schedule.load import refresh_each_worksheet, refresh_schedule
-from slotgrid.plans.schedule.typed import load_typed_schedule
+from slotgrid.plans.schedule.typed import load_typed_schedule, programme_slots, typed_rows
 from tests.support import rows_of
 
 PROGRAMME = [
@@ -88,3 +88,15 @@ def test_a_typed_load_quarantines_rows_with_their_raw_cells(setup):
         (1, 6, "1d", "25:10", "Late", "bad_day"),
         (1, 7, "3", "9.30", "Early", "bad_time"),
     ]
+
+
+def test_a_programme_slot_lasts_until_the_next_start_of_its_day(setup):
+    items = [("1", "13:00", "Lunch"), ("01", "9:30", "Talk"), ("1", "09:30:00", "Walk")]
+    items += [("1", "13:00", "Lunch"), ("2", "23:59:59", "Bed"), ("1", "noon", "Unclear")]
+    rows = enumerate([("День", "Время", "Ивент"), *items], start=1)
+    sheets, _, _ = setup([(1, row_no, list(cells)) for row_no, cells in rows])
+    assert rows_of(programme_slots(typed_rows(sheets))) == [
+        (1, 1, "09:30:00", 2, "13:00:00", 12_600),
+        (1, 1, "13:00:00", 1, None, None),
+        (1, 2, "23:59:59", 1, None, None),
+    ]
