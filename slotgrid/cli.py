@@ -34,6 +34,7 @@ STREAMS = ("enrollment", "rates", "changes", "occupancy", "outbox", "status", "r
 
 _TABLES_HELP = "folder that holds <table name>.parquet"
 _PROPERTIES_HELP = "JSON file with the connection's user, password and other properties"
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
 _SENDER = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
 _log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("slotgrid").setLevel(logging.INFO)
     try:
-        options.run(build_session(f"slotgrid {options.command}"), options)
+        options.run(build_session(f"slotgrid {options.command}", dict(options.conf)), options)
     except SlotgridError as error:
         _log.error("%s", error)
         return 1
@@ -167,6 +168,7 @@ def _parser() -> ArgumentParser:
     def command(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         job = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         job.add_argument("--output", required=run is not _query, help="folder for the job's tables")
+        job.add_argument("--conf", **_PAIRS, metavar=("KEY", "VALUE"), help="a Spark setting")
         job.set_defaults(run=run)
         return job
 
@@ -205,7 +207,7 @@ def _add_schedule_options(job: ArgumentParser) -> None:
     job.add_argument("--jdbc-properties", type=Path, help=_PROPERTIES_HELP)
     job.add_argument("--db-table", default="schedule", help="the table to replace")
     job.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per insert")
-    job.add_argument("--header", nargs=2, action="append", metavar=("HEADER", "COLUMN"))
+    job.add_argument("--header", **_PAIRS, metavar=("HEADER", "COLUMN"), help="a column to load")
     job.add_argument("--strict", action="store_true", help="fail if a worksheet is invalid")
 
 
@@ -218,16 +220,16 @@ def _add_remind_options(job: ArgumentParser) -> None:
 
 
 def _add_extract_options(job: ArgumentParser) -> None:
-    job.add_argument("--jdbc-url", required=True)
+    job.add_argument("--jdbc-url", required=True, help="the database to read")
     job.add_argument("--jdbc-properties", type=Path, help=_PROPERTIES_HELP)
-    job.add_argument("--sql", required=True)
+    job.add_argument("--sql", required=True, help="a SELECT statement")
     job.add_argument("--split-by", nargs="*", help="columns that divide the read")
 
 
 def _add_follow_options(job: ArgumentParser) -> None:
     job.add_argument("stream", choices=STREAMS)
     job.add_argument("--tables", required=True, help=_TABLES_HELP)
-    job.add_argument("--inbox", required=True)
+    job.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
     pace = job.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=REFRESH_INTERVAL, help="default: %(default)s")
     pace.add_argument("--until-drained", action="store_true", help="catch up, then stop")

@@ -48,6 +48,7 @@ def cell_text(value: Column, data_type: DataType) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """Whether a cell is missing or holds only spaces."""
     return F.trim(or_blank(text)) == ""
 
 

@@ -28,6 +28,7 @@ def moment_literal(text: str | None) -> Column:
 
 
 def interval(length: timedelta) -> Column:
+    """A duration as a constant, exact to the microsecond."""
     return F.expr(f"INTERVAL '{length // _MICROSECOND}' MICROSECOND")
 
 
@@ -36,6 +37,7 @@ def _whole_steps(earlier: Column, later: Column, step: timedelta) -> Column:
 
 
 def microseconds_between(earlier: Column, later: Column) -> Column:
+    """The wall-clock time from one moment to another."""
     return _whole_steps(earlier, later, _MICROSECOND)
 
 

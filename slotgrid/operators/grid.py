@@ -25,6 +25,7 @@ class Grid:
 
     @classmethod
     def single_cell(cls, spark: SparkSession, text: str) -> Self:
+        """A grid that holds only A1."""
         first = spark.range(1, 2, numPartitions=1).selectExpr("id AS row_no", "id AS col_no")
         return cls(first.withColumn("cell_text", F.lit(text)), 1, 1)
 

@@ -22,6 +22,7 @@ _BYTES_PER_FIELD = 16
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
 
 

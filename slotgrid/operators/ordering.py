@@ -92,6 +92,7 @@ class SortedGroups:
         return cls(pieces, group, order, True)
 
     def rows(self) -> DataFrame:
+        """The rows with all added columns, in no set order."""
         return self._rows.drop(_RANGE)
 
     def where(self, condition: Column) -> Self:

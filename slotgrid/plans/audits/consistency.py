@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotgrid.operators.cooccurrence import baskets
 from slotgrid.operators.joins import lookup
 from slotgrid.operators.keys import audit_key
-from slotgrid.plans.enrollment.report import catalogue
 from slotgrid.plans.enrollment.upkeep import SIGNUP_KEY
 from slotgrid.plans.occupancy.report import SLOT_KEY
 from slotgrid.plans.planning.audiences import choices
@@ -35,25 +35,22 @@ def audit_source_keys(sources: Sources) -> DataFrame:
 
 
 def reconcile_user_seminars(users: DataFrame, signups: DataFrame, seminars: DataFrame) -> DataFrame:
-    """Compare the seminar stored with each user, which reminders quote, with their sign-ups."""
-    chosen = choices(signups, seminars).distinct()
-    counts = chosen.groupBy("user_id").agg(F.count("*").alias("n_seminars"))
-    chosen_titles = lookup(chosen, catalogue(seminars, "title"), "seminar_id")
-    stored = (
-        users.selectExpr("user_id", "seminar", "true AS is_stored")
-        .union(chosen_titles.selectExpr("user_id", "title", "false"))
-        .groupBy("user_id", "seminar")
-        .agg(F.expr("any(is_stored) AS is_stored"), F.expr("any(NOT is_stored) AS agrees"))
-        .where("is_stored")
-    )
-    prompted, signed_up = F.isnull("seminar"), F.isnotnull("n_seminars")
+    """Compare the seminar stored with each user, which reminders quote, with their sign-ups.
+
+    Titles are turned into ids first, so the sign-ups are shuffled once and without any text.
+    """
+    chosen = baskets(choices(signups, seminars), "user_id", "seminar_id")
+    meant = baskets(seminars, "title", "id").toDF("seminar", "meant")
+    stored = lookup(users.select("user_id", "seminar").distinct(), chosen, "user_id", "left")
+    prompted, signed_up = F.isnull("seminar"), F.isnotnull("items")
     status = (
         F.when(prompted & signed_up, "prompted_but_signed_up")
         .when(prompted, "not_signed_up")
         .when(~signed_up, "reminded_but_not_signed_up")
-        .when(F.col("agrees"), "match")
+        .when(F.arrays_overlap("items", "meant"), "match")
         .otherwise("other_seminar")
     )
-    return lookup(stored, counts, "user_id", "left").select(
-        "user_id", "seminar", F.zeroifnull("n_seminars").alias("n_seminars"), status.alias("status")
+    n_seminars = F.zeroifnull(F.array_size("items")).cast("long")
+    return lookup(stored, meant, "seminar", "left").select(
+        "user_id", "seminar", n_seminars.alias("n_seminars"), status.alias("status")
     )

@@ -78,18 +78,19 @@ def rebook_clashing_appointments(
     The new time is a free slot of the same counselor at which the user has nothing else. No slot
     is given twice, and an appointment stays without one only if none is left that would suit.
     """
+    engagement = ["person", "time"]
     booked = appointments(counseling).toDF("person", "pool", "time")
-    in_seminar = seminar_bookings(signups, slots).selectExpr(
-        "user_id AS person", "starts_at AS time"
-    )
-    clashing = lookup(booked.distinct(), in_seminar.distinct(), ["person", "time"])
+    in_counseling = booked.select(*engagement)
+    in_seminar = seminar_bookings(signups, slots).drop("seminar_id").toDF(*engagement)
+    in_both = in_counseling.distinct().join(in_seminar.distinct(), engagement)
+    clashing = lookup(booked.distinct(), in_both, engagement)
     free = (
         counseling.groupBy(F.col("counselor_id").alias("pool"), F.col("slot_time").alias("time"))
         .agg(F.count("user_id").alias("holders"))
         .where("holders = 0 AND pool IS NOT NULL AND time IS NOT NULL")
         .drop("holders")
     )
-    busy = in_seminar.union(booked.select("person", "time"))
+    busy = in_seminar.union(in_counseling)
     moved = assign_places(clashing.withColumnRenamed("time", "request"), free, busy)
     return moved.selectExpr(
         "person AS user_id", "pool AS counselor_id", "request AS slot_time", "time AS new_time"

@@ -91,8 +91,7 @@ def render_slot_reminders(
 def store_by_start_time(messages: DataFrame, outbox: Table) -> DataFrame:
     """Replace ``outbox`` with a folder of messages per start time, and return them all."""
     filed = messages.withColumn("start_folder", _start_folder(F.col("starts_at")))
-    # Rebalancing gives each folder few files, yet spreads a popular time over many tasks.
-    outbox.replace(filed.hint("rebalance", "start_folder"), partition_by=["start_folder"])
+    outbox.replace(filed, partition_by=["start_folder"])
     return outbox.read().drop("start_folder")
 
 

@@ -56,6 +56,7 @@ def mirror_worksheet(cells: DataFrame, sheets: Service, mirrored: Table) -> None
 
     ``mirrored`` records what the remote worksheet shows. Changed cells are marked there as unknown
     until all are confirmed, so after a crash or a ``DeliveryError`` the next call sends them again.
+    The remote worksheet is never read; to undo edits made there, start with a new ``mirrored``.
     """
     recorded = mirrored.read() if mirrored.exists() else cells.limit(0)
     wanted, shown = or_blank(F.col("cell_text")), F.col("shown")

@@ -31,27 +31,34 @@ def export_worksheets(sheets: DataFrame, path: str, file_bytes: int = FILE_BYTES
     worksheets therefore make few files, and a very long one is written by many tasks.
     """
     cells = F.col("cells")
-    headers = sheets.where((F.col("row_no") == 1) & (F.size(cells) > 0)).select(
-        "sheet_id", F.size(cells).alias("width"), _csv_line(cells, F.size(cells)).alias("header")
+    header = _csv_line(cells, F.size(cells))
+    layouts = sheets.where((F.col("row_no") == 1) & (F.size(cells) > 0)).withColumns(
+        {"width": F.size(cells), "header": header, "layout": F.sha2(header, 256)}
     )
-    headers = headers.withColumn("layout", F.sha2("header", 256))
+    fitted = split_lookup(sheets, layouts.select("sheet_id", "width", "layout"), "sheet_id")
     line = F.concat_ws(",", "sheet_id", "row_no", _csv_line(cells, F.col("width")))
-    lines = split_lookup(sheets, headers.drop("header"), "sheet_id")
-    lines = materialize(lines.select("layout", line.alias("line")))
+    lines = materialize(fitted.select("layout", line.alias("line")))
 
-    size, cores = F.sum(F.octet_length("line")), sheets.sparkSession.sparkContext.defaultParallelism
+    filed = _in_files(lines, layouts.select("layout", "header").distinct(), file_bytes)
+    ordered = filed.repartition("layout", "file").sortWithinPartitions("layout", "file", "is_data")
+    # A limit on records per file would start files without a header.
+    writer = ordered.drop("is_data").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("layout", "file").text(str(path))
+
+
+def _in_files(lines: DataFrame, headers: DataFrame, file_bytes: int) -> DataFrame:
+    """Deal each layout's lines out to numbered files, and add a header line for each file."""
+    size, cores = F.sum(F.octet_length("line")), lines.sparkSession.sparkContext.defaultParallelism
     one_per_core = F.least(F.lit(cores), F.ceil(size / _MIN_FILE_BYTES))
     files = F.greatest(F.ceil(size / file_bytes), one_per_core).alias("files")
-    sizes = lines.groupBy("layout").agg(files)
-    body = split_lookup(lines, sizes, "layout").select(
-        "layout", F.pmod(F.xxhash64("line"), "files").alias("file"), F.lit(1).alias("order"), "line"
+    counts = lines.groupBy("layout").agg(files)
+    data = split_lookup(lines, counts, "layout").selectExpr(
+        "layout", "pmod(xxhash64(line), files) AS file", "true AS is_data", "line"
     )
-    first_lines = lookup(headers.select("layout", "header").distinct(), sizes, "layout").select(
+    first_lines = lookup(headers, counts, "layout").select(
         "layout",
         F.explode(F.sequence(F.lit(0), F.col("files") - 1)),
-        F.lit(0),
-        F.concat(F.lit(",".join(ADDRESS_HEADERS) + ","), "header"),
+        F.lit(False),
+        F.concat_ws(",", F.lit(list(ADDRESS_HEADERS)), "header"),
     )
-    ordered = body.union(first_lines).repartition("layout", "file")
-    ordered = ordered.sortWithinPartitions("layout", "file", "order").drop("order")
-    ordered.write.partitionBy("layout", "file").option("maxRecordsPerFile", 0).text(str(path))
+    return data.union(first_lines)

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from slotgrid.errors import MalformedExportError
 from slotgrid.operators.grid import to_cells
 
+# The two leading headers by which a bundle is recognised.
 ADDRESS_HEADERS = ("#sheet_id", "#row_no")
 
+# All repetition is possessive, so matching takes linear time and no stack, however long a file is.
+# A field is quoted with its inner quotes doubled, or bare without quotes, commas and line breaks.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+# The next field and its comma; the group is the field without its outer quotes.
 _NEXT_FIELD_TEXT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
-_ADDRESS = r"-?[0-9]{1,19},[0-9]{1,19}"
+# Everything up to the next line break outside quotes.
 _RECORD = r'((?:"[^"]*+"|[^"\r\n]++)*+)\r?\n'
+_ADDRESS = r"-?[0-9]{1,19},[0-9]{1,19}"
 _ID_IN_FILE_NAME = r"([0-9]+)\.csv\z"
 
 

@@ -84,6 +84,7 @@ class ParquetSources(Sources):
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where the table with this name is kept."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:

@@ -38,6 +38,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def size_bytes(self) -> int:
+        """The size of all files here and in subfolders."""
         return self._file_system.getContentSummary(self._root).getLength()
 
     def create(self) -> None:
@@ -58,6 +59,7 @@ class Folder:
             raise OSError(f"could not move {self.resolve(source)} to {self.resolve(target)}")
 
     def read_text(self, name: str) -> str:
+        """The whole content of a small UTF-8 file."""
         stream = self._file_system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

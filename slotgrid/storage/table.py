@@ -63,6 +63,7 @@ class Table:
         return Commit(**json.loads(self._commits.read_text(_commit_file(version))))
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return self._commits.contains(_commit_file(1))
 
     def folders(self) -> list[str]:
@@ -70,6 +71,7 @@ class Table:
         return [self._root.resolve(folder) for folder in self.latest().folders]
 
     def size_bytes(self) -> int:
+        """The size on disk of the current state."""
         return sum(Folder(self.spark, folder).size_bytes() for folder in self.folders())
 
     def unused_folders(self) -> list[str]:

@@ -19,6 +19,7 @@ from slotgrid.streaming.state import KeyedTable
 
 
 def as_worksheet(matrix: Crosstab) -> DataFrame:
+    """The matrix as cells, with its labels and the corner marker."""
     return matrix.to_grid().cells
 
 

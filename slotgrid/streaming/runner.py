@@ -43,6 +43,7 @@ class Batch:
         return {"stream_id": self.stream_id, "batch": self.number}
 
     def is_in(self, table: Table) -> bool:
+        """Whether this batch has been committed to ``table`` already."""
         notes = table.latest().notes
         if notes.get("stream_id", self.stream_id) != self.stream_id:
             raise ConfigurationError(f"{table.path} belongs to a stream with another checkpoint")

@@ -50,9 +50,11 @@ class KeyedTable:
     fold: Step
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self.fold(self.table.read())
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Merge ``rows`` into the table, unless it has this batch already."""
         append_once(self.table, rows, batch, self.fold)
 
 

@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from slotgrid.session import build_session
@@ -14,6 +16,9 @@ from slotgrid.storage.table import Table
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
 
+# The senders that tests define must reach Python tasks from any working directory.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
 # Every example is a Spark job, so properties use few examples that each hold many rows.
 settings.register_profile(
     "spark",
