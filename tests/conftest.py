@@ -43,13 +43,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # This zone skips an hour on 2025-03-09, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            # Tests run many short jobs, so generated code is reused and compiled the quick way.
+            # Tests run many short jobs, so it pays to keep their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-                f"-Dderby.stream.error.file={work / 'derby.log'}"
-            ),
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work / 'derby.log'}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that restates it, on dirty and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slotgrid.catalog import QUERIES
@@ -91,12 +93,26 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """The selected cases of the next test, begun side by side, as each alone leaves cores idle."""
+    test = test_query_returns_what_its_sql_states
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            QUERIES[case["name"]], spark, request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_returns_what_its_sql_states(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_equals_sql(result, SQL[name], data_dir)
+def test_query_returns_what_its_sql_states(started, request, name, tables):
+    result = started[name, tables].result()
+    assert_equals_sql(result, SQL[name], request.getfixturevalue(tables))
     plan = plan_of(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
