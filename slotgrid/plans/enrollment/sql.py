@@ -1,12 +1,17 @@
 """DuckDB SQL that states what the enrollment queries return. Tests compare them with it."""
 
 # Every seminar at every start time, with its number of sign-ups.
-_TOTALS = """totals AS (
-    SELECT s.id AS seminar_id, s.title, n.starts_at, count(e.user_id) AS total
-    FROM seminars s
-    JOIN seminar_numbers n ON true
-    LEFT JOIN seminar_enrollement e ON e.seminar_id = s.id AND e.seminar_number = n.seminar_number
-    GROUP BY s.id, s.title, n.starts_at
+_TOTALS = """timed_signups AS (
+    SELECT seminar_id AS chosen_id, starts_at AS chosen_time
+    FROM seminar_enrollement
+    JOIN seminar_numbers USING (seminar_number)
+    WHERE user_id IS NOT NULL
+),
+totals AS (
+    SELECT id AS seminar_id, title, starts_at,
+           (SELECT count(*) FROM timed_signups
+            WHERE chosen_id = id AND chosen_time IS NOT DISTINCT FROM starts_at) AS total
+    FROM seminars, (SELECT DISTINCT starts_at FROM seminar_numbers)
 )"""
 
 # Those totals that have a start time and a title of their own.

@@ -17,8 +17,8 @@ from slotgrid.storage.table import Table
 # The occupancy sheet's header row, a small block, its name column and its body.
 REPORT_RANGES = ("A1:BF1", "C2:D3", "A2:A", "B2:BC")
 
-# A dry run contacts nobody, so each lane may make far more requests per second than in earnest.
-DRY_RUN_MESSAGES, DRY_RUN_BLOCKS = 200_000, 200
+# A dry run is paced for real but contacts nobody, so each lane gets generous quotas per period.
+DRY_RUN_MESSAGES, DRY_RUN_BLOCKS, DRY_RUN_SECONDS = 1_000, 2, 0.02
 
 
 def grid_slice(
@@ -58,8 +58,8 @@ def paced_remote_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the push of reminders and report cells, and list every request with its outcome."""
     sources, receipts = ParquetSources(spark, data_dir), Table.scratch(spark, "receipts")
     lanes = spark.sparkContext.defaultParallelism
-    chat = Service(contact_nobody, Quota(DRY_RUN_MESSAGES * lanes, seconds=1, lanes=lanes))
-    sheets = Service(contact_nobody, Quota(DRY_RUN_BLOCKS * lanes, seconds=1, lanes=lanes))
+    chat = Service(contact_nobody, Quota(DRY_RUN_MESSAGES * lanes, DRY_RUN_SECONDS, lanes))
+    sheets = Service(contact_nobody, Quota(DRY_RUN_BLOCKS * lanes, DRY_RUN_SECONDS, lanes))
     messages = render_outbox(sources.users)
     sent = push_to_services(messages, sources.sheet_cells, chat, sheets, receipts)
     return sent.select("service", "address", "items", "outcome")
