@@ -106,14 +106,12 @@ def split_by(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to broadcast; never if the session forbids broadcasts.
+    """Whether ``rows`` are small enough to broadcast.
 
     Spark estimates a small extract of a large table at the size of the table. So unless its
     estimate is small already, the rows are measured against ``BROADCAST_LIMIT_BYTES``.
     """
     threshold = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
     if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
         return True
     varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]

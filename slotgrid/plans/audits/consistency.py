@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.cooccurrence import baskets
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import broadcast_if_small, lookup
 from slotgrid.operators.keys import audit_key
 from slotgrid.plans.enrollment.upkeep import SIGNUP_KEY
 from slotgrid.plans.occupancy.report import SLOT_KEY
@@ -19,8 +19,8 @@ def audit_source_keys(sources: Sources) -> DataFrame:
     """For each table whose key the jobs rely on, how far it breaks that and its foreign keys."""
     users = sources.users.select("user_id")
     signup_parents = {
-        "seminar_id": sources.seminars.select("id"),
-        "seminar_number": sources.slots.select("seminar_number"),
+        "seminar_id": broadcast_if_small(sources.seminars.select("id")),
+        "seminar_number": broadcast_if_small(sources.slots.select("seminar_number")),
         "user_id": users,
     }
     slot_parents = {"counselor_id": sources.counselors.select("id"), "user_id": users}
@@ -51,6 +51,6 @@ def reconcile_user_seminars(users: DataFrame, signups: DataFrame, seminars: Data
         .otherwise("other_seminar")
     )
     n_seminars = F.zeroifnull(F.array_size("items")).cast("long")
-    return lookup(stored, meant, "seminar", "left").select(
+    return lookup(stored, broadcast_if_small(meant), "seminar", "left").select(
         "user_id", "seminar", n_seminars.alias("n_seminars"), status.alias("status")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotgrid.functions.clock import refresh_period
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import broadcast_if_small, lookup, split_lookup
 from slotgrid.plans.enrollment.report import catalogue, count_signups, slot_times, totals_by_start
 from slotgrid.storage.scratch import materialize
 
@@ -24,12 +24,12 @@ def _in_scopes(**labels: Column) -> Column:
 def margins(seminars: DataFrame, slots: DataFrame, signups: DataFrame) -> DataFrame:
     """Sign-ups and distinct attendees per seminar, per start time and overall, zeros included."""
     ids, times = catalogue(seminars), slot_times(slots).where("starts_at IS NOT NULL")
-    known = lookup(signups.where("user_id IS NOT NULL"), ids, "seminar_id", "semi")
+    known = split_lookup(signups.where("user_id IS NOT NULL"), ids, "seminar_id", "semi")
     seminar, start, overall = F.col("seminar_id"), F.col("starts_at"), F.lit("all")
     scope = F.when(seminar.isNotNull(), "seminar").when(start.isNotNull(), "start").otherwise("all")
     label = F.coalesce(seminar.cast("string"), start, overall)
     counted = (
-        lookup(known, times, "seminar_number")
+        lookup(known, broadcast_if_small(times), "seminar_number")
         .groupingSets([[seminar], [start], []], seminar, start)
         .agg(F.sum("listings").alias("signups"), F.count_distinct("user_id").alias("attendees"))
         .select(scope.alias("scope"), label.alias("label"), "signups", "attendees")
@@ -76,8 +76,8 @@ def growth_by_refresh(seminars: DataFrame, slots: DataFrame, signups: DataFrame)
     The running sum sees one row per five minutes, so even the fullest seminar is a small window.
     """
     timed = signups.where("user_id IS NOT NULL AND enrolled_at IS NOT NULL")
-    known = lookup(timed, catalogue(seminars), "seminar_id", "semi")
-    known = lookup(known, slots, "seminar_number", "semi")
+    known = split_lookup(timed, catalogue(seminars), "seminar_id", "semi")
+    known = lookup(known, broadcast_if_small(slots), "seminar_number", "semi")
     so_far = Window.partitionBy("seminar_id").orderBy("refresh_at")
     return (
         known.select("seminar_id", refresh_period("enrolled_at")["end"].alias("refresh_at"))

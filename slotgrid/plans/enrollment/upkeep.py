@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.changes import apply_changes, rejected_changes
-from slotgrid.operators.joins import all_present
+from slotgrid.operators.joins import all_present, broadcast_if_small
 from slotgrid.operators.keys import flag_unknown
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.table import Table
@@ -14,7 +14,10 @@ SIGNUP_KEY = ["user_id", "seminar_id", "seminar_number"]
 
 def with_ignore_reason(signups: DataFrame, seminars: DataFrame, slots: DataFrame) -> DataFrame:
     """Add the first ``reason`` for which the counts ignore each sign-up; null if they count it."""
-    known = {"seminar_id": seminars.select("id"), "seminar_number": slots.select("seminar_number")}
+    known = {
+        "seminar_id": broadcast_if_small(seminars.select("id")),
+        "seminar_number": broadcast_if_small(slots.select("seminar_number")),
+    }
     reason = (
         F.when(F.isnull("user_id"), "null_user")
         .when(F.isnull("seminar_id"), "null_seminar")

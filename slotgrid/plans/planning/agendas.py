@@ -6,7 +6,7 @@ Times compare as exact text. Durations are unknown, so only equal start times cl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.operators.joins import hot_keys, lookup, split_lookup
+from slotgrid.operators.joins import broadcast_if_small, hot_keys, lookup, split_lookup
 from slotgrid.operators.matching import assign_places
 from slotgrid.operators.ordering import SortedGroups
 from slotgrid.sources.tables import Sources
@@ -17,8 +17,8 @@ SEMINAR, COUNSELING = "seminar", "counseling"
 def seminar_bookings(signups: DataFrame, slots: DataFrame) -> DataFrame:
     """``user_id``, ``seminar_id`` and ``starts_at`` of the sign-ups with a user and a time."""
     times = slots.where("starts_at IS NOT NULL").select("seminar_number", "starts_at").distinct()
-    timed = lookup(signups.where("user_id IS NOT NULL"), times, "seminar_number")
-    return timed.select("user_id", "seminar_id", "starts_at")
+    timed = lookup(signups, broadcast_if_small(times), "seminar_number")
+    return timed.where("user_id IS NOT NULL").select("user_id", "seminar_id", "starts_at")
 
 
 def appointments(counseling: DataFrame) -> DataFrame:

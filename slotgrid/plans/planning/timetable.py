@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.operators.colouring import colour_nodes
 from slotgrid.operators.cooccurrence import baskets, popularity, shared_counts
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import lookup, split_lookup
 from slotgrid.operators.ordering import Numbered, number_rows
 from slotgrid.plans.enrollment.report import catalogue, count_signups, totals_by_start
 from slotgrid.plans.evaluation import Evaluated
@@ -59,7 +59,7 @@ def _most_chosen_times(signups: DataFrame, slots: DataFrame) -> DataFrame:
 def _sittings(wishes: DataFrame, timetable: DataFrame) -> DataFrame:
     """Per user and start time, how many of their seminars run ``at_once``, and one of these."""
     chosen = wishes.select("user_id", F.explode("items").alias("seminar_id"))
-    per_time = lookup(chosen, timetable, "seminar_id").groupBy("user_id", "starts_at")
+    per_time = split_lookup(chosen, timetable, "seminar_id").groupBy("user_id", "starts_at")
     return per_time.agg(F.count("*").alias("at_once"), F.min("seminar_id").alias("seminar_id"))
 
 

@@ -54,8 +54,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs as large ones: no automatic broadcasts, and no merging of partitions."""
+def spread_out(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan small inputs as large ones: nothing fits a broadcast, and no partitions are merged."""
+    monkeypatch.setattr("slotgrid.operators.joins.BROADCAST_LIMIT_BYTES", 0)
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -70,8 +70,8 @@ def test_a_split_lookup_equals_a_join_but_leaves_hot_rows_spread(spark, spread_o
 
 @pytest.mark.parametrize(
     ("threshold", "limit_bytes", "fits"),
-    [("10m", 0, True), ("1", 10_000, True), ("1", 1_000, False), ("-1", 10_000, False)],
-    ids=["estimated small", "measured small", "measured large", "forbidden"],
+    [("10m", 0, True), ("1", 10_000, True), ("1", 1_000, False), ("-1", 10_000, True)],
+    ids=["estimated small", "measured small", "measured large", "no automatic broadcasts"],
 )
 def test_only_small_rows_fit_a_broadcast(spark, monkeypatch, threshold, limit_bytes, fits):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit_bytes)
