@@ -75,7 +75,7 @@ def _collapse_to_stars(batches: Iterator[pa.RecordBatch], step: int) -> Iterator
             _priority(ends, step), return_index=True, return_inverse=True
         )
         nodes = ends[first]
-        centre = _smallest_connected(*np.split(index, 2), len(nodes))
+        centre = smallest_connected(*np.split(index, 2), len(nodes))
         stars = {"node": nodes, "centre": nodes[centre], "priority": priority[centre]}
         yield pa.record_batch(stars)
 
@@ -88,7 +88,7 @@ def _priority(nodes: np.ndarray, step: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For each index below ``size``, the smallest one that the edges connect it with."""
     parent = np.arange(size)
     while len(a):
