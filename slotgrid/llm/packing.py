@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.llm.sharing import share
 from slotgrid.llm.tokens import Encoder
-from slotgrid.llm.words import in_slices, ranges, starts_of
+from slotgrid.llm.words import as_binary, in_slices, ranges
 from slotgrid.operators.batches import in_chunks
 
 GROUP_BYTES = 4 * 1024 * 1024
@@ -135,7 +135,7 @@ def _encode(
     for batch in in_slices(batches):
         ids, counts = encoder.value.encode(batch["text"])
         ended = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
-        yield batch.drop_columns("text").append_column("ids", _as_binary(ended, counts + 1))
+        yield batch.drop_columns("text").append_column("ids", as_binary(ended, counts + 1))
 
 
 def _pack_group(
@@ -160,14 +160,7 @@ def _pack_group(
                 "doc_tokens": doc_tokens[owners],
                 "sequence_id": (docs["group"][0].as_py() << _SEQUENCE_BITS) + used + bins,
                 "offset": offsets,
-                "ids": _as_binary(ids.astype("<u4"), lengths),
+                "ids": as_binary(ids.astype("<u4"), lengths),
             }
         )
         used += bins.max() + 1
-
-
-def _as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Consecutive runs of ``values``, each as its bytes."""
-    offsets = np.append(starts_of(counts), len(values)) * values.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())

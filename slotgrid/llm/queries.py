@@ -4,12 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotgrid.llm import recipe
+from slotgrid.llm.html_extraction import Weights, extract_main_text
 from slotgrid.llm.jaccard_join import jaccard_join
 from slotgrid.llm.mixing import Mixer
+from slotgrid.llm.pseudo_likelihood import train_and_score
 from slotgrid.llm.quality_classifier import fit_ordinal_model, score_documents
 from slotgrid.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
 from slotgrid.llm.recipe import read_table
 from slotgrid.llm.secret_scan import BASE_RULES
+from slotgrid.llm.vector_search import VectorIndex
+from slotgrid.llm.warc_writer import write_packages
+from slotgrid.storage.scratch import scratch_path
+
+# Vectors are searched as whole numbers of this many steps per unit, so that scores are exact.
+VECTOR_STEPS = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +47,27 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, data_dir, "documents")).classes()
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe the record of each as it is read back from its package."""
+    packages = write_packages(read_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    digest = F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1))
+    return packages.records().select(
+        "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked model that is trained on all of them."""
+    _, scores = train_and_score(read_table(spark, data_dir, "documents"))
+    return scores
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, found with weights that are learnt from the pages that declare theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, Weights.fit(pages))
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its probability of being clean, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -44,6 +75,18 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, model, least_grade=recipe.CLEAN)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector by id, the twenty others with the highest inner product."""
+
+    def in_steps(x: Column) -> Column:
+        return F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * VECTOR_STEPS))
+
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VectorIndex.build(vectors).search(asking, NEIGHBOURS, skip_own_id=True)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     mixer = Mixer(read_table(spark, data_dir, "documents"))

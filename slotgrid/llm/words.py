@@ -86,6 +86,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
 
 
+def as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values``, each as its bytes."""
+    offsets = np.append(starts_of(counts), len(values)) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
 def slices_of(weights: np.ndarray, size: int) -> list[slice]:
     """Cut items into runs that weigh at most ``size`` plus their last item."""
     firsts = np.flatnonzero(np.diff(starts_of(weights) // size, prepend=-1))
