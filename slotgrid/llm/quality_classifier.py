@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotgrid.llm.sharing import share
-from slotgrid.llm.words import Words, hash_strings, in_slices, scramble, starts_of, text_slices
+from slotgrid.llm.words import Words, hash_strings, in_slices, starts_of, text_slices
 from slotgrid.storage.scratch import materialize
 
 FEATURE_BITS = 18
 
 _STEM_LETTERS = 4
+_SHAPES = 250
+_LEAST_RELEVANCE = 1e-3
 _SCORES = "expected_grade double, tail_probability double"
 
 
@@ -48,10 +50,9 @@ class _Features(NamedTuple):
         stem = ~hash_strings(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS))
         owners = words.owners
         echo = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
-        shapes = scramble((shape[words.ids] + echo).astype(np.uint64))
-        hashes = np.stack([hash_strings(bare)[words.ids], stem[words.ids], shapes])
-        keys = owners << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-        keys, counts = np.unique(keys, return_counts=True)
+        hashed = (np.stack([hash_strings(bare), stem]) % (2**FEATURE_BITS - _SHAPES)).astype(int)
+        per_word = np.vstack([_SHAPES + hashed[:, words.ids], shape[words.ids] + echo])
+        keys, counts = np.unique(owners << FEATURE_BITS | per_word, return_counts=True)
         rows, columns = keys >> FEATURE_BITS, keys & (1 << FEATURE_BITS) - 1
         values = np.sqrt(counts / words.counts[rows]).astype(np.float32)
         return cls(columns.astype(np.int32), values, np.bincount(rows, minlength=len(words.counts)))
@@ -123,7 +124,7 @@ def fit_ordinal_model(
 
     The sample is a seeded choice of at most ``max_examples`` ratings, and fewer if their whole texts
     have more than ``max_entries`` features together, which take 8 bytes each. ``penalty`` weighs the
-    squared weights against the summed loss.
+    squared weights of telling features against the summed loss.
 
     Ratings with a null id or grade, and those of absent or wordless texts, teach nothing. Repeated
     and conflicting ratings each count. If only one grade occurs, the model always predicts it.
@@ -199,6 +200,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
 
+def _relevance(features: _Features, levels: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """For each feature, about how likely it is that its spread over the grades is no accident.
+
+    The evidence is a log-likelihood ratio, set against the number of features that compete. Telling
+    features are penalised less, so a handful of rare words can outweigh thousands of idle ones.
+    """
+    shares, width = np.bincount(levels)[:, None] / len(levels), len(squares)
+    sums = np.stack([features.transposed_times(levels == n, width) for n in range(len(shares))])
+    spread = np.maximum(sums / sums.sum(axis=0), 1e-12)
+    occurrences = sums.sum(axis=0) ** 2 / squares
+    return _sigmoid(occurrences * (spread * np.log(spread / shares)).sum(axis=0) - np.log(20 * width))
+
+
 def _fit(
     features: _Features, levels: np.ndarray, width: int, penalty: float, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -209,8 +223,10 @@ def _fit(
     """
     cuts = levels.max()
     mean = features.transposed_times(np.full(len(levels), 1 / len(levels)), width)
-    squares = features._replace(values=features.values**2)
-    scale = (squares.transposed_times(np.ones(len(levels)), width) + 1) ** -0.5
+    squared = features._replace(values=features.values**2)
+    squares = squared.transposed_times(np.ones(len(levels)), width)
+    penalties = penalty / np.maximum(_relevance(features, levels, squares), _LEAST_RELEVANCE)
+    scale = (0.05 * squares + penalties) ** -0.5
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = point[cuts:] * scale
@@ -228,8 +244,8 @@ def _fit(
         by_step = np.cumsum(by_edge[cuts:0:-1])[::-1]
         by_weight = features.transposed_times(-by_above - by_below, width) + by_step[0] * mean
         by_step[1:] *= np.exp(point[1:cuts])
-        slope = np.concatenate([by_step, (by_weight + penalty * weights) * scale])
-        return loss + penalty / 2 * (weights @ weights), slope
+        slope = np.concatenate([by_step, (by_weight + penalties * weights) * scale])
+        return loss + penalties @ weights**2 / 2, slope
 
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     odds = np.log(shares / (1 - shares))
