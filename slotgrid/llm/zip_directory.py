@@ -100,7 +100,7 @@ def _widened(fields: list[int], extra: bytes) -> list[int]:
     """Replace the fields that overflowed by their values in the ZIP64 extra field, in order."""
     at, wide = 0, []
     while at + _EXTRA_HEADER.size <= len(extra):
-        kind, size = _EXTRA_HEADER.unpack_from(extra, at)
+        kind, size = _EXTRA_HEADER.unpack(extra, at)
         at += _EXTRA_HEADER.size + size
         if kind == _ZIP64_EXTRA:
             wide = [int.from_bytes(extra[n : n + 8], "little") for n in range(at - size, at - 7, 8)]

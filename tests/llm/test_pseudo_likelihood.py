@@ -46,7 +46,8 @@ def test_a_score_sums_each_words_probability_given_both_sides(trained):
         if len(ids):
             total += model.network.log_probabilities(model.parameters, around, known.classes[ids]).sum()
         expected.append((doc, len(ids), total, np.exp(-total / len(ids)) if len(ids) else None))
-    assert rows_of(scores) == [pytest.approx(row, rel=1e-4) for row in ordered(expected)]
+    found, expected = (np.array(each, float) for each in (rows_of(scores), ordered(expected)))
+    assert found == pytest.approx(expected, rel=1e-4, nan_ok=True)
 
 
 def test_the_vocabulary_counts_every_word_and_its_probabilities_add_up(trained):

@@ -37,7 +37,7 @@ def test_each_default_rule_catches_its_kind_of_junk(spark):
     own = words(prose(Random(2), 80))
     lines = [" ".join(own[at : at + 8]) for at in range(0, 80, 8)]
     texts = {
-        "symbols": " ".join(f"{word}#" for word in own),
+        "symbols": " ".join(f"{word}#" if len(word) > 3 else word for word in own),
         "stop_words": " ".join(f"word{n}" for n in range(80)),
         "word_length": " ".join(word * 4 if len(word) > 3 else word for word in own),
         "duplicate_lines": "\nmore\nmore\n".join(lines),
