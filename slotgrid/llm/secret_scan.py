@@ -25,8 +25,8 @@ _FINDINGS = "array<struct<start:int,end:int,version:string>>"
 class SecretRule:
     """Finds the leftmost, non-overlapping matches of a Java pattern that never matches nothing.
 
-    A finding spans a whole match. A match whose ``group`` has fewer than ``least_length``
-    characters is dropped, and the search goes on after it.
+    A finding spans the secret itself: the ``group`` with which the match ends. One of fewer than
+    ``least_length`` characters is dropped, and the search goes on after it.
     """
 
     kind: str
@@ -61,16 +61,16 @@ DEFAULT_RULES = (
     ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     SecretRule("github_token", r"gh[opsru]_[A-Za-z0-9]{36,}"),
-    SecretRule("url_login", r"://[^\s/:@]++:[^\s/@]++@"),
+    SecretRule("url_login", r"://[^\s/:@]++:([^\s/@\[]++)(?=@)", group=1),
 )
 
 
 class BlobLedger:
     """What has been scanned, kept in a table with one row per blob and run that looked at it.
 
-    ``versions`` are rows with a ``text``; their other columns, such as a path and a commit, may have
-    any names and hold nulls. A null text is the empty blob. Texts are scanned whole, repeated rows
-    are scanned once and answered each, and an empty table changes nothing. A run is recorded
+    ``versions`` are rows with a ``text``; their other columns, such as a path and a commit, may
+    have any names and hold nulls. A null text is the empty blob. Texts are scanned whole, repeated
+    rows are scanned once and answered each, and an empty table changes nothing. A run is recorded
     completely or not at all.
     """
 
@@ -94,7 +94,7 @@ class BlobLedger:
         return pending.where(F.size("rule_versions") > 0)
 
     def scan(self, versions: DataFrame) -> None:
-        """Scan the unseen pairs of blob and rule version, and record them even if they are clean."""
+        """Scan the unseen pairs of blob and rule version, and record even the clean ones."""
         text = F.col("text")
         per_rule = [
             F.when(
@@ -109,8 +109,9 @@ class BlobLedger:
     def findings(self, versions: DataFrame, *columns: str) -> DataFrame:
         """For each scanned row, its ``columns`` as the struct ``version``, and its ``findings``.
 
-        A finding is a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0. They are
-        ordered by start, then as the rules are listed. Those of outdated rule versions are left out.
+        A finding is a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0. They
+        are ordered by start, then as the rules are listed. Those of outdated rule versions are left
+        out.
         """
         dirty = _gathered(self.table.read().where(F.size("findings") > 0), "findings")
         dirty = dirty.withColumn("findings", self._current(F.col("findings")))
@@ -174,19 +175,16 @@ def _matches(text: Column, rule: SecretRule) -> Column:
         F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
 
-    def located(end: Column, match: Column) -> Column:
-        start = (end - F.length(match)).alias("start")
-        return F.struct(start, end.alias("end"), F.lit(rule.version).alias("version"))
-
-    def if_long_enough(finding: Column, secret: Column) -> Column:
+    def located(end: Column, secret: Column) -> Column:
+        start = (end - F.length(secret)).alias("start")
+        finding = F.struct(start, end.alias("end"), F.lit(rule.version).alias("version"))
         return F.when(F.length(secret) >= rule.least_length, finding)
 
-    findings = F.zip_with(running_sums(strides), matches, located)
-    return F.array_compact(F.zip_with(findings, secrets, if_long_enough))
+    return F.array_compact(F.zip_with(running_sums(strides), secrets, located))
 
 
 def _without(text: Column, findings: Column, marker: str) -> Column:
-    """With starts and ends sorted apart, the uncovered text lies between an end and the next start."""
+    """With starts and ends sorted apart, clean text lies between an end and the next start."""
     begins = F.array_prepend(F.sort_array(findings["end"]), 0)
     stops = F.array_append(findings["start"], F.length(text))
     gaps = F.arrays_zip(begins.alias("begin"), stops.alias("stop"))

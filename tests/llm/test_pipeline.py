@@ -36,8 +36,11 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, store, medium_dir):
     assert set(distinct) < set(good)
     assert 0.8 * len(good) < len({row[1] for row in distinct}) == len(distinct)
     assert len(distinct) < len({row[1] for row in good})
-    assert set(distinct) - set(redacted) == {row for row in distinct if "token = " in row[1]} != set()
-    assert len(redacted) == len(distinct) and not any("token = " in row[1] for row in redacted)
+    assert set(distinct) - set(redacted) == {
+        row for row in distinct if "token = " in row[1]
+    } != set()
+    assert len(redacted) == len(distinct)
+    assert all(row[1].count("token = ") == row[1].count('token = "[REDACTED]"') for row in redacted)
     assert set(mixed) < set(redacted) and set(Counter(mixed).values()) == {1, 2}
     before, after = (sum(len(words(row[1])) for row in rows) for rows in (redacted, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.05)
@@ -64,7 +67,9 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 
 
 def test_a_hot_key_is_spread_over_tasks_when_its_summary_is_joined_back(spark, spread_out):
-    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    rows = spark.range(3000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key"
+    )
     joined = join_per_key(rows, "key", F.count("*").alias("size"), spread_by="id")
     found = rows_of(joined.select("size", F.spark_partition_id()))
     assert Counter(size for size, _ in found) == {1: 1000, 1000: 2000}

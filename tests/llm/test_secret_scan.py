@@ -20,7 +20,7 @@ HISTORY = "path string, commit int, text string"
 
 def brute_force(text):
     spans = sorted(
-        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
         for place, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -31,9 +31,13 @@ def brute_force(text):
 
 
 def test_spans_equal_brute_force(spark, store):
-    parts = ["token", "ApiKey'", "ſecret", "=", "= ", ':"', " ", "\n", "AKIA", "01234567", "\U0001f600"]
+    parts = [
+        "token", "ApiKey'", "ſecret", "=", "= ", ':"', " ", "\n", "AKIA", "01234567", "\U0001f600"
+    ]
     random = Random(0)
-    texts = ["".join(random.choices(parts, [2, 1, 1, 2, 1, 1, 1, 1, 1, 6, 1], k=n)) for n in range(90)]
+    texts = [
+        "".join(random.choices(parts, [2, 1, 1, 2, 1, 1, 1, 1, 1, 6, 1], k=n)) for n in range(90)
+    ]
     texts += ["token=token = abcdefg", "é token=123456 " * 5000, "f" * 200_000]
     rows = list(enumerate(texts * 2)) + odd_documents()
     found = rows_of(secret_findings(spark, store(documents=documents(spark, rows))))
@@ -65,13 +69,15 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, spread_ou
 
 def test_redaction_removes_every_secret_and_nothing_else(spark):
     changes = {
-        f"\U0001f600 token = '{'a1' * 15}' é": "\U0001f600 [REDACTED]' é",
+        f"\U0001f600 token = '{'a1' * 15}' é": "\U0001f600 token = '[REDACTED]' é",
         f"AKIA{'X' * 16} and {'0' * 24}": "[REDACTED] and [REDACTED]",
-        "a\n-----BEGIN EC PRIVATE KEY-----\nbWFkZQ==\n-----END EC PRIVATE KEY-----\n": "a\n[REDACTED]\n",
+        "a -----BEGIN EC PRIVATE KEY-----\nbWE=\n-----END EC PRIVATE KEY----- b": "a [REDACTED] b",
         f"ghp_{'x' * 36}, eyJ{'h' * 9}.eyJ{'p' * 9}.{'s' * 9}!": "[REDACTED], [REDACTED]!",
-        "ftp://ann:madeup@example.org": "ftp[REDACTED]example.org",
+        "ftp://ann:madeup@example.org": "ftp://ann:[REDACTED]@example.org",
     }
-    docs = documents(spark, [(n, old, "en", "a", 0) for n, old in enumerate(changes)] + odd_documents())
+    docs = documents(
+        spark, [(n, old, "en", "a", 0) for n, old in enumerate(changes)] + odd_documents()
+    )
     cleaned = [(n, new, "en", "a", len(new)) for n, new in enumerate(changes.values())]
     redacted = recipe.scanned(docs).redact(docs, length_column="n_chars")
     assert redacted.dtypes == docs.dtypes
