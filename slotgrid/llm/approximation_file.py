@@ -56,7 +56,9 @@ class Approximations:
         """The lowest and the highest corner of the box in which each vector lies."""
         dimensions, bits = len(self.lows), self.lows.shape[1].bit_length() - 1
         shape = len(self.squared_norms), dimensions, bits
-        cells = np.unpackbits(self.cells, count=np.prod(shape)).reshape(shape) @ 2 ** np.arange(bits)
+        cells = (
+            np.unpackbits(self.cells, count=np.prod(shape)).reshape(shape) @ 2 ** np.arange(bits)
+        )
         return self.lows[np.arange(dimensions), cells], self.highs[np.arange(dimensions), cells]
 
 
@@ -127,7 +129,8 @@ class Search:
             return -(vectors * queries).sum(axis=2)
 
         queries = self._queries[own, None]
-        if queries.dtype.kind == "i" and (vectors.itemsize > 2 or np.abs(queries).max(initial=0) >> 16):
+        is_large = vectors.itemsize > 2 or np.abs(queries).max() >= 2**16
+        if queries.dtype.kind == "i" and is_large:
             if (np.abs(distances(queries.astype(np.float64)))[allowed] >= 2.0**63).any():
                 raise OverflowError("the score of two whole-number vectors exceeds 64 bits")
         return distances(queries)

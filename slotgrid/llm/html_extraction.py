@@ -3,7 +3,8 @@
 Words score above zero and tags below, and one linear scan finds the contiguous region with the
 greatest sum (Pasternack and Roth, "Extracting article text from the web with maximum subsequence
 segmentation", 2009). The weights come from how often each feature lies in the content of labelled
-pages. Pages whose markup declares an article label themselves, and so teach the weights for the rest.
+pages. Pages whose markup declares an article label themselves, and so teach the weights for the
+rest.
 """
 
 import math
@@ -99,7 +100,9 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array) -> pa.Array:
         weight = cache(weights.weight)
-        return pa.array([_main_text(Page(html.as_py() or ""), weight) for html in htmls], pa.string())
+        return pa.array(
+            [_main_text(Page(html.as_py() or ""), weight) for html in htmls], pa.string()
+        )
 
     extracted = pages.select("page_id", "url", main_text("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -145,7 +148,8 @@ def _observations(page: Page, content: str | None) -> Iterator[tuple[tuple[str,
     else:
         lines, blocks = set(content.split("\n")), page.blocks([True] * len(zones))
         labelled = {place for text, places in blocks if text in lines for place in places}
-    region, amounts = range(min(labelled, default=0), max(labelled, default=0)), _amounts(page, zones)
+    region = range(min(labelled, default=0), max(labelled, default=0))
+    amounts = _amounts(page, zones)
     for view in [zones, page.zones(trust_markup=False)] if page.declares_article else [zones]:
         for place, (token, zone, amount) in enumerate(zip(page.tokens, view, amounts)):
             if amount:

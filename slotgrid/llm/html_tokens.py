@@ -1,7 +1,8 @@
 """A web page as a sequence of tags and runs of words, each with the feature that it is weighed by.
 
 A feature is a token's kind, which is a tag's name, ``words`` or ``linked words``, in one of five
-zones. Reading is one pass that forgives unclosed and stray tags, and takes linear time on any input.
+zones. Reading is one pass that forgives unclosed and stray tags, and takes linear time on any
+input.
 """
 
 import re
@@ -32,8 +33,8 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
     "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
     "cookies copyright dialog discussion disqus foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "respond share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -149,7 +150,7 @@ class Page:
         self._add_tag(name)
 
     def _close(self, name: str) -> None:
-        """End the innermost element of this name, if one is open, and all that are open inside it."""
+        """End the innermost element of this name, if one is open, and all inside it."""
         while self._open.get(name):
             closed, self._current = self._current, self._current.parent
             self._open[closed.name] -= 1
@@ -169,7 +170,7 @@ class Page:
             if not element.is_furniture and (element.name in TEXT_BLOCKS or element.name in INLINE):
                 element.parent.prose += element.prose
         for element in inner:
-            wraps_page = element.has_headline and 2 * element.words > page.words
+            wraps_page = element.has_headline and (element.claim or 2 * element.words > page.words)
             if element.is_furniture and wraps_page and element.name not in ("header", "nav"):
                 element.is_furniture = False
             element.is_furniture |= element.parent.is_furniture

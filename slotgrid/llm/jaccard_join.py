@@ -60,7 +60,7 @@ class JaccardJoin:
         return rows.select("doc_id", "class_id", "n_links")
 
     def representatives(self) -> DataFrame:
-        """Exactly one row of each class, with all its columns: that with the smallest ``doc_id``."""
+        """One row of each class, with all its columns: that with the smallest ``doc_id``."""
         rows = self._docs.select(content_digest().alias("digest"), F.struct("*").alias("doc"))
         first = F.min_by("doc", F.struct(F.isnull("doc.doc_id"), "doc.doc_id"))
         distinct = rows.groupBy("digest").agg(first.alias("doc"))
@@ -74,10 +74,11 @@ def jaccard_join(
 
     Every link is exact. A true link is missed with at most ``similarity.miss_probability()``.
 
-    Words compare exactly. A text with fewer words than a shingle is one shingle of all its words, so
-    null, empty and blank texts are linked with each other only. A similarity right at the threshold
-    links. Repeated rows are copies. Rows with a null ``doc_id`` take part, and name a class only if
-    all its ids are null. Other columns play no role, and an empty table gives no rows.
+    Words compare exactly. A text with fewer words than a shingle is one shingle of all its words,
+    so null, empty and blank texts are linked with each other only. A similarity right at the
+    threshold links. Repeated rows are copies. Rows with a null ``doc_id`` take part, and name a
+    class only if all its ids are null. Other columns play no role, and an empty table gives no
+    rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), content_digest().alias("digest"), "text")
     signed = rows.mapInArrow(
@@ -87,7 +88,9 @@ def jaccard_join(
     signed = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
     nodes = materialize(
         signed.groupBy("digest", "n_words", "signature").agg(
-            F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+            F.min("node").alias("node"),
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
         )
     )
     prune, verify = partial(_prune, similarity=similarity), partial(_verify, similarity=similarity)
@@ -95,7 +98,9 @@ def jaccard_join(
     candidates = lookup(candidates, nodes.select("node", "digest", "copies"), "node")
     with_texts = candidates.join(rows.drop("doc_id").dropDuplicates(["digest"]), "digest", "left")
     links = _by_tile(with_texts.drop("digest")).mapInArrow(verify, "a long, b long, n_links long")
-    return JaccardJoin(docs, signed.select("doc_id", "digest"), _classify(nodes, materialize(links)))
+    return JaccardJoin(
+        docs, signed.select("doc_id", "digest"), _classify(nodes, materialize(links))
+    )
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

@@ -89,7 +89,7 @@ class _Network:
         return depth
 
     def _next_path(self, untried: dict[int, list[int]]) -> list[int]:
-        """A shortest path with room, or none. Full arcs and dead ends leave ``untried`` for good."""
+        """A shortest path with room, or none. Full arcs and dead ends leave ``untried``."""
         path, node = [], _ORIGIN
         while node != _SINK:
             arcs = untried[node]

@@ -57,7 +57,8 @@ class Similarity:
     def posteriors(self, compared: int) -> list[float]:
         """The probability of reaching the threshold after 0, 1, ... ``compared`` values agreed.
 
-        A uniform prior on the rate of agreement gives a beta posterior, whose tail is a binomial sum.
+        A uniform prior on the rate of agreement gives a beta posterior, whose tail is a binomial
+        sum.
         """
         return list(accumulate(_binomial(compared + 1, self._agreement)))[:-1]
 

@@ -86,6 +86,7 @@ class Mixer:
         seed: int = 0,
     ):
         members = (F.array("source") if sources is None else sources).cast("array<string>")
+        size = count_words() if size is None else size
         place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
         # With about as many segments as rows in a segment, neither level is ever large.
         segments = isqrt(docs.count()) + 1
@@ -94,7 +95,7 @@ class Mixer:
             F.to_json(F.array_sort(F.array_distinct(F.coalesce(members, F.array())))).alias("pool"),
             F.floor(place / 2.0**63 * segments).alias("segment"),
             place.alias("place"),
-            F.greatest(count_words() if size is None else size, F.lit(0)).cast("long").alias("size"),
+            F.greatest(size, F.lit(0)).cast("long").alias("size"),
         ]
         per_segment = docs.select(self._measures).groupBy("pool", "segment")
         self._segments = materialize(per_segment.agg(F.sum("size").alias("length")))
@@ -108,11 +109,11 @@ class Mixer:
         return dict(sizes)
 
     def select(self, targets: Mapping[Source, float], max_repeats: int, *columns: str) -> DataFrame:
-        """For each row, its ``columns`` as the struct ``doc``, its ``size``, ``copies`` and ``uses``.
+        """For each row: its ``columns`` as a struct ``doc``, ``size``, ``copies`` and ``uses``.
 
         ``uses`` has one entry per source of the document: ``source``, ``source_size``, ``target``
-        and the ``copies`` that count for it. Each pool misses its share of a target by less than its
-        largest document. Where the targets cannot all be met within ``max_repeats``, as much of
+        and the ``copies`` that count for it. Each pool misses its share of a target by less than
+        its largest document. Where the targets cannot all be met within ``max_repeats``, as much of
         their sum is met as possible. A source without a target gets nothing.
         """
         earlier = Window.partitionBy("pool").orderBy("segment")

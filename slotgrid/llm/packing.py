@@ -107,8 +107,10 @@ def padding_after(length: Column, sequence_length: int) -> Column:
     return F.when(F.bit_count(length) == 1, 0).otherwise(sequence_length - length)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: ``doc_ids``, ``piece_lengths``, ``padding`` and padded ``ids``."""
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
+    """Per ``sequence_id``: ``doc_ids``, ``piece_lengths``, ``padding`` and padded ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     padding = padding_after(F.sum("length"), sequence_length).cast("int")
     pads = F.array_repeat(F.lit(pad_id.to_bytes(4, "little")), "padding")
@@ -141,7 +143,7 @@ def _encode(
 def _pack_group(
     batches: Iterator[pa.RecordBatch], id_type: np.dtype, capacity: int, most_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Only a flood of identical rows swells a group beyond ``most_bytes``; it is packed in parts."""
+    """Only identical rows can swell a group beyond ``most_bytes``; it is packed in parts."""
     used = 0
     for part in in_chunks(batches, most_bytes):
         docs = part.sort_by([("doc_id", "ascending"), ("ids", "ascending")])

@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-Every word is hidden in turn and predicted from the words on both sides of it, and a document's score
-is the sum of those conditional log-probabilities. A network predicts the word's class, and counts
-over the whole corpus give the word within its class, which keeps the softmax small.
+Every word is hidden in turn and predicted from the words on both sides of it, and a document's
+score is the sum of those conditional log-probabilities. A network predicts the word's class, and
+counts over the whole corpus give the word within its class, which keeps the softmax small.
 
 The network learns from every word of the corpus. In each of a few passes, all tasks train copies of
 it on a further share of the documents, and the copies are averaged (McMahan et al., 2017).
@@ -54,9 +54,9 @@ class Training:
 class Vocabulary:
     """Token ids of the frequent words, and for each id what the network needs to know of it.
 
-    Id 0 stands for all other words. They form one class, in which each of them, and any unseen word,
-    is equally likely. The other classes are runs of the alphabet with about equal counts, so that
-    they tell scripts, capitals and common words apart.
+    Id 0 stands for all other words. They form one class, in which each of them, and any unseen
+    word, is equally likely. The other classes are runs of the alphabet with about equal counts, so
+    that they tell scripts, capitals and common words apart.
     """
 
     ids: dict[str, int]
@@ -69,14 +69,16 @@ class Vocabulary:
     def of(
         cls, words: list[str], counts: np.ndarray, rare_words: int, network: WindowNetwork
     ) -> Self:
-        """``words`` are sorted, and ``counts`` begins with the total of the ``rare_words`` others."""
+        """``words`` are sorted, and ``counts`` begins with the total of all ``rare_words``."""
         shares = (starts_of(counts[1:]) + counts[1:] / 2) / max(counts[1:].sum(), 1)
         classes = np.append(0, 1 + shares * (network.classes - 1)).astype(np.int64)
         within_class = np.log(counts / np.bincount(classes, counts)[classes])
         within_class[0] = -np.log(rare_words + 1)
-        # Input 0 is the edge of a document. The commonest words enter as themselves, others by class.
+        # Input 0 is a document's edge. The commonest words enter as themselves, others by class.
         inputs = 1 + classes
-        commonest = 1 + np.argsort(-counts[1:], kind="stable")[: network.inputs - network.classes - 1]
+        commonest = 1 + np.argsort(-counts[1:], kind="stable")[
+            : network.inputs - network.classes - 1
+        ]
         inputs[commonest] = network.classes + 1 + np.arange(len(commonest))
         ids = {word: number for number, word in enumerate(words, start=1)}
         return cls(ids, counts, classes, within_class, inputs)
@@ -99,9 +101,9 @@ class MaskedModel:
         """For each row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
         Every word of every text is scored, in natural logarithms; no window reaches into another
-        document. A null, empty or blank text has no tokens, a likelihood of 0 and a null perplexity.
-        Null ids and repeated rows stay as they are, other columns are ignored, and an empty table
-        gives no rows.
+        document. A null, empty or blank text has no tokens, a likelihood of 0 and a null
+        perplexity. Null ids and repeated rows stay as they are, other columns are ignored, and an
+        empty table gives no rows.
         """
         vocabulary = share(docs.sparkSession, self.vocabulary)
         return self._score_tokens(_tokenised(docs, vocabulary, F.lit(0)), vocabulary)
@@ -122,7 +124,8 @@ def train_and_score(
     """
     if network.classes < 2 or network.inputs <= network.classes:
         raise ValueError("a network needs at least two classes, and more inputs than classes")
-    spark, vocabulary = docs.sparkSession, _count_vocabulary(docs, network, training.vocabulary_size)
+    spark = docs.sparkSession
+    vocabulary = _count_vocabulary(docs, network, training.vocabulary_size)
     shared, tokens = share(spark, vocabulary), Table.scratch(spark, "tokens")
     turn = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), training.passes)
     tokens.replace(_tokenised(docs, shared, turn), partition_by=["turn"])
@@ -186,7 +189,7 @@ class _Windows:
         self._classes = vocabulary.classes
 
     def examples(self, tokens: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbours of these tokens, without the tokens themselves, and the tokens' classes."""
+        """The neighbours of these tokens, without the tokens themselves, and their classes."""
         neighbours = self._inputs.take(self._places[tokens, None] + self._around)
         return neighbours.astype(np.intp), self._classes.take(self.ids[tokens])
 

@@ -30,7 +30,7 @@ _SCORES = "expected_grade double, tail_probability double"
 
 
 class _Features(NamedTuple):
-    """A sparse matrix, row after row: the entries' ``columns`` and ``values``, and each row's size."""
+    """A sparse matrix, row after row: ``columns`` and ``values``, and each row's size."""
 
     columns: np.ndarray
     values: np.ndarray
@@ -65,7 +65,9 @@ class _Features(NamedTuple):
 
     def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
         sums = np.zeros(width, np.float32)
-        np.add.at(sums, self.columns, np.repeat(per_row.astype(np.float32), self.sizes) * self.values)
+        np.add.at(
+            sums, self.columns, np.repeat(per_row.astype(np.float32), self.sizes) * self.values
+        )
         return sums
 
 
@@ -122,9 +124,9 @@ def fit_ordinal_model(
 ) -> OrdinalModel:
     """Fit the ``grade`` that ``ratings`` give to a ``doc_id``; higher is better.
 
-    The sample is a seeded choice of at most ``max_examples`` ratings, and fewer if their whole texts
-    have more than ``max_entries`` features together, which take 8 bytes each. ``penalty`` weighs the
-    squared weights of telling features against the summed loss.
+    The sample is a seeded choice of at most ``max_examples`` ratings, and fewer if their whole
+    texts have more than ``max_entries`` features together, which take 8 bytes each. ``penalty``
+    weighs the squared weights of telling features against the summed loss.
 
     Ratings with a null id or grade, and those of absent or wordless texts, teach nothing. Repeated
     and conflicting ratings each count. If only one grade occurs, the model always predicts it.
@@ -210,7 +212,9 @@ def _relevance(features: _Features, levels: np.ndarray, squares: np.ndarray) ->
     sums = np.stack([features.transposed_times(levels == n, width) for n in range(len(shares))])
     spread = np.maximum(sums / sums.sum(axis=0), 1e-12)
     occurrences = sums.sum(axis=0) ** 2 / squares
-    return _sigmoid(occurrences * (spread * np.log(spread / shares)).sum(axis=0) - np.log(20 * width))
+    return _sigmoid(
+        occurrences * (spread * np.log(spread / shares)).sum(axis=0) - np.log(20 * width)
+    )
 
 
 def _fit(

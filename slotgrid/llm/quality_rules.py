@@ -115,8 +115,8 @@ def apply_rules(
     """For each row of ``docs``: ``doc_id``, all ``COUNTS``, ``failed_rules`` and ``kept``.
 
     Whole texts are measured, however long, and nothing is shuffled. A null text counts as empty and
-    has all counts 0. A value exactly on a bound passes. Null ids and repeated rows stay as they are,
-    other columns are ignored, and an empty table gives no rows.
+    has all counts 0. A value exactly on a bound passes. Null ids and repeated rows stay as they
+    are, other columns are ignored, and an empty table gives no rows.
     """
     verdict = compile_rules("text", rules, stop_words).alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -141,7 +141,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
 
 
 def _words_in_repeated_runs(words: Column) -> Column:
-    """Sorting brings equal runs together: first by hash, which is fast, then the few left by text."""
+    """Sorting brings equal runs together: first quickly by hash, then the few left by text."""
 
     def run_at(start: Column) -> list[Column]:
         return [F.get(words, start + shift) for shift in range(_RUN)]

@@ -23,7 +23,7 @@ NEIGHBOURS = 20
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and whether all rules keep it."""
+    """Each document's counts, whether it is too short or repetitive, and whether it is kept."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([TOO_SHORT.name, REPETITIVE.name]))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return apply_rules(read_table(spark, data_dir, "documents")).select(
@@ -36,10 +36,12 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = recipe.packed(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's article, found with weights that are learnt from the pages that declare theirs."""
+    """Each page's article, found with weights learnt from the pages that declare theirs."""
     pages = read_table(spark, data_dir, "pages")
     return extract_main_text(pages, Weights.fit(pages))
 
@@ -103,7 +105,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the base kinds, and the spans of all kinds."""
+    """Each document's secrets: counts and a digest of the base kinds, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))

@@ -17,5 +17,5 @@ class _WithCode:
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast ``model`` for use in tasks, with its code, so executors need not have this package."""
+    """Broadcast ``model`` to tasks with its code, so executors need not have this package."""
     return spark.sparkContext.broadcast(_WithCode(model))

@@ -1,9 +1,9 @@
 """Exact top-k search of many queries over all vectors, with vector-approximation files.
 
 The index is a table of blocks, each with the approximations and the exact vectors of a few thousand
-rows. A tile takes one block of queries through a stripe of several index blocks, carrying its k best
-along, and the tiles' results are merged per query. Pairs of vectors never become rows. Every query
-does scan every approximation, so the work grows as queries times vectors.
+rows. A tile takes one block of queries through a stripe of several index blocks, carrying its k
+best along, and the tiles' results are merged per query. Pairs of vectors never become rows. Every
+query does scan every approximation, so the work grows as queries times vectors.
 """
 
 from dataclasses import dataclass
@@ -49,12 +49,13 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, bits: int = 5, block_values: int = BLOCK_VALUES) -> Self:
-        """Approximate each component by ``bits``. More bits mean fewer reads, never other results."""
+        """Approximate each component by ``bits``. More bits mean fewer reads, nothing else."""
         if not 1 <= bits <= 8:
             raise ValueError("bits must lie between 1 and 8")
         rows, _ = _in_blocks(vectors, block_values)
         blocks = rows.groupBy("block").applyInArrow(
-            lambda block: _index_block(block, bits), "block long, approximations binary, exact binary"
+            lambda block: _index_block(block, bits),
+            "block long, approximations binary, exact binary",
         )
         return cls(materialize(blocks.withColumn("is_whole", F.lit(_is_whole(vectors)))))
 
@@ -79,7 +80,9 @@ class VectorIndex:
         number = "long" if is_whole is not False and _is_whole(queries) else "double"
         stripes = (last_block or 0) // STRIPE_BLOCKS + 1
         asked, query_blocks = _in_blocks(queries, block_values)
-        asked = asked.withColumnRenamed("block", "asking").withColumn("stripe", _each_below(stripes))
+        asked = asked.withColumnRenamed("block", "asking").withColumn(
+            "stripe", _each_below(stripes)
+        )
         searched = self.blocks.withColumn("stripe", F.pmod("block", stripes))
         searched = searched.withColumn("asking", _each_below(query_blocks))
         search = partial(Search, k=k, metric=metric, skip_own_id=skip_own_id)
@@ -106,10 +109,12 @@ def _each_below(count: int) -> Column:
 
 
 def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
-    """The usable rows, dealt by id so that copies of one vector spread, and the number of blocks."""
+    """The usable rows, dealt by id so that equal vectors spread, and the number of blocks."""
     is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    blocks = (rows.agg(F.sum(F.size("embedding") + _ROW_VALUES)).first()[0] or 0) // block_values + 1
+    blocks = (
+        (rows.agg(F.sum(F.size("embedding") + _ROW_VALUES)).first()[0] or 0) // block_values + 1
+    )
     block = F.pmod(F.xxhash64("vec_id"), blocks).cast("long")
     return rows.where(is_finite).withColumn("block", block), blocks
 

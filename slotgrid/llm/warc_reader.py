@@ -54,8 +54,8 @@ def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
 class Packages:
     """The packages whose paths are the one column of ``paths``.
 
-    No packages, or empty ones, give no rows. A damaged directory, index or record fails the job with
-    a ``MalformedArchiveError`` that names the package; nothing is skipped in silence.
+    No packages, or empty ones, give no rows. A damaged directory, index or record fails the job
+    with a ``MalformedArchiveError`` that names the package; nothing is skipped in silence.
     """
 
     def __init__(self, paths: DataFrame):
@@ -89,10 +89,11 @@ class Packages:
     def records(self, span_bytes: int = SPAN_BYTES) -> DataFrame:
         """Every record of every archive member, whether an index lists it or not.
 
-        A row has ``record_id``, ``record_type``, ``url``, ``date``, ``page_id``, ``payload_digest``,
-        ``payload_bytes`` and ``payload``. A revisit has no payload, but the size and digest of the
-        one that it ``refers_to``. A member is read in spans of about ``span_bytes``, each beginning
-        at an indexed record; one that is deflated or has no index is streamed by a single task.
+        A row has ``record_id``, ``record_type``, ``url``, ``date``, ``page_id``,
+        ``payload_digest``, ``payload_bytes`` and ``payload``. A revisit has no payload, but the
+        size and digest of the one that it ``refers_to``. A member is read in spans of about
+        ``span_bytes``, each beginning at an indexed record; one that is deflated or has no index is
+        streamed by a single task.
         """
         member = ["package", "member"]
         archives = self._archives().selectExpr(*member, "method", "start", "start + size AS end")

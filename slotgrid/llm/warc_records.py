@@ -38,12 +38,14 @@ class Record(NamedTuple):
 
 def http_head(payload_bytes: int) -> bytes:
     """The status line and headers of a successful HTML response."""
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+    head = (
+        b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+    )
     return head % payload_bytes
 
 
 def target_uri(url: str | None) -> str:
-    """A URL that is safe in a header: white space, controls and other scripts are percent-encoded."""
+    """A URL that is safe in a header: white space, controls and non-ASCII are escaped."""
     return quote(url or "about:blank", safe="!#$%&'()*+,/:;=?@[]")
 
 

@@ -1,6 +1,5 @@
 """Writing pages as ZIP-packaged web archives, in the WACZ layout, storing each payload once."""
 
-import hashlib
 import json
 import zlib
 from collections.abc import Iterator

@@ -1,4 +1,4 @@
-"""A small network in NumPy that predicts a hidden token's class from its neighbours on both sides."""
+"""A small NumPy network that predicts a hidden token's class from its neighbours on both sides."""
 
 from dataclasses import dataclass
 from math import prod
@@ -11,8 +11,8 @@ class WindowNetwork:
     """The sizes of the network. Its parameters are one flat vector, which is easy to average.
 
     Each of the ``window`` neighbours on either side is one of ``inputs`` symbols, embedded in
-    ``width`` numbers. These pass side by side through ``hidden`` rectified units into a softmax over
-    ``classes``.
+    ``width`` numbers. These pass side by side through ``hidden`` rectified units into a softmax
+    over ``classes``.
     """
 
     inputs: int = 4096
@@ -56,7 +56,8 @@ class WindowNetwork:
     @property
     def _shapes(self) -> list[tuple[int, int]]:
         hidden, classes, seen = self.hidden, self.classes, 2 * self.window * self.width
-        return [(self.inputs, self.width), (hidden, seen), (hidden, 1), (classes, hidden), (classes, 1)]
+        dense = [(hidden, seen), (hidden, 1), (classes, hidden), (classes, 1)]
+        return [(self.inputs, self.width), *dense]
 
     def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
         layers, start = [], 0

@@ -45,7 +45,9 @@ def labelled_pages(seed):
 
 
 def texts_of(pages, weights):
-    return [text for _, text in rows_of(extract_main_text(pages, weights).select("page_id", "text"))]
+    return [
+        text for _, text in rows_of(extract_main_text(pages, weights).select("page_id", "text"))
+    ]
 
 
 @settings(max_examples=200)
@@ -57,9 +59,12 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
 
 @pytest.mark.parametrize("labels", ["content", None], ids=["given labels", "declared articles"])
 def test_held_out_pages_give_exactly_their_articles(spark, labels):
-    weights, held_out = Weights.fit(table_of(spark, PAGES, labelled_pages(0)), labels), labelled_pages(1)
+    weights = Weights.fit(table_of(spark, PAGES, labelled_pages(0)), labels)
+    held_out = labelled_pages(1)
     assert texts_of(table_of(spark, PAGES, held_out), weights) == [row[3] for row in held_out]
-    assert all((weights.weight(*feature) > 0) == ("words" in feature[1]) for feature in weights.counts)
+    assert all(
+        (weights.weight(*feature) > 0) == ("words" in feature[1]) for feature in weights.counts
+    )
 
 
 def test_labels_move_the_region(spark):
@@ -76,9 +81,13 @@ def test_sample_and_odd_pages_give_their_whole_articles(spark, store, sample_dir
         return "\n".join(filter(None, (" ".join(html.unescape(each).split()) for each in blocks)))
 
     rows = [(*row, article(row[2])) for row in read_rows(sample_dir, "pages")]
-    tricky = "<P> a&amp;lt;b &#x1F600;\n un<i>bro</i>ken <!-- <p>no --> 1 < 2<script>'<p>'</script><br>x"
+    tricky = (
+        "<P> a&amp;lt;b &#x1F600;\n un<i>bro</i>ken <!-- <p>no --> 1 < 2<script>'<p>'</script><br>x"
+    )
     rows += [(None, None, None, ""), (-1, "", "", ""), (-2, "u", "<nav>only a menu</nav>", "")]
-    rows += [(-3, "u", tricky, "a&lt;b \U0001f600 unbroken 1 < 2\nx"), (-4, "u", "bare", "bare")] * 2
+    rows += [
+        (-3, "u", tricky, "a&lt;b \U0001f600 unbroken 1 < 2\nx"), (-4, "u", "bare", "bare")
+    ] * 2
     rows += [(-5, "u", "<article>" + "<p>same line" * 30_000, "\n".join(["same line"] * 30_000))]
     found = rows_of(main_texts(spark, store(pages=table_of(spark, PAGES, rows))))
     assert found == ordered((page, url, text, len(text)) for page, url, _, text in rows)

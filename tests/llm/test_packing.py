@@ -45,7 +45,9 @@ def test_the_tree_finds_the_bins_that_a_linear_search_finds(sizes):
 @given(st.lists(st.none() | st.text() | st.text("aİΣ's1. \n\x1c\x85 ́"), min_size=1))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(by_word, ids_of, texts):
     ids, counts = by_word.encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [*map(ids_of, texts)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [
+        *map(ids_of, texts)
+    ]
 
 
 def test_a_tokenizer_that_keeps_white_space_cannot_work_by_word():

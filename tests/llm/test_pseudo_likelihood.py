@@ -32,7 +32,9 @@ def test_the_gradient_equals_finite_differences():
     def loss(parameters):
         return -network.log_probabilities(parameters, *examples).sum()
 
-    expected = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
+    expected = [
+        (loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))
+    ]
     assert network.gradient(point, *examples) == pytest.approx(expected, abs=1e-5)
 
 
@@ -44,7 +46,9 @@ def test_a_score_sums_each_words_probability_given_both_sides(trained):
         inputs, total = [0, 0, *known.inputs[ids], 0, 0], known.within_class[ids].sum()
         around = np.array([inputs[at : at + 2] + inputs[at + 3 : at + 5] for at in range(len(ids))])
         if len(ids):
-            total += model.network.log_probabilities(model.parameters, around, known.classes[ids]).sum()
+            total += model.network.log_probabilities(
+                model.parameters, around, known.classes[ids]
+            ).sum()
         expected.append((doc, len(ids), total, np.exp(-total / len(ids)) if len(ids) else None))
     found, expected = (np.array(each, float) for each in (rows_of(scores), ordered(expected)))
     assert found == pytest.approx(expected, rel=1e-4, nan_ok=True)

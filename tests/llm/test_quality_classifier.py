@@ -31,7 +31,9 @@ def model(spark):
     examples = [rated(number) for number in range(200)]
     docs = documents(spark, [row[:2] for row in examples] + odd_documents())
     useless = [(None, 9), (1, None), (-1, 9), (-3, 9), (777, 9)]
-    return fit_ordinal_model(docs, table_of(spark, RATINGS, [row[::2] for row in examples] + useless))
+    return fit_ordinal_model(
+        docs, table_of(spark, RATINGS, [row[::2] for row in examples] + useless)
+    )
 
 
 def test_held_out_texts_get_their_grades_and_ordered_tails(model):
@@ -40,7 +42,9 @@ def test_held_out_texts_get_their_grades_and_ordered_tails(model):
     assert stored.grades.tolist() == GRADES and (np.diff(stored.thresholds) > 0).all()
     expected, tails = zip(*[stored.predict(pa.array(texts), least) for least in range(1, 7)])
     assert np.abs(expected[0] - grades).mean() < 0.05
-    assert (np.diff(tails, axis=0) <= 0).all() and np.sum(tails, axis=0) == pytest.approx(expected[0])
+    assert (
+        (np.diff(tails, axis=0) <= 0).all() and np.sum(tails, axis=0) == pytest.approx(expected[0])
+    )
 
 
 def test_odd_rows_are_scored_and_selected_alike(spark, model):
@@ -70,7 +74,9 @@ def test_too_few_ratings_give_a_defined_result(spark, grades, bounds, expected):
 
 
 def test_held_out_clean_documents_stay_while_junk_and_toxic_ones_go(spark, data_root):
-    docs, labels = (recipe.read_table(spark, data_root / "sf0.1", n) for n in ("documents", "labels"))
+    docs, labels = (
+        recipe.read_table(spark, data_root / "sf0.1", n) for n in ("documents", "labels")
+    )
     ratings = recipe.graded(labels)
     model = fit_ordinal_model(docs, ratings.where("hash(doc_id) > 0"))
     scores = score_documents(docs.join(ratings.where("hash(doc_id) <= 0"), "doc_id"), model, 2)

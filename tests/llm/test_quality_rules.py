@@ -62,6 +62,8 @@ def test_a_threshold_table_becomes_one_projection(spark, store):
 
 def test_the_rules_agree_with_the_labels(spark, medium_dir):
     quality = {doc: good for doc, good, _ in read_rows(medium_dir, "labels")}
-    judged = rows_of(rule_verdicts(spark, medium_dir).where("n_words >= 50").select("doc_id", "kept"))
+    judged = rows_of(
+        rule_verdicts(spark, medium_dir).where("n_words >= 50").select("doc_id", "kept")
+    )
     agreed = [kept == quality[doc] for doc, kept in judged if doc in quality]
     assert sum(agreed) >= 0.99 * len(agreed) > 0

@@ -1,4 +1,4 @@
-"""Packaged web archives: round trips, and packages that other tools wrote. All pages are made up."""
+"""Packaged web archives: round trips, and packages of other tools. All pages are made up."""
 
 import gzip
 import io
@@ -49,7 +49,8 @@ def test_every_payload_comes_back_whether_scanned_in_spans_or_fetched(spark, tmp
 
 
 def foreign_record(number):
-    return b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\nContent-Length: 1\r\n\r\n%d\r\n\r\n" % number
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\nContent-Length: 1\r\n\r\n"
+    return head + b"%d\r\n\r\n" % number
 
 
 def test_members_without_an_index_or_with_compression_are_read_whole(spark, tmp_path):
