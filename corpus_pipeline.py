@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
-works on all that the stage before it kept. All but the last return the columns that they were given,
-extra ones included, whatever their names. An empty table passes through every stage as empty.
+works on all that the stage before it kept. All but the last return the columns that they were
+given, extra ones included, whatever their names. An empty table passes through every stage as
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and recount ``n_chars`` there. All other rows stay the same."""
+    """Replace every secret by a marker and recount ``n_chars`` there. Other rows stay the same."""
     return recipe.scanned(docs).redact(docs, length_column="n_chars")
 
 
@@ -61,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is stored as Parquet in the shared folder and reread."""
+    """Apply all stages to ``documents``. Each is stored as shared Parquet and reread."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
