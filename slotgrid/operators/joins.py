@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
@@ -7,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotgrid.jvm import estimated_bytes
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # A key is hot from about this many rows on.
@@ -71,7 +74,8 @@ def split_lookup(
 
     ``dimension`` must have one row per key. If it is small, it is broadcast. Otherwise only its
     rows for the ``hot_keys`` are, and just the other facts go through a shuffled join. The hot keys
-    are sampled from ``facts``, or from a cheaper frame with the same keys.
+    are sampled from ``facts``, or from a cheaper frame with the same keys. Both inputs are read
+    several times, so store those that are costly to compute.
     """
     if fits_broadcast(dimension):
         return lookup(facts, F.broadcast(dimension), on, how)
@@ -111,8 +115,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark estimates a small extract of a large table at the size of the table. So unless its
     estimate is small already, the rows are measured against ``BROADCAST_LIMIT_BYTES``.
     """
-    threshold = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
+    if estimated_bytes(rows) <= _automatic_broadcast_bytes(rows):
         return True
     varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
     sizes = [f"zeroifnull(octet_length(string(`{name}`)))" for name in varying]
@@ -125,5 +128,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def _automatic_broadcast_bytes(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

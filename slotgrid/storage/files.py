@@ -4,10 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-
-def java_class(spark: SparkSession, name: str):
-    """The JVM class with this qualified name, for the little that PySpark does not wrap."""
-    return getattr(spark._jvm, name)
+from slotgrid.jvm import hadoop_configuration, java_class
 
 
 class Folder:
@@ -16,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._java_path = java_class(spark, "org.apache.hadoop.fs.Path")
         given = self._java_path(str(path))
-        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = given.getFileSystem(hadoop_configuration(spark))
         self._root = self._file_system.makeQualified(given)
         self.path: str = self._root.toString()
 

@@ -7,12 +7,12 @@ replaces, and a restart needs no clean-up.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slotgrid.errors import ConcurrentWriteError, MissingTableError
@@ -22,6 +22,8 @@ from slotgrid.storage.scratch import scratch_path
 # With this writer option, a task's files become visible as soon as that task succeeds.
 _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+_PART = "part"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -83,6 +85,12 @@ class Table:
         """The rows as of now. Later commits do not change the returned frame."""
         return self._read(self.latest())
 
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The rows of these parts of a table that ``replace_parts`` writes."""
+        commit = self.latest()
+        folders = [folder for folder in commit.folders if _part_of(folder) in parts]
+        return self._read(Commit(commit.version, commit.schema, folders))
+
     def start_from(self, parquet_path: str, schema: StructType) -> Self:
         """Begin with existing Parquet data, without copying it. Does nothing to a begun table."""
         if not self.exists():
@@ -94,6 +102,22 @@ class Table:
         base = self.latest()
         self._commit(base, rows.schema, [self._write(rows, partition_by)], notes)
 
+    def replace_in_turn(self, pieces: Sequence[DataFrame]) -> None:
+        """Make ``pieces``, of which only one is computed at a time, the whole table."""
+        base = self.latest()
+        self._commit(base, pieces[0].schema, [self._write(piece) for piece in pieces], {})
+
+    def replace_parts(
+        self, rows: DataFrame, part: Column, parts: Collection[int], **notes: Any
+    ) -> None:
+        """Put ``rows``, in a folder per value of ``part``, in place of ``parts``; keep others."""
+        base = self.latest()
+        folder = self._write(rows.withColumn(_PART, part).hint("rebalance", _PART), [_PART])
+        names = Folder(self.spark, self._root.resolve(folder)).names()
+        written = [f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
+        kept = [each for each in base.folders if _part_of(each) not in parts]
+        self._commit(base, rows.schema, kept + written or [folder], notes)
+
     def update(self, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace the table with a function of its current rows."""
         base = self.latest()
@@ -106,17 +130,19 @@ class Table:
         _require_same_columns(base, rows.schema)
         self._commit(base, rows.schema, [*base.folders, self._write(rows)], notes)
 
-    def append_as_computed(self, rows: DataFrame) -> None:
-        """Add ``rows`` task by task, keeping those of finished tasks if the job dies.
+    def append_as_computed(self, waves: Iterable[DataFrame], **notes: Any) -> None:
+        """Add ``waves`` one after another and task by task, keeping what finished if the job dies.
 
         This is for records of side effects, where a partial record is better than none.
         """
         base, folder = self.latest(), _new_data_folder()
-        _require_same_columns(base, rows.schema)
         target = Folder(self.spark, self._root.resolve(folder))
-        target.create()
-        self._commit(base, rows.schema, [*base.folders, folder], {})
-        rows.write.mode("append").options(**_COMMIT_EACH_TASK).parquet(target.path)
+        for number, rows in enumerate(waves):
+            if not number:
+                _require_same_columns(base, rows.schema)
+                target.create()
+                self._commit(base, rows.schema, [*base.folders, folder], notes)
+            rows.write.mode("append").options(**_COMMIT_EACH_TASK).parquet(target.path)
 
     def compact(self, newest: int, fold: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Rewrite the ``newest`` folders as one that holds the ``fold`` of their rows."""
@@ -147,6 +173,11 @@ def _commit_file(version: int) -> str:
     return f"{version:012d}.json"
 
 
+def _part_of(folder: str) -> int | None:
+    _, is_part, number = folder.rpartition(f"/{_PART}=")
+    return int(number) if is_part else None
+
+
 def _new_data_folder() -> str:
     return f"data/{uuid4().hex}"
 
