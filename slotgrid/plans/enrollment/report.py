@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from slotgrid.operators.crosstab import Axis, Crosstab, count_claims, require_uncontested
 from slotgrid.operators.joins import lookup
 from slotgrid.operators.ordering import number_rows
+from slotgrid.plans.worksheets.remote import SheetClient, rewrite_worksheet
+from slotgrid.sinks.delivery import Quota
 from slotgrid.sinks.worksheet import replace_worksheet
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.table import Table
@@ -133,3 +135,10 @@ def publish_enrollment(
     grid = enrollment_crosstab(sources, strict=strict).to_grid()
     set_aside.replace(left_off_report(sources.seminars, sources.slots))
     return replace_worksheet(grid, worksheet)
+
+
+def publish_enrollment_remotely(
+    sources: Sources, worksheet_id: int, client: SheetClient, quota: Quota | None = None
+) -> None:
+    """Clear a worksheet of a spreadsheet service and write the current report to it."""
+    rewrite_worksheet(enrollment_crosstab(sources).to_grid().cells, worksheet_id, client, quota)

@@ -9,7 +9,14 @@ from slotgrid.plans.reminders.outbox import (
     one_row_per_user,
     render_outbox,
 )
-from slotgrid.sinks.delivery import SENT, Quota, Sender, contact_nobody, deliver
+from slotgrid.sinks.delivery import (
+    MAX_RETRIES,
+    SENT,
+    Quota,
+    Sender,
+    contact_nobody,
+    deliver_in_waves,
+)
 from slotgrid.storage.table import Table
 
 # The send log's columns, and two that only runs of this package fill.
@@ -40,7 +47,7 @@ def send_reminders(
     """
     outbox.replace(render_outbox(users, templates))
     messages = outbox.read()
-    receipts.append_as_computed(deliver(messages, sender, ["user_id"], quota))
+    receipts.append_as_computed(deliver_in_waves(messages, sender, ["user_id"], quota))
     return messages
 
 
@@ -55,8 +62,8 @@ def run_campaign(
     """Send those of ``messages``, one per user, that ``log`` does not show as sent in ``campaign``.
 
     They replace the content of ``outbox``, which is returned, each with its earlier ``attempts``.
-    The sender gets ``campaign`` and ``user_id`` with every message as its stable key. Outcomes
-    reach the log task by task, so even after a crash the next run repeats little.
+    The sender gets ``campaign`` and ``user_id`` with every message as its stable key. Each call of
+    it is logged, wave by wave, so after a crash the next run repeats one wave at most.
     """
     logged = _read_log(log)
     in_campaign = F.col("campaign") == campaign
@@ -65,19 +72,24 @@ def run_campaign(
         F.bool_or(F.col("outcome") == SENT).alias("done"),
     )
     remaining = messages.join(history, "user_id", "left").where("done IS NOT TRUE").drop("done")
-    outbox.replace(remaining.fillna(0, ["attempts"]).withColumn("campaign", F.lit(campaign)))
+    marks = {"campaign": F.lit(campaign), "line": F.monotonically_increasing_id()}
+    outbox.replace(remaining.fillna(0, ["attempts"]).withColumns(marks))
 
     pending = outbox.read()
-    latest = logged.agg(F.max("attempt_id"), F.max(F.when(in_campaign, F.col("run_no"))))
-    last_attempt, last_run = latest.first()
-    outcomes = deliver(pending, sender, ["campaign", "user_id"], quota).withColumns(
-        {
-            "attempt_id": F.monotonically_increasing_id() + (last_attempt or 0) + 1,
-            "run_no": F.lit((last_run or 0) + 1),
-        }
+    runs = logged.where(in_campaign).select(F.lit(0).alias("line"), "run_no")
+    last_line, last_run = runs.union(pending.select("line", F.lit(0))).groupBy().max().first()
+    # Ids for all possible calls are reserved in the commit, before anything is sent.
+    first_id, calls = _last_attempt_id(log) + 1, MAX_RETRIES + 1
+    numbers = {
+        "attempt_id": first_id + F.col("line") * calls + F.col("call_no"),
+        "run_no": F.lit((last_run or 0) + 1),
+    }
+    waves = deliver_in_waves(pending, sender, ["campaign", "user_id", "line"], quota)
+    log.append_as_computed(
+        (wave.withColumns(numbers).select(*LOG_COLUMNS) for wave in waves),
+        last_attempt_id=first_id + ((last_line or 0) + 1) * calls,
     )
-    log.append_as_computed(outcomes.select(*LOG_COLUMNS))
-    return pending
+    return pending.drop("line")
 
 
 def resume_last_campaign(
@@ -97,6 +109,12 @@ def resume_last_campaign(
     return run_campaign(messages, latest.campaign if latest else "", outbox, log, sender, quota)
 
 
+def _last_attempt_id(log: Table) -> int:
+    """Only a log that another writer changed last has to be scanned for this."""
+    noted = log.latest().notes.get("last_attempt_id")
+    return noted or _read_log(log).agg(F.max("attempt_id")).first()[0] or 0
+
+
 def _read_log(log: Table) -> DataFrame:
     """The log with all of ``LOG_COLUMNS``, even if it is new or was begun by another writer."""
     nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in LOG_COLUMNS.items()]

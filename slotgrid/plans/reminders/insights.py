@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def _was_sent() -> Column:
-    return F.col("outcome") == SENT
+    return F.col("outcome").eqNullSafe(SENT)
 
 
 def distinct_attempts(send_log: DataFrame, *columns: str) -> DataFrame:

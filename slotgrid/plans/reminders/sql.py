@@ -150,6 +150,6 @@ SELECT outcome AS failure, if(wait = 0, 0, 2 ** floor(log2(wait)))::BIGINT AS wa
        count(*) AS retries, count(*) FILTER (next_outcome = 'sent') AS sent,
        sent / retries AS success_rate
 FROM attempts
-WHERE outcome <> 'sent' AND wait IS NOT NULL
+WHERE outcome IS DISTINCT FROM 'sent' AND wait IS NOT NULL
 GROUP BY failure, waited_s
 """

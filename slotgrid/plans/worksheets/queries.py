@@ -17,8 +17,9 @@ from slotgrid.storage.table import Table
 # The occupancy sheet's header row, a small block, its name column and its body.
 REPORT_RANGES = ("A1:BF1", "C2:D3", "A2:A", "B2:BC")
 
-# A dry run is paced for real but contacts nobody, so each lane gets generous quotas per period.
-DRY_RUN_MESSAGES, DRY_RUN_BLOCKS, DRY_RUN_SECONDS = 1_000, 2, 0.02
+# A dry run is paced for real but contacts nobody, so its quotas are generous.
+DRY_RUN_CHAT = Quota(requests=10_000, seconds=0.1, lanes=8)
+DRY_RUN_SHEETS = Quota(requests=80, seconds=0.1, lanes=8)
 
 
 def grid_slice(
@@ -54,12 +55,15 @@ def report_row_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rows(ParquetSources(spark, data_dir).sheet_cells, Table.scratch(spark, "rows"))
 
 
-def paced_remote_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def paced_remote_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    chat_quota: Quota = DRY_RUN_CHAT,
+    sheets_quota: Quota = DRY_RUN_SHEETS,
+) -> DataFrame:
     """Dry-run the push of reminders and report cells, and list every request with its outcome."""
     sources, receipts = ParquetSources(spark, data_dir), Table.scratch(spark, "receipts")
-    lanes = spark.sparkContext.defaultParallelism
-    chat = Service(contact_nobody, Quota(DRY_RUN_MESSAGES * lanes, DRY_RUN_SECONDS, lanes))
-    sheets = Service(contact_nobody, Quota(DRY_RUN_BLOCKS * lanes, DRY_RUN_SECONDS, lanes))
+    chat, sheets = Service(contact_nobody, chat_quota), Service(contact_nobody, sheets_quota)
     messages = render_outbox(sources.users)
     sent = push_to_services(messages, sources.sheet_cells, chat, sheets, receipts)
     return sent.select("service", "address", "items", "outcome")

@@ -4,15 +4,21 @@ A spreadsheet sender gets an ``address`` such as ``A1:BF100`` and its ``values``
 value means "leave this cell as it is", and the empty text clears it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import zip_longest
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotgrid.errors import DeliveryError
+from slotgrid.functions.a1 import range_label
 from slotgrid.functions.cells import or_blank
 from slotgrid.operators.grid import CELL_KEY, to_blocks
-from slotgrid.sinks.delivery import SENT, Quota, Sender, deliver
+from slotgrid.sinks.delivery import SENT, Quota, Sender, deliver_in_waves, paced
 from slotgrid.storage.scratch import materialize
 from slotgrid.storage.table import Table
 
@@ -25,11 +31,29 @@ class Service:
     """How to reach a remote service, and how often that is allowed."""
 
     sender: Sender
-    quota: Quota
+    quota: Quota | None
 
-    def send(self, requests: DataFrame) -> DataFrame:
-        """The outcomes of requests that each have an ``address`` and a number of ``items``."""
-        return deliver(requests, self.sender, ["address", "items"], self.quota)
+    def send(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The outcomes, in waves, of requests with an ``address`` and a number of ``items``."""
+        return deliver_in_waves(
+            materialize(requests), self.sender, ["address", "items"], self.quota
+        )
+
+
+class SheetClient(Protocol):
+    """A picklable connection to a spreadsheet service. Its methods raise as senders do."""
+
+    def clear(self, worksheet_id: int) -> None:
+        """Remove every cell of the worksheet."""
+
+    def write(self, worksheet_id: int, address: str, values: list[list[str | None]]) -> None:
+        """Set the cells of a range, row by row; None leaves a cell as it is."""
+
+    def size(self, worksheet_id: int) -> tuple[int, int]:
+        """The rows and columns within which all cells lie."""
+
+    def read(self, worksheet_id: int, address: str) -> list[list[str | None]]:
+        """The cells of a range, row by row; absent ones are None or left off at the end."""
 
 
 def _sheet_requests(cells: DataFrame) -> DataFrame:
@@ -46,8 +70,11 @@ def push_to_services(
     """
     to_chat = chat.send(messages.selectExpr("*", "string(user_id) AS address", "1L AS items"))
     to_sheets = sheets.send(_sheet_requests(cells))
-    both = to_sheets.selectExpr("'sheets' AS service", "*").union(to_chat.selectExpr("'chat'", "*"))
-    receipts.append_as_computed(both)
+    side_by_side = zip_longest(
+        (wave.selectExpr("'sheets' AS service", "*") for wave in to_sheets),
+        (wave.selectExpr("'chat' AS service", "*") for wave in to_chat),
+    )
+    receipts.append_as_computed(a.union(b) if a and b else a or b for a, b in side_by_side)
     return receipts.read()
 
 
@@ -56,7 +83,7 @@ def mirror_worksheet(cells: DataFrame, sheets: Service, mirrored: Table) -> None
 
     ``mirrored`` records what the remote worksheet shows. Changed cells are marked there as unknown
     until all are confirmed, so after a crash or a ``DeliveryError`` the next call sends them again.
-    The remote worksheet is never read; to undo edits made there, start with a new ``mirrored``.
+    The remote worksheet is never read; to undo edits made there, use ``rewrite_worksheet``.
     """
     recorded = mirrored.read() if mirrored.exists() else cells.limit(0)
     wanted, shown = or_blank(F.col("cell_text")), F.col("shown")
@@ -66,7 +93,65 @@ def mirror_worksheet(cells: DataFrame, sheets: Service, mirrored: Table) -> None
         )
     )
     mirrored.replace(compared.selectExpr(*CELL_KEY, "if(is_shown, cell_text, NULL) AS cell_text"))
-    outcomes = materialize(sheets.send(_sheet_requests(compared.where("NOT is_shown"))))
-    if failed := outcomes.where(F.col("outcome") != SENT).first():
-        raise DeliveryError(f"could not write {failed.address}: {failed.error}")
+    _write_all(compared.where("NOT is_shown"), sheets)
     mirrored.replace(cells)
+
+
+def rewrite_worksheet(
+    cells: DataFrame, worksheet_id: int, client: SheetClient, quota: Quota | None = None
+) -> None:
+    """Clear a remote worksheet and write ``cells``, so that no old cell or hand edit is left.
+
+    The cells are computed first, so a run that fails on its sources leaves the worksheet alone.
+    """
+    cells = materialize(cells)
+    client.clear(worksheet_id)
+    write_cells(cells, worksheet_id, client, quota)
+
+
+def write_cells(
+    cells: DataFrame, worksheet_id: int, client: SheetClient, quota: Quota | None = None
+) -> None:
+    """Write ``cells`` over a remote worksheet and leave all its other cells as they are."""
+
+    def write(request: dict) -> None:
+        client.write(worksheet_id, request["address"], request["values"])
+
+    _write_all(cells, Service(write, quota))
+
+
+def read_worksheet(
+    spark: SparkSession, worksheet_id: int, client: SheetClient, quota: Quota | None = None
+) -> DataFrame:
+    """The cells that a remote worksheet holds now, fetched by many tasks, a rectangle at a time."""
+    height, width = client.size(worksheet_id)
+    lanes = quota.lanes if quota else None
+    top, left = F.col("top"), F.col("left")
+    lefts = F.explode(F.sequence(F.lit(1), F.lit(max(width, 1)), F.lit(BLOCK_WIDTH)))
+    corners = spark.range(1, height + 1, BLOCK_HEIGHT, lanes).select("id", lefts).toDF(
+        "top", "left"
+    )
+    bottom = F.least(top + BLOCK_HEIGHT - 1, F.lit(height))
+    right = F.least(left + BLOCK_WIDTH - 1, F.lit(max(width, 1)))
+    blocks = corners.withColumn("address", range_label(top, left, bottom, right))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = paced(partial(client.read, worksheet_id), quota)
+        for block in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            values = pa.array([read(block["address"][0].as_py())], pa.list_(pa.list_(pa.string())))
+            yield block.drop_columns("address").append_column("values", values)
+
+    fetched = blocks.mapInArrow(fetch, "top long, left int, values array<array<string>>")
+    lines = fetched.select("top", "left", F.posexplode("values").alias("down", "line"))
+    cells = lines.select("*", F.posexplode("line").alias("across", "cell_text")).dropna()
+    return materialize(
+        cells.selectExpr("top + down AS row_no", "bigint(left + across) AS col_no", "cell_text")
+    )
+
+
+def _write_all(cells: DataFrame, sheets: Service) -> None:
+    for wave in sheets.send(_sheet_requests(cells)):
+        last_call = F.max_by(F.struct("outcome", "error"), "call_no").alias("last")
+        ends = materialize(wave).groupBy("address").agg(last_call)
+        if failed := ends.where(F.col("last.outcome") != SENT).first():
+            raise DeliveryError(f"could not write {failed.address}: {failed.last.error}")

@@ -6,6 +6,7 @@ once: give each row a stable key by which the receiver can drop repeats, and lea
 ``spark.speculation`` off.
 """
 
+import math
 import time
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotgrid.operators.ordering import number_rows
+from slotgrid.storage.scratch import materialize
+
 Sender = Callable[[dict[str, Any]], None]
 
 # The outcomes that the send log records.
@@ -32,8 +36,13 @@ FAILED = "failed"
 # How often one row is sent again after the service has named a time to wait.
 MAX_RETRIES = 3
 
+# A wave holds what its quota lets through in so many seconds, and never more than so many rows.
+WAVE_SECONDS = 60
+WAVE_ROWS = 1_000_000
+
 _RESULT = pa.schema(
     {
+        "call_no": pa.int64(),
         "attempted_at": pa.int64(),
         "outcome": pa.string(),
         "latency_ms": pa.int64(),
@@ -77,6 +86,11 @@ class Quota:
         if not 1 <= self.lanes <= self.requests or self.seconds <= 0:
             raise ValueError("a quota needs a positive period and at least one request per lane")
 
+    @property
+    def wave_rows(self) -> int:
+        """How many rows are sent between two commits of their outcomes."""
+        return min(self.requests * math.ceil(WAVE_SECONDS / self.seconds), WAVE_ROWS)
+
 
 class _Lane:
     """Holds a task back whenever its last requests have used up its share of the quota."""
@@ -89,24 +103,30 @@ class _Lane:
             # The lost attempt of this task may have just used the share.
             time.sleep(quota.seconds)
 
-    def send(self, sender: Sender, row: dict[str, Any]) -> None:
+    def call(self, request: Callable, argument: Any) -> Any:
         if len(self._finished) == self._finished.maxlen:
             wait = self._finished[0] + self._seconds - time.monotonic()
             if wait > 0:
                 time.sleep(wait)
         try:
-            sender(row)
+            return request(argument)
         finally:
             self._finished.append(time.monotonic())
 
 
+def paced(request: Callable, quota: Quota | None) -> Callable:
+    """Inside a task that is one lane of ``quota``: ``request``, held back to that lane's share."""
+    return partial(_Lane(quota).call, request) if quota else request
+
+
 def deliver(
     rows: DataFrame, sender: Sender, keep: Sequence[str], quota: Quota | None = None
 ) -> DataFrame:
-    """Send each row and record the outcome. A sender's error affects only its own row.
+    """Send each row and record every call of the sender. An error affects only its own row.
 
-    It gives the ``keep`` columns, ``attempted_at``, ``outcome``, ``latency_ms`` and ``error``.
-    The rows are sent whenever the result is computed, so write it exactly once.
+    A call has the row's ``keep`` columns, ``call_no`` from 0, ``attempted_at``, ``outcome``,
+    ``latency_ms`` and ``error``. The rows are sent whenever the result is computed, so write it
+    exactly once.
     """
     schema = StructType([*rows.select(*keep).schema, *from_arrow_schema(_RESULT)])
     lanes = rows.repartition(quota.lanes) if quota else rows
@@ -115,15 +135,42 @@ def deliver(
     return results.withColumn("attempted_at", wall_clock)
 
 
+def deliver_in_waves(
+    rows: DataFrame, sender: Sender, keep: Sequence[str], quota: Quota | None = None
+) -> Iterator[DataFrame]:
+    """The results of ``deliver`` for one bounded wave of stored ``rows`` after another.
+
+    Write each before asking for the next. A crash then loses the outcomes of one wave at most.
+    """
+    size = quota.wave_rows if quota else WAVE_ROWS
+    for number, wave in enumerate(_waves(rows, size)):
+        if number and quota:
+            # The new lanes cannot know what the last ones have just used.
+            time.sleep(quota.seconds)
+        yield deliver(wave, sender, keep, quota)
+
+
+def _waves(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Several waves are stored in order, so that each reads only its own rows."""
+    if rows.count() <= size:
+        yield rows
+        return
+    numbered, count = number_rows(rows, [F.xxhash64(*rows.columns)], "_line")
+    stored, line = materialize(numbered), F.col("_line")
+    for first in range(1, count + 1, size):
+        yield stored.where(line.between(first, first + size - 1)).drop("_line")
+
+
 def _send_all(
     batches: Iterator[pa.RecordBatch], sender: Sender, keep: Sequence[str], quota: Quota | None
 ) -> Iterator[pa.RecordBatch]:
-    send = partial(_Lane(quota).send, sender) if quota else sender
+    send = paced(sender, quota)
     for batch in batches:
         names, columns = batch.schema.names, [_python_values(column) for column in batch.columns]
-        attempts = [_attempt(send, dict(zip(names, values))) for values in zip(*columns)]
-        results = pa.array(attempts, pa.struct(list(_RESULT))).flatten()
-        yield pa.record_batch([*batch.select(keep).columns, *results], [*keep, *_RESULT.names])
+        calls = [_calls(send, dict(zip(names, values))) for values in zip(*columns)]
+        per_row = pa.array(calls, pa.list_(pa.struct(list(_RESULT))))
+        kept, results = batch.select(keep).take(per_row.value_parent_indices()), per_row.flatten()
+        yield pa.record_batch([*kept.columns, *results.flatten()], [*keep, *_RESULT.names])
 
 
 def _python_values(column: pa.Array) -> list:
@@ -134,16 +181,18 @@ def _python_values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
-def _attempt(send: Sender, row: dict[str, Any], retries: int = MAX_RETRIES) -> tuple:
-    started = time.time_ns()
-    outcome, problem = SENT, None
-    try:
-        send(row)
-    except Exception as error:
-        pause = getattr(error, "retry_after", None)
-        if retries and isinstance(pause, int | float):
-            time.sleep(max(pause, 0))
-            return _attempt(send, row, retries - 1)
-        fallback = TIMEOUT if isinstance(error, TimeoutError) else FAILED
-        outcome, problem = str(getattr(error, "outcome", fallback)), repr(error)
-    return started // 1_000, outcome, (time.time_ns() - started) // 1_000_000, problem
+def _calls(send: Sender, row: dict[str, Any]) -> list[tuple]:
+    calls = []
+    while True:
+        started, outcome, problem, pause = time.time_ns(), SENT, None, None
+        try:
+            send(row)
+        except Exception as error:
+            fallback = TIMEOUT if isinstance(error, TimeoutError) else FAILED
+            outcome, problem = str(getattr(error, "outcome", fallback)), repr(error)
+            pause = getattr(error, "retry_after", None)
+        latency = (time.time_ns() - started) // 1_000_000
+        calls.append((len(calls), started // 1_000, outcome, latency, problem))
+        if len(calls) > MAX_RETRIES or not isinstance(pause, int | float):
+            return calls
+        time.sleep(max(pause, 0))

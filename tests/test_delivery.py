@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from slotgrid.errors import DeliveryError
 from slotgrid.functions.messages import MessageTemplate
+from slotgrid.plans.enrollment.report import publish_enrollment_remotely
 from slotgrid.plans.reminders.campaigns import resume_last_campaign, run_campaign, send_reminders
+from slotgrid.plans.reminders.insights import retry_results
 from slotgrid.plans.reminders.outbox import (
     PROMPT_TEXT,
     ReminderTemplates,
@@ -24,7 +26,12 @@ from slotgrid.plans.reminders.outbox import (
     render_slot_reminders,
     store_by_start_time,
 )
-from slotgrid.plans.worksheets.remote import Service, mirror_worksheet, push_to_services
+from slotgrid.plans.worksheets.remote import (
+    Service,
+    mirror_worksheet,
+    push_to_services,
+    read_worksheet,
+)
 from slotgrid.sinks.delivery import MAX_RETRIES, Blocked, Quota, RateLimited, deliver
 from tests.support import plan_of, rows_of
 
@@ -61,7 +68,7 @@ def test_an_error_affects_only_its_own_row(spark):
             raise errors[row["id"]]
 
     results = rows_of(deliver(spark.range(0, 6, numPartitions=1), sender, ["id"]))
-    outcomes = [outcome for _, _, outcome, _, _ in results]
+    outcomes = [outcome for *_, outcome, _, _ in results]
     assert outcomes == ["sent", "blocked", "rate_limited", "timeout", "failed", "sent"]
     assert [error for *_, error in results[4:]] == ["KeyError('odd')", None]
 
@@ -75,7 +82,10 @@ def test_a_row_is_sent_again_after_the_pause_that_the_service_asks_for(spark, ne
             raise RateLimited(retry_after=0.05)
 
     results = deliver(spark.range(0, 2, numPartitions=1), sender, ["id"])
-    assert rows_of(results.select("id", "outcome")) == [(0, "sent"), (1, "rate_limited")]
+    assert rows_of(results.select("id", "call_no", "outcome")) == [
+        *[(0, 0, "rate_limited"), (0, 1, "sent")],
+        *[(1, call, "rate_limited") for call in range(MAX_RETRIES + 1)],
+    ]
     assert recorder.calls("id") == [(0,)] * 2 + [(1,)] * (MAX_RETRIES + 1)
     (first,), (second,), *_ = recorder.calls("at")
     assert second - first >= 0.05
@@ -172,10 +182,63 @@ def test_outcomes_of_finished_tasks_outlive_a_crashed_job(spark, new_table):
             raise SystemExit("worker lost")
 
     with pytest.raises(Exception, match="worker"):
-        log.append_as_computed(deliver(spark.range(0, 2, numPartitions=2), dies_last, ["id"]))
+        log.append_as_computed([deliver(spark.range(0, 2, numPartitions=2), dies_last, ["id"])])
     assert rows_of(log.read().select("id", "outcome")) == [(0, "sent")]
 
 
+def test_a_paced_campaign_that_dies_late_repeats_one_wave_at_most(
+    make_sources, new_table, new_recorder, monkeypatch
+):
+    monkeypatch.setattr("slotgrid.sinks.delivery.WAVE_SECONDS", 0.01)
+    messages = render_outbox(make_sources(bot_users=[(user, None) for user in range(100)]).users)
+    outbox, log, recorder, quota = new_table(), new_table(), new_recorder(), Quota(20, 0.01)
+
+    def dies_at_ninety(message):
+        if len(recorder.calls()) == 90:
+            raise SystemExit("worker lost")
+        recorder(message)
+
+    with pytest.raises(Exception, match="worker"):
+        run_campaign(messages, "spring", outbox, log, dies_at_ninety, quota)
+    assert log.read().count() == 80
+    run_campaign(messages, "spring", outbox, log, recorder, quota)
+    assert len(recorder.calls()) == 110 and len(set(recorder.calls("user_id"))) == 100
+    assert rows_of(log.read().agg(F.count("*"), F.count_distinct("attempt_id"))) == [(100, 100)]
+
+
+def test_an_unknown_outcome_counts_as_a_failure_that_was_retried(make_sources):
+    at = [datetime(2025, 3, 1, 9, 0, second) for second in (0, 5, 6)]
+    log = make_sources(send_log=list(zip([1, 2, 3], "aaa", [7] * 3, at, [None, "sent", "sent"])))
+    assert rows_of(retry_results(log.send_log)) == [(None, 4, 1, 1, 1.0)]
+
+
+def test_every_run_clears_the_remote_worksheet_before_it_writes(spark, make_sources, new_recorder):
+    recorder = new_recorder()
+
+    class Client:
+        def clear(self, worksheet_id):
+            recorder({"call": ["clear", worksheet_id]})
+
+        def write(self, worksheet_id, address, values):
+            recorder({"call": [address, values[1]]})
+            if len(recorder.calls()) == 2:
+                raise RateLimited(retry_after=0)
+
+        def size(self, worksheet_id):
+            return 101, 2
+
+        def read(self, worksheet_id, address):
+            return [[None, address], [""]] if address.startswith("A1:") else [[address]]
+
+    sources = make_sources(seminars=[(1, "Art")], seminar_numbers=[(1, "09:30")])
+    for _ in range(2):
+        publish_enrollment_remotely(sources, 7, Client())
+    clear, write = ["clear", 7], ["A1:B2", ["09:30", "0"]]
+    assert [call for _, call in recorder.calls("at", "call")] == [clear, write, write, clear, write]
+    cells = [(1, 2, "A1:B100"), (2, 1, ""), (101, 1, "A101:B101")]
+    assert rows_of(read_worksheet(spark, 7, Client(), Quota(2, 0.01, lanes=2))) == cells
+
+
 def test_a_resumed_campaign_skips_whom_it_has_reached(make_sources, new_table, new_recorder):
     early, late = datetime(2025, 3, 1), datetime(2025, 3, 2)
     unknown = (2, "new", 2, late, None)
