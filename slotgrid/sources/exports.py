@@ -4,56 +4,40 @@ Two kinds of file may be mixed. A plain export holds one worksheet and is named
 ``programme-17.csv``. A bundle, which ``slotgrid.sinks.exports`` writes, holds rows of any
 worksheets that share a header, and gives each row's address in two leading columns.
 
-Spark's CSV source wants one schema for all files, rewrites line breaks inside cells and accepts an
-unclosed quote. So each file is read as one text, checked against RFC 4180 and split with built-in
-expressions. A file with multi-line cells cannot be divided among tasks in any case; the work is
-spread by file, without a shuffle.
+Spark's CSV parser turns each record into cells. It is called through ``from_csv`` and not as a file
+source, because the source skips blank rows, which would shift the row numbers after them, and hides
+unclosed quotes and invalid UTF-8. Files are read once, line by line, and are never held whole.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotgrid.errors import MalformedExportError
 from slotgrid.operators.grid import to_cells
+from slotgrid.operators.joins import lookup
+from slotgrid.storage.scratch import materialize
 
 # The two leading headers by which a bundle is recognised.
 ADDRESS_HEADERS = ("#sheet_id", "#row_no")
 
-# All repetition is possessive, so matching takes linear time and no stack, however long a file is.
-# A field is quoted with its inner quotes doubled, or bare without quotes, commas and line breaks.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-# The next field and its comma; the group is the field without its outer quotes.
-_NEXT_FIELD_TEXT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
-# Everything up to the next line break outside quotes.
-_RECORD = r'((?:"[^"]*+"|[^"\r\n]++)*+)\r?\n'
-_ADDRESS = r"-?[0-9]{1,19},[0-9]{1,19}"
-_ID_IN_FILE_NAME = r"([0-9]+)\.csv\z"
-
+# RFC 4180: quotes inside a cell are doubled, and outer spaces belong to the cell.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-def _fields(record: Column) -> Column:
-    """The cells of a well-formed record."""
-    inner = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD_TEXT), 1)
-    return F.transform(inner, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+_QUOTED_CELL = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
+_ID_IN_FILE_NAME = r"([0-9]+)\.csv\z"
 
 
 class ExportFolder:
     """The CSV exports in a folder and its subfolders."""
 
     def __init__(self, spark: SparkSession, path: str):
-        raw = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
-        text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-        ended = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-        named_id = F.regexp_extract("_metadata.file_name", _ID_IN_FILE_NAME, 1).try_cast("long")
-        self._files = raw.select(
-            F.col("_metadata.file_path").alias("path"),
-            named_id.alias("named_id"),
-            text.startswith(",".join(ADDRESS_HEADERS) + ",").alias("is_bundle"),
-            ended.alias("text"),
-        ).withColumn("header", _fields(F.regexp_extract("text", rf"\A{_RECORD}", 1)))
+        self._lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
 
     def malformed(self) -> DataFrame:
         """The ``path`` and ``problem`` of every file that the other methods leave out."""
-        return self._files.select("path", _problem().alias("problem")).where("problem IS NOT NULL")
+        return self._files.select("path", "problem").where("problem IS NOT NULL")
 
     def require_well_formed(self) -> None:
         """Raise ``MalformedExportError`` naming a malformed file, if there is one."""
@@ -71,47 +55,103 @@ class ExportFolder:
         header = F.element_at("header", F.col("col_no").cast("int")).alias("header")
         return cells.select("sheet_id", "row_no", "col_no", header, "cell_text")
 
-    def _rows(self) -> DataFrame:
-        readable = F.when(_problem().isNull(), F.col("text"))
-        records = F.regexp_extract_all(readable, F.lit(rf"\G{_RECORD}"), 1)
-        lines = self._files.select(
-            "named_id", "is_bundle", "header", F.posexplode(records).alias("line", "record")
+    @cached_property
+    def _records(self) -> DataFrame:
+        """Every record with its address, its number of cells and its problem, if any."""
+        text, width, is_bundle = F.col("text"), F.col("width"), F.col("is_bundle")
+        from_top = Window.partitionBy("path").orderBy("line")
+        records = _whole_records(self._lines).withColumns(
+            {
+                "number": F.row_number().over(from_top),
+                "header": F.first(text).over(from_top),
+                "unquoted": F.regexp_replace(text, _QUOTED_CELL, ""),
+            }
         )
-        is_bundle, fields = F.col("is_bundle"), F.col("fields")
-
-        def without_address(texts: Column) -> Column:
-            skipped = F.when(is_bundle, len(ADDRESS_HEADERS)).otherwise(0)
-            return F.slice(texts, skipped + 1, F.size(texts))
-
-        return (
-            lines.where("line > 0 OR NOT is_bundle")
-            # Exploding one element keeps Spark from parsing the record again for each filter.
-            .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
-            .select(
-                F.when(is_bundle, fields[0].cast("long")).otherwise(F.col("named_id")),
-                F.when(is_bundle, fields[1].cast("long")).otherwise(F.col("line") + 1),
-                without_address(fields),
-                without_address(F.col("header")),
-            )
-            .toDF("sheet_id", "row_no", "cells", "header")
+        records = records.withColumns(
+            {
+                "is_bundle": F.col("header").startswith(",".join(ADDRESS_HEADERS) + ","),
+                "width": F.regexp_count("unquoted", F.lit(",")) + 1,
+            }
         )
+        sheet_id, row_no = (
+            F.split_part(text, F.lit(","), F.lit(n)).try_cast("long") for n in (1, 2)
+        )
+        named_id = F.regexp_extract(F.url_decode("path"), _ID_IN_FILE_NAME, 1).try_cast("long")
+        addressed = records.withColumns(
+            {
+                "sheet_id": F.when(is_bundle, sheet_id).otherwise(named_id),
+                "row_no": F.when(is_bundle, row_no).otherwise(F.col("number")),
+            }
+        )
+        has_no_address = F.isnull("sheet_id") | F.isnull("row_no")
+        misfits = (width != F.first(width).over(from_top)) | has_no_address & (F.col("number") > 1)
+        problem = (
+            F.when(~F.col("is_utf8"), "the file is not UTF-8")
+            .when(~is_bundle & has_no_address, "the file name does not end in <worksheet id>.csv")
+            .when(F.col("unquoted").rlike('["\r]'), "a quote or carriage return is out of place")
+            .when(misfits, "a row does not fit the header")
+        )
+        kept = ["path", "number", "is_bundle", "sheet_id", "row_no", "width", "text"]
+        layout = F.xxhash64("header").alias("layout")
+        return materialize(addressed.select(*kept, layout, problem.alias("problem")))
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        """Each file's first record, and its first ``problem``."""
+        per_row = self._records.dropna(subset=["sheet_id", "row_no"]).groupBy("sheet_id", "row_no")
+        claims = per_row.agg(F.count("*").alias("claims"), F.min("layout").alias("layout"))
+        is_contested = (F.max("claims") > 1) | (F.min("layout") != F.max("layout"))
+        contested = (
+            claims.groupBy("sheet_id").agg(is_contested.alias("contested")).where("contested")
+        )
+        clash = F.when(F.bool_or("contested"), "a worksheet id has two headers or a row twice")
+        first_problem = F.min_by("problem", F.when(F.isnotnull("problem"), F.col("number")))
+        files = lookup(self._records, contested, "sheet_id", "left")
+        files = files.where("number = 1 OR problem IS NOT NULL OR contested").groupBy("path")
+        header = [F.min_by(name, "number").alias(name) for name in ("is_bundle", "width", "text")]
+        return materialize(files.agg(*header, F.coalesce(first_problem, clash).alias("problem")))
 
-
-def _problem() -> Column:
-    """Why a file cannot be read, or null. The patterns take their width from its header."""
-    text, width = F.col("text"), F.size("header")
-    plain = F.format_string(rf"\A(?:{_FIELD}(?:,{_FIELD}){{%d}}+\r?\n)*+\z", width - 1)
-    bundle = F.format_string(rf"\A{_RECORD}(?:{_ADDRESS}(?:,{_FIELD}){{%d}}+\r?\n)*+\z", width - 2)
-    is_bundle = F.col("is_bundle")
-    is_rectangular = (
-        F.when(is_bundle & (width > 1), F.rlike(text, bundle))
-        .when(~is_bundle & (width > 0), F.rlike(text, plain))
-        .otherwise(False)
+    def _rows(self) -> DataFrame:
+        sound = self._files.where("problem IS NULL")
+        widest = sound.agg(F.max("width")).first()[0] or 1
+        headers = _with_cells(sound, widest).selectExpr("path", "cells AS header")
+        rows = lookup(self._records.where("number > 1 OR NOT is_bundle"), headers, "path")
+        return _with_cells(rows, widest).select("sheet_id", "row_no", "cells", "header")
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join each line that begins inside quotes to the one before, with one shuffle by file."""
+    value, quotes = F.col("value"), F.col("quotes")
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"),
+        (F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))).alias("quotes"),
+        value,
     )
-    return (
-        F.when(~F.is_valid_utf8(text), "the file is not UTF-8")
-        .when(~is_bundle & F.isnull("named_id"), "the file name does not end in <worksheet id>.csv")
-        .when(is_rectangular, None)
-        .when(text.rlike(rf"\A(?:{_FIELD}(?:,|\r?\n))*+\z"), "a row does not fit the header")
-        .otherwise("a quote or carriage return is out of place")
+    file = Window.partitionBy("path").orderBy("line")
+    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # If a quote is never closed, no lines are joined, or one record could swallow the whole file.
+    is_balanced = F.sum(quotes).over(whole_file) % 2 == 0
+    continues = is_balanced & ((F.sum(quotes).over(file) - quotes) % 2 == 1)
+    marked = numbered.withColumn("begins", ~continues)
+    grouped = marked.withColumn("record", F.count_if("begins").over(file)).groupBy("path", "record")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", value)))["value"], "\n")
+    mark = F.when(F.col("record") == 1, "\N{BYTE ORDER MARK}").otherwise("")
+    return grouped.agg(joined.alias("value")).select(
+        "path",
+        F.col("record").alias("line"),
+        F.is_valid_utf8(value).alias("is_utf8"),
+        F.ltrim(F.regexp_replace(value, r"\r\z", ""), mark).alias("text"),
     )
+
+
+def _with_cells(records: DataFrame, widest: int) -> DataFrame:
+    """Add the ``cells`` of well-formed records, padded so that one schema fits them all."""
+    names = [f"cell_{number}" for number in range(widest + 1)]
+    padded = F.concat("text", F.repeat(F.lit(","), len(names) - F.col("width")))
+    parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), _DIALECT)
+    cells = F.array(*[F.coalesce(f"parsed.{name}", F.lit("")) for name in names])
+    skipped = F.when(F.col("is_bundle"), len(ADDRESS_HEADERS)).otherwise(0)
+    # Exploding one element keeps Spark from parsing the record again for each cell and filter.
+    once = records.withColumn("parsed", F.explode(F.array(parsed)))
+    return once.withColumn("cells", F.slice(cells, skipped + 1, F.col("width") - skipped))

@@ -86,3 +86,17 @@ def test_malformed_files_are_reported_and_give_no_rows(spark, tmp_path):
     assert rows_of(exports.records()) == [(0, 2, 1, "A", "fine")]
     with pytest.raises(MalformedExportError, match="1.csv"):
         exports.require_well_formed()
+
+
+def test_files_that_claim_one_worksheet_are_refused(spark, tmp_path):
+    (tmp_path / "hall-1.csv").write_text("Day,Event\n1,Lunch\n")
+    (tmp_path / "chapel-1.csv").write_text("Event,Day\nOpening,2\n")
+    (tmp_path / "2.csv").write_text("Day\n3\n")
+    (tmp_path / "bundle.txt").write_text("#sheet_id,#row_no,A\n5,2,a\n5,2,b\n")
+    exports = ExportFolder(spark, tmp_path)
+    refused = [path.rsplit("/", 1)[1] for path, _ in rows_of(exports.malformed())]
+    assert refused == ["bundle.txt", "chapel-1.csv", "hall-1.csv"]
+    with pytest.raises(MalformedExportError, match="two headers or a row twice"):
+        exports.require_well_formed()
+    assert rows_of(exports.records()) == [(2, 2, 1, "Day", "3")]
+    assert not any(file.endswith(".csv") for file in exports.records().inputFiles())
