@@ -29,7 +29,7 @@ def edges_through(memberships: DataFrame, node: str, shared: str) -> DataFrame:
     Each node is tied to the smallest one only, which connects as much as all pairs would.
     """
     hubs = memberships.groupBy(shared).agg(F.min(node).alias("a"), F.max(node).alias("_largest"))
-    hubs = hubs.where("a < _largest")
+    hubs = materialize(hubs.where("a < _largest"))
     return split_lookup(memberships, hubs, shared).select("a", F.col(node).alias("b"))
 
 

@@ -5,7 +5,7 @@ serve as column names, so any text will do and neither axis has to fit on one ma
 filled only in the last step, after every shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -22,6 +22,7 @@ from slotgrid.operators.grid import Grid
 from slotgrid.operators.joins import lookup
 from slotgrid.operators.ordering import number_rows
 from slotgrid.storage.scratch import materialize
+from slotgrid.storage.table import Table
 
 # What reports show in their top-left cell: U+271D U+FE0F.
 CORNER_MARKER = "✝️"
@@ -66,11 +67,16 @@ class Axis:
         numbered = number_rows(rows.select(name).distinct(), [F.asc_nulls_last(name)], POSITION)
         return cls(name, numbered.rows, numbered.size)
 
+    def in_one_row(self) -> DataFrame:
+        """A single row that holds the array of all labels in order."""
+        numbered = F.sort_array(F.collect_list(F.struct(POSITION, self.name)))
+        return self.labels.agg(numbered[self.name].alias(self.name))
+
     def repeat_for_each_label(self, rows: DataFrame) -> DataFrame:
         """One copy of every row per label, for reports that list empty combinations too.
 
-        Positions are generated where the row lies and then looked up by equality. Unlike a cross
-        join, that needs neither side to be small.
+        This is a cross product. Positions are generated where the row lies and then looked up by
+        equality, so neither side has to be small.
         """
         positions = rows.withColumn(POSITION, F.explode(_one_to(self.size)))
         return lookup(positions, self.labels, POSITION).drop(POSITION)
@@ -105,41 +111,45 @@ class Crosstab:
 
     def to_labelled_arrays(self, labels_name: str) -> DataFrame:
         """Like ``to_arrays``, with the column labels beside the values; empty without columns."""
-        labelled = lookup(self._every_cell(), self.columns.labels, POSITION)
-        cells = F.sort_array(F.collect_list(F.struct(POSITION, self.columns.name, self.value)))
-        return (
-            labelled.groupBy(self.rows.name)
-            .agg(cells.alias("_cells"))
-            .select(
-                self.rows.name,
-                F.col("_cells")[self.columns.name].alias(labels_name),
-                F.col("_cells")[self.value].alias(self.value),
-            )
-        )
+        labels = self.columns.in_one_row().scalar().alias(labels_name)
+        filled = self.to_arrays().where(F.lit(self.columns.size > 0))
+        return filled.select(self.rows.name, labels, self.value)
 
     def to_wide(self) -> DataFrame:
         """One typed column per column label, named by ``distinct_column_names``.
 
-        Each column's metadata holds its exact ``label``. A schema cannot be distributed, so this
-        form alone is limited, to ``spark.sql.pivotMaxValues`` columns.
+        Each column's metadata holds its exact ``label``. One schema should not exceed
+        ``spark.sql.pivotMaxValues`` columns; ``to_bands`` has no such limit.
         """
         limit = int(self.entries.sparkSession.conf.get("spark.sql.pivotMaxValues"))
         if self.columns.size > limit:
             raise ValueError(
                 f"{self.columns.size} columns exceed spark.sql.pivotMaxValues ({limit}); "
-                "list the wanted labels, or use the long or array form"
+                "list the wanted labels, or use the banded, long or array form"
             )
-        numbered = self.columns.labels.select(POSITION, self.columns.name).collect()
-        labels = [label for _, label in sorted(numbered)]
-        names = distinct_column_names(labels, reserved=[self.rows.name])
-        picks = [f"`{self.value}`[{index}]" for index in range(len(names))]
-        fields = [
-            StructField(name, self._value_type, metadata={"label": label})
-            for name, label in zip(names, labels)
-        ]
-        schema = StructType([self.rows.labels.schema[self.rows.name], *fields])
-        wide = self.to_arrays().selectExpr(f"`{self.rows.name}`", *picks)
-        return wide.toDF(*schema.names).to(schema)
+        return next(self.to_bands(limit))
+
+    def to_bands(self, width: int = STRIP_WIDTH) -> Iterator[DataFrame]:
+        """The form of ``to_wide`` cut into bands of ``width`` columns, each with the row label."""
+        for first in range(1, max(self.columns.size, 1) + 1, width):
+            own = self.columns.labels.where(F.col(POSITION).between(first, first + width - 1))
+            labels = [
+                label for _, label in sorted(own.select(POSITION, self.columns.name).collect())
+            ]
+            names = distinct_column_names(labels, reserved=[self.rows.name])
+            picks = [f"`{self.value}`[{index}]" for index in range(len(names))]
+            fields = [
+                StructField(name, self._value_type, metadata={"label": label})
+                for name, label in zip(names, labels)
+            ]
+            schema = StructType([self.rows.labels.schema[self.rows.name], *fields])
+            band = replace(self, columns=Axis.of(own, self.columns.name, labels)).to_arrays()
+            yield band.selectExpr(f"`{self.rows.name}`", *picks).toDF(*schema.names).to(schema)
+
+    def store_bands(self, folder: str) -> None:
+        """Store ``to_bands`` as the tables ``band-0``, ``band-1`` and so on of a folder."""
+        for number, band in enumerate(self.to_bands()):
+            Table(band.sparkSession, f"{folder}/band-{number}").replace(band)
 
     def to_records(self) -> DataFrame:
         """The body as worksheet rows: ``row_no`` from 1 and text ``cells``, the label first."""
@@ -147,6 +157,14 @@ class Crosstab:
         cells = F.concat(F.array(plain_text(F.col(self.rows.name))), texts)
         return self.to_arrays().select(F.col(POSITION).alias("row_no"), cells.alias("cells"))
 
+    def to_rows(self, corner: str = CORNER_MARKER) -> DataFrame:
+        """The worksheet of ``to_grid`` as whole rows: the header above the ``to_records``."""
+        is_filled = F.lit(bool(self.rows.size and self.columns.size))
+        labels = F.when(is_filled, F.transform(self.columns.name, plain_text)).otherwise(F.array())
+        header = self.columns.in_one_row().select(F.lit(1), F.array_prepend(labels, corner))
+        body = self.to_records().where(is_filled)
+        return body.withColumn("row_no", F.col("row_no") + 1).union(header)
+
     def to_grid(self, corner: str = CORNER_MARKER) -> Grid:
         """The worksheet: column labels in row 1, row labels in column 1, and values as text.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.functions.labels import fold_label
 from slotgrid.operators.crosstab import Axis, require_uncontested
-from slotgrid.operators.joins import split_lookup
+from slotgrid.operators.joins import lookup, split_lookup
 from slotgrid.operators.similarity import nearest_matches
 from slotgrid.plans.occupancy.report import CELL_LABELS, cell_claims, named_slots
 from slotgrid.sources.tables import Sources
@@ -49,9 +49,11 @@ def lookalike_labels(seminars: DataFrame, counselors: DataFrame) -> DataFrame:
     titles = seminars.selectExpr("'seminars' AS source", "id", "title AS label")
     names = counselors.selectExpr("'counselors'", "id", "full_name")
     labels = titles.union(names).where("label IS NOT NULL")
-    folded = materialize(labels.withColumn("folded", fold_label(F.col("label"))))
-    groups = folded.groupBy("source", "folded").agg(F.count_distinct("label").alias("spellings"))
-    return split_lookup(folded, groups.where("spellings > 1"), ["source", "folded"])
+    spellings = labels.select("source", "label").distinct()
+    folded = materialize(spellings.withColumn("folded", fold_label(F.col("label"))))
+    groups = folded.groupBy("source", "folded").agg(F.count("*").alias("spellings"))
+    alike = materialize(lookup(folded, groups.where("spellings > 1"), ["source", "folded"]))
+    return split_lookup(labels, alike, ["source", "label"])
 
 
 def suggest_titles(users: DataFrame, seminars: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:

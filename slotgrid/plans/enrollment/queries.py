@@ -10,6 +10,7 @@ from slotgrid.plans.enrollment import insights, report, upkeep
 from slotgrid.sinks.worksheet import overlay_worksheet
 from slotgrid.sources.schemas import SIGNUPS
 from slotgrid.sources.tables import ParquetSources
+from slotgrid.storage.scratch import scratch_path
 from slotgrid.storage.table import Table
 
 # An account with this share of all sign-ups distorts the report.
@@ -33,7 +34,7 @@ def enrollment_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix with a column per title, and give it with aligned arrays per start time."""
     matrix = report.enrollment_crosstab(ParquetSources(spark, data_dir)).materialized()
-    Table.scratch(spark, "counts-by-title").replace(matrix.to_wide())
+    matrix.store_bands(scratch_path(spark, "counts-by-title"))
     return matrix.to_labelled_arrays("titles").withColumnRenamed("total", "totals")
 
 

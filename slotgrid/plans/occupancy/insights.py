@@ -62,9 +62,11 @@ def utilization_by_time(counseling: DataFrame, counselors: DataFrame) -> DataFra
 def availability(counseling: DataFrame, counselors: DataFrame) -> DataFrame:
     """Every counselor at every time of day that has a slot, and whether they ``offered`` one."""
     times = Axis.of(counseling.where("slot_time IS NOT NULL"), "slot_time")
-    pairs = times.repeat_for_each_label(roster(counselors))
-    marked = pairs.join(distinct_slots(counseling), SLOT_KEY, "left")
-    return marked.select(*SLOT_KEY, F.isnotnull("is_booked").alias("offered"))
+    own_times = counseling.groupBy("counselor_id").agg(F.collect_set("slot_time").alias("own"))
+    # The pairs are made last, so only one row per counselor is shuffled.
+    pairs = times.repeat_for_each_label(roster(counselors).join(own_times, "counselor_id", "left"))
+    offered = F.array_contains("own", F.col("slot_time")).eqNullSafe(True)
+    return pairs.select(*SLOT_KEY, offered.alias("offered"))
 
 
 def sheet_drift(sheet_cells: DataFrame, counseling: DataFrame, counselors: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from slotgrid.functions.cells import time_of_day_text
 from slotgrid.operators.crosstab import POSITION, Crosstab
-from slotgrid.operators.grid import cell_delta, to_rows
+from slotgrid.operators.grid import cell_delta
 from slotgrid.operators.ordering import rank_rows
 from slotgrid.plans.occupancy import insights, report, upkeep
 from slotgrid.plans.occupancy.report import SLOT_KEY
 from slotgrid.sinks.worksheet import replace_worksheet
 from slotgrid.sources.tables import ParquetSources
+from slotgrid.storage.scratch import scratch_path
 from slotgrid.storage.table import Table
 
 
@@ -40,7 +41,7 @@ def occupancy_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix with a column per time, and give it with an array of flags per name."""
     matrix = _matrix(spark, data_dir)
-    Table.scratch(spark, "flags-by-time").replace(matrix.to_wide())
+    matrix.store_bands(scratch_path(spark, "flags-by-time"))
     return matrix.to_arrays().withColumnRenamed(POSITION, "sort_no")
 
 
@@ -61,8 +62,7 @@ def occupancy_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the worksheet as whole rows: the header, then one row per name."""
-    grid = _matrix(spark, data_dir).to_grid()
-    return to_rows(grid.cells, grid.width)
+    return _matrix(spark, data_dir).to_rows()
 
 
 def occupancy_slot_list(spark: SparkSession, data_dir: str) -> DataFrame:

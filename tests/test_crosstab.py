@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 
 from slotgrid.operators import crosstab
 from slotgrid.operators.crosstab import Axis, Crosstab, distinct_column_names
+from slotgrid.plans.enrollment.queries import pivot_counts
+from slotgrid.plans.occupancy.queries import pivot_flags
 from tests.support import grid_of, rows_of, session_settings
 
 LABELS = st.text("aA .`*é\U0001f600\uffee", max_size=2)
@@ -70,3 +72,24 @@ def test_too_many_columns_are_refused_by_the_wide_form_only(spark):
         assert matrix.to_long().count() == 3
         with pytest.raises(ValueError, match="pivotMaxValues"):
             matrix.to_wide()
+
+
+def test_bands_hold_any_number_of_columns(spark):
+    matrix = matrix_of(
+        spark, {("x", label): n for n, label in enumerate("abcde")} | {("y", "a"): 9}
+    )
+    bands = list(matrix.to_bands(2))
+    assert [band.columns for band in bands] == [["r", "a", "b"], ["r", "c", "d"], ["r", "e"]]
+    assert rows_of(bands[1]) == [("x", 2, 3), ("y", 0, 0)]
+
+
+def test_the_pivots_return_their_rows_beyond_sparks_limit_on_columns(spark, make_sources):
+    folder = make_sources(
+        seminars=list(enumerate("abc")),
+        seminar_numbers=[(1, "09:00")],
+        counselors=[(1, "Vera")],
+        counseling=[(1, time, None) for time in "abc"],
+    ).folder
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "2"}):
+        assert rows_of(pivot_counts(spark, folder)) == [("09:00", [*"abc"], [0] * 3)]
+        assert rows_of(pivot_flags(spark, folder)) == [("Vera", 1, [False] * 3)]
