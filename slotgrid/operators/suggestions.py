@@ -11,14 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.joins import lookup
 from slotgrid.operators.ordering import Numbered
+from slotgrid.storage.scratch import materialize
 
-# Up to this many items, the model is a square matrix of at most 16 MB that tasks hold in memory.
-MATRIX_LIMIT = 2048
+# Tasks hold one block of columns of the item-by-item matrix at a time: so many cells, or 8 MB.
+BLOCK_CELLS = 2 * 1024 * 1024
 
 # Added to every audience, so that a tiny one does not give confident shares.
 SHRINKAGE = 20
@@ -35,92 +36,70 @@ def suggest(
     counts: DataFrame,
     ranking: Numbered,
     places: int,
-    matrix_limit: int = MATRIX_LIMIT,
+    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Each ``member``'s best items outside their basket: ``place``, ``item`` and ``score``.
 
-    ``counts`` are the baskets' ``shared_counts`` and ``ranking`` their ``popularity``. A catalogue
-    within ``matrix_limit`` is scored in the tasks without a shuffle, and a larger one by joins.
-    Both give the same rows.
+    ``counts`` are the baskets' ``shared_counts`` and ``ranking`` their ``popularity``. The baskets
+    pass one block of candidate items after another and carry their best along, without a shuffle.
     """
     choices = ranking.rows.agg(F.sum("size")).first()[0] or 1
     ranked = ranking.rows.withColumn("prior", F.floor(F.col("size") / choices * _SCORE_PARTS))
     pairs = counts.where("a < b").toDF("item", "other", "shared")
     both_ways = pairs.union(pairs.select("other", "item", "shared"))
     weight = F.floor(F.col("shared") / (F.col("size") + SHRINKAGE) * _SCORE_PARTS)
-    affinities = lookup(both_ways, ranked, "item").select("item", "other", weight.alias("weight"))
-    score = _score_in_tasks if ranking.size <= matrix_limit else _score_by_joins
-    best = score(member_baskets.toDF("member", "items"), affinities, ranked, places)
-    return best.select("member", "place", "item", (F.col("points") / _SCORE_PARTS).alias("score"))
-
-
-def _score_by_joins(
-    baskets: DataFrame, affinities: DataFrame, ranked: DataFrame, places: int
-) -> DataFrame:
-    """Only related items and the most popular few can win, so no other needs a row."""
-    own = baskets.select("member", F.explode("items").alias("item"))
-    related = own.join(affinities, "item").selectExpr("member", "other item", "weight", "false own")
-    leading = baskets.selectExpr("member", f"explode(sequence(1L, size(items) + {places})) rank")
-    popular = lookup(leading, ranked, "rank").selectExpr("member", "item", "0", "false")
-    candidates = (
-        related.union(popular)
-        .union(own.selectExpr("member", "item", "0", "true"))
-        .groupBy("member", "item")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
-        .where("NOT own")
+    affinities = lookup(both_ways, ranked, "item").select("rank", "other", weight.alias("weight"))
+    affinities = lookup(affinities, ranked.selectExpr("item AS other", "rank AS column"), "other")
+    catalogue = ranked.select("rank", F.col("item").cast("long"), "prior").toArrow().sort_by("rank")
+    items, prior = catalogue["item"].combine_chunks(), catalogue["prior"].to_numpy()
+
+    nothing_yet = {"best": F.array().cast("array<long>"), "points": F.array().cast("array<long>")}
+    scored = member_baskets.toDF("member", "items").withColumns(nothing_yet)
+    width = max(block_cells // max(ranking.size, 1), 1)
+    for first in range(0, ranking.size, width):
+        entries = affinities.where(F.col("column").between(first + 1, first + width)).toArrow()
+        block = np.zeros((ranking.size, min(width, ranking.size - first)), np.int32)
+        rows, columns = entries["rank"].to_numpy() - 1, entries["column"].to_numpy() - 1 - first
+        block[rows, columns] = entries["weight"]
+        model = counts.sparkSession.sparkContext.broadcast((items, first, prior, block))
+        so_far = materialize(scored) if first else scored
+        schema = ", ".join(f"{name} {kind}" for name, kind in scored.dtypes)
+        scored = so_far.mapInArrow(partial(_best_items, model=model, places=places), schema)
+    listed = scored.select("member", F.posexplode(F.arrays_zip("best", "points")))
+    return listed.where("col.points >= 0").selectExpr(
+        "member", "pos + 1 AS place", "col.best AS item", f"col.points / {_SCORE_PARTS} AS score"
     )
-    best_first = Window.partitionBy("member").orderBy(F.desc("points"), "rank")
-    return (
-        lookup(candidates, ranked, "item")
-        .withColumn("points", F.col("weight") + F.col("prior"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-    )
-
-
-def _score_in_tasks(
-    baskets: DataFrame, affinities: DataFrame, ranked: DataFrame, places: int
-) -> DataFrame:
-    catalogue, entries = ranked.toArrow().sort_by("rank"), affinities.toArrow()
-    items = catalogue["item"].cast(pa.int64()).combine_chunks()
-    matrix = np.zeros((len(items), len(items)), np.int32)
-    matrix[_indices(entries["item"], items), _indices(entries["other"], items)] = entries["weight"]
-    prior = catalogue["prior"].to_numpy().astype(np.int32)
-    model = baskets.sparkSession.sparkContext.broadcast((items, prior, matrix))
-    schema = f"member {baskets.dtypes[0][1]}, place int, item bigint, points int"
-    return baskets.mapInArrow(partial(_best_items, model=model, places=places), schema)
-
-
-def _indices(values: pa.Array, items: pa.Array) -> np.ndarray:
-    return pc.index_in(values, items).to_numpy()
 
 
 def _best_items(
     batches: Iterator[pa.RecordBatch], model: Broadcast, places: int
 ) -> Iterator[pa.RecordBatch]:
-    items, prior, matrix = model.value
-    for batch in batches:
-        own = _indices(batch["items"].flatten(), items)
+    """Merge each member's best of this block into those so far. Ties go to the more popular."""
+    items, first, prior, block = model.value
+    for batch in filter(len, batches):
+        own = pc.index_in(batch["items"].flatten(), items).to_numpy()
         sizes = batch["items"].value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
-        best, points = np.empty((2, places, batch.num_rows), np.int32)
+        best, points = np.empty((2, len(batch), places), np.int64)
         for members in _of_equal_size(sizes):
             chosen = own[starts[members] + np.arange(sizes[members[0]])[:, None]]
-            scores = matrix[chosen].sum(axis=0, dtype=np.int32) + prior
+            scores = block[chosen].sum(axis=0) + prior[first : first + block.shape[1]]
+            is_here = (chosen >= first) & (chosen < first + block.shape[1])
+            scores[np.nonzero(is_here)[1], chosen[is_here] - first] = -1
             rows = np.arange(len(members))
-            scores[rows, chosen] = -1
             for place in range(places):
-                top = best[place, members] = scores.argmax(axis=1)
-                points[place, members] = scores[rows, top]
+                top = best[members, place] = scores.argmax(axis=1)
+                points[members, place] = scores[rows, top]
                 scores[rows, top] = -1
-        for place in range(places):
-            columns = {
-                "member": batch["member"],
-                "place": np.full(batch.num_rows, place + 1, np.int32),
-                "item": items.take(best[place]),
-                "points": points[place],
-            }
-            yield pa.record_batch(columns).filter(points[place] >= 0)
+        found = {"best": items.to_numpy()[first + best], "points": points}
+        for name, new in found.items():
+            found[name] = np.hstack([batch[name].flatten().to_numpy().reshape(len(batch), -1), new])
+        order = np.argsort(-found["points"], axis=1, kind="stable")[:, :places]
+        offsets, merged = np.arange(len(batch) + 1) * places, batch.select(["member", "items"])
+        for name, both in found.items():
+            kept = np.take_along_axis(both, order, axis=1).ravel()
+            merged = merged.append_column(name, pa.ListArray.from_arrays(offsets, kept))
+        yield merged
 
 
 def _of_equal_size(sizes: np.ndarray) -> Iterator[np.ndarray]:

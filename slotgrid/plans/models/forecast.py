@@ -1,13 +1,15 @@
 """Forecasting each seminar's daily sign-ups a week ahead.
 
 Single seminars are too noisy to model alone, so the forecast is made top down: all sign-ups follow
-a weekday pattern with weekly growth, and each seminar keeps its recent share of them. Pattern and
-growth are medians, so that the spike after one reminder campaign is not forecast to return.
+a weekday pattern with weekly growth, and each seminar keeps its recent share of them. Every past
+day counts in full, with a weight that fades with its age. Pattern and growth are weighted medians,
+so that a flood of copies, or the spike after one reminder campaign, is not forecast to return.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping
 from datetime import date
-from statistics import median
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +21,10 @@ from slotgrid.storage.scratch import materialize
 
 WEEK = 7
 
-# The weekday pattern and growth are learnt from this many weeks.
-PATTERN_WEEKS = 8
-
-# A day's weight in a seminar's share halves with every so many days of age.
+# A day's weight halves with every so many days of age: in the pattern, and in a seminar's share.
+PATTERN_HALF_LIFE_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 4
 
-# A weekly factor outside these bounds is taken for a launch or an outage, not a trend.
-GROWTH_BOUNDS = (0.5, 2.0)
-
-# More than this many times a seminar's median day is taken for a flood of copies, not for demand.
-FLOOD_FACTOR = 5
-
 
 def daily_signups(signups: DataFrame, seminars: DataFrame) -> DataFrame:
     """The ``actual`` sign-ups per known seminar and ``signup_date``, where there are any."""
@@ -39,18 +33,28 @@ def daily_signups(signups: DataFrame, seminars: DataFrame) -> DataFrame:
     return per_day.agg(F.count("*").alias("actual"))
 
 
-def forecast_week(daily: DataFrame, seminars: DataFrame, first_day: date) -> DataFrame:
-    """Every seminar's ``predicted`` sign-ups for a week, learnt only from before ``first_day``."""
-    age = F.datediff(F.lit(first_day), "signup_date")
-    history = _without_floods(daily.where(age > 0)).withColumns(
-        {"age": age, "weight": F.col("actual") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)}
-    )
-    recent_age = F.least("age", F.lit(PATTERN_WEEKS * WEEK + 1))
-    days = history.groupBy(recent_age).agg(F.sum("actual"), F.sum("weight")).collect()
-    totals = _next_week({age: actual for age, actual, _ in days})
-    all_weight = sum(weight for _, _, weight in days) or 1.0
-
-    shares = history.groupBy("seminar_id").agg((F.sum("weight") / all_weight).alias("share"))
+def forecast_week(
+    daily: DataFrame,
+    seminars: DataFrame,
+    first_day: date,
+    pattern_half_life: float = PATTERN_HALF_LIFE_DAYS,
+    share_half_life: float = SHARE_HALF_LIFE_DAYS,
+) -> DataFrame:
+    """Every seminar's ``predicted`` sign-ups for a week, learnt only from before ``first_day``.
+
+    One total per calendar day is collected.
+    """
+    history = daily.withColumn("age", F.datediff(F.lit(first_day), "signup_date")).where("age > 0")
+    per_day = history.groupBy("age").agg(F.sum("actual").alias("total"))
+    past = dict(per_day.collect())
+    totals = _next_week(past, pattern_half_life)
+
+    # The further a day lies above the median day, the less it says about the seminars' shares.
+    excess = F.greatest(F.col("total") / _median(past.items(), pattern_half_life, 1) - 1, F.lit(0))
+    trust = F.pow(0.5, F.col("age") / share_half_life) / (1 + excess**2)
+    all_weight = per_day.agg(F.sum(trust * F.col("total"))).first()[0] or 1.0
+    share = (F.sum(trust * F.col("actual")) / all_weight).alias("share")
+    shares = history.join(per_day, "age").groupBy("seminar_id").agg(share)
     return (
         catalogue(seminars)
         .join(shares, "seminar_id", "left")
@@ -63,23 +67,23 @@ def forecast_week(daily: DataFrame, seminars: DataFrame, first_day: date) -> Dat
     )
 
 
-def _without_floods(daily: DataFrame) -> DataFrame:
-    usual = daily.groupBy("seminar_id").agg(F.percentile_approx("actual", 0.5).alias("usual"))
-    believable = F.least("actual", F.col("usual") * FLOOD_FACTOR)
-    return daily.join(usual, "seminar_id").withColumn("actual", believable)
+def _median(by_age: Iterable[tuple[int, float]], half_life: float, default: float) -> float:
+    """The value with half of all weight on either side, where weights halve with age."""
+    ordered = sorted(by_age, key=lambda entry: entry[1])
+    below = list(accumulate(0.5 ** (age / half_life) for age, _ in ordered))
+    return next((v for (_, v), weight in zip(ordered, below) if 2 * weight >= below[-1]), default)
 
 
-def _next_week(totals: Mapping[int, int]) -> list[float]:
+def _next_week(totals: Mapping[int, int], half_life: float) -> list[float]:
     """Seven days' expected sign-ups in all seminars, from past totals by their age in days."""
-    known_days = min(max(totals, default=0), PATTERN_WEEKS * WEEK)
-    past = {age: totals.get(age, 0) for age in range(1, known_days + 1)}
-    ratios = [past[age] / past[age + WEEK] for age in past if past.get(age + WEEK)]
-    growth = min(max(median(ratios or [1]), GROWTH_BOUNDS[0]), GROWTH_BOUNDS[1])
-    expected = []
+    logs = {age: math.log(total) for age, total in totals.items()}
+    past = {age: logs.get(age, -math.inf) for age in range(1, max(totals, default=0) + 1)}
+    gains = [(age, logs[age] - logs[age + WEEK]) for age in logs if age + WEEK in logs]
+    growth, expected = _median(gains, half_life, 0), []
     for ahead in range(WEEK):
         alike = [age for age in past if (age + ahead) % WEEK == 0] or list(past)
-        grown = [past[age] * growth ** ((age + ahead) / WEEK) for age in alike]
-        expected.append(median(grown or [0.0]))
+        grown = [(age, past[age] + growth * (age + ahead) / WEEK) for age in alike]
+        expected.append(math.exp(_median(grown, half_life, -math.inf)))
     return expected
 
 

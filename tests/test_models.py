@@ -56,6 +56,14 @@ def test_the_forecast_continues_a_trend_whatever_the_test_week_holds(spark, make
     assert predicted == pytest.approx([9] * 7 + [0] * 7)
 
 
+def test_the_forecast_follows_a_steep_trend_without_clipping_it(spark, make_sources):
+    days = [day for day in range(21) for _ in range(8 ** (day // 7))] + [27]
+    signups = [(1, 1, 1, datetime(2025, 3, 3) + timedelta(days=day)) for day in days]
+    sources = make_sources(seminars=[(1,)], seminar_enrollement=signups)
+    predicted = [row[3] for row in rows_of(queries.enrollment_forecast(spark, sources.folder))]
+    assert predicted == pytest.approx([512] * 7)
+
+
 def test_a_past_flood_of_copies_does_not_mislead_the_forecast(spark, medium_dir, make_sources):
     seminars, signups = read_rows(medium_dir, "seminars"), read_rows(medium_dir, SIGNUPS)
     flood = [(1, seminars[0][0], 1, datetime(2025, 3, 14))] * (len(signups) // 2)
@@ -112,15 +120,15 @@ def test_held_out_choices_do_not_shape_recommendations(spark, make_sources):
     assert suggestions(training + [(user, 3, 1, late) for user in range(50)]) == expected
 
 
-def test_a_catalogue_too_large_to_broadcast_gets_the_same_suggestions(spark, awkward_dir):
+def test_suggestions_do_not_depend_on_the_size_of_the_blocks(spark, awkward_dir):
     sources = ParquetSources(spark, awkward_dir)
     chosen = choices(sources.signups, sources.seminars, "seminar_number")
     with_small_baskets = chosen.withColumn("user_id", F.xxhash64("user_id", "seminar_number"))
     members = baskets(chosen.union(with_small_baskets), "user_id", "seminar_id")
     counts = shared_counts(members)
     ranking = popularity(catalogue(sources.seminars), counts)
-    in_tasks, by_joins = (suggest(members, counts, ranking, 8, limit) for limit in (100, 0))
-    assert rows_of(in_tasks) == rows_of(by_joins)
+    one_block, four_blocks = (suggest(members, counts, ranking, 8, cells) for cells in (1000, 90))
+    assert rows_of(one_block) == rows_of(four_blocks) != []
 
 
 def area_under_roc(labels, scores):
