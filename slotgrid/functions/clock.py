@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 REFRESH_INTERVAL = "5 minutes"
 REFRESH_OFFSET = "2 minutes"
 
+MINUTE_MICROSECONDS = 60_000_000
+
 _MICROSECOND = timedelta(microseconds=1)
+_TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
 def refresh_period(moment: Column | str) -> Column:
@@ -41,6 +44,12 @@ def microseconds_between(earlier: Column, later: Column) -> Column:
     return _whole_steps(earlier, later, _MICROSECOND)
 
 
+def microseconds_of_day(time: Column) -> Column:
+    """The time since midnight of a text that is exactly ``HH:MM:SS[.ffffff]``, or else null."""
+    moment = F.when(time.rlike(_TIME_OF_DAY), F.concat(F.lit("1970-01-01 "), time))
+    return microseconds_between(moment_literal("1970-01-01"), moment.cast("timestamp_ntz"))
+
+
 def time_bucket(moment: Column, width: timedelta) -> Column:
     """The number of the stretch of this width that holds ``moment``; later means no smaller."""
     return _whole_steps(moment_literal("1970-01-01"), moment, width)

@@ -1,12 +1,13 @@
 """Colouring a weighted graph so that little weight joins nodes of one colour.
 
-The nodes are cut into blocks of bounded size. For one block at a time, Spark sums what each colour
-would cost each of its nodes against all other blocks, and a task then settles the block by greedy
-choice and local search. Every edge is accounted for, and no revisit of a block raises the total.
+In each sweep the colours are dealt into small palettes. Nodes of different palettes cannot end up
+with one colour, so every palette is recoloured by a task of its own, all at once, and no sweep can
+raise the total. A task sees only the edges within its palette. Where a palette has more nodes than
+a block, they take turns, and Spark sums what each colour costs against those that stay.
 """
 
 import math
-from functools import partial
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -17,63 +18,83 @@ from slotgrid.operators.joins import lookup
 from slotgrid.operators.ordering import Numbered
 from slotgrid.storage.scratch import materialize
 
-# A task holds the square of this many weights.
+# A task holds the square of about this many weights.
 BLOCK_SIZE = 2048
 
+PALETTE_COLOURS = 10
+SWEEPS = 6
+
 
 def colour_nodes(
-    nodes: Numbered, edges: DataFrame, colours: int, sweeps: int = 2, block_size: int = BLOCK_SIZE
+    nodes: Numbered,
+    edges: DataFrame,
+    colours: int,
+    sweeps: int = SWEEPS,
+    block_size: int = BLOCK_SIZE,
+    palette_colours: int = PALETTE_COLOURS,
 ) -> DataFrame:
     """Give each ``node`` a ``colour`` from 1 to ``colours``.
 
     ``nodes`` has ``node`` and its ``turn`` from 1, hardest first. ``edges`` has ``a``, ``b`` and a
     whole-number ``weight``, once per pair.
     """
-    blocks = math.ceil(nodes.size / block_size)
+    palettes = math.ceil(colours / palette_colours)
+    blocks = math.ceil(nodes.size / palettes / block_size)
     one_way = edges.selectExpr("a AS node", "b AS other", "weight")
     both_ways = one_way.union(one_way.select("other", "node", "weight"))
-    state = nodes.rows.selectExpr(
-        "node", "turn", f"(turn - 1) div {block_size} AS block", "CAST(NULL AS bigint) AS colour"
-    )
-    for block in list(range(blocks)) * (sweeps if blocks > 1 else 1):
-        inside = F.col("block") == block
-        members = state.where(inside)
-        links = lookup(both_ways, members.select("node", "turn"), "node")
-        links = lookup(links, state.toDF("other", "other_turn", "block", "colour"), "other")
-        # A term ties a member to another member or, for outside neighbours, to their colour.
-        partner = F.when(inside, F.col("other_turn")).otherwise(F.col("colour"))
-        terms = (
-            links.groupBy("turn", inside.alias("is_inner"), partner.alias("partner"))
-            .agg(F.sum("weight").alias("weight"))
-            .where("partner IS NOT NULL")
-            .withColumn("block", F.expr(f"(turn - 1) div {block_size}"))
+    state = nodes.rows.selectExpr("node", "turn", f"(turn - 1) % {colours} + 1 AS colour")
+    for step in range(blocks * (sweeps if palettes * blocks > 1 else 1)):
+        dealt = [place % palettes for place in Random(step).sample(range(colours), colours)]
+        palette = F.element_at(F.lit(dealt), F.col("colour").cast("int")).alias("palette")
+        moves = (F.pmod(F.hash("node"), blocks) == step % blocks).alias("moves")
+        marked = state.select("*", palette, moves)
+        work = marked.where("moves").unionByName(
+            _terms(both_ways, marked), allowMissingColumns=True
+        )
+        settled = work.groupBy("palette").applyInPandas(
+            lambda own: _recolour(dealt, own), state.schema
         )
-        work = members.groupBy("block").cogroup(materialize(terms).groupBy("block"))
-        settled = work.applyInPandas(partial(_settle_block, colours), state.schema)
-        state = materialize(state.where(~inside).union(settled))
+        state = materialize(marked.where("NOT moves").select(*state.columns).union(settled))
     return state.select("node", "colour")
 
 
-def _settle_block(colours: int, members: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
-    """Move each member to its cheapest colour, in turn, until no move gains anything."""
-    members = members.sort_values("turn")
-    first, size = members["turn"].iloc[0], len(members)
-    inner, outer = terms[terms["is_inner"]], terms[~terms["is_inner"]]
-    weights, cost = np.zeros((size, size), np.int64), np.zeros((colours, size), np.int64)
-    weights[inner["turn"] - first, inner["partner"] - first] = inner["weight"]
-    cost[outer["partner"] - 1, outer["turn"] - first] = outer["weight"]
+def _terms(edges: DataFrame, marked: DataFrame) -> DataFrame:
+    """A term ties a moving node to another of its palette, or to a colour of those that stay."""
+    links = lookup(edges, marked.where("moves").select("node", "turn", "palette"), "node")
+    partner = F.when(F.col("moves"), F.col("turn")).otherwise(F.col("colour"))
+    others = marked.select("node", "palette", "moves", partner)
+    links = lookup(links, others.toDF("other", "palette", "moves", "partner"), ["other", "palette"])
+    return links.groupBy("palette", "turn", "moves", "partner").agg(F.sum("weight").alias("weight"))
+
 
-    chosen = members["colour"].fillna(0).to_numpy(np.int64) - 1
+def _recolour(dealt: list[int], work: pd.DataFrame) -> pd.DataFrame:
+    """The better of improving the present colours and of starting afresh, hardest node first."""
+    palette = np.flatnonzero(np.array(dealt) == work["palette"].iloc[0]) + 1
+    is_term = work["weight"].notna()
+    members, terms = work[~is_term].sort_values("turn"), work[is_term]
+    inner, outer = terms[terms["moves"]], terms[~terms["moves"]]
+    place = members["turn"].searchsorted
+    weights = np.zeros((len(members), len(members)), np.int64)
+    weights[place(inner["turn"]), place(inner["partner"])] = inner["weight"]
+    fixed = np.zeros((len(palette), len(members)), np.int64)
+    fixed[palette.searchsorted(outer["partner"]), place(outer["turn"])] = outer["weight"]
+    starts = palette.searchsorted(members["colour"]), np.full(len(members), -1)
+    _, chosen = min((_settle(weights, fixed, start) for start in starts), key=lambda each: each[0])
+    return members[["node", "turn"]].assign(colour=palette[chosen])
+
+
+def _settle(weights: np.ndarray, fixed: np.ndarray, chosen: np.ndarray) -> tuple[int, np.ndarray]:
+    """Move each member to its cheapest colour, in turn, until no move gains anything."""
+    cost = fixed.copy()
     np.add.at(cost, chosen[chosen >= 0], weights[chosen >= 0])
     moved = True
     while moved:
         moved = False
         for member, old in enumerate(chosen):
-            # Ties rotate with the member, which spreads unconnected nodes over all colours.
-            best = (np.roll(cost[:, member], -member).argmin() + member) % colours
+            best = cost[:, member].argmin()
             if old < 0 or cost[best, member] < cost[old, member]:
                 if old >= 0:
                     cost[old] -= weights[member]
                 cost[best] += weights[member]
                 chosen[member], moved = best, True
-    return members.assign(colour=chosen + 1)
+    return (cost + fixed)[chosen, np.arange(len(chosen))].sum(), chosen

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.operators.batches import in_chunks
@@ -19,14 +19,16 @@ def baskets(memberships: DataFrame, member: str, item: str) -> DataFrame:
     return memberships.groupBy(member).agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
-def shared_counts(member_baskets: DataFrame) -> DataFrame:
+def shared_counts(member_baskets: DataFrame, weight: Column | int = 1) -> DataFrame:
     """For items ``a`` <= ``b``, the number of baskets ``shared`` by both, where that is not zero.
 
     This is the matrix product XᵀX of the member-by-item matrix. Each task multiplies its own
     members and emits only the sums, so the shuffle grows with the result and not with the pairs in
-    each basket. Rows with ``a`` equal to ``b`` give the items' own sizes.
+    each basket. Rows with ``a`` equal to ``b`` give the items' own sizes. A basket counts as often
+    as its whole-number ``weight`` says.
     """
-    partial = member_baskets.select("items").mapInArrow(_product, "a long, b long, shared long")
+    weighted = member_baskets.select("items", F.lit(weight).cast("long").alias("weight"))
+    partial = weighted.mapInArrow(_product, "a long, b long, shared long")
     return materialize(partial.groupBy("a", "b").agg(F.sum("shared").alias("shared")))
 
 
@@ -55,10 +57,14 @@ def _product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = pc.list_flatten(chunk["items"]).to_numpy().astype(np.int64)
         lengths = pc.list_value_length(chunk["items"]).to_numpy()
         remaining = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(items))
+        weights = np.repeat(chunk["weight"].to_numpy(), lengths)
         by_item = np.argsort(items, kind="stable")
         catalogue, starts = np.unique(items[by_item], return_index=True)
+        numbers = np.searchsorted(catalogue, items)
         for item, places in zip(catalogue, np.split(by_item, starts[1:])):
-            others, shared = np.unique(items[_runs(places, remaining[places])], return_counts=True)
+            partners = _runs(places, remaining[places])
+            sums = np.bincount(numbers[partners], weights[partners]).astype(np.int64)
+            others, shared = catalogue[np.flatnonzero(sums)], sums[sums > 0]
             yield pa.record_batch({"a": np.full(len(others), item), "b": others, "shared": shared})
 
 

@@ -105,6 +105,13 @@ class SortedGroups:
         number = F.row_number().over(self._piece()).cast("long") + F.coalesce(_CARRY, F.lit(0))
         return replace(self, _rows=rows.withColumn(name, number).drop(_CARRY))
 
+    def with_running_count(self, name: str, condition: Column) -> Self:
+        """Count the group's rows that meet ``condition``, up to and including this one."""
+        rows = self._carry(F.count_if(condition), lambda own, ranges: F.sum(own).over(ranges) - own)
+        so_far = self._piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        count = F.count_if(condition).over(so_far) + F.coalesce(_CARRY, F.lit(0))
+        return replace(self, _rows=rows.withColumn(name, count).drop(_CARRY))
+
     def with_previous(self, name: str, value: Column) -> Self:
         """Add ``value`` as of the group's previous row; null in its first row."""
         return self._with_neighbour(name, value, F.lag, F.max_by)

@@ -1,6 +1,6 @@
 """What each user has booked, where that clashes, and how to resolve it.
 
-Times compare as exact text. Durations are unknown, so only equal start times clash.
+Times compare as exact text. Here only equal start times clash; ``overlaps`` uses durations.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +10,16 @@ from slotgrid.operators.joins import broadcast_if_small, hot_keys, lookup, split
 from slotgrid.operators.matching import assign_places
 from slotgrid.operators.ordering import SortedGroups
 from slotgrid.sources.tables import Sources
+from slotgrid.storage.scratch import materialize
 
 SEMINAR, COUNSELING = "seminar", "counseling"
 
 
-def seminar_bookings(signups: DataFrame, slots: DataFrame) -> DataFrame:
+def seminar_bookings(signups: DataFrame, slots: DataFrame, *columns: str) -> DataFrame:
     """``user_id``, ``seminar_id`` and ``starts_at`` of the sign-ups with a user and a time."""
     times = slots.where("starts_at IS NOT NULL").select("seminar_number", "starts_at").distinct()
     timed = lookup(signups, broadcast_if_small(times), "seminar_number")
-    return timed.where("user_id IS NOT NULL").select("user_id", "seminar_id", "starts_at")
+    return timed.where("user_id IS NOT NULL").select("user_id", "seminar_id", "starts_at", *columns)
 
 
 def appointments(counseling: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def agendas(sources: Sources) -> DataFrame:
     Labels are joined on after the sort.
     """
     order = ["start_time", "kind", "ref_id"]
-    booked = bookings(sources)
-    by_user = SortedGroups.of(booked.distinct(), order, hot_keys(booked, "user_id"))
+    booked = materialize(bookings(sources).distinct())
+    by_user = SortedGroups.of(booked, order, hot_keys(booked, "user_id"))
     numbered = by_user.with_row_number("item_no").rows()
     titles = sources.seminars.select(F.lit(SEMINAR), "id", "title")
     names = sources.counselors.select(F.lit(COUNSELING), "id", "full_name")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotgrid.plans.planning import agendas, audiences
+from slotgrid.plans.planning import agendas, audiences, overlaps, seating
 from slotgrid.plans.planning.timetable import plan_timetable
 from slotgrid.sources.tables import ParquetSources
 
@@ -17,6 +17,21 @@ def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return agendas.clashes(ParquetSources(spark, data_dir))
 
 
+def booking_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of each user's day in which their bookings run into each other."""
+    return overlaps.overlapping_bookings(ParquetSources(spark, data_dir))
+
+
+def seminar_waitlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit sign-ups in order until the room is full, and put everyone else on a waiting list."""
+    return seating.waiting_lists(ParquetSources(spark, data_dir))
+
+
+def room_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the fullest sessions the largest free rooms, and count who finds no seat."""
+    return seating.assign_rooms(ParquetSources(spark, data_dir))
+
+
 def counseling_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose free slots with the same counselor for appointments that clash with seminars."""
     sources = ParquetSources(spark, data_dir)

@@ -98,3 +98,63 @@ SELECT counselor_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(or
 FROM reachable
 GROUP BY counselor_id
 """
+
+_IS_TIME = r"SIMILAR TO '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?'"
+_LENGTH = "60000000 * if(minutes BETWEEN 1 AND 1440, minutes, 30)"
+
+# The rooms that have seats.
+_ROOMS = """rooms AS (
+    SELECT room, sum(seats)::BIGINT AS capacity
+    FROM room_seats
+    WHERE seats > 0 AND room IS NOT NULL
+    GROUP BY room
+)"""
+
+# The bookings that overlap others, found by comparing each user's bookings pair by pair.
+BOOKING_OVERLAPS_SQL = f"""
+WITH {_BOOKINGS},
+durations AS (
+    SELECT 'seminar' AS kind, seminar_id AS ref_id, minutes FROM seminar_durations
+    UNION ALL SELECT 'counseling', * FROM counseling_durations
+),
+spans AS (
+    SELECT user_id, kind, ref_id, start_time,
+           epoch_us(TRY_CAST('1970-01-01 ' || start_time AS TIMESTAMP)) AS begins,
+           begins + {_LENGTH} AS ends
+    FROM bookings LEFT JOIN durations USING (kind, ref_id)
+    WHERE start_time {_IS_TIME}
+),
+counted AS (
+    SELECT a.*, count(*) - 1 AS n_overlaps, min(b.begins) = a.begins AS opens
+    FROM spans a
+    JOIN spans b ON a.user_id = b.user_id AND a.begins < b.ends AND b.begins < a.ends
+    GROUP BY a.user_id, a.kind, a.ref_id, a.start_time, a.begins, a.ends
+),
+grouped AS (
+    SELECT *, max(begins) FILTER (opens) OVER (PARTITION BY user_id ORDER BY begins) AS opened
+    FROM counted
+    WHERE n_overlaps > 0
+)
+SELECT user_id, kind, ref_id, start_time, n_overlaps,
+       min(start_time) OVER clash AS clash_start, count(*) OVER clash AS clash_size
+FROM grouped
+WINDOW clash AS (PARTITION BY user_id, opened)
+"""
+
+# Each request's place in its session's queue, set against the seats of the seminar's room.
+SEMINAR_WAITLIST_SQL = f"""
+WITH {_ROOMS}
+SELECT seminar_id, starts_at, user_id, min(enrolled_at) AS requested_at,
+       row_number() OVER (
+           PARTITION BY seminar_id, starts_at ORDER BY requested_at NULLS LAST, user_id
+       ) AS queue_no,
+       CASE WHEN capacity IS NULL THEN 'unknown_capacity'
+            WHEN queue_no <= capacity THEN 'admitted' ELSE 'waiting' END AS status,
+       if(queue_no > capacity, queue_no - capacity, NULL) AS wait_no
+FROM seminar_enrollement
+JOIN seminars ON id = seminar_id
+JOIN seminar_numbers USING (seminar_number)
+LEFT JOIN rooms USING (room)
+WHERE user_id IS NOT NULL AND starts_at IS NOT NULL
+GROUP BY seminar_id, starts_at, user_id, capacity
+"""

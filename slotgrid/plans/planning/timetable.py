@@ -16,6 +16,8 @@ from slotgrid.plans.evaluation import Evaluated
 from slotgrid.plans.planning.audiences import choices
 from slotgrid.storage.scratch import materialize
 
+_FULL_WEIGHT = 1000
+
 
 def plan_timetable(signups: DataFrame, seminars: DataFrame, slots: DataFrame) -> Evaluated:
     """Each seminar's new slot, its ``audience``, and the ``clashing_users`` that remain in it.
@@ -28,8 +30,9 @@ def plan_timetable(signups: DataFrame, seminars: DataFrame, slots: DataFrame) ->
     times = number_rows(first_slots, ["starts_at"], "colour")
     wishes = materialize(baskets(choices(signups, seminars), "user_id", "seminar_id"))
 
-    # Whoever chose more seminars than there are times clashes under every timetable.
-    counts = shared_counts(wishes.where(F.size("items") <= times.size))
+    # The more seminars a user chose, the less can parting two of them do to spare them a clash.
+    crowding = (F.size("items") / max(times.size, 1)) ** 2
+    counts = shared_counts(wishes, weight=F.ceil(_FULL_WEIGHT / (1 + crowding)))
     ranking, size = popularity(catalogue(seminars), counts)
     nodes = Numbered(ranking.selectExpr("item AS node", "rank AS turn"), size)
     edges = counts.where("a < b").withColumnRenamed("shared", "weight")

@@ -61,4 +61,7 @@ SCHEMAS = {
     "schedule_live": _columns(
         sheet_id=_NUMBER, event_day=_TEXT, event_time=_TEXT, event_name=_TEXT
     ),
+    "room_seats": _columns(bench_id=_NUMBER, room=_TEXT, seats=_NUMBER),
+    "seminar_durations": _columns(seminar_id=_NUMBER, minutes=_NUMBER),
+    "counseling_durations": _columns(counselor_id=_NUMBER, minutes=_NUMBER),
 }

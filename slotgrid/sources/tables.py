@@ -75,6 +75,31 @@ class Sources(ABC):
         """The schedule table as last loaded."""
         return self.read("schedule_live")
 
+    @property
+    def benches(self) -> DataFrame:
+        """One row per bench, with its room and its number of seats."""
+        return self.read("room_seats")
+
+    @property
+    def seminar_durations(self) -> DataFrame:
+        """How many minutes each seminar lasts."""
+        return self.read("seminar_durations")
+
+    @property
+    def counseling_durations(self) -> DataFrame:
+        """How many minutes each counselor's slots last."""
+        return self.read("counseling_durations")
+
+
+class StoredSources(Sources):
+    """Tables that others edit while a job runs. Each read gives a table's latest commit."""
+
+    def __init__(self, **tables: Table):
+        self._tables = tables
+
+    def read(self, name: str) -> DataFrame:
+        return self._tables[name].read()
+
 
 class ParquetSources(Sources):
     """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""

@@ -17,6 +17,7 @@ TIMES = [
     *["\N{HALFWIDTH WHITE CIRCLE}", "\N{CLOCK FACE THREE OCLOCK}"],
 ]
 USERS = [None, -5, 0, 1, 2, 3, 4, 5, 6, 7_000_000_000_001, 2**63 - 1]
+MINUTES = [None, -5, 0, 1, 30, 31, 60, 180, 1440, 1441, 2**62]
 CELLS = [
     *[None, "", " ", "1", "01", " 2 ", "1d", "-0", "+15", "1234567890", "9223372036854775808"],
     *["-9223372036854775808", ".5", "2.", ".", "1e3", "1e999", "NaN", "3,5", "1_000", "３", "4\n"],
@@ -90,6 +91,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "sheet_cells": _worksheet(random),
         "schedule_sheets": [*sheet_rows, *headers],
         "schedule_live": with_copies(draw(40, [-1, 0, 1, 3, 8, 50], CELLS[:5], CELLS[:3], CELLS)),
+        "room_seats": list(zip(range(12), *zip(*draw(12, [*rooms, "hall"], [None, -1, 0, 1, 2])))),
+        "seminar_durations": [(key, random.choice(MINUTES)) for key in id_pool[1:-3]],
+        "counseling_durations": [(key, random.choice(MINUTES)) for key in id_pool[1:-3]],
     }
 
 

@@ -1,10 +1,12 @@
 """Rebooking and the timetable, whose results are right by their properties."""
 
+import re
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 
-from slotgrid.plans.planning.queries import counseling_rebooking
+from slotgrid.plans.planning.queries import counseling_rebooking, room_assignment
 from slotgrid.plans.planning.timetable import plan_timetable
 from slotgrid.sources.schemas import SIGNUPS
 from slotgrid.sources.tables import ParquetSources
@@ -56,3 +58,36 @@ def test_without_a_usable_slot_no_seminar_gets_a_time(make_sources):
     sources = make_sources(seminars=[(1, "Art")], seminar_numbers=[(1, None), (None, "09:00")])
     timetable = plan_timetable(sources.signups, sources.seminars, sources.slots)
     assert rows_of(timetable.rows) == [(1, "Art", None, None, 0, 0)]
+
+
+def test_a_user_with_more_seminars_than_times_still_shapes_the_timetable(make_sources):
+    sources = make_sources(
+        seminars=[(seminar,) for seminar in range(8)],
+        seminar_numbers=[(1, "09:00"), (2, "10:00")],
+        seminar_enrollement=[(7, seminar, 1) for seminar in (0, 2, 4, 6)],
+    )
+    rows = plan_timetable(sources.signups, sources.seminars, sources.slots).rows
+    per_time = rows.where("audience = 1").groupBy("starts_at").count()
+    assert rows_of(per_time) == [("09:00", 2), ("10:00", 2)]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_rooms_go_to_sessions_as_if_served_one_by_one(spark, spread_out, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    known, seats = {row[0] for row in read_rows(data_dir, "seminars")}, Counter()
+    for _, room, count in read_rows(data_dir, "room_seats"):
+        seats += {room: max(count or 0, 0) * (room is not None)}
+    attendees, slots = defaultdict(set), read_rows(data_dir, "seminar_numbers")
+    valid = [slot for slot in slots if re.fullmatch(r"\d\d:\d\d:\d\d(\.\d+)?", slot[1] or "")]
+    for user, seminar, number, _ in read_rows(data_dir, SIGNUPS):
+        for slot, time in valid:
+            if None not in (user, number) and slot == number and seminar in known:
+                attendees[time, seminar].add(user)
+    minutes, busy_until, expected = dict(read_rows(data_dir, "seminar_durations")), {}, []
+    largest_first = sorted(seats, key=lambda room: (-seats[room], room))
+    for time, less, seminar in sorted((t, -len(users), s) for (t, s), users in attendees.items()):
+        start, length = datetime.fromisoformat(f"2025-01-01 {time}"), minutes.get(seminar) or 0
+        room = next((room for room in largest_first if busy_until.get(room, start) <= start), None)
+        busy_until[room] = start + timedelta(minutes=length if 1 <= length <= 1440 else 30)
+        expected.append((seminar, time, -less, room, seats.get(room), max(-less - seats[room], 0)))
+    assert rows_of(room_assignment(spark, data_dir)) == sorted(expected) != []
