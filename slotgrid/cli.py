@@ -13,24 +13,29 @@ from pyspark.sql.streaming import StreamingQuery
 from slotgrid.catalog import QUERIES
 from slotgrid.errors import ConfigurationError, SlotgridError
 from slotgrid.functions.clock import REFRESH_INTERVAL
-from slotgrid.plans.enrollment.report import EnrollmentLayout, publish_enrollment
+from slotgrid.plans.enrollment.report import publish_enrollment
 from slotgrid.plans.occupancy.report import publish_occupancy
 from slotgrid.plans.reminders.campaigns import run_campaign, send_reminders
 from slotgrid.plans.reminders.outbox import one_row_per_user, render_outbox
 from slotgrid.plans.schedule.load import SCHEDULE_HEADERS, refresh_schedule
-from slotgrid.plans.worksheets.remote import Service, mirror_worksheet
+from slotgrid.plans.worksheets.remote import Service, mirror_worksheet, rewrite_worksheet
 from slotgrid.session import build_session
 from slotgrid.sinks.database import BATCH_SIZE, DatabaseTable
 from slotgrid.sinks.delivery import Quota, contact_nobody
-from slotgrid.sources.database import Database, DatabaseSources, extract_snapshot
+from slotgrid.sources.database import (
+    Database,
+    DatabaseSources,
+    extract_live_snapshot,
+    extract_snapshot,
+)
 from slotgrid.sources.exports import ExportFolder
 from slotgrid.sources.schemas import SIGNUPS
 from slotgrid.sources.tables import ParquetSources, Sources
 from slotgrid.storage.table import Table
 from slotgrid.streaming import enrollment, occupancy, reminders
-from slotgrid.streaming.runner import Runner, read_inbox
+from slotgrid.streaming.runner import STATE_PARTITIONS, Runner, read_inbox
 
-STREAMS = ("enrollment", "rates", "changes", "occupancy", "outbox", "status", "responses")
+STREAMS = ("enrollment", "rates", "changes", "occupancy", "slots", "outbox", "status", "responses")
 
 _TABLES_HELP = "folder that holds <table name>.parquet"
 _PROPERTIES_HELP = "JSON file with the connection's user, password and other properties"
@@ -55,7 +60,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _enrollment(spark: SparkSession, options: Namespace) -> None:
     """Replace OUTPUT/worksheet with sign-ups per start time and seminar."""
-    _report(publish_enrollment, spark, options)
+    cells = _report(publish_enrollment, spark, options)
+    if options.client:
+        rewrite_worksheet(
+            cells, options.worksheet_id, options.client, Quota(options.per_minute, 60)
+        )
 
 
 def _occupancy(spark: SparkSession, options: Namespace) -> None:
@@ -63,11 +72,12 @@ def _occupancy(spark: SparkSession, options: Namespace) -> None:
     _report(publish_occupancy, spark, options)
 
 
-def _report(publish: Callable[..., DataFrame], spark: SparkSession, options: Namespace) -> None:
+def _report(publish: Callable, spark: SparkSession, options: Namespace) -> DataFrame:
     worksheet, set_aside, mirrored = _outputs(spark, options, "worksheet", "set_aside", "mirrored")
     cells = publish(_sources(spark, options), worksheet, set_aside, strict=options.strict)
     if options.sender:
         mirror_worksheet(cells, Service(options.sender, Quota(options.per_minute, 60)), mirrored)
+    return cells
 
 
 def _schedule(spark: SparkSession, options: Namespace) -> None:
@@ -86,21 +96,25 @@ def _schedule(spark: SparkSession, options: Namespace) -> None:
 
 
 def _remind(spark: SparkSession, options: Namespace) -> None:
-    """Send reminders through a sender of your own; without one, nobody is contacted."""
+    """Send reminders through a sender of your own; without one, rehearse in OUTPUT/dry_run."""
     users = _sources(spark, options).users
     quota = Quota(options.per_second, 1, options.lanes) if options.per_second else None
-    outbox, receipts, log = _outputs(spark, options, "outbox", "receipts", "send_log")
+    # A rehearsal has tables of its own, so the real run does not take its users for reached.
+    folder, sender = ("", options.sender) if options.sender else ("dry_run/", contact_nobody)
+    names = [folder + name for name in ("outbox", "receipts", "send_log")]
+    outbox, receipts, log = _outputs(spark, options, *names)
     if options.campaign:
         messages = render_outbox(one_row_per_user(users))
-        run_campaign(messages, options.campaign, outbox, log, options.sender, quota)
+        run_campaign(messages, options.campaign, outbox, log, sender, quota)
     else:
-        send_reminders(users, outbox, receipts, sender=options.sender, quota=quota)
+        send_reminders(users, outbox, receipts, sender=sender, quota=quota)
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Store the result of a SQL query as OUTPUT/snapshot."""
     (snapshot,) = _outputs(spark, options, "snapshot")
-    extract_snapshot(_database(options), options.sql, snapshot, options.split_by)
+    extract = extract_live_snapshot if options.live else extract_snapshot
+    extract(_database(options), options.sql, snapshot, options.split_by)
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -124,18 +138,20 @@ def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
     sources = ParquetSources(spark, options.tables)
     (table,) = _outputs(spark, options, options.stream)
     interval = None if options.until_drained else options.interval
-    runner = Runner(f"{options.output}/{options.stream}_checkpoint", interval)
+    checkpoint = f"{options.output}/{options.stream}_checkpoint"
+    runner = Runner(checkpoint, interval, options.state_partitions)
     match options.stream:
         case "enrollment":
-            layout = EnrollmentLayout.of(sources.seminars, sources.slots)
-            form = enrollment.as_worksheet
-            return enrollment.follow_enrollment_matrix(inbox(SIGNUPS), layout, table, runner, form)
+            return enrollment.refresh_enrollment_worksheet(inbox(SIGNUPS), sources, table, runner)
         case "rates":
             return enrollment.follow_signup_rates(inbox(SIGNUPS), sources.slots, table, runner)
         case "changes":
             changes = inbox("enrollment_changes")
             return enrollment.follow_signup_changes(changes, sources, table, runner)
         case "occupancy":
+            changes = inbox("counseling_changes")
+            return occupancy.refresh_occupancy_worksheet(changes, sources, table, runner)
+        case "slots":
             return occupancy.follow_occupancy(inbox("counseling_changes"), sources, table, runner)
         case "outbox":
             return reminders.queue_reminders(inbox("bot_users"), table, runner)
@@ -172,7 +188,9 @@ def _parser() -> ArgumentParser:
         job.set_defaults(run=run)
         return job
 
-    _add_report_options(command(_enrollment))
+    _add_report_options(report := command(_enrollment))
+    report.add_argument("--client", **_SENDER, help="also clear and rewrite a remote worksheet")
+    report.add_argument("--worksheet-id", type=int, default=0, help="the worksheet of --client")
     _add_report_options(command(_occupancy))
     _add_schedule_options(command(_schedule))
     _add_remind_options(command(_remind))
@@ -213,7 +231,7 @@ def _add_schedule_options(job: ArgumentParser) -> None:
 
 def _add_remind_options(job: ArgumentParser) -> None:
     _add_source_options(job)
-    job.add_argument("--sender", **_SENDER, default=contact_nobody, help="sends one message")
+    job.add_argument("--sender", **_SENDER, help="sends one message")
     job.add_argument("--campaign", help="write to each user once, however often this is rerun")
     job.add_argument("--per-second", type=int, help="the chat service's quota")
     job.add_argument("--lanes", type=int, default=1, help="tasks that share the quota")
@@ -224,12 +242,18 @@ def _add_extract_options(job: ArgumentParser) -> None:
     job.add_argument("--jdbc-properties", type=Path, help=_PROPERTIES_HELP)
     job.add_argument("--sql", required=True, help="a SELECT statement")
     job.add_argument("--split-by", nargs="*", help="columns that divide the read")
+    job.add_argument(
+        "--live", action="store_true", help="read as of one instant while others write"
+    )
 
 
 def _add_follow_options(job: ArgumentParser) -> None:
     job.add_argument("stream", choices=STREAMS)
     job.add_argument("--tables", required=True, help=_TABLES_HELP)
     job.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
+    job.add_argument(
+        "--state-partitions", type=int, default=STATE_PARTITIONS, help="fixed at the first start"
+    )
     pace = job.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=REFRESH_INTERVAL, help="default: %(default)s")
     pace.add_argument("--until-drained", action="store_true", help="catch up, then stop")

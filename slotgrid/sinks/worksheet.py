@@ -14,7 +14,7 @@ _MAX_ORDERED_FILES = 100_000
 
 def replace_worksheet(grid: Grid, destination: Table) -> DataFrame:
     """Make ``grid`` the whole worksheet, and return the worksheet."""
-    destination.replace(grid.cells)
+    destination.replace(grid.cells, height=grid.height, width=grid.width)
     return destination.read()
 
 
@@ -22,10 +22,16 @@ def overlay_worksheet(grid: Grid, destination: Table) -> DataFrame:
     """Write ``grid`` from A1, keep the cells outside its rectangle, and return the worksheet."""
     if not destination.exists():
         return replace_worksheet(grid, destination)
-    destination.update(lambda old_cells: overlay(old_cells, grid))
+    destination.update(lambda old: overlay(old, grid), height=grid.height, width=grid.width)
     return destination.read()
 
 
+def last_published(destination: Table) -> DataFrame:
+    """The cells of a worksheet inside the rectangle of the grid that was last published to it."""
+    whole = Grid(destination.read(), **destination.latest().notes)
+    return whole.cells.where(whole.covers())
+
+
 def export_rows(cells: DataFrame, destination: Table) -> DataFrame:
     """Replace ``destination`` with whole rows, numbered by ``line_no``, and return them.
 

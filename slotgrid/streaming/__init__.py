@@ -1,8 +1,7 @@
 """Structured Streaming versions of the reports, which follow new rows instead of polling.
 
 Rows count however late they come, so no stream uses a watermark, and results do not depend on batch
-boundaries, the order of arrival or restarts. Without a watermark Spark never evicts state, so its
-state store holds only counts of the size of a report. State that grows with the rows, such as
-everything seen so far, is kept in Parquet tables, where it costs no executor memory and where hot
-keys are pre-aggregated and split as in any batch job.
+boundaries, the order of arrival or restarts. Without a watermark Spark never evicts state, so
+executors hold in memory only counts of the size of a report. State that grows with the rows is kept
+in RocksDB or in sorted Parquet tables, of which a batch reads only what it touches.
 """

@@ -1,73 +1,86 @@
 """Enrollment figures kept current from streams of sign-ups and cancellations."""
 
-from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotgrid.functions.clock import refresh_period
+from slotgrid.functions.clock import refresh_period, time_bucket
 from slotgrid.operators.changes import UPSERT, accepted_changes, latest_changes
-from slotgrid.operators.crosstab import Crosstab
-from slotgrid.operators.joins import broadcast_if_small, lookup
+from slotgrid.operators.joins import all_present, lookup
 from slotgrid.plans.enrollment.report import SESSION_KEY, EnrollmentLayout, count_signups, sessions
 from slotgrid.plans.enrollment.upkeep import SIGNUP_KEY
+from slotgrid.sinks.worksheet import replace_worksheet
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.table import Table
 from slotgrid.streaming.runner import Batch, Runner, no_rows_like
-from slotgrid.streaming.state import KeyedTable
-
-
-def as_worksheet(matrix: Crosstab) -> DataFrame:
-    """The matrix as cells, with its labels and the corner marker."""
-    return matrix.to_grid().cells
+from slotgrid.streaming.state import History, KeyedTable
 
 
 def follow_enrollment_matrix(
-    signups: DataFrame,
-    layout: EnrollmentLayout,
-    published: Table,
-    runner: Runner,
-    form: Callable[[Crosstab], DataFrame] = Crosstab.to_long,
+    signups: DataFrame, layout: EnrollmentLayout, published: Table, runner: Runner
 ) -> StreamingQuery:
-    """Replace ``published`` with the whole matrix after each batch of new sign-ups.
+    """Replace ``published`` with the whole matrix, in long form, after each batch of new sign-ups.
 
-    The state is one count per seminar and slot. ``form`` may be ``as_worksheet`` to publish cells.
+    The state is one count per seminar and slot.
     """
-    counts = count_signups(signups)
     if not published.exists():
-        published.replace(form(layout.fill(no_rows_like(counts))))
+        published.replace(layout.fill(count_signups(no_rows_like(signups))).to_long())
 
     def publish(batch: Batch) -> None:
-        published.replace(form(layout.fill(batch.rows)))
+        published.replace(layout.fill(batch.rows).to_long())
+
+    return runner.start(signups, publish, stateful=count_signups, output_mode="complete")
+
+
+def refresh_enrollment_worksheet(
+    signups: DataFrame, catalogue: Sources, worksheet: Table, runner: Runner
+) -> StreamingQuery:
+    """At every refresh, replace ``worksheet`` with the report, even if nobody has signed up.
 
-    return runner.start_counts(counts, publish, "complete")
+    Seminars and slots are read anew each time. Sign-ups are counted whether or not these are known,
+    so a seminar that is added later shows those that came before it.
+    """
 
+    def publish(batch: Batch) -> None:
+        layout = EnrollmentLayout.of(catalogue.seminars, catalogue.slots)
+        replace_worksheet(layout.fill(batch.rows).to_grid(), worksheet)
 
-def signup_rates(table: Table) -> KeyedTable:
-    """The table of ``follow_signup_rates``. Counts only grow, so the greatest is current."""
-    key = ["window_start", "seminar_number", "window_end"]
-    return KeyedTable(table, lambda rows: rows.groupBy(*key).agg(F.max("signups").alias("signups")))
+    return runner.start(
+        signups, publish, stateful=count_signups, output_mode="complete", even_if_idle=True
+    )
 
 
 def follow_signup_rates(
     signups: DataFrame, slots: DataFrame, rates: Table, runner: Runner
 ) -> StreamingQuery:
     """Count sign-ups per slot and period between refreshes, correcting a period for late rows."""
-    timed = signups.where("user_id IS NOT NULL AND enrolled_at IS NOT NULL")
-    counts = (
-        timed.groupBy(refresh_period("enrolled_at").alias("period"), "seminar_number")
-        .agg(F.count("*").alias("signups"))
-        .select("period.start", "seminar_number", "period.end", "signups")
-        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
-    )
+
+    def greatest(counts: DataFrame) -> DataFrame:
+        periods = counts.groupBy("window_start", "seminar_number", "window_end")
+        return periods.agg(F.max("signups").alias("signups"))
+
+    # Counts only grow, so the greatest is current. A batch rewrites only the days that it touches.
+    by_day = KeyedTable(rates, greatest, time_bucket(F.col("window_start"), timedelta(days=1)))
     if not rates.exists():
-        rates.replace(no_rows_like(counts))
+        rates.replace(_count_per_period(no_rows_like(signups)))
 
     def upsert(batch: Batch) -> None:
-        signup_rates(rates).upsert(lookup(batch.rows, slots, "seminar_number", "semi"), batch)
+        by_day.upsert(lookup(batch.rows, slots, "seminar_number", "semi"), batch)
 
-    return runner.start_counts(counts, upsert, "update")
+    return runner.start(signups, upsert, stateful=_count_per_period, output_mode="update")
+
+
+def _count_per_period(signups: DataFrame) -> DataFrame:
+    return (
+        signups.where("user_id IS NOT NULL AND enrolled_at IS NOT NULL")
+        .groupBy(refresh_period("enrolled_at").alias("period"), "seminar_number")
+        .agg(F.count("*").alias("signups"))
+        .select("period.start", "seminar_number", "period.end", "signups")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+    )
 
 
 def follow_signup_changes(
@@ -75,37 +88,35 @@ def follow_signup_changes(
 ) -> StreamingQuery:
     """Keep the ``total`` of every seminar and slot right under sign-ups and cancellations.
 
-    ``sources`` is the snapshot at which the changes begin, and must not change afterwards.
-    Each changed key's latest change is remembered, so that an older one cannot undo it.
-    Only the keys that a batch touches are shuffled, and the totals move by their net change.
+    ``sources`` is the snapshot at which the changes begin; it is read once, at the first start.
+    Each key's latest change is remembered, so that an older one cannot undo it. A batch looks up
+    only its own keys, and the totals move by their net change.
     """
     weight = (F.col("op") == UPSERT).cast("long").alias("weight")
     decisions = accepted_changes(changes, SIGNUP_KEY)
     decisions = decisions.select(*SIGNUP_KEY, weight, "changed_at", "change_id")
-    decided = runner.state_table(totals.spark, "decided")
+    latest = partial(latest_changes, key=SIGNUP_KEY)
+    decided = History.by_key(runner.state_table(totals.spark, "decided"), SIGNUP_KEY, latest)
     if not totals.exists():
-        decided.replace(no_rows_like(decisions))
+        # A key's initial weight has no time, so it sorts before every change.
+        per_key = sources.signups.where(all_present(SIGNUP_KEY)).groupBy(*SIGNUP_KEY)
+        initial = per_key.agg(F.count("*").alias("weight"))
+        decided.begin_with(no_rows_like(decisions).unionByName(initial, allowMissingColumns=True))
         zeros = sessions(sources.seminars, sources.slots).withColumn("total", F.lit(0))
         totals.replace(_add(zeros, count_signups(sources.signups)))
 
     def apply(batch: Batch) -> None:
         # Totals come first: their change is measured against the decisions before this batch.
         if not batch.is_in(totals):
-            change = _net_change(batch.rows, decided.read(), sources.signups)
+            change = _net_change(batch.rows, decided.near(batch.rows, SIGNUP_KEY))
             totals.update(lambda current: _add(current, change), **batch.notes)
-        KeyedTable(decided, lambda rows: latest_changes(rows, SIGNUP_KEY)).upsert(batch.rows, batch)
+        decided.append(batch.rows, batch)
 
     return runner.start(decisions, apply)
 
 
-def _net_change(arrived: DataFrame, decided: DataFrame, snapshot: DataFrame) -> DataFrame:
+def _net_change(arrived: DataFrame, before: DataFrame) -> DataFrame:
     """By how many ``signups`` the newly arrived decisions move each seminar and slot."""
-    touched = broadcast_if_small(arrived.select(*SIGNUP_KEY).distinct())
-    initial = lookup(snapshot, touched, SIGNUP_KEY, "semi").groupBy(*SIGNUP_KEY)
-    # A key's initial weight has no time, so it sorts before every change.
-    before = lookup(decided, touched, SIGNUP_KEY, "semi").unionByName(
-        initial.agg(F.count("*").alias("weight")), allowMissingColumns=True
-    )
     decision = F.struct("changed_at", "change_id", "weight")
     old, new = F.max(F.when(~F.col("is_new"), decision))["weight"], F.max(decision)["weight"]
     return (

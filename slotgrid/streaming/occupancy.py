@@ -1,49 +1,77 @@
-"""The occupancy of every counseling slot, kept current from a stream of changes."""
+"""The occupancy of every slot, and its worksheet, kept current from a stream of changes."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotgrid.operators.changes import UPSERT, accepted_changes, latest_changes
+from slotgrid.operators.changes import UPSERT, accepted_changes, apply_changes, latest_changes
 from slotgrid.operators.joins import lookup
 from slotgrid.plans.occupancy.insights import distinct_slots
-from slotgrid.plans.occupancy.report import SLOT_KEY, roster, with_occupied
+from slotgrid.plans.occupancy.report import SLOT_KEY, OccupancyReport, roster, with_occupied
+from slotgrid.sinks.worksheet import overlay_worksheet
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.table import Table
 from slotgrid.streaming.runner import Batch, Runner, no_rows_like
-from slotgrid.streaming.state import KeyedTable
+from slotgrid.streaming.state import KEY_PARTS, KeyedTable
 
 
-def _latest_per_slot(state: Table) -> KeyedTable:
-    return KeyedTable(state, lambda rows: latest_changes(rows, SLOT_KEY))
+def _latest_per_slot(table: Table, parts: int) -> KeyedTable:
+    """Withdrawals are kept too, so that a late, older change cannot override them."""
+    part = F.pmod(F.hash(*SLOT_KEY), parts)
+    return KeyedTable(table, partial(latest_changes, key=SLOT_KEY), part)
 
 
 def follow_occupancy(
-    changes: DataFrame, sources: Sources, state: Table, runner: Runner
+    changes: DataFrame, sources: Sources, slots: Table, runner: Runner, parts: int = KEY_PARTS
 ) -> StreamingQuery:
-    """Upsert bookings, releases and withdrawals into ``state``; read it with ``read_occupancy``.
+    """Keep in ``slots`` one row per slot that exists now, with ``full_name`` and ``occupied``.
 
-    A new table begins with the slots of ``sources``. The table is the only state: it keeps each
-    slot's latest change, withdrawals too, so that a late, older change cannot override it.
+    A new table begins with the slots of ``sources``.
     """
 
-    def named(slots: DataFrame) -> DataFrame:
-        return lookup(slots, roster(sources.counselors, "full_name"), "counselor_id")
+    def named(rows: DataFrame) -> DataFrame:
+        return lookup(rows, roster(sources.counselors, "full_name"), "counselor_id")
+
+    def existing(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("op") == UPSERT).select(*SLOT_KEY, "full_name", "occupied")
 
     updates = with_occupied(accepted_changes(changes, SLOT_KEY)).drop("user_id")
-    if not state.exists():
+    latest = _latest_per_slot(runner.state_table(slots.spark, "latest"), parts)
+    if not slots.exists():
         initial = distinct_slots(sources.counseling).select(
             *SLOT_KEY, F.lit(UPSERT).alias("op"), F.col("is_booked").alias("occupied")
         )
-        state.replace(named(no_rows_like(updates).unionByName(initial, allowMissingColumns=True)))
+        initial = named(no_rows_like(updates).unionByName(initial, allowMissingColumns=True))
+        latest.table.replace_parts(initial, latest.part, range(parts))
+        slots.replace_parts(existing(latest.table.read()), latest.part, range(parts))
 
     def upsert(batch: Batch) -> None:
-        _latest_per_slot(state).upsert(named(latest_changes(batch.rows, SLOT_KEY)), batch)
+        touched = latest.upsert(named(batch.rows), batch)
+        slots.replace_parts(existing(latest.table.read_parts(touched)), latest.part, touched)
 
     return runner.start(updates, upsert)
 
 
-def read_occupancy(state: Table) -> DataFrame:
-    """One row per slot that exists now, with its counselor's name and whether it is occupied."""
-    existing = _latest_per_slot(state).read().where(F.col("op") == UPSERT)
-    return existing.select(*SLOT_KEY, "full_name", "occupied")
+def refresh_occupancy_worksheet(
+    changes: DataFrame, sources: Sources, worksheet: Table, runner: Runner, parts: int = KEY_PARTS
+) -> StreamingQuery:
+    """At every refresh, write the occupancy matrix over ``worksheet``; cells outside it survive.
+
+    The slots are those of ``sources`` after all changes so far. The counselors are read anew each
+    time, even if no change has arrived.
+    """
+    accepted = accepted_changes(changes, SLOT_KEY)
+    latest = _latest_per_slot(runner.state_table(worksheet.spark, "latest"), parts)
+    if not latest.table.exists():
+        latest.table.replace(no_rows_like(accepted))
+
+    def publish(batch: Batch) -> None:
+        latest.upsert(batch.rows, batch)
+        slots = apply_changes(sources.counseling, latest.table.read(), SLOT_KEY)
+        overlay_worksheet(
+            OccupancyReport.of(slots, sources.counselors).matrix().to_grid(), worksheet
+        )
+
+    return runner.start(accepted, publish, even_if_idle=True)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from slotgrid.plans.enrollment.report import EnrollmentLayout
+from slotgrid.sinks.worksheet import last_published
 from slotgrid.sources.schemas import SIGNUPS
 from slotgrid.sources.tables import ParquetSources
 from slotgrid.storage.table import Table
@@ -22,11 +23,10 @@ def stream_enrollment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enrollment_worksheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the enrollment worksheet, as cells, whenever new sign-ups have arrived."""
+    """Republish the enrollment worksheet, as cells, from the catalogue as it then stands."""
     sources, worksheet = ParquetSources(spark, data_dir), Table.scratch(spark, "worksheet")
-    layout = EnrollmentLayout.of(sources.seminars, sources.slots)
-    job = partial(enrollment.follow_enrollment_matrix, layout=layout, published=worksheet)
-    replay(sources, [SIGNUPS], partial(job, form=enrollment.as_worksheet))
+    job = partial(enrollment.refresh_enrollment_worksheet, catalogue=sources, worksheet=worksheet)
+    replay(sources, [SIGNUPS], job)
     return worksheet.read()
 
 
@@ -35,7 +35,7 @@ def stream_signup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, rates = ParquetSources(spark, data_dir), Table.scratch(spark, "rates")
     job = partial(enrollment.follow_signup_rates, slots=sources.slots, rates=rates)
     replay(sources, [SIGNUPS], job)
-    return enrollment.signup_rates(rates).read()
+    return rates.read()
 
 
 def stream_enrollment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +48,19 @@ def stream_enrollment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_occupancy_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every slot's occupancy current from bookings, releases and withdrawals."""
-    sources, state = ParquetSources(spark, data_dir), Table.scratch(spark, "occupancy")
-    job = partial(occupancy.follow_occupancy, sources=sources, state=state)
+    sources, slots = ParquetSources(spark, data_dir), Table.scratch(spark, "occupancy")
+    job = partial(occupancy.follow_occupancy, sources=sources, slots=slots)
+    replay(sources, ["counseling_changes"], job)
+    return slots.read()
+
+
+def stream_occupancy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the occupancy worksheet over its old cells after each batch of slot changes."""
+    sources = ParquetSources(spark, data_dir)
+    worksheet = sources.working_copy("sheet_cells")
+    job = partial(occupancy.refresh_occupancy_worksheet, sources=sources, worksheet=worksheet)
     replay(sources, ["counseling_changes"], job)
-    return occupancy.read_occupancy(state)
+    return last_published(worksheet)
 
 
 def stream_reminder_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +75,7 @@ def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, status = ParquetSources(spark, data_dir), Table.scratch(spark, "status")
     replay(sources, ["send_log"], partial(reminders.follow_delivery_status, status=status))
     shown = ["campaign", "user_id", "attempts", "delivered_at", "last_outcome", "last_attempt_at"]
-    return reminders.delivery_status(status).read().select(*shown)
+    return status.read().select(*shown)
 
 
 def stream_reminder_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from slotgrid.plans.reminders.insights import RESPONSE_WINDOW
 from slotgrid.plans.reminders.outbox import DEFAULT_TEMPLATES, ReminderTemplates, with_reminders
 from slotgrid.sinks.delivery import SENT
 from slotgrid.storage.table import Table
-from slotgrid.streaming.runner import Batch, Runner, no_rows_like
-from slotgrid.streaming.state import KeyedTable, append_once, append_unseen, stored_near
+from slotgrid.streaming.runner import ON_DISK, Batch, Runner, no_rows_like
+from slotgrid.streaming.state import KEY_PARTS, History, KeyedTable, append_once
 
 
 def queue_reminders(
@@ -23,49 +23,55 @@ def queue_reminders(
     runner: Runner,
     templates: ReminderTemplates = DEFAULT_TEMPLATES,
 ) -> StreamingQuery:
-    """Append a message to ``outbox`` for each user and seminar that it does not have yet."""
+    """Append a message to ``outbox`` for each user and seminar that it does not have yet.
+
+    Those seen so far are kept in RocksDB, so a batch costs one lookup per row and no scan.
+    """
     recipients = users.select("user_id", "seminar")
     render = partial(with_reminders, templates=templates)
     if not outbox.exists():
-        outbox.replace(render(no_rows_like(recipients).selectExpr("*", "0L AS batch_no")))
+        outbox.replace(render(no_rows_like(recipients)))
 
     def queue(batch: Batch) -> None:
-        append_unseen(outbox, batch.rows, batch, extend=render)
-
-    return runner.start(recipients, queue)
-
+        append_once(outbox, render(batch.rows), batch)
 
-def delivery_status(table: Table) -> KeyedTable:
-    """The table of ``follow_delivery_status``, with one row per campaign and user."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("campaign", "user_id")
-            .agg(
-                F.sum("attempts").alias("attempts"),
-                F.min("delivered_at").alias("delivered_at"),
-                F.max(F.struct("last_attempt_at", "last_attempt_id", "last_outcome")).alias("last"),
-            )
-            .select("campaign", "user_id", "attempts", "delivered_at", "last.*")
-        )
+    return runner.start(
+        recipients, queue, stateful=lambda rows: rows.dropDuplicates(), store=ON_DISK
+    )
 
-    return KeyedTable(table, fold)
 
+def follow_delivery_status(
+    send_log: DataFrame, status: Table, runner: Runner, parts: int = KEY_PARTS
+) -> StreamingQuery:
+    """Keep one row per campaign and user: the attempts, the first success and the latest outcome.
 
-def follow_delivery_status(send_log: DataFrame, status: Table, runner: Runner) -> StreamingQuery:
-    """Upsert each recipient's number of attempts, first success and latest outcome."""
+    Each campaign is stored in so many ``parts``, and a batch rewrites only those that it touches.
+    """
     attempts = send_log.select("attempt_id", "campaign", "user_id", "attempted_at", "outcome")
-    seen = runner.state_table(status.spark, "attempts")
+    seen = History.by_time(runner.state_table(status.spark, "attempts"), "attempted_at")
+    part = F.hash("campaign").cast("long") * parts + F.pmod(F.hash("user_id"), parts)
+    per_recipient = KeyedTable(status, _merge_statuses, part)
     if not status.exists():
         status.replace(_status_of_each(no_rows_like(attempts)))
 
     def upsert(batch: Batch) -> None:
-        new = append_unseen(seen, batch.rows, batch, time="attempted_at")
-        delivery_status(status).upsert(_status_of_each(new), batch)
+        per_recipient.upsert(_status_of_each(seen.append_unseen(batch.rows, batch)), batch)
 
     return runner.start(attempts, upsert)
 
 
+def _merge_statuses(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("campaign", "user_id")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.min("delivered_at").alias("delivered_at"),
+            F.max(F.struct("last_attempt_at", "last_attempt_id", "last_outcome")).alias("last"),
+        )
+        .select("campaign", "user_id", "attempts", "delivered_at", "last.*")
+    )
+
+
 def _status_of_each(attempts: DataFrame) -> DataFrame:
     """The status that each attempt would give its recipient if it were the only one."""
     return attempts.selectExpr(
@@ -96,13 +102,12 @@ def match_responses(
     sent = sent.selectExpr("user_id", "attempted_at AS moment", "attempt_id", "campaign")
     signed = signups.selectExpr("user_id", "enrolled_at AS moment", "seminar_id").dropna()
     arrivals = sent.unionByName(signed, allowMissingColumns=True)
-    events = runner.state_table(matches.spark, "events")
+    events = History.by_time(runner.state_table(matches.spark, "events"), "moment")
     if not matches.exists():
         matches.replace(_responses(no_rows_like(arrivals).selectExpr("*", "0L batch_no"), within))
 
     def match(batch: Batch) -> None:
-        new = append_unseen(events, batch.rows, batch, time="moment")
-        near = stored_near(events, new, ["user_id"], "moment", margin=within)
+        near = events.near(events.append_unseen(batch.rows, batch), ["user_id"], margin=within)
         append_once(matches, _responses(near, within, since=batch.number), batch)
 
     return runner.start(arrivals, match)

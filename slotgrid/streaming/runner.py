@@ -1,18 +1,24 @@
 """Reading and starting streams."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotgrid.errors import ConfigurationError
 from slotgrid.functions.clock import REFRESH_INTERVAL
 from slotgrid.sources.schemas import SCHEMAS
+from slotgrid.storage.files import Folder
 from slotgrid.storage.table import Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = 8
+
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+IN_MEMORY = f"{_STATE_STORES}.HDFSBackedStateStoreProvider"
+ON_DISK = f"{_STATE_STORES}.RocksDBStateStoreProvider"
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
@@ -54,56 +60,77 @@ class Batch:
 class Runner:
     """Where a stream saves its progress, and how often it looks for new rows.
 
-    With an ``interval`` of None, it handles what has arrived and then stops.
+    With an ``interval`` of None, it handles what has arrived and then stops. ``state_partitions``
+    is the number of tasks that hold the state of a stream that keeps it in Spark's state store. The
+    checkpoint fixes it at the first start, so choose it for the size that the state will reach.
     """
 
     checkpoint: str
     interval: str | None = REFRESH_INTERVAL
+    state_partitions: int = STATE_PARTITIONS
 
     def state_table(self, spark: SparkSession, name: str) -> Table:
         """A table for the stream's own use, kept with its progress."""
         return Table(spark, f"{self.checkpoint}/tables/{name}")
 
     def start(
-        self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[Batch], None],
+        *,
+        stateful: Callable[[DataFrame], DataFrame] | None = None,
+        output_mode: str = "append",
+        store: str = IN_MEMORY,
+        even_if_idle: bool = False,
     ) -> StreamingQuery:
-        """Start calling ``handle`` with the rows of every micro-batch."""
+        """Start calling ``handle`` with the rows of every micro-batch.
+
+        ``stateful`` is an aggregation or a deduplication to apply first, whose state ``store``
+        holds. With ``even_if_idle`` there is a batch at every start and interval, rows or no rows.
+        """
+        ticks = Folder(stream.sparkSession, f"{self.checkpoint}/ticks")
+
+        def tick() -> None:
+            if even_if_idle:
+                ticks.publish_text(uuid4().hex, "\n")
 
         def run(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, stream_id, number))
-
+            try:
+                if stateful:
+                    # Spark saves state only where rows are read, so all are, whatever is needed.
+                    rows.persist().count()
+                handle(Batch(rows, stream_id, number))
+            finally:
+                rows.unpersist()
+            tick()
+
+        if even_if_idle:
+            tick()
+            stream = _woken_by(stream, ticks)
+        if stateful:
+            stream = self._in_own_session(stateful(stream), store)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
-    def start_counts(
-        self, counts: DataFrame, handle: Callable[[Batch], None], output_mode: str
-    ) -> StreamingQuery:
-        """Like ``start`` for an aggregate, whose ``output_mode`` is ``complete`` or ``update``."""
-
-        def computed_once(batch: Batch) -> None:
-            # Spark saves state only where rows are read, so all are, whatever ``handle`` needs.
-            try:
-                batch.rows.persist().count()
-                handle(batch)
-            finally:
-                batch.rows.unpersist()
-
-        with _no_more_partitions_than_cores(counts.sparkSession):
-            return self.start(counts, computed_once, output_mode)
-
-
-@contextmanager
-def _no_more_partitions_than_cores(spark: SparkSession) -> Iterator[None]:
-    """Size the state of a stream that starts inside this block.
-
-    A stream commits one state file per shuffle partition in every batch, and keeps for good the
-    number that it first started with. A setting meant for large tables would swamp small counts.
-    """
-    configured = int(spark.conf.get(_PARTITIONS))
-    spark.conf.set(_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    def _in_own_session(self, stream: DataFrame, store: str) -> DataFrame:
+        """State is configured per session, and the caller's may be running other queries."""
+        given, own = stream.sparkSession, stream.sparkSession.newSession()
+        for key, value in given.conf.getAll.items() - own.conf.getAll.items():
+            if own.conf.isModifiable(key) or not key.startswith("spark."):
+                own.conf.set(key, value)
+        own.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        own.conf.set("spark.sql.streaming.stateStore.providerClass", store)
+        stream.createGlobalTempView(name := f"stream_{uuid4().hex}")
+        try:
+            return own.readStream.table(f"{given.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        finally:
+            given.catalog.dropGlobalTempView(name)
+
+
+def _woken_by(stream: DataFrame, ticks: Folder) -> DataFrame:
+    """The same rows, but each new file in ``ticks`` counts as input and so causes a batch."""
+    nulls = [F.lit(None).cast(column.dataType) for column in stream.schema]
+    blank_lines = stream.sparkSession.readStream.text(ticks.path)
+    return stream.union(blank_lines.where("value != ''").select(*nulls))

@@ -1,7 +1,11 @@
 """DuckDB SQL that states what the stream queries return. Tests compare them with it."""
 
 from slotgrid.plans.enrollment.sql import ENROLLMENT_GRID, LATEST_SIGNUP_CHANGES, SHOWN_TOTALS
-from slotgrid.plans.occupancy.sql import LATEST_SLOT_CHANGES
+from slotgrid.plans.occupancy.sql import (
+    COUNSELING_MERGE_SQL,
+    LATEST_SLOT_CHANGES,
+    OCCUPANCY_REPLACEMENT_SQL,
+)
 from slotgrid.plans.reminders.sql import CALLBACKS_COLUMN, MESSAGE_COLUMN
 
 # The enrollment matrix in long form, once all sign-ups have arrived.
@@ -58,6 +62,12 @@ WHERE slot_time IS NOT NULL
 GROUP BY counselor_id, slot_time, full_name
 """
 
+# The occupancy worksheet for the slots after all changes.
+STREAM_OCCUPANCY_MATRIX_SQL = f"""
+WITH changed AS ({COUNSELING_MERGE_SQL})
+SELECT * FROM (WITH counseling AS (FROM changed) SELECT * FROM ({OCCUPANCY_REPLACEMENT_SQL}))
+"""
+
 # One message per distinct user and seminar.
 STREAM_REMINDER_OUTBOX_SQL = f"""
 SELECT user_id,

@@ -1,13 +1,14 @@
-"""Tables that take each micro-batch exactly once, writing only that batch's rows."""
+"""Tables that take each micro-batch exactly once, and read only what that batch touches."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotgrid.functions.clock import interval, moment_literal, moment_text
+from slotgrid.functions.clock import time_bucket
 from slotgrid.operators.joins import fits_broadcast, lookup
 from slotgrid.storage.table import Table
 from slotgrid.streaming.runner import Batch
@@ -15,8 +16,15 @@ from slotgrid.streaming.runner import Batch
 # Every so many folders of one generation are rewritten as one.
 FOLDERS_PER_MERGE = 8
 
-# A smaller table is read whole, which costs less than working out what to skip.
-PRUNE_FROM_BYTES = 32 * 1024 * 1024
+# The parts into which a keyed table is hashed. A larger table needs more, from its first batch on.
+KEY_PARTS = 8
+
+PLACE = "place"
+
+# A batch reads at most so many stretches of a history.
+_STRETCHES = 256
+
+_SECOND, _DAY = timedelta(seconds=1), timedelta(days=1)
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,65 +47,88 @@ def append_once(table: Table, rows: DataFrame, batch: Batch, fold: Step = _uncha
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that reads as one row per key.
+    """A table that always holds one row per key, so that any reader sees it right.
 
     ``fold`` merges the rows of each key into one row with the same columns, and must give the same
-    result in any order and grouping. An upsert only appends; keys are merged on reading, and on
-    disk whenever folders are merged.
+    result in any order and grouping. ``part`` is a whole number that depends on the key alone and
+    takes few values. An upsert rewrites only the parts in which its keys lie.
     """
 
     table: Table
     fold: Step
+    part: Column
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.fold(self.table.read())
+    def upsert(self, rows: DataFrame, batch: Batch) -> list[int]:
+        """Merge ``rows`` into the table, unless it has this batch already. Returns their parts."""
+        parts = [number for (number,) in rows.select(self.part).distinct().collect()]
+        if not batch.is_in(self.table):
+            merged = self.fold(self.table.read_parts(parts).unionByName(rows))
+            self.table.replace_parts(merged, self.part, parts, **batch.notes)
+        return parts
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Merge ``rows`` into the table, unless it has this batch already."""
-        append_once(self.table, rows, batch, self.fold)
 
+@dataclass(frozen=True)
+class History:
+    """A stream's memory of past rows, sorted by a ``place`` by which Parquet can skip pages.
 
-def append_unseen(
-    table: Table,
-    rows: DataFrame,
-    batch: Batch,
-    time: str | None = None,
-    extend: Step = _unchanged,
-) -> DataFrame:
-    """Append the distinct ``rows`` that the table does not have yet, and return just those.
-
-    Each is stored with the ``batch_no`` that brought it and any columns that ``extend`` adds.
-    ``time`` names a timestamp column, if the rows have one, by which to prune the search.
-    """
-    if not batch.is_in(table):
-        both = rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
-        if table.exists():
-            both = both.union(stored_near(table, rows, rows.columns, time).select(*both.columns))
-        first_seen = both.groupBy(*rows.columns).agg(F.min("batch_no").alias("batch_no"))
-        append_once(table, extend(first_seen.where(F.col("batch_no") == batch.number)), batch)
-    return table.read().where(F.col("batch_no") == batch.number).drop("batch_no")
-
-
-def stored_near(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str | None = None,
-    margin: timedelta = timedelta(),
-) -> DataFrame:
-    """At least the stored rows that share ``keys`` with ``rows`` and lie within ``margin`` in time.
-
-    Of a large table, only that stretch of time is scanned. If ``rows`` are few, the table is also
-    filtered by their keys where it lies, so that hardly any of it is shuffled.
+    The places of a batch are summed up as one range per ``stretch``, and only those are read. So
+    one very late row costs its own moment, and not all the time since then.
     """
-    stored = table.read()
-    if table.size_bytes() < PRUNE_FROM_BYTES:
+
+    table: Table
+    place: Column
+    stretch: int
+    fold: Step = _unchanged
+
+    @classmethod
+    def by_time(cls, table: Table, time: str) -> Self:
+        """Places are the seconds of a timestamp column, and stretches are days."""
+        return cls(table, time_bucket(F.col(time), _SECOND), _DAY // _SECOND)
+
+    @classmethod
+    def by_key(cls, table: Table, key: Sequence[str], fold: Step = _unchanged) -> Self:
+        """Places are hashes, so a batch with thousands of keys touches most of the table."""
+        return cls(table, F.hash(*key).cast("long"), 2**32 // _STRETCHES, fold)
+
+    def begin_with(self, rows: DataFrame) -> None:
+        """Make ``rows`` all that is remembered."""
+        self.table.replace(self._stored_form(rows))
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Remember ``rows``, unless the table has this batch already."""
+        append_once(self.table, rows, batch, self._stored_form)
+
+    def append_unseen(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Remember the distinct ``rows`` that are new, with their ``batch_no``, and return them."""
+        if not batch.is_in(self.table):
+            both = rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
+            if self.table.exists():
+                both = both.unionByName(self.near(rows, rows.columns))
+            first_seen = both.groupBy(*rows.columns).agg(F.min("batch_no").alias("batch_no"))
+            self.append(first_seen.where(F.col("batch_no") == batch.number), batch)
+        return self.table.read().where(F.col("batch_no") == batch.number).drop("batch_no", PLACE)
+
+    def near(
+        self, rows: DataFrame, keys: Sequence[str], margin: timedelta = timedelta()
+    ) -> DataFrame:
+        """At least the remembered rows that share ``keys`` with ``rows`` and lie within ``margin``.
+
+        If ``rows`` are few, the others are dropped where they lie, so that hardly any is shuffled.
+        """
+        stretches = rows.groupBy(F.pmod(F.floor(self.place / self.stretch), _STRETCHES))
+        ranges, reach = stretches.agg(F.min(self.place), F.max(self.place)), -(-margin // _SECOND)
+        spans = sorted((low - reach, high + reach) for _, low, high in ranges.dropna().collect())
+        stored = self.table.read().where(_within_any(spans)).drop(PLACE)
+        if fits_broadcast(wanted := rows.select(*keys)):
+            stored = lookup(stored, F.broadcast(wanted), keys, "semi", match_nulls=True)
         return stored
-    if time:
-        first, last = rows.agg(moment_text(F.min(time)), moment_text(F.max(time))).first()
-        span = moment_literal(first) - interval(margin), moment_literal(last) + interval(margin)
-        stored = stored.where(F.col(time).between(*span))
-    if fits_broadcast(wanted := rows.select(*keys)):
-        stored = lookup(stored, F.broadcast(wanted), keys, "semi", match_nulls=True)
-    return stored
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows.drop(PLACE)).withColumn(PLACE, self.place).orderBy(PLACE)
+
+
+def _within_any(spans: Sequence[tuple[int, int]]) -> str:
+    """A condition whose depth is only logarithmic in the number of spans."""
+    if len(spans) < 2:
+        return "".join(f"{PLACE} >= {low} AND {PLACE} <= {high}" for low, high in spans) or "false"
+    return f"({_within_any(spans[::2])}) OR ({_within_any(spans[1::2])})"

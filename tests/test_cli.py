@@ -6,8 +6,8 @@ from uuid import uuid4
 import pytest
 
 from slotgrid.cli import STREAMS, main
-from slotgrid.sinks.database import DatabaseTable, run_transaction
-from slotgrid.sources.database import Database
+from slotgrid.sinks.database import DatabaseTable
+from slotgrid.sources.database import Database, run_transaction
 from slotgrid.sources.schemas import SCHEMAS
 from slotgrid.storage.table import Table
 from tests.support import rows_of
@@ -49,9 +49,12 @@ def test_csv_exports_are_loaded_into_a_database_and_extracted_again(spark, run,
     assert rows_of(stored("snapshot").read()) == expected
 
 
-def test_a_campaign_goes_through_the_named_sender(run, stored, make_sources):
+def test_a_campaign_goes_through_the_named_sender_despite_a_dry_run(run, stored, make_sources):
     command = ["remind", "--tables", make_sources(bot_users=[(1, None), (1, "Art")]).folder]
     assert run(*command, "--campaign", "spring", "--sender", f"{__name__}:refuse_everyone") == 0
+    assert run(*command, "--campaign", "spring") == 0
+    assert rows_of(stored("dry_run/send_log").read().select("outcome")) == [("sent",)]
+    command += ["--sender", "slotgrid.sinks.delivery:contact_nobody"]
     assert run(*command, "--campaign", "spring", "--per-second", 30, "--lanes", 2) == 0
     outcomes = stored("send_log").read().select("run_no", "outcome")
     assert rows_of(outcomes) == [(1, "timeout"), (2, "sent")]
@@ -65,7 +68,9 @@ def test_a_stream_catches_up_and_stops(run, stored, awkward_dir, tmp_path, strea
         shutil.copy(f"{awkward_dir}/{table}.parquet", inbox)
     options = ["--tables", awkward_dir, "--inbox", tmp_path / "inbox", "--until-drained"]
     assert run("follow", stream, *options) == 0
-    assert stored(stream).latest().version == 2 and stored(stream).read().count() > 0
+    # A worksheet is first written by a refresh; the other tables exist before the first batch.
+    commits = 1 if stream in ("enrollment", "occupancy") else 2
+    assert stored(stream).latest().version == commits and stored(stream).read().count() > 0
 
 
 def test_a_query_is_shown_or_stored(run, stored, awkward_dir, capsys):

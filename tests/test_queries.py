@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from slotgrid.catalog import QUERIES
 from slotgrid.plans.audits import sql as audits_sql
@@ -13,7 +14,7 @@ from slotgrid.plans.reminders import sql as reminders_sql
 from slotgrid.plans.schedule import sql as schedule_sql
 from slotgrid.plans.worksheets import sql as worksheets_sql
 from slotgrid.streaming import sql as streams_sql
-from tests.support import assert_equals_sql, plan_of
+from tests.support import assert_equals_sql
 
 SQL = {
     "enrollment_matrix": enrollment_sql.ENROLLMENT_MATRIX_SQL,
@@ -82,6 +83,9 @@ SQL = {
     "seminar_co_enrollment": planning_sql.SEMINAR_CO_ENROLLMENT_SQL,
     "seminar_tracks": planning_sql.SEMINAR_TRACKS_SQL,
     "counselor_groups": planning_sql.COUNSELOR_GROUPS_SQL,
+    "booking_overlaps": planning_sql.BOOKING_OVERLAPS_SQL,
+    "seminar_waitlist": planning_sql.SEMINAR_WAITLIST_SQL,
+    "stream_occupancy_matrix": streams_sql.STREAM_OCCUPANCY_MATRIX_SQL,
     "stream_enrollment_matrix": streams_sql.STREAM_ENROLLMENT_MATRIX_SQL,
     "stream_enrollment_worksheet": streams_sql.STREAM_ENROLLMENT_WORKSHEET_SQL,
     "stream_signup_windows": streams_sql.STREAM_SIGNUP_WINDOWS_SQL,
@@ -93,8 +97,27 @@ SQL = {
 }
 
 
+def assert_joins_by_equality(frame):
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
 @pytest.fixture(scope="module")
-def started(spark, request):
+def checked_writes():
+    """Most queries return a stored table, so their joins are in the plans that they write."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_joins_by_equality(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def started(spark, request, checked_writes):
     """The selected cases of the next test, begun side by side, as each alone leaves cores idle."""
     test = test_query_returns_what_its_sql_states
     cases = [item.callspec.params for item in request.session.items if item.function is test]
@@ -113,8 +136,12 @@ def started(spark, request):
 def test_query_returns_what_its_sql_states(started, request, name, tables):
     result = started[name, tables].result()
     assert_equals_sql(result, SQL[name], request.getfixturevalue(tables))
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert_joins_by_equality(result)
+
+
+def test_a_written_cross_join_would_be_noticed(spark, checked_writes, new_table):
+    with pytest.raises(AssertionError):
+        new_table().replace(spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 @pytest.mark.parametrize(
@@ -126,7 +153,10 @@ def test_job_gives_the_same_on_sample_tables_planned_as_large(spark, spread_out,
 
 @pytest.mark.parametrize(
     "name",
-    ["counseling_merge", "counseling_slot_history", "reminder_conversion", "user_agenda"],
+    [
+        *["counseling_merge", "counseling_slot_history", "reminder_conversion", "user_agenda"],
+        *["booking_overlaps", "seminar_waitlist"],
+    ],
 )
 def test_query_gives_the_same_when_keys_are_hot(spark, spread_out, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("slotgrid.operators.joins.HOT_KEY_ROWS", 5)

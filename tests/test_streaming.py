@@ -1,5 +1,6 @@
 """Streams publish after every batch, and apply each batch once whenever they are stopped."""
 
+import time
 from datetime import datetime
 from functools import partial
 
@@ -10,17 +11,20 @@ from pyspark.sql import functions as F
 from slotgrid.errors import ConfigurationError
 from slotgrid.plans.enrollment.report import EnrollmentLayout
 from slotgrid.sources.schemas import SIGNUPS
+from slotgrid.sources.tables import StoredSources
 from slotgrid.storage.table import Table
 from slotgrid.streaming import enrollment, occupancy, queries, sql, state
 from slotgrid.streaming.replay import replay
 from slotgrid.streaming.runner import Batch, Runner, read_inbox
-from slotgrid.streaming.state import KeyedTable, append_unseen
-from tests.support import assert_equals_sql, frame_of, rows_of, write_rows
-
-
-@pytest.fixture(autouse=True)
-def prune_small_tables_too(monkeypatch):
-    monkeypatch.setattr(state, "PRUNE_FROM_BYTES", 0)
+from slotgrid.streaming.state import History, KeyedTable
+from tests.support import (
+    assert_equals_sql,
+    frame_of,
+    grid_of,
+    rows_of,
+    session_settings,
+    write_rows,
+)
 
 
 def test_a_running_stream_republishes_the_matrix_after_each_batch(
@@ -42,6 +46,33 @@ def test_a_running_stream_republishes_the_matrix_after_each_batch(
         stream.stop()
 
 
+def test_a_new_seminar_shows_without_a_restart_or_a_new_signup(
+    spark, make_sources, new_table, tmp_path
+):
+    sources = make_sources(seminars=[(1, "Art")], seminar_numbers=[(1, "09:30")])
+    seminars, worksheet = sources.working_copy("seminars"), new_table()
+    catalogue = StoredSources(
+        seminars=seminars, seminar_numbers=sources.working_copy("seminar_numbers")
+    )
+    write_rows(tmp_path / "inbox/0.parquet", SIGNUPS, [(5, 2, 1)])
+    runner = Runner(str(tmp_path / "checkpoint"), "100 milliseconds", state_partitions=3)
+
+    def wait_for(totals):
+        deadline = time.monotonic() + 120
+        while not (worksheet.exists() and grid_of(worksheet.read())[1] == ["09:30", *totals]):
+            assert not stream.awaitTermination(0.2) and time.monotonic() < deadline
+
+    signups = read_inbox(spark, tmp_path / "inbox", SIGNUPS)
+    stream = enrollment.refresh_enrollment_worksheet(signups, catalogue, worksheet, runner)
+    try:
+        wait_for(["0"])
+        seminars.append(make_sources(seminars=[(2, "Drama")]).seminars)
+        wait_for(["0", "1"])
+    finally:
+        stream.stop()
+    assert len(list(tmp_path.glob("checkpoint/progress/state/0/[0-9]*"))) == 3
+
+
 def test_reports_refresh_every_five_minutes_by_default():
     assert Runner("checkpoint").interval == "5 minutes"
 
@@ -53,7 +84,7 @@ def test_a_late_signup_corrects_its_stored_period(spark, make_sources, new_table
         write_rows(tmp_path / f"inbox/{name}.parquet", SIGNUPS, [(5, 1, 1, at) for at in moments])
         signups = read_inbox(spark, tmp_path / "inbox", SIGNUPS)
         enrollment.follow_signup_rates(signups, slots, rates, runner).awaitTermination()
-        first_period = rows_of(enrollment.signup_rates(rates).read())[0]
+        first_period, _ = rows_of(rates.read())
         assert first_period == (opening, 1, opening.replace(minute=7), name + 1)
 
 
@@ -65,12 +96,16 @@ def test_a_late_booking_does_not_undo_a_withdrawal(spark, make_sources, new_tabl
         write_rows(tmp_path / f"inbox/{number}.parquet", "counseling_changes", [change])
         changes = read_inbox(spark, tmp_path / "inbox", "counseling_changes")
         occupancy.follow_occupancy(changes, sources, table, runner).awaitTermination()
-        assert rows_of(occupancy.read_occupancy(table)) == [(1, "b", "Vera", False)]
+        assert rows_of(table.read()) == [(1, "b", "Vera", False)]
 
 
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
+        (queries.stream_enrollment_matrix, sql.STREAM_ENROLLMENT_MATRIX_SQL),
+        (queries.stream_enrollment_worksheet, sql.STREAM_ENROLLMENT_WORKSHEET_SQL),
+        (queries.stream_occupancy_state, sql.STREAM_OCCUPANCY_STATE_SQL),
+        (queries.stream_occupancy_matrix, sql.STREAM_OCCUPANCY_MATRIX_SQL),
         (queries.stream_enrollment_changes, sql.STREAM_ENROLLMENT_CHANGES_SQL),
         (queries.stream_signup_windows, sql.STREAM_SIGNUP_WINDOWS_SQL),
         (queries.stream_reminder_outbox, sql.STREAM_REMINDER_OUTBOX_SQL),
@@ -81,11 +116,16 @@ def test_a_late_booking_does_not_undo_a_withdrawal(spark, make_sources, new_tabl
 def test_a_crash_after_any_commit_loses_and_doubles_nothing(
     spark, awkward_dir, monkeypatch, query, expected
 ):
-    commit, crashes = Table._commit, []
+    commit, crashes, batches, crashed_after = Table._commit, [], [], set()
+
+    def noted_batch(rows, stream_id, number):
+        batches.append(number)
+        return Batch(rows, stream_id, number)
 
     def commit_and_crash(table, base, schema, folders, notes):
         commit(table, base, schema, folders, notes)
-        if notes.get("batch") == 1:
+        if batches[-1:] == [1] and table.path not in crashed_after:
+            crashed_after.add(table.path)
             raise RuntimeError("power cut")
 
     def restarting(start, *streams, runner):
@@ -101,19 +141,58 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(
         replay(sources, tables, partial(restarting, start))
 
     monkeypatch.setattr(Table, "_commit", commit_and_crash)
+    monkeypatch.setattr("slotgrid.streaming.runner.Batch", noted_batch)
     monkeypatch.setattr(queries, "replay", replay_with_restarts)
     assert_equals_sql(query(spark, awkward_dir), expected, awkward_dir)
     assert crashes
 
 
-def test_upserts_are_merged_on_disk_as_they_pile_up(spark, new_table, monkeypatch):
+def summed(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_appends_are_merged_on_disk_as_they_pile_up(spark, new_table, monkeypatch):
     monkeypatch.setattr(state, "FOLDERS_PER_MERGE", 2)
-    totals = KeyedTable(new_table(), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    rows = spark.range(2).selectExpr("id", "1L AS n")
+    table, rows = new_table(), spark.range(2).selectExpr("id", "1L AS n")
     for number, folders in [(0, 1), (1, 1), (1, 1), (2, 2), (3, 1), (4, 2)]:
-        totals.upsert(rows, Batch(rows, "stream", number))
-        assert len(totals.table.folders()) == folders
-    assert rows_of(totals.read()) == [(0, 5), (1, 5)]
+        state.append_once(table, rows, Batch(rows, "stream", number), summed)
+        assert len(table.folders()) == folders
+    assert rows_of(summed(table.read())) == [(0, 5), (1, 5)]
+
+
+def test_an_upsert_leaves_one_row_per_key_and_rewrites_only_its_own_parts(spark, new_table):
+    totals = KeyedTable(new_table(), summed, F.col("id") - 1)
+    rows = spark.range(3).selectExpr("id", "1L AS n")
+    totals.table.replace_parts(rows, totals.part, [])
+    before = set(totals.table.folders())
+    for number in (0, 0, 1):
+        totals.upsert(rows.where("id = 0"), Batch(rows, "stream", number))
+    assert rows_of(totals.table.read()) == [(0, 3), (1, 1), (2, 1)]
+    assert len(before & set(totals.table.folders())) == 2
+
+
+def rows_scanned(frame):
+    """How many rows the plan's first scan gives on computing the frame."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("by_time", [True, False], ids=["by time", "by key"])
+def test_a_small_batch_with_a_very_late_row_reads_no_more_of_a_longer_history(
+    spark, new_table, by_time
+):
+    scanned = []
+    for size in (200_000, 2_000_000):
+        at = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS at"
+        rows, table = spark.range(size).selectExpr("id", at), new_table()
+        history = History.by_time(table, "at") if by_time else History.by_key(table, ["id"])
+        history.begin_with(rows)
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = history.near(rows.where(F.col("id").isin(5, size - 90_000)), ["id"])
+            scanned.append(rows_scanned(found))
+        assert {5, size - 90_000} <= {row.id for row in found.collect()}
+    assert 0 < min(scanned) and max(scanned) <= 2 * 20_000
 
 
 def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, new_table):
@@ -126,7 +205,7 @@ def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, new_table)
 @pytest.mark.parametrize("is_small", [True, False])
 def test_only_unseen_rows_are_appended(spark, new_table, monkeypatch, is_small):
     monkeypatch.setattr(state, "fits_broadcast", lambda rows: is_small)
-    seen = new_table()
+    seen = History.by_key(new_table(), ["id"])
     for number, arrived, new in [(0, [1, 1, None], [None, 1]), (1, [None, 2, 1, 2], [2])]:
         rows = frame_of(spark, "id long", zip(arrived))
-        assert rows_of(append_unseen(seen, rows, Batch(rows, "stream", number))) == list(zip(new))
+        assert rows_of(seen.append_unseen(rows, Batch(rows, "stream", number))) == list(zip(new))
