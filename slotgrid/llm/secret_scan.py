@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from slotgrid.llm.expressions import let, running_sums
 from slotgrid.llm.salting import join_per_key
 from slotgrid.llm.words import content_digest, text_or_empty
+from slotgrid.operators.joins import broadcast_if_small
+from slotgrid.storage.scratch import materialize
 from slotgrid.storage.table import Table
 
 _FINDINGS = "array<struct<start:int,end:int,version:string>>"
@@ -90,8 +92,12 @@ class BlobLedger:
             return blobs.withColumn("rule_versions", wanted)
         seen = _gathered(self.table.read(), "rule_versions")
         missing = F.coalesce(F.array_except(wanted, "rule_versions"), wanted)
-        pending = blobs.join(seen, "blob_id", "left").withColumn("rule_versions", missing)
-        return pending.where(F.size("rule_versions") > 0)
+        pending = blobs.drop("text").join(seen, "blob_id", "left")
+        pending = pending.withColumn("rule_versions", missing).where(F.size("rule_versions") > 0)
+        # Addresses are compared first, so that a small increment shuffles none of the old texts.
+        pending = materialize(pending)
+        new = blobs.join(broadcast_if_small(pending.select("blob_id")), "blob_id", "semi")
+        return new.join(pending, "blob_id")
 
     def scan(self, versions: DataFrame) -> None:
         """Scan the unseen pairs of blob and rule version, and record even the clean ones."""
