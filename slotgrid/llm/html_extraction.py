@@ -139,16 +139,16 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _observations(page: Page, content: str | None) -> Iterator[tuple[tuple[str, str], int, bool]]:
-    """Words are content if the label has them, and tags if they lie between such words."""
+    """Words are content if the label has them, and tags if they lie within its region."""
     if content is None and not page.declares_article:
         return
     zones = page.zones()
     if content is None:
-        labelled = {n for n, token in enumerate(page.tokens) if token.words and zones[n] == ARTICLE}
+        labelled = {place for place, zone in enumerate(zones) if zone == ARTICLE}
     else:
         lines, blocks = set(content.split("\n")), page.blocks([True] * len(zones))
         labelled = {place for text, places in blocks if text in lines for place in places}
-    region = range(min(labelled, default=0), max(labelled, default=0))
+    region = range(min(labelled, default=0), max(labelled, default=-1) + 1)
     amounts = _amounts(page, zones)
     for view in [zones, page.zones(trust_markup=False)] if page.declares_article else [zones]:
         for place, (token, zone, amount) in enumerate(zip(page.tokens, view, amounts)):

@@ -179,7 +179,9 @@ class Page:
 def _read_hints(element: _Element, attributes: str) -> None:
     name = element.name
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")) if values else ""
+    # The id of a heading repeats its words and says nothing about its role.
+    keys = ("class", "role") if name in TEXT_BLOCKS and name[0] == "h" else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in keys) if values else ""
     hints = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
     is_main = name == "main" or values.get("role", "").strip("\"'") == "main"
     element.claim = 2 if name == "article" else int(is_main)

@@ -33,7 +33,7 @@ def labelled_pages(seed):
     for number, layout in enumerate(LAYOUTS * 5):
         title, first, *rest = [prose(random, size) for size in (5, 40, 3, 60, 25, 2)]
         page = layout.format(
-            title=f"<h1>{title}</h1>",
+            title=f"<h1 id=related-work>{title}</h1>",
             first=f"<p>{first}</p>",
             rest="\n".join(f"<p>{block}</p>" for block in rest),
             menu="<ul>" + "<li><a href='/?a>b'>Some link</a>" * 6 + "</ul>",
