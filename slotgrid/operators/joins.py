@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotgrid.jvm import estimated_bytes
+from slotgrid.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -18,6 +19,10 @@ HOT_KEY_ROWS = 20_000
 # At most so many keys are treated as hot. Any other holds less than one in so many of all rows.
 MAX_HOT_KEYS = 10_000
 
+# Longer keys never count as hot, and the rows looked up for hot keys are broadcast up to this size.
+_HOT_KEY_BYTES = 1024
+_HOT_ROWS_BYTES = 32 * 1024 * 1024
+
 # How many rows of a barely hot key a sample should hit.
 _SAMPLE_HITS = 50
 
@@ -83,8 +88,10 @@ def split_lookup(
     if hot.isEmpty():
         return lookup(facts, dimension, on, how)
     hot_facts, other_facts = split_by(facts, hot)
-    hot_dimension, _ = split_by(dimension, hot)
-    in_place = lookup(hot_facts, F.broadcast(hot_dimension), on, how)
+    hot_dimension = materialize(split_by(dimension, hot)[0])
+    if _measured_bytes(hot_dimension) <= _HOT_ROWS_BYTES:
+        hot_dimension = F.broadcast(hot_dimension)
+    in_place = lookup(hot_facts, hot_dimension, on, how)
     return lookup(other_facts, dimension, on, how).union(in_place)
 
 
@@ -94,7 +101,8 @@ def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     A sample finds them. It decides only where rows are processed, never what they yield.
     """
     keys, fraction = _as_list(on), min(1.0, _SAMPLE_HITS / HOT_KEY_ROWS)
-    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    drawn = rows.select(*keys).sample(fraction, seed=0)
+    hits = drawn.where(f"{_row_bytes(drawn)} <= {_HOT_KEY_BYTES}").groupBy(*keys).count()
     frequent = hits.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"))
     hot = frequent.limit(MAX_HOT_KEYS).select(*keys)
     return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
@@ -117,10 +125,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     if estimated_bytes(rows) <= _automatic_broadcast_bytes(rows):
         return True
-    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
-    sizes = [f"zeroifnull(octet_length(string(`{name}`)))" for name in varying]
-    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *sizes])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    return _measured_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -128,6 +133,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr(f"sum({_row_bytes(rows)})").first()[0] or 0
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+    sizes = [f"zeroifnull(octet_length(string(`{name}`)))" for name in varying]
+    return " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *sizes])
+
+
 def _automatic_broadcast_bytes(rows: DataFrame) -> int:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
