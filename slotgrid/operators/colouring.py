@@ -7,6 +7,7 @@ a block, they take turns, and Spark sums what each colour costs against those th
 """
 
 import math
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -68,7 +69,7 @@ def _terms(edges: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def _recolour(dealt: list[int], work: pd.DataFrame) -> pd.DataFrame:
-    """The better of improving the present colours and of starting afresh, hardest node first."""
+    """The best of improving the present colours, starting afresh hardest first, and annealing."""
     palette = np.flatnonzero(np.array(dealt) == work["palette"].iloc[0]) + 1
     is_term = work["weight"].notna()
     members, terms = work[~is_term].sort_values("turn"), work[is_term]
@@ -79,10 +80,26 @@ def _recolour(dealt: list[int], work: pd.DataFrame) -> pd.DataFrame:
     fixed = np.zeros((len(palette), len(members)), np.int64)
     fixed[palette.searchsorted(outer["partner"]), place(outer["turn"])] = outer["weight"]
     starts = palette.searchsorted(members["colour"]), np.full(len(members), -1)
-    _, chosen = min((_settle(weights, fixed, start) for start in starts), key=lambda each: each[0])
+    best = min((_settle(weights, fixed, start) for start in starts), key=itemgetter(0))
+    shaken = _settle(weights, fixed, _anneal(weights, fixed, best[1].copy()))
+    _, chosen = min(best, shaken, key=itemgetter(0))
     return members[["node", "turn"]].assign(colour=palette[chosen])
 
 
+def _anneal(weights: np.ndarray, fixed: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Redraw each member's colour under ever less noise, which leads out of shallow optima."""
+    cost, random = fixed.copy(), np.random.default_rng(0)
+    np.add.at(cost, chosen, weights)
+    runner_up = np.sort(cost, axis=0)[:2].max(axis=0).mean()
+    for heat in runner_up / 4 * 0.85 ** np.arange(20):
+        noise = random.gumbel(size=cost.shape) * heat
+        for member, old in enumerate(chosen):
+            new = chosen[member] = (cost[:, member] - noise[:, member]).argmin()
+            cost[old] -= weights[member]
+            cost[new] += weights[member]
+    return chosen
+
+
 def _settle(weights: np.ndarray, fixed: np.ndarray, chosen: np.ndarray) -> tuple[int, np.ndarray]:
     """Move each member to its cheapest colour, in turn, until no move gains anything."""
     cost = fixed.copy()
