@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs consist of many short plans, and streams repeat theirs, so generated code is kept and
+    # shared between the sessions of streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
