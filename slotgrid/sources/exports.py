@@ -11,7 +11,7 @@ unclosed quotes and invalid UTF-8. Files are read once, line by line, and are ne
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotgrid.errors import MalformedExportError
@@ -23,7 +23,13 @@ from slotgrid.storage.scratch import materialize
 ADDRESS_HEADERS = ("#sheet_id", "#row_no")
 
 # RFC 4180: quotes inside a cell are doubled, and outer spaces belong to the cell.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from cells.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _QUOTED_CELL = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
 _ID_IN_FILE_NAME = r"([0-9]+)\.csv\z"
@@ -37,7 +43,8 @@ class ExportFolder:
 
     def malformed(self) -> DataFrame:
         """The ``path`` and ``problem`` of every file that the other methods leave out."""
-        return self._files.select("path", "problem").where("problem IS NOT NULL")
+        paths = self._records.where("number = 1").select("file", "path")
+        return paths.join(self._problems, "file").select("path", "problem")
 
     def require_well_formed(self) -> None:
         """Raise ``MalformedExportError`` naming a malformed file, if there is one."""
@@ -58,91 +65,97 @@ class ExportFolder:
     @cached_property
     def _records(self) -> DataFrame:
         """Every record with its address, its number of cells and its problem, if any."""
-        text, width, is_bundle = F.col("text"), F.col("width"), F.col("is_bundle")
-        from_top = Window.partitionBy("path").orderBy("line")
-        records = _whole_records(self._lines).withColumns(
-            {
-                "number": F.row_number().over(from_top),
-                "header": F.first(text).over(from_top),
-                "unquoted": F.regexp_replace(text, _QUOTED_CELL, ""),
-            }
-        )
-        records = records.withColumns(
-            {
-                "is_bundle": F.col("header").startswith(",".join(ADDRESS_HEADERS) + ","),
-                "width": F.regexp_count("unquoted", F.lit(",")) + 1,
-            }
+        text, width, number = F.col("text"), F.col("width"), F.col("number")
+        records = _whole_records(self._lines)
+        records = records.withColumn("unquoted", F.regexp_replace(text, _QUOTED_CELL, ""))
+        first_record = F.struct(
+            text.startswith(",".join(ADDRESS_HEADERS) + ",").alias("is_bundle"),
+            F.regexp_extract(F.url_decode("path"), _ID_IN_FILE_NAME, 1).alias("named_id"),
+            F.xxhash64(text).alias("layout"),
+            width,
         )
+        from_top = Window.partitionBy("file").orderBy(number)
+        head = F.first(F.when(number == 1, first_record)).over(from_top)
+        records = records.withColumn("width", _count(",", "unquoted") + 1).withColumn("head", head)
+
+        is_bundle = F.col("head.is_bundle")
         sheet_id, row_no = (
-            F.split_part(text, F.lit(","), F.lit(n)).try_cast("long") for n in (1, 2)
-        )
-        named_id = F.regexp_extract(F.url_decode("path"), _ID_IN_FILE_NAME, 1).try_cast("long")
-        addressed = records.withColumns(
-            {
-                "sheet_id": F.when(is_bundle, sheet_id).otherwise(named_id),
-                "row_no": F.when(is_bundle, row_no).otherwise(F.col("number")),
-            }
+            F.when(is_bundle, F.split_part(text, F.lit(","), F.lit(n))) for n in (1, 2)
         )
+        address = {
+            "sheet_id": sheet_id.otherwise(F.col("head.named_id")).try_cast("long"),
+            "row_no": row_no.otherwise(number.cast("string")).try_cast("long"),
+        }
         has_no_address = F.isnull("sheet_id") | F.isnull("row_no")
-        misfits = (width != F.first(width).over(from_top)) | has_no_address & (F.col("number") > 1)
+        misfits = (width != F.col("head.width")) | has_no_address & (number > 1)
         problem = (
             F.when(~F.col("is_utf8"), "the file is not UTF-8")
             .when(~is_bundle & has_no_address, "the file name does not end in <worksheet id>.csv")
             .when(F.col("unquoted").rlike('["\r]'), "a quote or carriage return is out of place")
             .when(misfits, "a row does not fit the header")
         )
-        kept = ["path", "number", "is_bundle", "sheet_id", "row_no", "width", "text"]
-        layout = F.xxhash64("header").alias("layout")
-        return materialize(addressed.select(*kept, layout, problem.alias("problem")))
+        kept = [
+            "file", "path", "number", "head.is_bundle", "head.layout", "width", "text", *address
+        ]
+        return materialize(records.withColumns(address).select(*kept, problem.alias("problem")))
 
     @cached_property
-    def _files(self) -> DataFrame:
-        """Each file's first record, and its first ``problem``."""
-        per_row = self._records.dropna(subset=["sheet_id", "row_no"]).groupBy("sheet_id", "row_no")
-        claims = per_row.agg(F.count("*").alias("claims"), F.min("layout").alias("layout"))
-        is_contested = (F.max("claims") > 1) | (F.min("layout") != F.max("layout"))
-        contested = (
-            claims.groupBy("sheet_id").agg(is_contested.alias("contested")).where("contested")
+    def _problems(self) -> DataFrame:
+        """The first ``problem`` of each ``file`` that has one."""
+        is_contested = (F.count("*") > F.count_distinct("row_no")) | (
+            F.min("layout") != F.max("layout")
         )
-        clash = F.when(F.bool_or("contested"), "a worksheet id has two headers or a row twice")
-        first_problem = F.min_by("problem", F.when(F.isnotnull("problem"), F.col("number")))
-        files = lookup(self._records, contested, "sheet_id", "left")
-        files = files.where("number = 1 OR problem IS NOT NULL OR contested").groupBy("path")
-        header = [F.min_by(name, "number").alias(name) for name in ("is_bundle", "width", "text")]
-        return materialize(files.agg(*header, F.coalesce(first_problem, clash).alias("problem")))
+        per_sheet = self._records.dropna(subset=["sheet_id", "row_no"]).groupBy("sheet_id")
+        contested = per_sheet.agg(is_contested.alias("contested")).where("contested")
+        faulty = lookup(self._records, contested, "sheet_id", "left")
+        faulty = faulty.where("problem IS NOT NULL OR contested").groupBy("file")
+        first = F.min_by("problem", F.when(F.isnotnull("problem"), F.col("number")))
+        clash = F.lit("a worksheet id has two headers or a row twice")
+        return materialize(faulty.agg(F.coalesce(first, clash).alias("problem")))
 
     def _rows(self) -> DataFrame:
-        sound = self._files.where("problem IS NULL")
+        sound = self._records.where("number = 1").join(self._problems, "file", "anti")
         widest = sound.agg(F.max("width")).first()[0] or 1
-        headers = _with_cells(sound, widest).selectExpr("path", "cells AS header")
-        rows = lookup(self._records.where("number > 1 OR NOT is_bundle"), headers, "path")
+        headers = _with_cells(sound, widest).selectExpr("file", "cells AS header")
+        rows = lookup(self._records.where("number > 1 OR NOT is_bundle"), headers, "file")
         return _with_cells(rows, widest).select("sheet_id", "row_no", "cells", "header")
 
 
+def _count(character: str, text: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join each line that begins inside quotes to the one before, with one shuffle by file."""
-    value, quotes = F.col("value"), F.col("quotes")
+    """Join each line that begins inside quotes to the one before, with one shuffle by ``file``.
+
+    Records have a ``number`` from 1, and only the first has the ``path``.
+    """
+    value, quotes, is_first = F.col("value"), F.col("quotes"), F.col("number") == 1
     numbered = lines.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
         F.col("_metadata.file_path").alias("path"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"),
-        (F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))).alias("quotes"),
+        _count('"', "value").alias("quotes"),
         value,
     )
-    file = Window.partitionBy("path").orderBy("line")
-    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy("file").orderBy("split", "line")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # If a quote is never closed, no lines are joined, or one record could swallow the whole file.
     is_balanced = F.sum(quotes).over(whole_file) % 2 == 0
-    continues = is_balanced & ((F.sum(quotes).over(file) - quotes) % 2 == 1)
+    continues = is_balanced & ((F.sum(quotes).over(so_far) - quotes) % 2 == 1)
     marked = numbered.withColumn("begins", ~continues)
-    grouped = marked.withColumn("record", F.count_if("begins").over(file)).groupBy("path", "record")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", value)))["value"], "\n")
-    mark = F.when(F.col("record") == 1, "\N{BYTE ORDER MARK}").otherwise("")
-    return grouped.agg(joined.alias("value")).select(
-        "path",
-        F.col("record").alias("line"),
-        F.is_valid_utf8(value).alias("is_utf8"),
-        F.ltrim(F.regexp_replace(value, r"\r\z", ""), mark).alias("text"),
+    grouped = marked.withColumn("number", F.count_if("begins").over(so_far)).groupBy(
+        "file", "number"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", value)))
+    joined = grouped.agg(
+        F.array_join(in_order["value"], "\n").alias("value"),
+        F.first(F.when(is_first, F.col("path"))).alias("path"),
     )
+    text = F.when(is_first, F.ltrim(value, F.lit("\N{BYTE ORDER MARK}"))).otherwise(value)
+    text = F.when(value.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return joined.withColumns({"is_utf8": F.is_valid_utf8(value), "text": text}).drop("value")
 
 
 def _with_cells(records: DataFrame, widest: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Writing and reading CSV exports of worksheets."""
 
 import csv
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -33,6 +34,15 @@ def test_any_text_survives_an_export(spark, make_sources, tmp_path_factory, rows
     assert rows_of(ExportFolder(spark, folder).worksheets()) == fitted(sheets)
 
 
+def test_every_short_text_of_special_characters_survives_an_export(spark, make_sources, tmp_path):
+    special = 'a"\\, \r\n\0\ufeff\uffff'
+    texts = ["".join(letters) for size in range(5) for letters in product(special, repeat=size)]
+    sheets = [(1, row_no, [text, text]) for row_no, text in enumerate(texts, start=1)]
+    export_worksheets(make_sources(schedule_sheets=sheets).schedule_sheets, tmp_path / "csv")
+    found = rows_of(ExportFolder(spark, tmp_path / "csv").worksheets())
+    assert [pair for pair in zip(found, sheets, strict=True) if pair[0] != pair[1]][:5] == []
+
+
 def test_long_worksheets_are_spread_over_files_that_any_csv_reader_accepts(
     spark, spread_out, make_sources, tmp_path
 ):
