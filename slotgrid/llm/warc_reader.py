@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from slotgrid.llm.salting import join_per_key
 from slotgrid.llm.warc_records import RESPONSE, REVISIT, read_records
 from slotgrid.llm.zip_directory import DEFLATED, STORED, MalformedArchiveError, read_members
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import broadcast_if_small, lookup
 from slotgrid.storage.scratch import materialize
 
 SPAN_BYTES = 8 * 1024 * 1024
@@ -78,7 +78,8 @@ class Packages:
         entries = _read_each(indexes, _list_entries, _ENTRIES, "package", "start")
         stored = self._archives().where(F.col("method") == STORED).drop("size")
         stored = stored.withColumn("file", F.substring_index("member", "/", -1))
-        located = lookup(entries, stored, ["package", "file"])
+        # Spark takes the entries for as small as the list of indexes, and would broadcast them.
+        located = lookup(entries.hint("merge"), broadcast_if_small(stored), ["package", "file"])
         return located.withColumn("start", F.col("start") + F.col("offset")).drop("file", "offset")
 
     def fetch(self, entries: DataFrame) -> DataFrame:
