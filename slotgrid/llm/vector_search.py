@@ -29,7 +29,7 @@ from slotgrid.storage.scratch import materialize
 
 # The components in a block of the index and in a block of queries, and the blocks in a stripe.
 BLOCK_VALUES = 512 * 1024
-QUERY_BLOCK_VALUES = 32 * 1024
+QUERY_BLOCK_VALUES = 2 * 1024 * 1024
 STRIPE_BLOCKS = 16
 
 # What a row weighs beside its components, which bounds the rows in a block of short vectors.
@@ -79,7 +79,9 @@ class VectorIndex:
         last_block, is_whole = self.blocks.agg(F.max("block"), F.bool_and("is_whole")).first()
         number = "long" if is_whole is not False and _is_whole(queries) else "double"
         stripes = (last_block or 0) // STRIPE_BLOCKS + 1
-        asked, query_blocks = _in_blocks(queries, block_values)
+        # Each block of queries costs a copy of the index, so they are large unless cores idle.
+        least = queries.sparkSession.sparkContext.defaultParallelism // stripes
+        asked, query_blocks = _in_blocks(queries, block_values, least)
         asked = asked.withColumnRenamed("block", "asking").withColumn(
             "stripe", _each_below(stripes)
         )
@@ -108,13 +110,12 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
-def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+def _in_blocks(vectors: DataFrame, block_values: int, least: int = 1) -> tuple[DataFrame, int]:
     """The usable rows, dealt by id so that equal vectors spread, and the number of blocks."""
     is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    blocks = (
-        (rows.agg(F.sum(F.size("embedding") + _ROW_VALUES)).first()[0] or 0) // block_values + 1
-    )
+    values = rows.agg(F.sum(F.size("embedding") + _ROW_VALUES)).first()[0] or 0
+    blocks = max(values // block_values + 1, least)
     block = F.pmod(F.xxhash64("vec_id"), blocks).cast("long")
     return rows.where(is_finite).withColumn("block", block), blocks
 
