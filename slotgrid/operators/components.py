@@ -21,6 +21,7 @@ from slotgrid.operators.joins import lookup, split_lookup
 from slotgrid.storage.scratch import materialize
 
 _STARS = "node bigint, centre bigint, priority bigint"
+_EDGES_PER_TASK = 1_000_000
 
 
 def edges_through(memberships: DataFrame, node: str, shared: str) -> DataFrame:
@@ -50,10 +51,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _contraction_steps(edges: DataFrame) -> Iterator[DataFrame]:
     """One mapping from ``node`` to ``leader`` per step, until no edge is left."""
+    tasks = None
     for step in count():
         distinct = edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
-        stars = materialize(distinct.mapInArrow(partial(_collapse_to_stars, step=step), _STARS))
-        if stars.isEmpty():
+        shares = distinct.coalesce(tasks) if tasks else distinct
+        stars = materialize(shares.mapInArrow(partial(_collapse_to_stars, step=step), _STARS))
+        # The fuller a task, the more it contracts, so the tasks shrink in number with the graph.
+        if not (tasks := -(-stars.count() // _EDGES_PER_TASK)):
             return
         leaders = stars.groupBy("node").agg(F.min_by("centre", "priority").alias("leader"))
         yield leaders

@@ -24,7 +24,8 @@ def brute_force_components(nodes, edges):
     return sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch):
+    monkeypatch.setattr("slotgrid.operators.components._EDGES_PER_TASK", 200)
     random = Random(0)
     chain = [(node, node + 1) for node in range(400)]
     hub = [(2**63 - 1, node) for node in [-(2**63), *range(500, 700)]]
