@@ -8,35 +8,35 @@
 4. Only nodes with a surviving pair fetch their texts, and the tile verifies those pairs exactly.
 5. Tiles return link counts and a spanning forest, whose connected components are the classes.
 
-Pairs never become rows, and no bucket is capped. Counting the links among n different texts that
-are all alike does take time in proportion to n squared, spread evenly over the tiles.
+Pairs never become rows, and no bucket is capped. Nodes that fill the same large buckets in band
+after band form a crowd, whose pairs are left out of all of them and get one bucket of their own.
+Jaccard distance is a metric, so the members within half the allowed distance of the crowd's pivot
+are all linked with each other. The links of that core are counted without looking at a single pair.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
+from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotgrid.llm.jaccard_tiles import TILE, WITHIN_TILE, alike, prune, sign, verify
 from slotgrid.llm.minhash import Similarity
 from slotgrid.llm.salting import join_per_key
-from slotgrid.llm.words import Words, content_digest, in_slices, ranges, slices_of, starts_of
-from slotgrid.operators.components import connected_components, smallest_connected
-from slotgrid.operators.joins import lookup
+from slotgrid.llm.words import content_digest
+from slotgrid.operators.components import connected_components
+from slotgrid.operators.joins import broadcast_if_small, lookup
 from slotgrid.storage.scratch import materialize
 
 # A block has about so many texts, or fewer where they would exceed ``BLOCK_WORDS``.
 BLOCK_TEXTS = 512
 BLOCK_WORDS = 1_000_000
 
-_PAIRS_AT_ONCE = 250_000
-_SHINGLES_AT_ONCE = 4096
-_TILE = ["bucket", "low_block", "high_block"]
-_CANDIDATES = "bucket long, low_block int, high_block int, node long, partners binary"
+# A crowd is named by a node, which must come first in so many large buckets of each member.
+_CROWD_BUCKETS = 3
+
+_CANDIDATES = "bucket long, low_block int, high_block int, block int, node long, partners binary"
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def jaccard_join(
     """
     rows = docs.select(F.col("doc_id").cast("long"), content_digest().alias("digest"), "text")
     signed = rows.mapInArrow(
-        partial(_sign, similarity=similarity),
+        partial(sign, similarity=similarity),
         "doc_id long, digest binary, n_words long, signature binary",
     )
     signed = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
@@ -93,26 +93,21 @@ def jaccard_join(
             F.count("*").alias("copies"),
         )
     )
-    prune, verify = partial(_prune, similarity=similarity), partial(_verify, similarity=similarity)
-    candidates = _by_tile(_tiles(nodes, similarity, block_texts)).mapInArrow(prune, _CANDIDATES)
+    texts = rows.drop("doc_id").dropDuplicates(["digest"])
+    entries = materialize(_shared_buckets(nodes, similarity, block_texts))
+    crowds = _crowds(entries, nodes, texts, similarity)
+    tiles = _tiles(entries, crowds, nodes, block_texts)
+    candidates = _by_tile(tiles).mapInArrow(partial(prune, similarity=similarity), _CANDIDATES)
     candidates = lookup(candidates, nodes.select("node", "digest", "copies"), "node")
-    with_texts = candidates.join(rows.drop("doc_id").dropDuplicates(["digest"]), "digest", "left")
-    links = _by_tile(with_texts.drop("digest")).mapInArrow(verify, "a long, b long, n_links long")
-    return JaccardJoin(
-        docs, signed.select("doc_id", "digest"), _classify(nodes, materialize(links))
+    verified = _by_tile(candidates.join(texts, "digest", "left").drop("digest")).mapInArrow(
+        partial(verify, similarity=similarity), "a long, b long, n_links long"
     )
+    links = materialize(verified.union(_core_links(crowds)))
+    return JaccardJoin(docs, signed.select("doc_id", "digest"), _classify(nodes, links))
 
 
-def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches):
-        words = Words.of(batch["text"])
-        signatures = [row.tobytes() for row in similarity.signatures(words)]
-        measured = batch.drop_columns("text").append_column("n_words", pa.array(words.counts))
-        yield measured.append_column("signature", pa.array(signatures, pa.binary()))
-
-
-def _tiles(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Each node with its signature, once for every tile of every bucket that it shares."""
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it shares; a large one votes for a ``crowd``."""
     width, band = similarity.band_rows, F.col("band")
     bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
     values = F.conv(F.hex(F.substring("signature", band * width + 1, width)), 16, 10).cast("long")
@@ -123,119 +118,101 @@ def _tiles(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFr
         "node",
         F.least(weight, F.lit(block_texts)).alias("weight"),
     )
-    shared = join_per_key(
+    return join_per_key(
         entries,
         "bucket",
         F.count("*").alias("size"),
-        F.ceil(F.sum("weight") / block_texts).cast("int").alias("blocks"),
+        F.when(F.sum("weight") > block_texts, F.min("node")).alias("crowd"),
         spread_by="node",
-        refine=lambda buckets: buckets.where("size > 1"),
+        refine=lambda buckets: buckets.where("size > 1").drop("size"),
     )
-    members = lookup(shared, nodes.select("node", "signature"), "node").select(
-        "*",
-        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+
+
+def _crowds(
+    entries: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each crowded ``node`` with its ``pivot``, and whether it is proven to lie ``in_core``.
+
+    The pivot is the most typical member: the one in the most large buckets. Who joins which crowd
+    changes only the amount of work, never the result.
+    """
+    votes = entries.dropna().groupBy("node", "weight", "crowd").agg(F.count("*").alias("votes"))
+    voters = votes.groupBy("node", "weight").agg(
+        F.max(F.struct("votes", "crowd")).alias("favourite"), F.sum("votes").alias("buckets")
+    )
+    voters = voters.where(F.col("favourite.votes") >= _CROWD_BUCKETS).join(nodes, "node")
+    members = materialize(
+        voters.select("node", "weight", "favourite.crowd", "buckets", "digest", "copies")
     )
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    return members.select(
-        "bucket", low.alias("low_block"), high.alias("high_block"), "node", "block", "signature"
+    if members.isEmpty():
+        return members.selectExpr("*", "node AS pivot", "false AS in_core").where("false")
+    own_texts = texts.join(broadcast_if_small(members.select("digest")), "digest", "semi")
+    spelled = materialize(members.join(own_texts, "digest"))
+    pivots = spelled.selectExpr("node AS pivot", "text AS pivot_text")
+    beside_pivot = join_per_key(
+        spelled,
+        "crowd",
+        F.max(F.struct("buckets", "copies", "node"))["node"].alias("pivot"),
+        spread_by="node",
+        refine=lambda crowds: crowds.join(pivots, "pivot"),
+    )
+    half_as_far = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+
+    @F.arrow_udf("boolean")
+    def in_core(pairs: pa.Array) -> pa.Array:
+        return pa.array([bool(alike(pair.values, half_as_far)[0, 1]) for pair in pairs], pa.bool_())
+
+    is_close = in_core(F.array("text", "pivot_text")).alias("in_core")
+    return materialize(beside_pivot.select("node", "weight", "pivot", "copies", is_close))
+
+
+def _core_links(crowds: DataFrame) -> DataFrame:
+    size = F.sum("copies").alias("size")
+    cores = join_per_key(crowds.where("in_core"), "pivot", size, spread_by="node")
+    return cores.select("node", "pivot", F.col("size") - F.col("copies"))
+
+
+def _tiles(entries: DataFrame, crowds: DataFrame, nodes: DataFrame, block_texts: int) -> DataFrame:
+    """Each node with its signature, once for every tile in which it has pairs to test.
+
+    The pairs within a ``party`` are settled elsewhere: those of a crowd in its own bucket, and
+    there those of its core. A bucket's largest party gets blocks that are not paired with each
+    other.
+    """
+
+    def blocks(weight: Column) -> Column:
+        return F.ceil(weight / block_texts).cast("int")
+
+    pivot = F.col("pivot")
+    crowd_of = crowds.select("node", pivot.alias("party"))
+    in_bands = lookup(entries.drop("crowd"), crowd_of, "node", "left")
+    core = F.when(F.col("in_core"), pivot).alias("party")
+    in_crowds = crowds.select((-1 - pivot).alias("bucket"), "node", "weight", core)
+    members = materialize(in_bands.unionByName(in_crowds))
+    parties = members.groupBy("bucket", "party").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.when(F.isnotnull("party"), F.struct("weight", "party")))
+    layouts = parties.groupBy("bucket").agg(
+        largest["party"].alias("largest"),
+        blocks(F.sum("weight") - F.zeroifnull(largest["weight"])).alias("outer"),
+        blocks(F.zeroifnull(largest["weight"])).alias("inner"),
+    )
+    layouts, outer, inner = layouts.where(F.col("outer") > 0), F.col("outer"), F.col("inner")
+    placed = join_per_key(
+        members, "bucket", spread_by="node", refine=lambda keys: keys.join(layouts, "bucket")
+    )
+    is_inner, draw = F.col("party") == F.col("largest"), F.hash("node", "bucket")
+    paired_blocks = F.when(is_inner, outer).otherwise(outer + inner)
+    dealt = lookup(placed, nodes.select("node", "signature"), "node").select(
+        "*",
+        F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.explode(F.sequence(F.lit(0), paired_blocks - 1)).alias("other"),
     )
+    sides = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    return dealt.withColumns(sides).select(*TILE, *WITHIN_TILE, "party", "signature")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup sorted batches so that no tile is divided; each comes with the sizes of its tiles."""
-    held = None
-    for batch in filter(len, batches):
-        batch = batch if held is None else pa.concat_batches([held, batch])
-        keys = np.stack([batch[name].to_numpy() for name in _TILE])
-        later_starts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        last = later_starts.max(initial=0)
-        if last:
-            yield batch[:last], np.diff(later_starts, prepend=0)
-        held = batch[last:]
-    if held is not None:
-        yield held, np.array([len(held)])
-
-
-def _prune(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The nodes with surviving pairs, each with a bitmap of its later partners among them."""
-    for batch, sizes in _whole_tiles(batches):
-        starts = starts_of(sizes)
-        for tiles in slices_of(sizes * sizes // 2, _PAIRS_AT_ONCE):
-            rows = batch.slice(starts[tiles.start], sizes[tiles].sum())
-            pairs = _surviving_pairs(rows, sizes[tiles], similarity)
-            if pairs.size:
-                kept, bitmaps = _bitmaps(pairs, np.repeat(starts_of(sizes[tiles]), sizes[tiles]))
-                yield rows.select([*_TILE, "node"]).take(kept).append_column("partners", bitmaps)
-
-
-def _surviving_pairs(rows: pa.RecordBatch, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
-    bucket, low, high, block = (rows[name].to_numpy() for name in [*_TILE, "block"])
-    signatures = b"".join(rows["signature"].to_numpy(zero_copy_only=False))
-    signatures = np.frombuffer(signatures, np.uint8).reshape(len(rows), -1)
-    own = np.arange(len(rows))
-    later = np.repeat(np.cumsum(sizes), sizes) - own - 1
-    first, second = np.repeat(own, later), ranges(own + 1, later)
-    belongs = (low == high)[first] | (block[first] != block[second])
-    first, second = first[belongs], second[belongs]
-    band = similarity.band_of(bucket)
-    for earlier, keys in enumerate(similarity.buckets(signatures).T[: band.max()]):
-        # From a tile's own band on, a made-up key per row makes sure that nothing agrees.
-        keys = np.where(earlier < band, keys, -1 - own)
-        new = keys[first] != keys[second]
-        first, second = first[new], second[new]
-    return similarity.survivors(signatures, np.stack([first, second]))
-
-
-def _bitmaps(pairs: np.ndarray, tile_of_row: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    kept = np.flatnonzero(np.bincount(pairs.ravel()))
-    first, second = np.searchsorted(kept, pairs)
-    tile = tile_of_row[kept]
-    begin, end = np.searchsorted(tile, tile), np.searchsorted(tile, tile, "right")
-    widths = (end - begin + 7) // 8
-    bits = np.zeros(8 * widths.sum(), bool)
-    bits[8 * starts_of(widths)[first] + second - begin[second]] = True
-    packed = np.packbits(bits).tobytes()
-    bounds = zip(starts_of(widths).tolist(), np.cumsum(widths).tolist())
-    return kept, pa.array([packed[start:stop] for start, stop in bounds], pa.binary())
-
-
-def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """For each tile's linked nodes ``a``: a node ``b`` that it is connected with, and its links."""
-    for batch, sizes in _whole_tiles(batches):
-        texts, bitmaps = batch["text"], batch["partners"].to_numpy(zero_copy_only=False)
-        copies, node = batch["copies"].to_numpy(), batch["node"].to_numpy()
-        centre, n_links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        for start, size in zip(starts_of(sizes).tolist(), sizes.tolist()):
-            tile = slice(start, start + size)
-            packed = np.frombuffer(b"".join(bitmaps[tile]), np.uint8).reshape(size, -1)
-            survived = np.unpackbits(packed, axis=1, count=size).view(bool)
-            linked = survived & _alike(texts[tile], similarity)
-            n_links[tile] = (linked | linked.T) @ copies[tile]
-            centre[tile] = start + smallest_connected(*np.nonzero(linked), size)
-        found = pa.record_batch({"a": node, "b": node[centre], "n_links": n_links})
-        yield found.filter(n_links > 0)
-
-
-def _alike(texts: pa.Array, similarity: Similarity) -> np.ndarray:
-    """Whether two different texts reach the threshold, from the product of a 0/1 shingle matrix."""
-    shingle, holder = similarity.shingle_sets(Words.of(texts))
-    sizes = np.bincount(holder)
-    is_shared = np.bincount(shingle) > 1
-    row = (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]]
-    holder = holder[is_shared[shingle]]
-    common = np.zeros((len(texts), len(texts)), np.int64)
-    for first in range(0, np.count_nonzero(is_shared), _SHINGLES_AT_ONCE):
-        part = slice(*np.searchsorted(row, [first, first + _SHINGLES_AT_ONCE]))
-        holds = np.zeros((row[part][-1] - first + 1, len(texts)), np.float32)
-        holds[row[part] - first, holder[part]] = 1
-        common += (holds.T @ holds).astype(np.int64)
-    least = Fraction(similarity.threshold).limit_denominator(10**6)
-    return common * least.denominator >= (sizes[:, None] + sizes - common) * least.numerator
+    return rows.repartition(*TILE).sortWithinPartitions(*TILE, *WITHIN_TILE)
 
 
 def _classify(nodes: DataFrame, links: DataFrame) -> DataFrame:

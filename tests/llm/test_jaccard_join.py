@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from slotgrid.llm import jaccard_join as join_module
 from slotgrid.llm.jaccard_join import jaccard_join
 from slotgrid.llm.minhash import Similarity
 from slotgrid.llm.queries import near_duplicate_classes
@@ -60,6 +61,20 @@ def test_buckets_cut_into_tiles_lose_and_double_no_link(spark, spread_out):
     assert rows_of(kept.select("doc_id")) == ordered([*{row[1:2] for row in expected}, (-7,)])
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_pairing_it(spark, monkeypatch):
+    tile_rows, tiles = [], join_module._tiles
+
+    def counted_tiles(*arguments):
+        tile_rows.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(join_module, "_tiles", counted_tiles)
+    rows = [(n, f"{numbered(0, 60)} own{n}") for n in range(6000)] + [(6000, numbered(0, 53))]
+    found = rows_of(jaccard_join(documents(spark, rows)).classes())
+    assert found == [(n, 0, 6000) for n in range(6001)]
+    assert tile_rows[0] < 2 * len(rows)
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     rates = np.linspace(0, 1, 400_001)
     for agreed in (10, 30, 40):
