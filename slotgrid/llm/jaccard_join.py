@@ -118,8 +118,9 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity, block_texts: int)
         "node",
         F.least(weight, F.lit(block_texts)).alias("weight"),
     )
+    # Spark's estimate overlooks the explosion into bands, so it must not choose a broadcast.
     return join_per_key(
-        entries,
+        entries.hint("merge"),
         "bucket",
         F.count("*").alias("size"),
         F.when(F.sum("weight") > block_texts, F.min("node")).alias("crowd"),
