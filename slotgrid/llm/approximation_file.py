@@ -56,9 +56,8 @@ class Approximations:
         """The lowest and the highest corner of the box in which each vector lies."""
         dimensions, bits = len(self.lows), self.lows.shape[1].bit_length() - 1
         shape = len(self.squared_norms), dimensions, bits
-        cells = (
-            np.unpackbits(self.cells, count=np.prod(shape)).reshape(shape) @ 2 ** np.arange(bits)
-        )
+        digits = np.unpackbits(self.cells, count=np.prod(shape)).reshape(shape)
+        cells = digits @ 2 ** np.arange(bits)
         return self.lows[np.arange(dimensions), cells], self.highs[np.arange(dimensions), cells]
 
 

@@ -76,9 +76,8 @@ class Vocabulary:
         within_class[0] = -np.log(rare_words + 1)
         # Input 0 is a document's edge. The commonest words enter as themselves, others by class.
         inputs = 1 + classes
-        commonest = 1 + np.argsort(-counts[1:], kind="stable")[
-            : network.inputs - network.classes - 1
-        ]
+        by_count = 1 + np.argsort(-counts[1:], kind="stable")
+        commonest = by_count[: network.inputs - network.classes - 1]
         inputs[commonest] = network.classes + 1 + np.arange(len(commonest))
         ids = {word: number for number, word in enumerate(words, start=1)}
         return cls(ids, counts, classes, within_class, inputs)

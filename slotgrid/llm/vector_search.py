@@ -82,9 +82,8 @@ class VectorIndex:
         # Each block of queries costs a copy of the index, so they are large unless cores idle.
         least = queries.sparkSession.sparkContext.defaultParallelism // stripes
         asked, query_blocks = _in_blocks(queries, block_values, least)
-        asked = asked.withColumnRenamed("block", "asking").withColumn(
-            "stripe", _each_below(stripes)
-        )
+        asked = asked.withColumnRenamed("block", "asking")
+        asked = asked.withColumn("stripe", _each_below(stripes))
         searched = self.blocks.withColumn("stripe", F.pmod("block", stripes))
         searched = searched.withColumn("asking", _each_below(query_blocks))
         search = partial(Search, k=k, metric=metric, skip_own_id=skip_own_id)
