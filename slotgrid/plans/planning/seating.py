@@ -36,21 +36,16 @@ def waiting_lists(sources: Sources) -> DataFrame:
         asked.groupBy(*_SESSION, "user_id").agg(F.min("enrolled_at").alias("requested_at"))
     )
     order, hot = ["is_untimed", "requested_at", "user_id"], hot_keys(requests, _SESSION)
-    queues = SortedGroups.of(
-        requests.withColumn("is_untimed", F.isnull("requested_at")), order, hot
-    )
-    rooms = lookup(
-        catalogue(sources.seminars, "room"), room_capacities(sources.benches), "room", "left"
-    )
-    queued = queues.with_row_number("queue_no").rows()
+    marked = requests.withColumn("is_untimed", F.isnull("requested_at"))
+    queued = SortedGroups.of(marked, order, hot).with_row_number("queue_no").rows()
+    capacities = room_capacities(sources.benches)
+    rooms = lookup(catalogue(sources.seminars, "room"), capacities, "room", "left")
     beyond = F.col("queue_no") - F.col("capacity")
-    status = F.when(beyond > 0, "waiting").when(beyond <= 0, "admitted").otherwise(
-        "unknown_capacity"
-    )
+    status = F.when(beyond > 0, "waiting").when(beyond <= 0, "admitted")
     return split_lookup(queued, materialize(rooms), "seminar_id", sample_from=requests).select(
         *requests.columns,
         "queue_no",
-        status.alias("status"),
+        status.otherwise("unknown_capacity").alias("status"),
         F.when(beyond > 0, beyond).alias("wait_no"),
     )
 

@@ -94,17 +94,15 @@ class ExportFolder:
             .when(F.col("unquoted").rlike('["\r]'), "a quote or carriage return is out of place")
             .when(misfits, "a row does not fit the header")
         )
-        kept = [
-            "file", "path", "number", "head.is_bundle", "head.layout", "width", "text", *address
-        ]
-        return materialize(records.withColumns(address).select(*kept, problem.alias("problem")))
+        kept = ["file", "path", "number", "head.is_bundle", "head.layout", "width", "text"]
+        addressed = records.withColumns(address)
+        return materialize(addressed.select(*kept, *address, problem.alias("problem")))
 
     @cached_property
     def _problems(self) -> DataFrame:
         """The first ``problem`` of each ``file`` that has one."""
-        is_contested = (F.count("*") > F.count_distinct("row_no")) | (
-            F.min("layout") != F.max("layout")
-        )
+        has_two_headers = F.min("layout") != F.max("layout")
+        is_contested = has_two_headers | (F.count("*") > F.count_distinct("row_no"))
         per_sheet = self._records.dropna(subset=["sheet_id", "row_no"]).groupBy("sheet_id")
         contested = per_sheet.agg(is_contested.alias("contested")).where("contested")
         faulty = lookup(self._records, contested, "sheet_id", "left")
