@@ -138,15 +138,16 @@ def fit_ordinal_model(
     examples = texts.select(F.xxhash64("draw", "text").alias("draw"), "grade", "text").mapInArrow(
         _featurise, "draw long, grade double, size long, columns array<int>, values array<float>"
     )
-    sample = _within_bounds(materialize(examples.where("size > 0")), max_examples, max_entries)
-    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    stored = materialize(examples.where("size > 0"))
+    ratings_seen, features = _collected(_within_bounds(stored, max_examples, max_entries))
+    # Arrow would keep the sample's buffers for the rest of a long application.
+    pa.default_memory_pool().release_unused()
+    grades, levels = np.unique(ratings_seen, return_inverse=True)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    is_used = np.bincount(columns, minlength=len(weights)) > 0
-    renumbered = (np.cumsum(is_used) - 1)[columns]
-    features = _Features(renumbered, values, sample["size"].to_numpy())
+    is_used = np.bincount(features.columns, minlength=len(weights)) > 0
+    features = features._replace(columns=(np.cumsum(is_used) - 1)[features.columns])
     thresholds, weights[is_used] = _fit(features, levels, is_used.sum(), penalty, iterations)
     return OrdinalModel(grades, thresholds, weights)
 
@@ -189,13 +190,27 @@ def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _within_bounds(examples: DataFrame, max_examples: int, max_entries: int) -> pa.Table:
+def _within_bounds(examples: DataFrame, max_examples: int, max_entries: int) -> DataFrame:
     """The examples with the smallest draws. Their sizes are looked at before any is fetched."""
     per_draw = examples.groupBy("draw").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     draws = per_draw.orderBy("draw").limit(max_examples).toArrow()
     fits = (np.cumsum(draws["n"]) <= max_examples) & (np.cumsum(draws["size"]) <= max_entries)
     last = max(draws["draw"].to_numpy()[fits].tolist(), default=None)
-    return examples.where(F.col("draw") <= F.lit(last)).toArrow().sort_by("draw")
+    return examples.where(F.col("draw") <= F.lit(last))
+
+
+def _collected(examples: DataFrame) -> tuple[np.ndarray, _Features]:
+    """The grades and features of the examples in the order of their draws, copied just once."""
+    sample = examples.toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
+
+    def flat(name: str, kind: type) -> np.ndarray:
+        rows = [sample[name][row].values.to_numpy() for row in order.tolist()]
+        return np.concatenate([np.empty(0, kind), *rows])
+
+    sizes = sample["size"].to_numpy()[order]
+    features = _Features(flat("columns", np.intp), flat("values", np.float32), sizes)
+    return sample["grade"].to_numpy()[order], features
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
