@@ -19,9 +19,23 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_LENGTH = 2048
 
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session hand rows to Python in small batches, which changes no result.
+
+    Spark's default of 64 MB is held outside the heap, several times over, by every running task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``pages`` or ``embeddings``, kept as ``<name>.parquet``."""
+    """``documents``, ``labels``, ``pages`` or ``embeddings``, kept as ``<name>.parquet``.
+
+    Their rows are large, so this also calls ``use_small_batches``.
+    """
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

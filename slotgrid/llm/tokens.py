@@ -12,8 +12,8 @@ from slotgrid.llm.words import Words
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A Python worker remembers the ids of at most about so many words, which take some 150 MB.
-_REMEMBERED_WORDS = 1_000_000
+# A Python worker remembers the ids of at most about so many words, which take some 75 MB.
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_LENGTH = 64
 
 

@@ -109,3 +109,5 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
     for batch in batches:
         for rows in text_slices(batch[column]):
             yield batch[rows]
+    # Workers outlive their tasks, and would keep Arrow's freed buffers through later stages.
+    pa.default_memory_pool().release_unused()
