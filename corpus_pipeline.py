@@ -30,6 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are copies, and so are all null and wordless texts.
     """
+    recipe.use_small_batches(spark)
     return jaccard_join(docs).representatives()
 
 
@@ -49,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack every row, repeats included. Returns the pieces with their token ids."""
+    recipe.use_small_batches(spark)
     return recipe.packed(docs)
 
 
