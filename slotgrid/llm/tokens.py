@@ -6,22 +6,60 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from slotgrid.llm.words import Words
+from slotgrid.llm.words import Words, as_binary, hash_strings
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A Python worker remembers the ids of at most about so many words, which take some 75 MB.
-_REMEMBERED_WORDS = 500_000
+# A Python worker remembers words and their ids up to about this size: over a million words.
+_REMEMBERED_BYTES = 40 * 1024 * 1024
 _REMEMBERED_LENGTH = 64
 
+_ENTRY = pa.schema({"word": pa.string(), "ids": pa.binary()})
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's JSON file in ``folder``, by default in ``$TOKENIZER_DIR``."""
     return str(Path(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name))
 
 
+class _WordTable:
+    """Words and their packed ids in flat arrays, which take a fraction of a dictionary's memory.
+
+    Sorted hashes lead to an entry, whose word is then compared. A collision is thus only a miss.
+    """
+
+    def __init__(self):
+        self._entries = pa.RecordBatch.from_pylist([], _ENTRY)
+        self._hashes = np.empty(0, np.uint32)
+        self._rows = np.empty(0, np.int32)
+
+    def get(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each word, or null where it is not known."""
+        if not len(self._entries):
+            return pa.nulls(len(words), pa.binary())
+        nearest = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        found = self._entries.take(nearest)
+        return pc.if_else(pc.equal(found["word"], words), found["ids"], None)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember the words that are short enough to be likely to return."""
+        if self._entries.nbytes > _REMEMBERED_BYTES:
+            # Frequent words tend to be met first, so the newest entries are the ones to go.
+            self._entries = self._entries[: len(self._entries) * 3 // 4]
+            stays = self._rows < len(self._entries)
+            self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+        short = np.flatnonzero(pc.utf8_length(words).to_numpy() <= _REMEMBERED_LENGTH)
+        short = short[np.argsort(hashes[short])]
+        places = np.searchsorted(self._hashes, hashes[short])
+        self._hashes = np.insert(self._hashes, places, hashes[short])
+        self._rows = np.insert(self._rows, places, len(self._entries) + np.arange(len(short)))
+        added = pa.record_batch([words, ids], _ENTRY.names).take(short).cast(_ENTRY)
+        self._entries = pa.concat_batches([self._entries, added])
+
+
 class Encoder:
     """A tokenizer in the JSON format of the ``tokenizers`` library, ready to be sent to tasks.
 
@@ -34,7 +72,7 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
         self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _WordTable()
         tokenizer = self._load()
         self.vocabulary_size: int = tokenizer.get_vocab_size()
         probe = "It's  two\twords,\n or 3 more. "
@@ -50,27 +88,20 @@ class Encoder:
         if not self._by_word:
             return _flat(_ids(self._tokenizer, texts.fill_null("").to_pylist()))
         words = Words.of(texts)
-        per_word = pa.array(self._packed_ids(words.vocabulary), pa.large_binary()).take(words.ids)
+        per_word = self._packed_ids(words.vocabulary).take(words.ids)
         _, offsets, data = per_word.buffers()
         before = np.frombuffer(offsets, np.int64, len(per_word) + 1) // 4
         ids = np.frombuffer(data, "<u4", before[-1])
         return ids, np.diff(before[np.cumsum(words.counts)], prepend=0)
 
-    def _packed_ids(self, vocabulary: pa.Array) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Frequent words tend to be met first, so the newest entries are the ones to go.
-            for _ in range(len(self._remembered) - _REMEMBERED_WORDS * 3 // 4):
-                self._remembered.popitem()
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._remembered.get, words))
-        new = [at for at, known in enumerate(packed) if known is None]
-        ids, counts = _flat(_ids(self._tokenizer, words[new].tolist()))
-        data, start = ids.tobytes(), 0
-        for at, word, end in zip(new, words[new], (4 * np.cumsum(counts)).tolist()):
-            packed[at], start = data[start:end], end
-            if len(word) <= _REMEMBERED_LENGTH:
-                self._remembered[word] = packed[at]
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.LargeBinaryArray:
+        hashes = hash_strings(words).astype(np.uint32)
+        known = self._remembered.get(words, hashes).cast(pa.large_binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        packed = as_binary(*_flat(_ids(self._tokenizer, new.to_pylist()))).cast(known.type)
+        self._remembered.add(new, hashes[is_new], packed)
+        return pc.replace_with_mask(known, is_new, packed)
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from slotgrid.llm import recipe
+from slotgrid.llm import recipe, tokens
 from slotgrid.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
 from slotgrid.llm.queries import packed_pieces
 from slotgrid.llm.tokens import Encoder, tokenizer_file
@@ -50,6 +50,33 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(by_word, ids_of, texts):
     ]
 
 
+@pytest.mark.parametrize(
+    "name, value",
+    [("_REMEMBERED_BYTES", 2_000), ("hash_strings", lambda words: np.zeros(len(words), np.uint64))],
+    ids=["words are forgotten", "all hashes collide"],
+)
+def test_ids_do_not_depend_on_what_the_encoder_remembers(monkeypatch, ids_of, name, value):
+    monkeypatch.setattr(tokens, name, value)
+    encoder = Encoder(tokenizer_file(recipe.TOKENIZER), by_word=True)
+    for seed in [0, 1, 0, 2, 3, 1, 3, 0]:
+        text = f"{prose(Random(seed), 100)} {'long' * 20}"
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
+def test_a_remembered_word_does_not_reach_the_tokenizer_again(monkeypatch):
+    encoder, encode, asked = Encoder(tokenizer_file(recipe.TOKENIZER), True), tokens._ids, []
+
+    def noting(tokenizer, words):
+        asked.extend(words)
+        return encode(tokenizer, words)
+
+    monkeypatch.setattr(tokens, "_ids", noting)
+    texts = [prose(Random(seed), 100) for seed in [0, 1, 0, 2, 1]]
+    for text in texts:
+        encoder.encode(pa.array([text]))
+    assert sorted(asked) == sorted({word for text in texts for word in text.split()})
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_work_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoder(tokenizer_file("byte_bpe_50k.json"), by_word=True)
