@@ -147,7 +147,8 @@ class SortedGroups:
     def _carry(self, summary: Column, combine: Callable[[Column, WindowSpec], Column]) -> DataFrame:
         """Attach to each piece of a cut group what ``combine`` makes of all pieces' summaries.
 
-        The broadcast has at most one row per range plus one per large group.
+        There is at most one summary per range plus one per large group. Their values may be long,
+        so they are broadcast only if they measure small.
         """
         if not self._has_cuts:
             return self._rows.withColumn(_CARRY, F.lit(None))
@@ -155,5 +156,5 @@ class SortedGroups:
         cut = self._rows.where(F.col(_RANGE) != _UNCUT)
         pieces = cut.groupBy(*piece).agg(summary.alias(_CARRY))
         across = Window.partitionBy(*self._group).orderBy(_RANGE)
-        carried = pieces.withColumn(_CARRY, combine(F.col(_CARRY), across))
-        return lookup(self._rows, F.broadcast(carried), piece, "left", match_nulls=True)
+        carried = materialize(pieces.withColumn(_CARRY, combine(F.col(_CARRY), across)))
+        return lookup(self._rows, broadcast_if_small(carried), piece, "left", match_nulls=True)

@@ -1,5 +1,7 @@
 """Numbering across ranges equals the single-task windows that it replaces."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -75,3 +77,10 @@ def test_the_least_later_value_is_carried_back_over_ranges_that_have_none(skewed
 def test_a_hot_group_is_numbered_by_several_tasks(groups):
     numbered = groups.with_row_number("number").rows().withColumn("task", F.spark_partition_id())
     assert len({row.task for row in numbered.collect() if row.owner == 5}) > 1
+
+
+@pytest.mark.parametrize("limit, is_broadcast", [(0, False), (1_000_000, True)])
+def test_carried_values_are_broadcast_only_if_they_fit(groups, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    plan = plan_of(groups.with_previous("before", F.col("state")).rows())
+    assert bool(re.search("BroadcastHashJoin.*LeftOuter", plan)) == is_broadcast
