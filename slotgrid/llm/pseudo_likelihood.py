@@ -2,7 +2,8 @@
 
 Every word is hidden in turn and predicted from the words on both sides of it, and a document's
 score is the sum of those conditional log-probabilities. A network predicts the word's class, and
-counts over the whole corpus give the word within its class, which keeps the softmax small.
+counts over the whole corpus give the word within its class, which keeps the softmax small. The
+counts of frequent words are broadcast; those of all others stay distributed and are joined in.
 
 The network learns from every word of the corpus. In each of a few passes, all tasks train copies of
 it on a further share of the documents, and the copies are averaged (McMahan et al., 2017).
@@ -25,11 +26,13 @@ from slotgrid.llm.sharing import share
 from slotgrid.llm.window_network import WindowNetwork
 from slotgrid.llm.words import Words, as_binary, in_slices, ranges, starts_of
 from slotgrid.operators.batches import in_chunks
+from slotgrid.operators.joins import lookup
 from slotgrid.storage.scratch import materialize
 from slotgrid.storage.table import Table
 
 _LONGEST_KNOWN_WORD = 64
-_SCORES = "doc_id long, n_tokens long, log_likelihood double"
+_TOKENS = "doc_id long, turn int, ids binary, rare array<struct<word: string, times: long>>"
+_SCORES = "row long, doc_id long, n_tokens long, log_likelihood double"
 
 # Trained copies are summed by so many tasks, and only those sums are collected.
 _SUMMING_TASKS = 32
@@ -54,9 +57,10 @@ class Training:
 class Vocabulary:
     """Token ids of the frequent words, and for each id what the network needs to know of it.
 
-    Id 0 stands for all other words. They form one class, in which each of them, and any unseen
-    word, is equally likely. The other classes are runs of the alphabet with about equal counts, so
-    that they tell scripts, capitals and common words apart.
+    Id 0 stands for all other words, the rare ones. They form one class, in which an unseen word
+    counts as seen once. ``within_class[0]`` is the share of one occurrence, so a rare word's own
+    share is that plus the logarithm of its count. The other classes are runs of the alphabet with
+    about equal counts, so that they tell scripts, capitals and common words apart.
     """
 
     ids: dict[str, int]
@@ -67,13 +71,14 @@ class Vocabulary:
 
     @classmethod
     def of(
-        cls, words: list[str], counts: np.ndarray, rare_words: int, network: WindowNetwork
+        cls, words: list[str], counts: np.ndarray, rare_total: int, network: WindowNetwork
     ) -> Self:
-        """``words`` are sorted, and ``counts`` begins with the total of all ``rare_words``."""
+        """``words`` are sorted and have these ``counts``; all others occur ``rare_total`` times."""
+        counts = np.append(max(rare_total, 1), counts)
         shares = (starts_of(counts[1:]) + counts[1:] / 2) / max(counts[1:].sum(), 1)
         classes = np.append(0, 1 + shares * (network.classes - 1)).astype(np.int64)
         within_class = np.log(counts / np.bincount(classes, counts)[classes])
-        within_class[0] = -np.log(rare_words + 1)
+        within_class[0] = -np.log(rare_total + 1)
         # Input 0 is a document's edge. The commonest words enter as themselves, others by class.
         inputs = 1 + classes
         by_count = 1 + np.argsort(-counts[1:], kind="stable")
@@ -90,11 +95,15 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network and its vocabulary."""
+    """A trained network, its vocabulary, and the count ``n`` of each rare ``word`` that recurs.
+
+    ``rare_counts`` lies in the shared folder, and lasts until the application ends.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
     parameters: np.ndarray
+    rare_counts: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
@@ -105,11 +114,16 @@ class MaskedModel:
         empty table gives no rows.
         """
         vocabulary = share(docs.sparkSession, self.vocabulary)
-        return self._score_tokens(_tokenised(docs, vocabulary, F.lit(0)), vocabulary)
+        return self._score_tokens(materialize(_tokenised(docs, vocabulary, F.lit(0))), vocabulary)
 
     def _score_tokens(self, tokens: DataFrame, vocabulary: Broadcast) -> DataFrame:
+        """``tokens`` must be stored, so that both of its readers see the same ``row`` numbers."""
         task = partial(_score, vocabulary=vocabulary, network=self.network, model=self.parameters)
-        scores = tokens.select("doc_id", "ids").mapInArrow(task, _SCORES)
+        as_if_seen_once = tokens.select("row", "doc_id", "ids").mapInArrow(task, _SCORES)
+        recurring = lookup(tokens.select("row", F.inline("rare")), self.rare_counts, "word")
+        gains = recurring.groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("gain"))
+        likelihood = (F.col("log_likelihood") + F.zeroifnull("gain")).alias("log_likelihood")
+        scores = as_if_seen_once.join(gains, "row", "left").select("doc_id", "n_tokens", likelihood)
         perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
         return scores.withColumn("pseudo_perplexity", perplexity)
 
@@ -124,7 +138,7 @@ def train_and_score(
     if network.classes < 2 or network.inputs <= network.classes:
         raise ValueError("a network needs at least two classes, and more inputs than classes")
     spark = docs.sparkSession
-    vocabulary = _count_vocabulary(docs, network, training.vocabulary_size)
+    vocabulary, rare_counts = _count_vocabulary(docs, network, training.vocabulary_size)
     shared, tokens = share(spark, vocabulary), Table.scratch(spark, "tokens")
     turn = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), training.passes)
     tokens.replace(_tokenised(docs, shared, turn), partition_by=["turn"])
@@ -134,12 +148,14 @@ def train_and_score(
         trainer = _Trainer(shared, network, training, parameters, number)
         own = tokens.read().where(F.col("turn") == turn).select("ids")
         parameters = _average(own.mapInArrow(trainer.train, "sums binary"), parameters)
-    model = MaskedModel(vocabulary, network, parameters)
+    model = MaskedModel(vocabulary, network, parameters, rare_counts)
     return model, model._score_tokens(tokens.read(), shared)
 
 
-def _count_vocabulary(docs: DataFrame, network: WindowNetwork, size: int) -> Vocabulary:
-    """Count all words of ``docs``. At most ``size`` that occur twice or more get their own id."""
+def _count_vocabulary(
+    docs: DataFrame, network: WindowNetwork, size: int
+) -> tuple[Vocabulary, DataFrame]:
+    """Ids for at most ``size`` words that occur twice or more, and the counts of all other such."""
     partial_counts = docs.select("text").mapInArrow(_count_words, "word string, n long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     is_eligible = (F.col("n") > 1) & (F.length("word") <= _LONGEST_KNOWN_WORD)
@@ -148,9 +164,11 @@ def _count_vocabulary(docs: DataFrame, network: WindowNetwork, size: int) -> Voc
     eligible, n, words = (column.to_numpy() for column in histogram.columns)
     is_known = eligible & (np.cumsum(words * eligible) <= size)
     least = F.lit(min(n[is_known].tolist(), default=None))
-    known = counts.where(is_eligible & (F.col("n") >= least)).toArrow().sort_by("word")
-    per_id = np.append(max(n[~is_known] @ words[~is_known], 1), known["n"].to_numpy())
-    return Vocabulary.of(known["word"].to_pylist(), per_id, words[~is_known].sum(), network)
+    has_id = F.coalesce(is_eligible & (F.col("n") >= least), F.lit(False))
+    known = counts.where(has_id).toArrow().sort_by("word")
+    spelled, rare_total = known["word"].to_pylist(), n[~is_known] @ words[~is_known]
+    vocabulary = Vocabulary.of(spelled, known["n"].to_numpy(), rare_total, network)
+    return vocabulary, counts.where(~has_id & (F.col("n") > 1))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,10 +186,22 @@ def _tokenised(docs: DataFrame, vocabulary: Broadcast, turn: Column) -> DataFram
             known, words = vocabulary.value, Words.of(batch["text"])
             spelled = words.vocabulary.to_numpy(zero_copy_only=False)
             ids = np.fromiter(map(known.ids.get, spelled, repeat(0)), known.id_type)[words.ids]
-            yield batch.drop_columns("text").add_column(1, "ids", as_binary(ids, words.counts))
+            tokens = batch.drop_columns("text").append_column("ids", as_binary(ids, words.counts))
+            yield tokens.append_column("rare", _count_per_text(words, ids == 0))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", turn.cast("int").alias("turn"))
-    return rows.mapInArrow(tokenise, "doc_id long, ids binary, turn int")
+    # Document ids may be null or repeated, so rows get numbers of their own.
+    return rows.mapInArrow(tokenise, _TOKENS).withColumn("row", F.monotonically_increasing_id())
+
+
+def _count_per_text(words: Words, chosen: np.ndarray) -> pa.Array:
+    """For each text, every ``word`` among its ``chosen`` tokens, and the ``times`` it occurs."""
+    size = max(len(words.vocabulary), 1)
+    pairs, times = np.unique(words.owners[chosen] * size + words.ids[chosen], return_counts=True)
+    spelled = words.vocabulary.take(pairs % size)
+    entries = pa.StructArray.from_arrays([spelled, pa.array(times)], ["word", "times"])
+    offsets = np.searchsorted(pairs // size, np.arange(len(words.counts) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
 
 
 class _Windows:
@@ -253,6 +283,5 @@ def _score(
             per_token[tokens] += network.log_probabilities(model, *windows.examples(tokens))
         owners = np.repeat(np.arange(len(batch)), windows.counts)
         sums = np.bincount(owners, per_token, len(batch)).astype(np.float64)
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_tokens": windows.counts, "log_likelihood": sums}
-        )
+        counted = batch.drop_columns("ids").append_column("n_tokens", pa.array(windows.counts))
+        yield counted.append_column("log_likelihood", pa.array(sums))

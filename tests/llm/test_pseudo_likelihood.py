@@ -1,5 +1,6 @@
 """The masked model: right gradients, proper probabilities, and a gain on held-out text."""
 
+from collections import Counter
 from dataclasses import replace
 from random import Random
 
@@ -41,9 +42,11 @@ def test_the_gradient_equals_finite_differences():
 def test_a_score_sums_each_words_probability_given_both_sides(trained):
     rows, model, scores = trained
     known, expected = model.vocabulary, []
+    seen = Counter(word for row in rows for word in words(row[1]))
     for doc, text, *_ in rows:
         ids = np.array([known.ids.get(word, 0) for word in words(text)], int)
         inputs, total = [0, 0, *known.inputs[ids], 0, 0], known.within_class[ids].sum()
+        total += sum(np.log(seen[word]) for word in words(text) if word not in known.ids)
         around = np.array([inputs[at : at + 2] + inputs[at + 3 : at + 5] for at in range(len(ids))])
         if len(ids):
             total += model.network.log_probabilities(
@@ -61,10 +64,24 @@ def test_the_vocabulary_counts_every_word_and_its_probabilities_add_up(trained):
     context = np.tile(known.inputs[[3, 1, 4, 1]], (len(known.counts), 1))
     of_class = model.network.log_probabilities(model.parameters, context, known.classes)
     chances = np.exp(of_class + known.within_class)
-    rare_or_unseen = len(set(everything) - set(known.ids)) + 1
+    rare = Counter(word for word in everything if word not in known.ids)
+    assert dict(rows_of(model.rare_counts)) == {word: n for word, n in rare.items() if n > 1}
+    rare_or_unseen = rare.total() + 1
     assert chances[1:].sum() + rare_or_unseen * chances[0] == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("size", [0, 1])
+def test_words_without_an_id_are_scored_by_their_own_counts(spark, spread_out, size):
+    # These words are made up for the test.
+    rare = {"once": 1, "twice": 2, "often": 7, "long" * 20: 5}
+    text = " ".join(Counter(rare, common=20).elements())
+    model, _ = train_and_score(documents(spark, [(1, text)]), training=Training(size))
+    assert not rare.keys() & model.vocabulary.ids.keys()
+    probes = [(doc, f"{word} {word}") for doc in (None, 1) for word in ["unseen", *rare]]
+    found = np.array([row[2] for row in rows_of(model.score(documents(spark, probes)))])
+    assert found - found[0] == pytest.approx(2 * np.log([1, 1, 2, 5, 7] * 2), abs=1e-5)
+
+
 def test_held_out_text_beats_its_shuffle_and_the_untrained_network(spark, trained):
     _, model, _ = trained
     text = counting(Random(-1), 500)
