@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotgrid.errors import MalformedExportError
 from slotgrid.operators.grid import to_cells
-from slotgrid.operators.joins import lookup
+from slotgrid.operators.joins import broadcast_if_small, lookup
 from slotgrid.storage.scratch import materialize
 
 # The two leading headers by which a bundle is recognised.
@@ -74,9 +74,9 @@ class ExportFolder:
             F.xxhash64(text).alias("layout"),
             width,
         )
-        from_top = Window.partitionBy("file").orderBy(number)
-        head = F.first(F.when(number == 1, first_record)).over(from_top)
-        records = records.withColumn("width", _count(",", "unquoted") + 1).withColumn("head", head)
+        records = records.withColumn("width", _count(",", "unquoted") + 1)
+        heads = materialize(records.where(number == 1).select("file", first_record.alias("head")))
+        records = lookup(records, broadcast_if_small(heads), "file")
 
         is_bundle = F.col("head.is_bundle")
         sheet_id, row_no = (
@@ -124,12 +124,12 @@ def _count(character: str, text: str) -> Column:
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join each line that begins inside quotes to the one before, with one shuffle by ``file``.
+    """Join each line that begins inside quotes to the one before, even across file splits.
 
     Records have a ``number`` from 1, and only the first has the ``path``.
     """
-    value, quotes, is_first = F.col("value"), F.col("quotes"), F.col("number") == 1
-    numbered = lines.select(
+    value, is_first = F.col("value"), F.col("number") == 1
+    placed = lines.select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
@@ -137,15 +137,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         _count('"', "value").alias("quotes"),
         value,
     )
-    so_far = Window.partitionBy("file").orderBy("split", "line")
-    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # If a quote is never closed, no lines are joined, or one record could swallow the whole file.
-    is_balanced = F.sum(quotes).over(whole_file) % 2 == 0
-    continues = is_balanced & ((F.sum(quotes).over(so_far) - quotes) % 2 == 1)
-    marked = numbered.withColumn("begins", ~continues)
-    grouped = marked.withColumn("number", F.count_if("begins").over(so_far)).groupBy(
-        "file", "number"
-    )
+    grouped = _with_record_number(materialize(placed)).groupBy("file", "number")
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", value)))
     joined = grouped.agg(
         F.array_join(in_order["value"], "\n").alias("value"),
@@ -156,6 +148,37 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     return joined.withColumns({"is_utf8": F.is_valid_utf8(value), "text": text}).drop("value")
 
 
+def _with_record_number(lines: DataFrame) -> DataFrame:
+    """Add the ``number`` of each line's record. Splits are counted apart, and share only totals.
+
+    A line is even if an even number of quotes precede it in its split. Records begin at the even
+    lines, or at the others if the split itself begins inside quotes.
+    """
+    quotes, split = F.col("quotes"), ["file", "split"]
+    so_far = Window.partitionBy(*split).orderBy("line")
+    counted = lines.withColumn("is_even", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+    tallies = {"lines": F.count("*"), "evens": F.count_if("is_even")}
+    totals = counted.groupBy(*split).agg(
+        F.sum(quotes).alias("quotes"), *[tally.alias(name) for name, tally in tallies.items()]
+    )
+    across = Window.partitionBy("file").orderBy("split")
+    quoting = {
+        "is_balanced": F.sum(quotes).over(Window.partitionBy("file")) % 2 == 0,
+        "is_inside": (F.sum(quotes).over(across) - quotes) % 2 == 1,
+    }
+    # If a quote is never closed, no lines are joined, or one record could swallow the whole file.
+    begun = (
+        F.when(~F.col("is_balanced"), F.col("lines"))
+        .when(F.col("is_inside"), F.col("lines") - F.col("evens"))
+        .otherwise(F.col("evens"))
+    )
+    before = (F.sum(begun).over(across) - begun).alias("before")
+    carried = materialize(totals.withColumns(quoting).select(*split, *quoting, before))
+    running = counted.withColumns({name: tally.over(so_far) for name, tally in tallies.items()})
+    joined = lookup(running, broadcast_if_small(carried), split)
+    return joined.select(*lines.columns, (F.col("before") + begun).alias("number"))
+
+
 def _with_cells(records: DataFrame, widest: int) -> DataFrame:
     """Add the ``cells`` of well-formed records, padded so that one schema fits them all."""
     names = [f"cell_{number}" for number in range(widest + 1)]

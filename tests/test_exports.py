@@ -6,12 +6,13 @@ from itertools import product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from slotgrid.errors import MalformedExportError
 from slotgrid.sinks.exports import export_worksheets
-from slotgrid.sources.exports import ExportFolder
+from slotgrid.sources.exports import ExportFolder, _whole_records
 from tests.awkward import awkward_tables
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 ROWS = st.lists(st.none() | st.text('a"\\, \r\n\0\ufeff я#', max_size=4), max_size=4)
 
@@ -75,6 +76,21 @@ def test_plain_exports_are_read_each_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_one_long_export_is_put_together_by_many_tasks(spark, spread_out, tmp_path):
+    # Some cells span several splits, so splits begin both inside and outside quotes.
+    rows = [["A", "B"], *[[str(n), 'a "b"\n' * (n % 4 if n % 50 else 400)] for n in range(300)]]
+    with (tmp_path / "1.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(rows)
+    # This file is corrupted on purpose, for the test.
+    (tmp_path / "2.csv").write_text('A\n"open\n' + "text\n" * 300)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        exports = ExportFolder(spark, tmp_path)
+        assert rows_of(exports.worksheets()) == [(1, *row) for row in enumerate(rows, start=1)]
+        records = _whole_records(spark.read.text(str(tmp_path), lineSep="\n"))
+        shares = [n for *_, n in rows_of(records.groupBy("file", F.spark_partition_id()).count())]
+    assert sum(shares) == len(rows) + 302 and max(shares) < len(rows) / 2
+
+
 def test_malformed_files_are_reported_and_give_no_rows(spark, tmp_path):
     # These files are corrupted on purpose, for the test.
     files = {
