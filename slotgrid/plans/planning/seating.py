@@ -1,19 +1,16 @@
 """Seats for the people who signed up: waiting lists, and rooms for the fullest sessions."""
 
-import heapq
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotgrid.operators.joins import hot_keys, lookup, split_lookup
-from slotgrid.operators.ordering import SortedGroups, number_rows
+from slotgrid.operators.ordering import SortedGroups
 from slotgrid.plans.enrollment.report import catalogue
 from slotgrid.plans.planning.agendas import seminar_bookings
 from slotgrid.plans.planning.overlaps import with_span
 from slotgrid.sources.tables import Sources
 from slotgrid.storage.scratch import materialize
+from slotgrid.storage.table import Table
 
 _SESSION = ["seminar_id", "starts_at"]
 
@@ -54,46 +51,27 @@ def assign_rooms(sources: Sources) -> DataFrame:
     """A ``room`` for every booked session, and how many of its ``attendees`` stay ``unseated``.
 
     At each start time the fullest sessions take the largest free rooms; a session for which none is
-    left has a null room. What is free depends on the times before, so each stretch of the day
-    between two moments at which all rooms stand empty is served in order by one task. That task
-    streams one row per seminar and start time, however many sign-ups and benches there are.
+    left has a null room. What is free depends on the times before, so start times are served in
+    order, each by one join of its ranked sessions to the ranked free rooms.
     """
     booked = seminar_bookings(sources.signups, sources.slots)
     sizes = booked.groupBy(*_SESSION).agg(F.count_distinct("user_id").alias("attendees"))
     lengths = catalogue(sources.seminars).join(sources.seminar_durations, "seminar_id", "left")
-    sessions = materialize(with_span(lookup(sizes, lengths, "seminar_id"), "starts_at"))
-    in_turn = (
-        lookup(sessions, _stretches(sessions), "starts_at")
-        .repartition("stretch")
-        .sortWithinPartitions("starts_at", F.desc("attendees"), "seminar_id")
-        .select(*_SESSION, "attendees", "begins", "ends")
-    )
-    served = in_turn.mapInArrow(
-        _serve, "seminar_id long, starts_at string, attendees long, rank long"
-    )
-    rooms = number_rows(room_capacities(sources.benches), [F.desc("capacity"), "room"], "rank").rows
+    sessions = with_span(lookup(sizes, lengths, "seminar_id"), "starts_at")
+    fullest_first = Window.partitionBy("starts_at").orderBy(F.desc("attendees"), "seminar_id")
+    queued = materialize(sessions.withColumn("turn", F.row_number().over(fullest_first)))
+    rooms = materialize(room_capacities(sources.benches))
+    served = Table.scratch(rooms.sparkSession, "rooms")
+    served.replace(queued.unionByName(rooms, allowMissingColumns=True).where("false"))
+    for time, begins, wanted in sorted(queued.groupBy("starts_at", "begins").count().collect()):
+        free = _largest_free(rooms, served.read().where(F.col("ends") > begins), wanted)
+        served.append(lookup(queued.where(F.col("starts_at") == time), free, "turn", "left"))
     unseated = F.greatest(F.col("attendees") - F.zeroifnull("capacity"), F.lit(0))
-    return lookup(served, rooms, "rank", "left").drop("rank").withColumn("unseated", unseated)
-
-
-def _stretches(sessions: DataFrame) -> DataFrame:
-    """For each start time, the number of its ``stretch``, which begins when nothing is running."""
-    times = sessions.groupBy("starts_at", "begins").agg(F.max("ends").alias("ends"))
-    day = Window.partitionBy(F.lit(0)).orderBy("starts_at")
-    is_quiet = F.max("ends").over(day.rowsBetween(Window.unboundedPreceding, -1)) <= F.col("begins")
-    return times.select("starts_at", F.count_if(is_quiet).over(day).alias("stretch"))
+    return served.read().select(*_SESSION, "attendees", *rooms.columns, unseated.alias("unseated"))
 
 
-def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each session the least room ``rank`` that is free, as if rooms never ran out."""
-    free: list[int] = []
-    busy: list[tuple[int, int]] = []
-    for batch in batches:
-        ranks = []
-        for begins, ends in zip(batch["begins"].to_pylist(), batch["ends"].to_pylist()):
-            while busy and busy[0][0] <= begins:
-                heapq.heappush(free, heapq.heappop(busy)[1])
-            ranks.append(heapq.heappop(free) if free else len(busy) + 1)
-            heapq.heappush(busy, (ends, ranks[-1]))
-        served = batch.drop_columns(["begins", "ends"])
-        yield served.append_column("rank", pa.array(ranks, pa.int64()))
+def _largest_free(rooms: DataFrame, running: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` largest rooms that no ``running`` session has, each with its ``turn``."""
+    order = [F.desc("capacity"), "room"]
+    free = lookup(rooms, running.select("room"), "room", "anti").orderBy(*order).limit(wanted)
+    return free.withColumn("turn", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(order)))

@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotgrid.plans.planning.queries import counseling_rebooking, room_assignment
 from slotgrid.plans.planning.timetable import plan_timetable
 from slotgrid.sources.schemas import SIGNUPS
 from slotgrid.sources.tables import ParquetSources
-from tests.support import assert_lawful_and_maximal, read_rows, rows_of
+from tests.support import assert_lawful_and_maximal, read_rows, rows_of, session_settings
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -91,3 +92,18 @@ def test_rooms_go_to_sessions_as_if_served_one_by_one(spark, spread_out, request
         busy_until[room] = start + timedelta(minutes=length if 1 <= length <= 1440 else 30)
         expected.append((seminar, time, -less, room, seats.get(room), max(-less - seats[room], 0)))
     assert rows_of(room_assignment(spark, data_dir)) == sorted(expected) != []
+
+
+def test_a_day_without_a_pause_is_not_served_by_one_task(spark, make_sources):
+    sources = make_sources(
+        seminars=[(seminar,) for seminar in range(6)],
+        seminar_numbers=[(0, "09:00:00"), (1, "09:30:00"), (2, "10:00:00")],
+        seminar_durations=[(0, 300), (1, 60)],
+        seminar_enrollement=[(7, seminar, seminar // 2) for seminar in range(6)],
+        room_seats=[(1, "Hall", 9), (2, "Attic", 4)],
+    )
+    served = room_assignment(spark, sources.folder)
+    assert [row[3] for row in rows_of(served)] == ["Hall", "Attic", None, None, "Attic", None]
+    # Each stored file is the work of one task, and this setting keeps the files apart.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert max(n for _, n in rows_of(served.groupBy(F.spark_partition_id()).count())) <= 2
