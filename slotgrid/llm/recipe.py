@@ -1,11 +1,13 @@
 """The corpus tables and the production settings that the queries and the pipeline share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotgrid.llm.mixing import Mixer, Source, capped_targets, repeating_weights
 from slotgrid.llm.packing import pack_documents
-from slotgrid.llm.secret_scan import BlobLedger
+from slotgrid.llm.secret_scan import DEFAULT_RULES, BlobLedger, SecretRule
 from slotgrid.llm.tokens import Encoder, tokenizer_file
 from slotgrid.storage.table import Table
 
@@ -50,9 +52,9 @@ def graded(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def scanned(docs: DataFrame) -> BlobLedger:
+def scanned(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> BlobLedger:
     """A new ledger in scratch space that has seen all ``docs``."""
-    ledger = BlobLedger(Table.scratch(docs.sparkSession, "blob-ledger"))
+    ledger = BlobLedger(Table.scratch(docs.sparkSession, "blob-ledger"), rules)
     ledger.scan(docs)
     return ledger
 

@@ -20,7 +20,7 @@ HISTORY = "path string, commit int, text string"
 
 def brute_force(text):
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,16 @@ def test_spans_equal_brute_force(spark, store):
     assert found == ordered((row[0], *brute_force(row[1])) for row in rows)
 
 
+def test_an_assignment_is_reported_from_its_name_on_if_its_value_is_long_enough(spark, store):
+    spans = {
+        f'\U0001f600 Token = "{"a1" * 12}"': "assign:2:35,hex:11:35",
+        "password=12345": "",
+        "ftp://ann:madeup@example.org": "url_login:10:16",
+    }
+    found = secret_findings(spark, store(documents=documents(spark, list(enumerate(spans)))))
+    assert rows_of(found.select("doc_id", "spans")) == list(enumerate(spans.values()))
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, spread_out, new_table):
     pin, key, table = SecretRule("pin", "[0-9]{4}"), SecretRule("key", "KEY"), new_table()
     old = [("a", 1, "1234 KEY"), ("copy", 1, "1234 KEY"), ("a", 2, "clean"), (None, None, None)]
