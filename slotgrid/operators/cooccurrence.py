@@ -1,6 +1,7 @@
 """How many members every two items of a catalogue share, without a self-join."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from slotgrid.operators.joins import lookup
 from slotgrid.operators.ordering import Numbered, number_rows
 from slotgrid.storage.scratch import materialize
 
+# A task multiplies so many bytes of baskets at a time. Its working arrays take ten times as much.
+_STEP_BYTES = 2 * 1024 * 1024
+
 
 def baskets(memberships: DataFrame, member: str, item: str) -> DataFrame:
     """Each member's distinct ``items``, ascending. The catalogue's size bounds a basket."""
@@ -52,20 +56,33 @@ def overlaps(counts: DataFrame) -> DataFrame:
 
 
 def _product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The products of a few baskets at a time, which Spark adds up before the shuffle."""
+    for chunk in in_chunks(_in_pieces(batches), _STEP_BYTES):
+        yield from _upper_triangle(chunk)
+
+
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches whose baskets are so full that they hold more than one step."""
+    for batch in batches:
+        steps = np.cumsum(batch["items"].value_lengths().to_numpy()) * 8 // _STEP_BYTES
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
+def _upper_triangle(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
     """The upper triangle of XᵀX, one row at a time (Gustavson's sparse product, 1978)."""
-    for chunk in in_chunks(batches):
-        items = pc.list_flatten(chunk["items"]).to_numpy().astype(np.int64)
-        lengths = pc.list_value_length(chunk["items"]).to_numpy()
-        remaining = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(items))
-        weights = np.repeat(chunk["weight"].to_numpy(), lengths)
-        by_item = np.argsort(items, kind="stable")
-        catalogue, starts = np.unique(items[by_item], return_index=True)
-        numbers = np.searchsorted(catalogue, items)
-        for item, places in zip(catalogue, np.split(by_item, starts[1:])):
-            partners = _runs(places, remaining[places])
-            sums = np.bincount(numbers[partners], weights[partners]).astype(np.int64)
-            others, shared = catalogue[np.flatnonzero(sums)], sums[sums > 0]
-            yield pa.record_batch({"a": np.full(len(others), item), "b": others, "shared": shared})
+    items = pc.list_flatten(chunk["items"]).to_numpy().astype(np.int64)
+    lengths = pc.list_value_length(chunk["items"]).to_numpy()
+    remaining = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(items))
+    weights = np.repeat(chunk["weight"].to_numpy(), lengths)
+    by_item = np.argsort(items, kind="stable")
+    catalogue, starts = np.unique(items[by_item], return_index=True)
+    numbers = np.searchsorted(catalogue, items)
+    for item, places in zip(catalogue, np.split(by_item, starts[1:])):
+        partners = _runs(places, remaining[places])
+        sums = np.bincount(numbers[partners], weights[partners]).astype(np.int64)
+        others, shared = catalogue[np.flatnonzero(sums)], sums[sums > 0]
+        yield pa.record_batch({"a": np.full(len(others), item), "b": others, "shared": shared})
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

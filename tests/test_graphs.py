@@ -1,14 +1,17 @@
 """Components, co-occurrence, matching and colouring, against brute force."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, combinations_with_replacement
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from slotgrid.operators.colouring import colour_nodes
 from slotgrid.operators.components import connected_components, edges_through
-from slotgrid.operators.cooccurrence import baskets, shared_counts
+from slotgrid.operators.cooccurrence import _product, baskets, shared_counts
 from slotgrid.operators.matching import assign_places
 from slotgrid.operators.ordering import number_rows
 from tests.support import assert_lawful_and_maximal, frame_of, rows_of
@@ -58,6 +61,25 @@ def test_shared_counts_equal_counting_all_pairs(spark):
     assert rows_of(counts) == sorted((*pair, shared) for pair, shared in expected.items())
 
 
+@pytest.mark.parametrize(("batches", "size"), [(60, 5), (1, 150)], ids=["many", "full"])
+def test_a_task_multiplies_any_number_of_baskets_in_little_memory(batches, size):
+    members, weight = 10_000, 3
+    offsets, items = np.arange(members + 1) * size, np.tile(np.arange(size), members)
+    batch = pa.record_batch(
+        {"items": pa.ListArray.from_arrays(offsets, items), "weight": np.full(members, weight)}
+    )
+    sums = np.zeros((size, size), np.int64)
+    tracemalloc.start()
+    try:
+        for part in _product(iter([batch] * batches)):
+            np.add.at(sums, (part["a"].to_numpy(), part["b"].to_numpy()), part["shared"].to_numpy())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(sums, np.triu(np.full_like(sums, batches * members * weight)))
+    assert peak < 24 * 1024 * 1024
+
+
 @pytest.mark.parametrize("stripe_size", [3, 32], ids=["many stripes", "one stripe"])
 def test_an_assignment_is_lawful_and_maximal(spark, stripe_size):
     random = Random(stripe_size)
