@@ -21,6 +21,9 @@ PROMPT_TEXT = "До семинаров осталось меньше 15 мину
 REMINDER_TEXT = 'Семинар "{seminar}" начнётся в аудитории {room} уже менее чем через 15 минут!'
 UNKNOWN_ROOM = "None"
 
+# A task renders about so many slot reminders, and sorts them into their folders.
+MESSAGES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class ReminderTemplates:
@@ -73,7 +76,8 @@ def render_slot_reminders(
 
     The template may use ``{seminar}``, ``{room}`` and ``{starts_at}``. ``fields`` adds or replaces
     placeholders with expressions over ``title``, ``room``, ``starts_at`` and the ids. Texts are
-    joined on last, so only ids are shuffled.
+    joined on last, so only ids are shuffled. Spark would size the tasks by these few bytes and not
+    by the texts that they become, so the number of tasks follows the number of bookings.
     """
     standard = {
         "seminar": F.col("title"),
@@ -82,9 +86,12 @@ def render_slot_reminders(
     }
     message = template.render(**{**standard, **(fields or {})}).alias("message")
     titled = catalogue(sources.seminars, "title", "room").where("title IS NOT NULL")
-    bookings = seminar_bookings(sources.signups, sources.slots).distinct()
-    reachable = lookup(bookings, sources.users.select("user_id").distinct(), "user_id")
-    described = lookup(reachable, broadcast_if_small(titled), "seminar_id")
+    booked = seminar_bookings(sources.signups, sources.slots)
+    reachable = lookup(booked.distinct(), sources.users.select("user_id").distinct(), "user_id")
+    tasks = booked.count() // MESSAGES_PER_TASK + 1
+    # Ranges divide a crowded start time, and leave each task only a few folders to write to.
+    shares = reachable.repartitionByRange(tasks, "starts_at", "user_id")
+    described = lookup(shares, broadcast_if_small(titled), "seminar_id")
     return described.select("user_id", "seminar_id", "starts_at", message)
 
 

@@ -268,3 +268,20 @@ def test_one_start_times_messages_can_be_read_alone(make_sources, new_table, sta
     alone = read_start_time(outbox, starts_at)
     assert rows_of(alone) == [(1, 1, starts_at, f"ART in B-2 at {starts_at}")]
     assert "PartitionFilters: [isnotnull(start_folder" in plan_of(alone)
+
+
+@pytest.mark.parametrize("users", [500, 2000])
+def test_a_crowded_start_time_is_stored_by_more_tasks_and_not_by_larger_ones(
+    make_sources, new_table, monkeypatch, users
+):
+    monkeypatch.setattr("slotgrid.plans.reminders.outbox.MESSAGES_PER_TASK", 100, raising=False)
+    sources = make_sources(
+        bot_users=[(user, None) for user in range(users)],
+        seminars=[(1, "Art", "B-2")],
+        seminar_numbers=[(1, "09:30:00")],
+        seminar_enrollement=[(user, 1, 1) for user in range(users)],
+    )
+    stored = store_by_start_time(render_slot_reminders(sources), new_table())
+    assert rows_of(stored.select("user_id")) == list(zip(range(users)))
+    per_file = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(rows for _, rows in rows_of(per_file)) <= 150
