@@ -101,7 +101,9 @@ def follow_signup_changes(
         # A key's initial weight has no time, so it sorts before every change.
         per_key = sources.signups.where(all_present(SIGNUP_KEY)).groupBy(*SIGNUP_KEY)
         initial = per_key.agg(F.count("*").alias("weight"))
-        decided.begin_with(no_rows_like(decisions).unionByName(initial, allowMissingColumns=True))
+        initial = no_rows_like(decisions).unionByName(initial, allowMissingColumns=True)
+        # These rows are one per key already, so they need no fold.
+        History.by_key(decided.table, SIGNUP_KEY).begin_with(initial)
         zeros = sessions(sources.seminars, sources.slots).withColumn("total", F.lit(0))
         totals.replace(_add(zeros, count_signups(sources.signups)))
 
@@ -119,8 +121,10 @@ def _net_change(arrived: DataFrame, before: DataFrame) -> DataFrame:
     """By how many ``signups`` the newly arrived decisions move each seminar and slot."""
     decision = F.struct("changed_at", "change_id", "weight")
     old, new = F.max(F.when(~F.col("is_new"), decision))["weight"], F.max(decision)["weight"]
+    # Comparing decisions is costly, so the keys that the batch does not touch are dropped first.
+    touched = before.join(arrived.select(*SIGNUP_KEY).distinct(), SIGNUP_KEY, "semi")
     return (
-        before.withColumn("is_new", F.lit(False))
+        touched.withColumn("is_new", F.lit(False))
         .unionByName(arrived.withColumn("is_new", F.lit(True)))
         .groupBy(*SIGNUP_KEY)
         .agg((new - F.zeroifnull(old)).alias("signups"))

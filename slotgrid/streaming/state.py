@@ -24,6 +24,9 @@ PLACE = "place"
 # A batch reads at most so many stretches of a history.
 _STRETCHES = 256
 
+# The keys of a large batch are broadcast as a bitmap of at most so many 64-bit words.
+_SIEVE_WORDS = 2**20
+
 _SECOND, _DAY = timedelta(seconds=1), timedelta(days=1)
 
 Step = Callable[[DataFrame], DataFrame]
@@ -113,20 +116,46 @@ class History:
     ) -> DataFrame:
         """At least the remembered rows that share ``keys`` with ``rows`` and lie within ``margin``.
 
-        If ``rows`` are few, the others are dropped where they lie, so that hardly any is shuffled.
+        The others are dropped where they lie, so that they are not shuffled: all of them if
+        ``rows`` are few, and otherwise those that a bitmap of the keys rules out.
         """
         stretches = rows.groupBy(F.pmod(F.floor(self.place / self.stretch), _STRETCHES))
         ranges, reach = stretches.agg(F.min(self.place), F.max(self.place)), -(-margin // _SECOND)
         spans = sorted((low - reach, high + reach) for _, low, high in ranges.dropna().collect())
-        stored = self.table.read().where(_within_any(spans)).drop(PLACE)
+        stored = self.table.read().where(_within_any(_merged(spans))).drop(PLACE)
         if fits_broadcast(wanted := rows.select(*keys)):
-            stored = lookup(stored, F.broadcast(wanted), keys, "semi", match_nulls=True)
-        return stored
+            return lookup(stored, F.broadcast(wanted), keys, "semi", match_nulls=True)
+        return _sieved(stored, wanted)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows.drop(PLACE)).withColumn(PLACE, self.place).orderBy(PLACE)
 
 
+def _sieved(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``stored`` rows with a ``wanted`` key, and those whose key hashes to the same bit."""
+    spot = F.pmod(F.xxhash64(*wanted.columns), _SIEVE_WORDS * 64)
+    address = {"_word": F.shiftright(spot, 6), "_bit": (spot % 64).cast("int")}
+    bits = F.expr("bit_or(shiftleft(1L, _bit))")
+    sieve = wanted.withColumns(address).groupBy("_word").agg(bits).toDF("_at", "_bits")
+    is_set = F.expr("_word = _at AND getbit(_bits, _bit) = 1")
+    return stored.withColumns(address).join(F.broadcast(sieve), is_set, "semi").drop(*address)
+
+
+def _merged(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join each sorted span to the one before, if that widens it by a quarter at most.
+
+    The spans of a large batch leave hardly a gap, and testing every stored row against each of
+    them would cost far more than reading it.
+    """
+    merged = []
+    for low, high in spans:
+        if merged and low - merged[-1][1] <= (high - low) // 4:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], high))
+        else:
+            merged.append((low, high))
+    return merged
+
+
 def _within_any(spans: Sequence[tuple[int, int]]) -> str:
     """A condition whose depth is only logarithmic in the number of spans."""
     if len(spans) < 2:

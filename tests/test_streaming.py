@@ -21,6 +21,7 @@ from tests.support import (
     assert_equals_sql,
     frame_of,
     grid_of,
+    plan_of,
     rows_of,
     session_settings,
     write_rows,
@@ -195,6 +196,30 @@ def test_a_small_batch_with_a_very_late_row_reads_no_more_of_a_longer_history(
     assert 0 < min(scanned) and max(scanned) <= 2 * 20_000
 
 
+def test_a_batch_that_touches_a_whole_history_reads_it_as_one_range(spark, new_table):
+    history, rows = History.by_key(new_table(), ["id"]), spark.range(100_000)
+    history.begin_with(rows)
+    found = history.near(rows.where("id % 2 = 0"), ["id"])
+    assert " OR " not in plan_of(found)
+    assert rows_of(found) == list(zip(range(0, 100_000, 2)))
+
+
+def test_a_batch_too_large_to_broadcast_leaves_other_keys_unshuffled(spark, spread_out, new_table):
+    history, rows = History.by_key(new_table(), ["id"]), spark.range(100_000)
+    history.begin_with(rows)
+    found = {key for (key,) in rows_of(history.near(rows.where("id % 10 = 0"), ["id"]))}
+    assert found >= set(range(0, 100_000, 10)) and len(found) < 10_100
+
+
+def test_a_batch_too_large_to_broadcast_compares_only_its_own_keys(spark, spread_out):
+    columns = ["id AS user_id", "id AS seminar_id", "1L AS seminar_number", "id AS change_id"]
+    before = spark.range(100).selectExpr(*columns, "2L weight", "TIMESTAMP_NTZ '2025' changed_at")
+    arrived = spark.range(99, 101).selectExpr(
+        *columns, "1L weight", "TIMESTAMP_NTZ '2026' changed_at"
+    )
+    assert rows_of(enrollment._net_change(arrived, before)) == [(99, 1, -1), (100, 1, 1)]
+
+
 def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, new_table):
     table, rows = new_table(), spark.range(1)
     state.append_once(table, rows, Batch(rows, "first", 0))
