@@ -7,11 +7,15 @@ a block, they take turns, and Spark sums what each colour costs against those th
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 from random import Random
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +56,8 @@ def colour_nodes(
         work = marked.where("moves").unionByName(
             _terms(both_ways, marked), allowMissingColumns=True
         )
-        settled = work.groupBy("palette").applyInPandas(
-            lambda own: _recolour(dealt, own), state.schema
-        )
+        ordered = work.repartition("palette").sortWithinPartitions("palette", F.isnotnull("weight"))
+        settled = ordered.mapInArrow(partial(_recolour, dealt), state.schema.toNullable())
         state = materialize(marked.where("NOT moves").select(*state.columns).union(settled))
     return state.select("node", "colour")
 
@@ -68,22 +71,53 @@ def _terms(edges: DataFrame, marked: DataFrame) -> DataFrame:
     return links.groupBy("palette", "turn", "moves", "partner").agg(F.sum("weight").alias("weight"))
 
 
-def _recolour(dealt: list[int], work: pd.DataFrame) -> pd.DataFrame:
-    """The best of improving the present colours, starting afresh hardest first, and annealing."""
-    palette = np.flatnonzero(np.array(dealt) == work["palette"].iloc[0]) + 1
-    is_term = work["weight"].notna()
-    members, terms = work[~is_term].sort_values("turn"), work[is_term]
-    inner, outer = terms[terms["moves"]], terms[~terms["moves"]]
-    place = members["turn"].searchsorted
+def _recolour(dealt: list[int], work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recolour one palette after the other. Each brings its members first, and then their terms."""
+    pieces = (
+        batch.filter(pc.equal(batch["palette"], number))
+        for batch in work
+        for number in batch["palette"].unique()
+    )
+    for number, own in groupby(pieces, lambda piece: piece["palette"][0].as_py()):
+        palette = np.flatnonzero(np.array(dealt) == number) + 1
+        members, terms = _split_off_members(own)
+        present = palette.searchsorted(members["colour"])
+        chosen = _best_colours(*_matrices(members, terms, palette), present)
+        colour = pa.array(palette[chosen], members["colour"].type)
+        yield from members.select(["node", "turn"]).append_column("colour", colour).to_batches()
+
+
+def _split_off_members(own: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
+    """The leading rows without a weight, by turn, and the terms after them, still unread."""
+    members = []
+    for piece in own:
+        count = piece["weight"].null_count
+        members.append(piece[:count])
+        if count < len(piece):
+            break
+    return pa.Table.from_batches(members).sort_by("turn"), chain([piece[count:]], own)
+
+
+def _matrices(
+    members: pa.Table, terms: Iterator[pa.RecordBatch], palette: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights among members, and against each colour. No batch of terms is kept."""
+    place = members["turn"].to_numpy().searchsorted
     weights = np.zeros((len(members), len(members)), np.int64)
-    weights[place(inner["turn"]), place(inner["partner"])] = inner["weight"]
     fixed = np.zeros((len(palette), len(members)), np.int64)
-    fixed[palette.searchsorted(outer["partner"]), place(outer["turn"])] = outer["weight"]
-    starts = palette.searchsorted(members["colour"]), np.full(len(members), -1)
+    for batch in terms:
+        inner, outer = batch.filter(batch["moves"]), batch.filter(pc.invert(batch["moves"]))
+        weights[place(inner["turn"]), place(inner["partner"])] = inner["weight"]
+        fixed[palette.searchsorted(outer["partner"]), place(outer["turn"])] = outer["weight"]
+    return weights, fixed
+
+
+def _best_colours(weights: np.ndarray, fixed: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """The best of improving the present colours, starting afresh hardest first, and annealing."""
+    starts = present, np.full(len(present), -1)
     best = min((_settle(weights, fixed, start) for start in starts), key=itemgetter(0))
     shaken = _settle(weights, fixed, _anneal(weights, fixed, best[1].copy()))
-    _, chosen = min(best, shaken, key=itemgetter(0))
-    return members[["node", "turn"]].assign(colour=palette[chosen])
+    return min(best, shaken, key=itemgetter(0))[1]
 
 
 def _anneal(weights: np.ndarray, fixed: np.ndarray, chosen: np.ndarray) -> np.ndarray:

@@ -9,12 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from slotgrid.operators.colouring import colour_nodes
+from slotgrid.operators.colouring import _recolour, colour_nodes
 from slotgrid.operators.components import connected_components, edges_through
 from slotgrid.operators.cooccurrence import _product, baskets, shared_counts
 from slotgrid.operators.matching import assign_places
 from slotgrid.operators.ordering import number_rows
-from tests.support import assert_lawful_and_maximal, frame_of, rows_of
+from tests.support import assert_lawful_and_maximal, frame_of, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -111,3 +111,51 @@ def test_colouring_separates_what_can_be_separated(spark, block_size):
     colours = dict(rows_of(colour_nodes(nodes, weights, colours=3, block_size=block_size)))
     assert sorted(colours) == list(range(20)) and set(colours.values()) == {1, 2, 3}
     assert all(colours[a] != colours[b] for a, b, _ in edges)
+
+
+def test_a_task_recolours_a_complete_graph_without_holding_its_edges():
+    size, colours, arrow_bytes = 1000, 10, []
+    turns = np.arange(1, size + 1)
+    numbers = ["node", "turn", "colour", "palette", "partner", "weight"]
+    schema = pa.schema({**dict.fromkeys(numbers, pa.int64()), "moves": pa.bool_()})
+
+    def batch(rows, **values):
+        arrow_bytes.append(pa.total_allocated_bytes())
+        filled = {name: np.full(rows, value) for name, value in values.items()}
+        columns = [filled.get(field.name, pa.nulls(rows, field.type)) for field in schema]
+        return pa.record_batch(columns, schema=schema)
+
+    def work():
+        yield batch(size, palette=0, moves=True, node=turns, turn=turns, colour=1)
+        for turn in turns:
+            others = turns[turns != turn]
+            yield batch(size - 1, palette=0, moves=True, turn=turn, partner=others, weight=1)
+
+    tracemalloc.start()
+    try:
+        settled = pa.Table.from_batches(_recolour([0] * colours, work()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert settled["node"].to_pylist() == list(turns)
+    assert list(Counter(settled["colour"].to_pylist()).values()) == [size // colours] * colours
+    assert peak + max(arrow_bytes) - arrow_bytes[0] < 24 * 1024 * 1024
+
+
+def test_colours_do_not_depend_on_how_palettes_fall_into_tasks_and_batches(spark):
+    random, ids = Random(0), range(2**62, 2**62 + 24)
+    edges = [(a, b, random.randrange(1, 9)) for a, b in combinations(ids[:20], 2)]
+    nodes = number_rows(frame_of(spark, "node long", zip(ids)), ["node"], "turn")
+    weights = frame_of(spark, "a long, b long, weight long", edges)
+
+    def coloured(tasks, batch_rows):
+        layout = {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+        }
+        with session_settings(spark, layout):
+            return rows_of(colour_nodes(nodes, weights, 6, 1, block_size=5, palette_colours=2))
+
+    expected = coloured(tasks=8, batch_rows=10_000)
+    assert [node for node, _ in expected] == list(ids)
+    assert coloured(tasks=1, batch_rows=3) == coloured(tasks=1, batch_rows=10_000) == expected
