stream_reminder_responses: read each batch and the history less often

Symptom: Matching responses read 13 times as many rows as arrived.
Evidence: Each batch was scanned for its time ranges and again for its size before both history lookups, and the lazy lookup by user ran four times per batch, three of them for the messages alone.
Fix: One pass finds a batch's ranges and size for both lookups, and a small stored outline of the message times tells the join where to look, so the lookup runs once per side and only near messages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1414 -> 1209 s, shuffle 5.46 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 6.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6183 -> 5337 s, shuffle 34.83 -> 32.13 GB, spill 0.00 -> 0.00 GB, read 55.95 -> 36.13 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 948 -> 911 MB; with hot keys, at 1 GB of input CPU 1277 -> 1116 s, shuffle 5.35 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 411 -> 369 MB.

@@ -26,15 +26,25 @@ class Following:
     effect_time: str
     within: timedelta
 
-    def all_effects(self, causes: DataFrame, effects: DataFrame) -> DataFrame:
+    def all_effects(
+        self, causes: DataFrame, effects: DataFrame, outline: DataFrame | None = None
+    ) -> DataFrame:
         """One row per cause and effect that follows it.
 
         Time is cut into buckets that become part of the join key. A row therefore meets only its
-        neighbours in time, and a hot key spreads over all its buckets.
+        neighbours in time, and a hot key spreads over all its buckets. With a stored ``outline``
+        of these causes, or of any frame that includes them, ``causes`` is read only once.
         """
         reaching = causes.withColumn(_BUCKET, self._reached_buckets())
-        pairs = reaching.join(self._near(causes, effects), [self.on, _BUCKET])
-        return pairs.where(self._in_time()).drop(_BUCKET)
+        near = self._near(causes if outline is None else outline, effects)
+        return reaching.join(near, [self.on, _BUCKET]).where(self._in_time()).drop(_BUCKET)
+
+    def outline(self, causes: DataFrame) -> DataFrame:
+        """The first and the last cause time in each bucket. They reach all that the others do."""
+        start = F.col(self.cause_time)
+        ends = F.array(F.min(start), F.max(start)).alias("ends")
+        per_bucket = causes.groupBy(time_bucket(start, self.within)).agg(ends)
+        return per_bucket.select(F.explode("ends").alias(self.cause_time))
 
     def first_effect(self, causes: DataFrame, effects: DataFrame) -> DataFrame:
         """Every cause, with the time of the first effect that follows it or null.

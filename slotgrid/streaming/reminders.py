@@ -12,6 +12,7 @@ from slotgrid.operators.time_joins import Following
 from slotgrid.plans.reminders.insights import RESPONSE_WINDOW
 from slotgrid.plans.reminders.outbox import DEFAULT_TEMPLATES, ReminderTemplates, with_reminders
 from slotgrid.sinks.delivery import SENT
+from slotgrid.storage.scratch import materialize
 from slotgrid.storage.table import Table
 from slotgrid.streaming.runner import ON_DISK, Batch, Runner, no_rows_like
 from slotgrid.streaming.state import KEY_PARTS, History, KeyedTable, append_once
@@ -96,35 +97,45 @@ def match_responses(
 
     Either side may arrive first, however late the other is. Both are kept in one table of events.
     A pair is found in the batch that brings its second half, among the stored events of the users
-    and times in that batch.
+    and times in that batch. Times far from every message cannot hold a pair and are not searched.
     """
     sent = send_log.where(F.col("outcome") == SENT)
     sent = sent.selectExpr("user_id", "attempted_at AS moment", "attempt_id", "campaign")
     signed = signups.selectExpr("user_id", "enrolled_at AS moment", "seminar_id").dropna()
     arrivals = sent.unionByName(signed, allowMissingColumns=True)
     events = History.by_time(runner.state_table(matches.spark, "events"), "moment")
+    response = Following("user_id", "attempted_at", "enrolled_at", within)
     if not matches.exists():
-        matches.replace(_responses(no_rows_like(arrivals).selectExpr("*", "0L batch_no"), within))
+        matches.replace(_responses(no_rows_like(arrivals).selectExpr("*", "0L batch_no"), response))
 
     def match(batch: Batch) -> None:
-        near = events.near(events.append_unseen(batch.rows, batch), ["user_id"], margin=within)
-        append_once(matches, _responses(near, within, since=batch.number), batch)
+        extent = events.extent_of(batch.rows)
+        events.append_unseen(batch.rows, batch, extent)
+        sending = materialize(response.outline(_messages(events.around(extent, within))))
+        searched = extent.close_to(events.extent_of(sending.toDF("moment")), within)
+        new = events.around(searched).where(F.col("batch_no") == batch.number)
+        near = events.near(new, ["user_id"], margin=within, extent=searched)
+        append_once(matches, _responses(near, response, sending, since=batch.number), batch)
 
     return runner.start(arrivals, match)
 
 
-def _responses(events: DataFrame, within: timedelta, since: int = 0) -> DataFrame:
-    """The pairs among ``events`` that were completed in batch ``since`` or later."""
-    sent = events.where("attempt_id IS NOT NULL").selectExpr(
+def _messages(events: DataFrame) -> DataFrame:
+    return events.where("attempt_id IS NOT NULL").selectExpr(
         "user_id", "moment AS attempted_at", "attempt_id", "campaign", "batch_no AS sent_in"
     )
+
+
+def _responses(
+    events: DataFrame, response: Following, outline: DataFrame | None = None, since: int = 0
+) -> DataFrame:
+    """The pairs among ``events`` that were completed in batch ``since`` or later."""
     signed = events.where("seminar_id IS NOT NULL").selectExpr(
         "user_id", "moment AS enrolled_at", "seminar_id", "batch_no AS signed_in"
     )
     delay = microseconds_between(F.col("attempted_at"), F.col("enrolled_at")).alias("delay_us")
     return (
-        Following("user_id", "attempted_at", "enrolled_at", within)
-        .all_effects(sent, signed)
+        response.all_effects(_messages(events), signed, outline)
         .where(F.greatest("sent_in", "signed_in") >= since)
         .select("attempt_id", "seminar_id", "enrolled_at", "campaign", "user_id", delay)
     )

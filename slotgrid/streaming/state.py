@@ -1,7 +1,7 @@
 """Tables that take each micro-batch exactly once, and read only what that batch touches."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
 
@@ -70,12 +70,36 @@ class KeyedTable:
         return parts
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The sorted ranges of places in which some rows lie, and how many rows those are at most."""
+
+    spans: list[tuple[int, int]]
+    row_count: int
+
+    def widened(self, margin: timedelta) -> list[tuple[int, int]]:
+        """The spans with ``margin`` added at both ends."""
+        reach = -(-margin // _SECOND)
+        return _merged([(low - reach, high + reach) for low, high in self.spans])
+
+    def close_to(self, other: Self, margin: timedelta) -> Self:
+        """At least the share of this extent that lies within ``margin`` of ``other``."""
+        overlaps = [
+            (max(low, start), min(high, end))
+            for start, end in other.widened(margin)
+            for low, high in self.spans
+            if low <= end and start <= high
+        ]
+        return replace(self, spans=_merged(sorted(overlaps)))
+
+
 @dataclass(frozen=True)
 class History:
     """A stream's memory of past rows, sorted by a ``place`` by which Parquet can skip pages.
 
     The places of a batch are summed up as one range per ``stretch``, and only those are read. So
-    one very late row costs its own moment, and not all the time since then.
+    one very late row costs its own moment, and not all the time since then. Finding the ranges
+    takes a pass over the batch, which is spared where the caller hands in its ``extent``.
     """
 
     table: Table
@@ -101,29 +125,45 @@ class History:
         """Remember ``rows``, unless the table has this batch already."""
         append_once(self.table, rows, batch, self._stored_form)
 
-    def append_unseen(self, rows: DataFrame, batch: Batch) -> DataFrame:
+    def append_unseen(
+        self, rows: DataFrame, batch: Batch, extent: Extent | None = None
+    ) -> DataFrame:
         """Remember the distinct ``rows`` that are new, with their ``batch_no``, and return them."""
         if not batch.is_in(self.table):
             both = rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
             if self.table.exists():
-                both = both.unionByName(self.near(rows, rows.columns))
+                both = both.unionByName(self.near(rows, rows.columns, extent=extent))
             first_seen = both.groupBy(*rows.columns).agg(F.min("batch_no").alias("batch_no"))
             self.append(first_seen.where(F.col("batch_no") == batch.number), batch)
         return self.table.read().where(F.col("batch_no") == batch.number).drop("batch_no", PLACE)
 
+    def extent_of(self, rows: DataFrame) -> Extent:
+        """Where ``rows`` lie and how many they are, from one pass over them."""
+        stretches = rows.groupBy(F.pmod(F.floor(self.place / self.stretch), _STRETCHES))
+        ranges = stretches.agg(F.min(self.place), F.max(self.place), F.count("*")).collect()
+        spans = sorted((low, high) for _, low, high, _ in ranges if low is not None)
+        return Extent(spans, sum(count for *_, count in ranges))
+
+    def around(self, extent: Extent, margin: timedelta = timedelta()) -> DataFrame:
+        """At least the remembered rows within ``margin`` of ``extent``, whatever their keys."""
+        return self.table.read().where(_within_any(extent.widened(margin))).drop(PLACE)
+
     def near(
-        self, rows: DataFrame, keys: Sequence[str], margin: timedelta = timedelta()
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        margin: timedelta = timedelta(),
+        extent: Extent | None = None,
     ) -> DataFrame:
         """At least the remembered rows that share ``keys`` with ``rows`` and lie within ``margin``.
 
         The others are dropped where they lie, so that they are not shuffled: all of them if
         ``rows`` are few, and otherwise those that a bitmap of the keys rules out.
         """
-        stretches = rows.groupBy(F.pmod(F.floor(self.place / self.stretch), _STRETCHES))
-        ranges, reach = stretches.agg(F.min(self.place), F.max(self.place)), -(-margin // _SECOND)
-        spans = sorted((low - reach, high + reach) for _, low, high in ranges.dropna().collect())
-        stored = self.table.read().where(_within_any(_merged(spans))).drop(PLACE)
-        if fits_broadcast(wanted := rows.select(*keys)):
+        extent = extent or self.extent_of(rows)
+        stored, wanted = self.around(extent, margin), rows.select(*keys)
+        # Beyond one value per word the bitmap is the smaller, so the keys need not be measured.
+        if extent.row_count * len(keys) <= _SIEVE_WORDS and fits_broadcast(wanted):
             return lookup(stored, F.broadcast(wanted), keys, "semi", match_nulls=True)
         return _sieved(stored, wanted)
 

@@ -102,6 +102,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that afterwards holds Spark's figures for each stage run inside the block."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = int(context.dagScheduler().nextStageId())
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, int(context.dagScheduler().nextStageId()))
+    stages.extend(context.statusStore().lastStageAttempt(number) for number in numbers)
+
+
 def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of at least one row, which unlike one made from a list needs no Python tasks."""
     columns = dict(zip(StructType.fromDDL(schema).names, zip(*rows)))

@@ -1,8 +1,9 @@
 """Streams publish after every batch, and apply each batch once whenever they are stopped."""
 
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from slotgrid.plans.enrollment.report import EnrollmentLayout
 from slotgrid.sources.schemas import SIGNUPS
 from slotgrid.sources.tables import StoredSources
 from slotgrid.storage.table import Table
-from slotgrid.streaming import enrollment, occupancy, queries, sql, state
+from slotgrid.streaming import enrollment, occupancy, queries, reminders, sql, state
 from slotgrid.streaming.replay import replay
 from slotgrid.streaming.runner import Batch, Runner, read_inbox
 from slotgrid.streaming.state import History, KeyedTable
@@ -24,6 +25,7 @@ from tests.support import (
     plan_of,
     rows_of,
     session_settings,
+    stages_run,
     write_rows,
 )
 
@@ -100,6 +102,62 @@ def test_a_late_booking_does_not_undo_a_withdrawal(spark, make_sources, new_tabl
         assert rows_of(table.read()) == [(1, "b", "Vera", False)]
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Run a stream job on one more batch, given as rows by table. Returns how many rows it read."""
+    runner, numbers = Runner(str(tmp_path / "checkpoint"), None), count()
+
+    def run(job, **arrivals):
+        for table, rows in arrivals.items():
+            write_rows(tmp_path / f"{table}/{next(numbers)}.parquet", table, rows)
+        streams = [read_inbox(spark, tmp_path / table, table) for table in arrivals]
+        with stages_run(spark) as stages:
+            job(*streams, runner=runner).awaitTermination()
+        return sum(stage.inputRecords() for stage in stages)
+
+    return run
+
+
+def test_a_late_signup_reads_the_messages_before_it_only_a_few_times(deliver, new_table):
+    job = partial(reminders.match_responses, matches=(matches := new_table()))
+    noon, size = datetime(2025, 3, 3, 12), 1000
+    sent = [(user, "spring", user, noon, "sent") for user in range(size)]
+    deliver(job, send_log=sent, seminar_enrollement=[])
+    read = deliver(job, send_log=[], seminar_enrollement=[(5, 1, 1, noon.replace(minute=1))])
+    assert rows_of(matches.read()) == [(5, 1, noon.replace(minute=1), "spring", 5, 60_000_000)]
+    assert size <= read < 3 * size
+
+
+def test_signups_far_from_every_message_are_not_searched(deliver, new_table):
+    job = partial(reminders.match_responses, matches=new_table())
+    noon, size = datetime(2025, 3, 3, 12), 1000
+    deliver(job, send_log=[(1, "spring", 5, noon, "sent")], seminar_enrollement=[])
+    signups = [(user, 1, 1, noon.replace(hour=18)) for user in range(size)]
+    assert size <= deliver(job, send_log=[], seminar_enrollement=signups) < 4 * size
+
+
+@pytest.mark.parametrize("sieve_words", [1, 2**20], ids=["large batches", "small batches"])
+@pytest.mark.parametrize("start", [datetime(2025, 3, 8, 23, 52), datetime(1969, 12, 31, 23, 46)])
+def test_responses_are_exact_for_late_repeated_and_incomplete_rows(
+    deliver, make_sources, new_table, monkeypatch, start, sieve_words
+):
+    monkeypatch.setattr(state, "_SIEVE_WORDS", sieve_words)
+    window, instant = timedelta(minutes=15), timedelta(microseconds=1)
+    times = [start + timedelta(minutes=minutes) for minutes in (0, 3.01, 7, 14, 28, 600)]
+    delays = [-instant, timedelta(), window - instant, window]
+    # The incomplete rows are made up for this test.
+    sent = [(number, "spring", 5, at, "sent") for number, at in enumerate(times)]
+    sent += [(10, None, 5, start, "sent"), (11, "", None, start, "sent")]
+    sent += [(12, "spring", 5, None, "sent"), (13, "spring", 5, start, None)]
+    signups = [(5, 1, 1, at + delay) for at in times for delay in delays]
+    signups += [(None, 1, 1, start), (5, None, 1, start), (5, 1, 1, None), (5, 1, None, start)]
+    job = partial(reminders.match_responses, matches=(matches := new_table()))
+    for messages, arrived in [(sent[::2], signups[::3]), ([], []), ([], signups), (sent * 2, [])]:
+        deliver(job, send_log=messages, seminar_enrollement=arrived)
+    everything = make_sources(send_log=sent, seminar_enrollement=signups)
+    assert_equals_sql(matches.read(), sql.STREAM_REMINDER_RESPONSES_SQL, everything.folder)
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -211,6 +269,15 @@ def test_a_batch_too_large_to_broadcast_leaves_other_keys_unshuffled(spark, spre
     assert found >= set(range(0, 100_000, 10)) and len(found) < 10_100
 
 
+def test_a_large_batch_is_not_read_again_to_measure_it(spark, spread_out, new_table, monkeypatch):
+    monkeypatch.setattr(state, "_SIEVE_WORDS", 100)
+    history, rows = History.by_key(new_table(), ["id"]), spark.range(1000)
+    history.begin_with(rows)
+    with stages_run(spark) as stages:
+        history.near(rows, ["id"])
+    assert sum(stage.inputRecords() for stage in stages) == 1000
+
+
 def test_a_batch_too_large_to_broadcast_compares_only_its_own_keys(spark, spread_out):
     columns = ["id AS user_id", "id AS seminar_id", "1L AS seminar_number", "id AS change_id"]
     before = spark.range(100).selectExpr(*columns, "2L weight", "TIMESTAMP_NTZ '2025' changed_at")
