@@ -85,6 +85,10 @@ class Table:
         """The rows as of now. Later commits do not change the returned frame."""
         return self._read(self.latest())
 
+    def has_parts(self) -> bool:
+        """Whether the table holds any part that ``replace_parts`` wrote."""
+        return any(_part_of(folder) is not None for folder in self.latest().folders)
+
     def read_parts(self, parts: Collection[int]) -> DataFrame:
         """The rows of these parts of a table that ``replace_parts`` writes."""
         commit = self.latest()

@@ -56,7 +56,10 @@ def follow_delivery_status(
         status.replace(_status_of_each(no_rows_like(attempts)))
 
     def upsert(batch: Batch) -> None:
-        per_recipient.upsert(_status_of_each(seen.append_unseen(batch.rows, batch)), batch)
+        # Until a status is stored, there is no part to look for.
+        extent = seen.extent_of(batch.rows, part) if status.has_parts() else None
+        unseen = seen.append_unseen(batch.rows, batch, extent)
+        per_recipient.upsert(_status_of_each(unseen), batch, extent.parts if extent else [])
 
     return runner.start(attempts, upsert)
 

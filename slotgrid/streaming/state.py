@@ -1,5 +1,6 @@
 """Tables that take each micro-batch exactly once, and read only what that batch touches."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -61,9 +62,14 @@ class KeyedTable:
     fold: Step
     part: Column
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> list[int]:
-        """Merge ``rows`` into the table, unless it has this batch already. Returns their parts."""
-        parts = [number for (number,) in rows.select(self.part).distinct().collect()]
+    def upsert(self, rows: DataFrame, batch: Batch, parts: list[int] | None = None) -> list[int]:
+        """Merge ``rows`` into the table, unless it has this batch already. Returns ``parts``.
+
+        These must include every stored part in which ``rows`` lie. By default they are all the
+        parts of ``rows``, which takes one more pass over them.
+        """
+        if parts is None:
+            parts = [number for (number,) in rows.select(self.part).distinct().collect()]
         if not batch.is_in(self.table):
             merged = self.fold(self.table.read_parts(parts).unionByName(rows))
             self.table.replace_parts(merged, self.part, parts, **batch.notes)
@@ -72,10 +78,14 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class Extent:
-    """The sorted ranges of places in which some rows lie, and how many rows those are at most."""
+    """The sorted ranges of places in which some rows lie, and how many rows those are at most.
+
+    ``parts`` are those that the rows touch in a keyed table, if that was asked for.
+    """
 
     spans: list[tuple[int, int]]
     row_count: int
+    parts: list[int] | None = None
 
     def widened(self, margin: timedelta) -> list[tuple[int, int]]:
         """The spans with ``margin`` added at both ends."""
@@ -137,12 +147,19 @@ class History:
             self.append(first_seen.where(F.col("batch_no") == batch.number), batch)
         return self.table.read().where(F.col("batch_no") == batch.number).drop("batch_no", PLACE)
 
-    def extent_of(self, rows: DataFrame) -> Extent:
-        """Where ``rows`` lie and how many they are, from one pass over them."""
-        stretches = rows.groupBy(F.pmod(F.floor(self.place / self.stretch), _STRETCHES))
-        ranges = stretches.agg(F.min(self.place), F.max(self.place), F.count("*")).collect()
-        spans = sorted((low, high) for _, low, high, _ in ranges if low is not None)
-        return Extent(spans, sum(count for *_, count in ranges))
+    def extent_of(self, rows: DataFrame, part: Column | None = None) -> Extent:
+        """Where ``rows`` lie, how many they are and their values of ``part``, from one pass."""
+        stretch = F.pmod(F.floor(self.place / self.stretch), _STRETCHES).alias("stretch")
+        keys = [stretch] if part is None else [stretch, part.alias("part")]
+        low, high = F.min(self.place).alias("low"), F.max(self.place).alias("high")
+        groups = rows.groupBy(*keys).agg(low, high, F.count("*").alias("rows")).collect()
+        ends = defaultdict(list)
+        for group in groups:
+            if group.stretch is not None:
+                ends[group.stretch] += [group.low, group.high]
+        spans = sorted((min(places), max(places)) for places in ends.values())
+        parts = None if part is None else sorted({group.part for group in groups})
+        return Extent(spans, sum(group.rows for group in groups), parts)
 
     def around(self, extent: Extent, margin: timedelta = timedelta()) -> DataFrame:
         """At least the remembered rows within ``margin`` of ``extent``, whatever their keys."""

@@ -158,6 +158,32 @@ def test_responses_are_exact_for_late_repeated_and_incomplete_rows(
     assert_equals_sql(matches.read(), sql.STREAM_REMINDER_RESPONSES_SQL, everything.folder)
 
 
+def test_attempts_are_not_read_again_to_find_their_parts(deliver, new_table):
+    job = partial(reminders.follow_delivery_status, status=(status := new_table()))
+    size, folders = 1000, set()
+    for day, passes in [(1, 2), (2, 4)]:
+        at = datetime(2025, 3, day)
+        attempts = [(day * size + user, f"day {day}", user, at, "sent") for user in range(size)]
+        assert size <= deliver(job, send_log=attempts) <= passes * size
+        assert folders < (folders := set(status.folders()))
+    assert status.read().count() == 2 * size
+
+
+def test_the_status_is_exact_for_late_repeated_and_incomplete_attempts(deliver, new_table):
+    early, late = datetime(2025, 3, 3), datetime(2025, 3, 20)
+    # The incomplete rows are made up for this test.
+    first = [(1, "spring", 5, late, None), (2, None, None, early, "sent"), (3, "", 5, early, "")]
+    second = [(4, "spring", 5, early, "sent"), (5, None, None, late, ""), (6, "", 5, None, "sent")]
+    job = partial(reminders.follow_delivery_status, status=(status := new_table()))
+    for attempts in ([], first * 2, [], second, first):
+        deliver(job, send_log=attempts)
+    assert rows_of(status.read()) == [
+        (None, None, 2, early, late, 5, ""),
+        ("", 5, 2, None, early, 3, ""),
+        ("spring", 5, 2, early, late, 1, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
