enrollment_margins: count attendees by their first visit

Symptom: Totalling the report held so much in each scan task that large sign-up tables spilled to disk.
Evidence: The distinct count over three scopes kept up to three hash entries per sign-up: 4.1 million sign-ups became 9.5 million entries, with 218 MB in one task.
Fix: Sign-ups are summed once per user, seminar and start time, windows mark each user's first row in each scope, and the scopes add up those marks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 317 s, shuffle 1.05 -> 1.09 GB, spill 0.35 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 936 -> 671 MB; at 6 GB of input CPU 2594 -> 1198 s, shuffle 5.26 -> 6.75 GB, spill 4.25 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 936 -> 738 MB; with hot keys, at 1 GB of input CPU 269 -> 260 s, shuffle 1.09 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -22,16 +22,25 @@ def _in_scopes(**labels: Column) -> Column:
 
 
 def margins(seminars: DataFrame, slots: DataFrame, signups: DataFrame) -> DataFrame:
-    """Sign-ups and distinct attendees per seminar, per start time and overall, zeros included."""
+    """Sign-ups and distinct attendees per seminar, per start time and overall, zeros included.
+
+    Attendees are counted by their first visit in each scope. A distinct count over the three scopes
+    would have each task hold its sign-ups three times.
+    """
     ids, times = catalogue(seminars), slot_times(slots).where("starts_at IS NOT NULL")
     known = split_lookup(signups.where("user_id IS NOT NULL"), ids, "seminar_id", "semi")
     seminar, start, overall = F.col("seminar_id"), F.col("starts_at"), F.lit("all")
     scope = F.when(seminar.isNotNull(), "seminar").when(start.isNotNull(), "start").otherwise("all")
     label = F.coalesce(seminar.cast("string"), start, overall)
+    attendees = (
+        F.when(seminar.isNotNull(), F.count_if("first_in_seminar"))
+        .when(start.isNotNull(), F.count_if("first_at_start"))
+        .otherwise(F.count_if("first_of_all"))
+    )
     counted = (
-        lookup(known, broadcast_if_small(times), "seminar_number")
+        _visits(lookup(known, broadcast_if_small(times), "seminar_number"))
         .groupingSets([[seminar], [start], []], seminar, start)
-        .agg(F.sum("listings").alias("signups"), F.count_distinct("user_id").alias("attendees"))
+        .agg(F.sum("signups").alias("signups"), attendees.alias("attendees"))
         .select(scope.alias("scope"), label.alias("label"), "signups", "attendees")
     )
     every_label = (
@@ -42,6 +51,29 @@ def margins(seminars: DataFrame, slots: DataFrame, signups: DataFrame) -> DataFr
     return every_label.join(counted, ["scope", "label"], "left").fillna(0)
 
 
+def _visits(matches: DataFrame) -> DataFrame:
+    """The ``signups`` per user, seminar and start time, with the user's first row in each marked.
+
+    Repeats are summed first, so the catalogue bounds the window of even the busiest account.
+    """
+    seminar, start = F.col("seminar_id"), F.col("starts_at")
+    of_user = Window.partitionBy("user_id")
+    return (
+        matches.groupBy("user_id", seminar, start)
+        .agg(F.sum("listings").alias("signups"))
+        .withColumn("seminar_before", F.lag(seminar).over(of_user.orderBy(seminar)))
+        .withColumn("start_before", F.lag(start).over(of_user.orderBy(start)))
+        .selectExpr(
+            "seminar_id",
+            "starts_at",
+            "signups",
+            "seminar_id IS DISTINCT FROM seminar_before AS first_in_seminar",
+            "starts_at IS DISTINCT FROM start_before AS first_at_start",
+            "seminar_before IS NULL AS first_of_all",
+        )
+    )
+
+
 def fullest_seminars(
     seminars: DataFrame, slots: DataFrame, signups: DataFrame, places: int = 3
 ) -> DataFrame:

@@ -5,9 +5,10 @@ import pytest
 from slotgrid.errors import ContestedCellError
 from slotgrid.operators.crosstab import CORNER_MARKER
 from slotgrid.plans.audits.labels import require_no_contested_cells
+from slotgrid.plans.enrollment.insights import margins
 from slotgrid.plans.enrollment.report import enrollment_crosstab, publish_enrollment
 from slotgrid.plans.occupancy.report import OccupancyReport, publish_occupancy
-from tests.support import grid_of, plan_of, rows_of
+from tests.support import grid_of, plan_of, rows_of, stages_run
 
 TABLES = {
     "seminars": [(1, "Music"), (2, "Art"), (3, "Drama")],
@@ -155,3 +156,28 @@ def test_strict_mode_also_stops_a_caller_who_only_counts_rows(sources_with):
     require_no_contested_cells(sources_with())
     with pytest.raises(ContestedCellError):
         enrollment_crosstab(sources_with(seminars=[(4, "Art")]), strict=True).to_wide().count()
+
+
+def test_margins_count_every_match_but_each_attendee_once(sources_with):
+    sources = sources_with(
+        seminar_numbers=[(2, "09:30:00"), (2, ""), (3, "14:00:00"), (4, None), (None, "18:00:00")],
+        seminar_enrollement=[(10, 1, 3), (10, 2, 1), (10, 2, 2), (15, 1, 4), (16, None, 1)],
+    )
+    assert rows_of(margins(sources.seminars, sources.slots, sources.signups)) == [
+        ("all", "all", 11, 3),
+        ("seminar", "1", 4, 2),
+        ("seminar", "2", 7, 2),
+        ("seminar", "3", 0, 0),
+        ("start", "", 2, 2),
+        ("start", "09:30:00", 4, 2),
+        ("start", "14:00:00", 5, 2),
+        ("start", "18:00:00", 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("users", [1000, 1], ids=["many users", "one shared account"])
+def test_no_stage_of_the_margins_shuffles_a_visit_more_than_once(spark, sources_with, users):
+    sources = sources_with(seminar_enrollement=[(row % users, 1, 1) for row in range(1000)])
+    with stages_run(spark) as stages:
+        margins(sources.seminars, sources.slots, sources.signups).collect()
+    assert users <= max(stage.shuffleWriteRecords() for stage in stages) < users + 100
